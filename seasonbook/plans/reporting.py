@@ -39,7 +39,7 @@ def year_review(
     output_dir: str,
     labels: SportLabels = SPORT_LABELS,
     markdown_files: bool = True,
-) -> ReportFolder:
+) -> ReportRun:
     """Review the given years, or all for `None`, for every athlete.
 
     Publishes the tables `summary`, `calorie_trend`, `time_of_week`, `monthly_hours`,
@@ -49,13 +49,12 @@ def year_review(
     years = None if years is None else list(years)
     if years == []:
         raise ValueError("name at least one year, or None for all")
-    folder = ReportFolder(log.sparkSession, f"{output_dir}/reviews")
-    run = folder.new_run(F.col("log_year"))
+    run = ReportFolder(log.sparkSession, f"{output_dir}/reviews").new_run(F.col("log_year"))
     activities = _screen(run, _gather(log, exports, years, output_dir), labels)
     tables = run.write_all(review_tables(activities))
     run.write_documents(review_documents(tables), markdown_files)
     run.publish(years)
-    return folder
+    return run
 
 
 def year_comparison(
@@ -66,7 +65,7 @@ def year_comparison(
     output_dir: str,
     labels: SportLabels = SPORT_LABELS,
     markdown_files: bool = True,
-) -> ReportFolder:
+) -> ReportRun:
     """Compare two different years for every athlete who has activities in both.
 
     Publishes the tables `deltas`, `top_sports`, `cumulative_hours`, `monthly_volume`, `mix_shift`,
@@ -75,14 +74,13 @@ def year_comparison(
     Other pairs keep their earlier output.
     """
     years = YearPair(base_year, other_year)
-    folder = ReportFolder(log.sparkSession, f"{output_dir}/comparisons")
-    run = folder.new_run(F.lit(years.name))
+    run = ReportFolder(log.sparkSession, f"{output_dir}/comparisons").new_run(F.lit(years.name))
     raw = _gather(log, exports, years.both, output_dir)
     activities = _screen(run, raw, labels, lambda clean: compared_activities(clean, years))
     tables = run.write_all(comparison_tables(activities, years))
     run.write_documents(comparison_documents(tables, years), markdown_files)
     run.publish([years.name])
-    return folder
+    return run
 
 
 def _gather(log: DataFrame, exports: DataFrame, years: list[int] | None, output_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def year_comparison_job(
 ) -> DataFrame:
     """Run the whole comparison, and return each athlete's core and consistency deltas."""
     data = Dataset(spark, data_dir)
-    reports = year_comparison(
+    run = year_comparison(
         data.table("activity_log"),
         data.table("activity_exports"),
         years.base,
@@ -30,7 +30,7 @@ def year_comparison_job(
         output_dir or new_folder(spark, "reports"),
         data.table("sport_labels"),
     )
-    return reports.read("deltas", [years.name]).drop("period")
+    return run.read("deltas")
 
 
 def year_comparison_documents(

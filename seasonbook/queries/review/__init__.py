@@ -21,15 +21,14 @@ def year_review_job(
 ) -> DataFrame:
     """Run the whole review for some or all years, and return each athlete-year's key figures."""
     data = Dataset(spark, data_dir)
-    years = None if years is None else list(years)
-    reports = year_review(
+    run = year_review(
         data.table("activity_log"),
         data.table("activity_exports"),
         years,
         output_dir or new_folder(spark, "reports"),
         data.table("sport_labels"),
     )
-    return summary.headline_figures(reports.read("summary", years))
+    return summary.headline_figures(run.read("summary"))
 
 
 def year_review_documents(

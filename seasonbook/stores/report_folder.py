@@ -61,7 +61,7 @@ class ReportRun:
 
     def __init__(self, folder: ReportFolder, name: str, period: Column) -> None:
         self.spark = folder.spark
-        self._folder = folder
+        self.folder = folder
         self._name = name
         self._path = f"{folder.path}/runs/{name}"
         self._period = period.cast("string")
@@ -72,7 +72,10 @@ class ReportRun:
         rows = rows.withColumn("period", self._period)
         rows.write.partitionBy("period").parquet(path)
         filesystem.create_file(self.spark, f"{path}/_SCHEMA", rows.schema.json())
-        return _read_table(self.spark, path).drop("period")
+        return self.read(table)
+
+    def read(self, table: str) -> DataFrame:
+        return _read_table(self.spark, f"{self._path}/{table}").drop("period")
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         steps = (partial(self.write, table, rows) for table, rows in tables.items())
@@ -92,9 +95,9 @@ class ReportRun:
         if periods is None:
             written = filesystem.find(self.spark, self._path, "*/period=*")
             periods = {name.removeprefix("period=") for _, name in written}
-            periods |= set(self._folder.current_runs())
+            periods |= set(self.folder.current_runs())
         for period in set(periods):
-            filesystem.create_file(self.spark, f"{self._folder.path}/periods/{period}/{self._name}")
+            filesystem.create_file(self.spark, f"{self.folder.path}/periods/{period}/{self._name}")
 
 
 def _read_table(spark: SparkSession, path: str) -> DataFrame:

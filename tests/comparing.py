@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -26,8 +27,15 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def defined_rows(query: Callable, data_dir: str) -> pd.DataFrame:
+    """What a query returns according to its definition, computed without Spark."""
+    return run_sql(sql_definition(query), data_dir).to_pandas()
+
+
 def assert_matches_definition(result: DataFrame, query: Callable, data_dir: str | Path) -> None:
-    assert_same_table(result.toArrow(), run_sql(sql_definition(query), data_dir))
+    expected = run_sql(sql_definition(query), data_dir)
+    assert expected.num_rows > 0, "the tables do not exercise this query"
+    assert_same_table(result.toArrow(), expected)
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:

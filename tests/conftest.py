@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from seasonbook.session import build_session
+from tests.building import write_tables
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,5 +34,35 @@ def data_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def tiny_dir(data_root) -> str:
-    return str(data_root / "sf0.001")
+def odd_rows() -> dict[str, list[dict]]:
+    return odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, odd_rows, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    earlier = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
