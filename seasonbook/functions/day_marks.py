@@ -7,7 +7,7 @@ combines before the shuffle, ignores repeats and arrival order, and serves as st
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seasonbook.functions.times import year_end
+from seasonbook.functions.times import days_in_year
 
 ACTIVE = "1"
 REST = "0"
@@ -16,18 +16,30 @@ _WORDS = 6
 _DAYS_PER_WORD = 61
 
 
-def day_in_year(date: Column, year: Column) -> Column:
-    """The date's day number, from 1; null if it lies in another year."""
-    return F.when(F.year(date) == year, F.dayofyear(date))
-
-
 def collect_marks(day_no: Column, year: Column) -> Column:
     """Aggregate: the marks of the group's day numbers. `year` must be a grouping column."""
     word_no = ((day_no - 1) / _DAYS_PER_WORD).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(-day_no, _DAYS_PER_WORD))
     words = [F.bit_or(F.when(word_no == n, bit).otherwise(0)) for n in range(_WORDS)]
     marks = F.concat(*(F.lpad(F.bin(word), _DAYS_PER_WORD, REST) for word in words))
-    return F.left(marks, F.dayofyear(year_end(year)))
+    return F.left(marks, days_in_year(year))
+
+
+def marks_of(daily_counts: Column) -> Column:
+    """The marks of an array with the number of activities on each day."""
+    marks = F.transform(daily_counts, lambda count: F.when(count > 0, ACTIVE).otherwise(REST))
+    return F.array_join(marks, "")
+
+
+def run_places(marks: Column) -> Column:
+    """For each day, its `run_day` within its streak or break, and that `run_length`."""
+
+    def places(length: Column) -> Column:
+        days = F.sequence(F.lit(1), length)
+        return F.transform(days, lambda n: F.struct(n.alias("run_day"), length.alias("run_length")))
+
+    runs = F.regexp_extract_all(marks, F.lit(f"{ACTIVE}+|{REST}+"), 0)
+    return F.flatten(F.transform(F.transform(runs, F.length), places))
 
 
 def active_days(marks: Column) -> Column:

@@ -20,6 +20,10 @@ def or_zero(measure: str | Column) -> Column:
     return F.coalesce(present(measure), F.lit(0.0))
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    return F.greatest(F.least(value, F.lit(highest)), F.lit(lowest))
+
+
 def total(measure: str | Column) -> Column:
     """Aggregate: a sum that is 0 instead of null when there is nothing to add."""
     return F.coalesce(F.sum(measure), F.lit(0))

@@ -74,13 +74,8 @@ def new_year(year: Column) -> Column:
     return F.make_date(year, F.lit(1), F.lit(1))
 
 
-def year_end(year: Column) -> Column:
-    return F.make_date(year, F.lit(12), F.lit(31))
-
-
-def year_spine(year: Column) -> Column:
-    """The 365 or 366 dates of a year, as an array."""
-    return F.sequence(new_year(year), year_end(year))
+def days_in_year(year: Column) -> Column:
+    return F.dayofyear(F.make_date(year, F.lit(12), F.lit(31)))
 
 
 def whole_units(amount: Column, unit: int) -> Column:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seasonbook.functions.measures import clamp
 from seasonbook.keys import ATHLETE
 from seasonbook.operators.activities import fill_measures, flatten_type
 from seasonbook.operators.lookups import splittable
@@ -26,7 +27,7 @@ _MAX_CALORIES = 1e9
 
 
 def _clipped(deviation: Column) -> Column:
-    return F.greatest(F.least(F.zeroifnull(deviation), F.lit(_MAX_DEVIATION)), F.lit(-_MAX_DEVIATION))
+    return clamp(F.zeroifnull(deviation), -_MAX_DEVIATION, _MAX_DEVIATION)
 
 
 def _pace() -> Column:

@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 
 from seasonbook.functions.measures import METRES_PER_KM, present
 from seasonbook.keys import ATHLETE_YEAR
-from seasonbook.operators.activities import CYCLING, SportLabels, classify_sport, readable_activities
+from seasonbook.operators.activities import (
+    CYCLING,
+    SportLabels,
+    classify_sport,
+    readable_activities,
+)
 from seasonbook.workspace import materialize
 
 # Residuals beyond this many metres count linearly instead of quadratically.
@@ -42,7 +47,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Values = np.ndarray | Column
 
 
-def robust_climb_trend(raw: DataFrame, labels: SportLabels, task_points: int = TASK_POINTS) -> DataFrame:
+def robust_climb_trend(
+    raw: DataFrame, labels: SportLabels, task_points: int = TASK_POINTS
+) -> DataFrame:
     """The line and its loss for every athlete-year with rides of five or more distances."""
     distance, climb = present("distance"), present("elevation_gain")
     points = materialize(
@@ -58,7 +65,9 @@ def robust_climb_trend(raw: DataFrame, labels: SportLabels, task_points: int = T
     if crowded.isEmpty():
         return _fit_in_tasks(points)
     ordinary = _fit_in_tasks(points.join(crowded, ATHLETE_YEAR, "left_anti"))
-    return ordinary.unionByName(_fit_by_aggregation(points.join(crowded, ATHLETE_YEAR, "left_semi")))
+    return ordinary.unionByName(
+        _fit_by_aggregation(points.join(crowded, ATHLETE_YEAR, "left_semi"))
+    )
 
 
 def _weight(residual: Values, spike_size: Callable[[Values], Values]) -> Values:
@@ -145,7 +154,8 @@ def _fit_arrays(sizes: np.ndarray, x: np.ndarray, y: np.ndarray, n: np.ndarray)
         level[groups] += rise
         slope[groups] += tilt
         new = old - np.repeat(rise, sizes) - np.repeat(tilt, sizes) * x
-    return {"rides": rides, "intercept_m": level - slope * centre, "slope_m_per_km": slope, "loss": loss}
+    intercept = level - slope * centre
+    return {"rides": rides, "intercept_m": intercept, "slope_m_per_km": slope, "loss": loss}
 
 
 def _fit_by_aggregation(points: DataFrame) -> DataFrame:
@@ -158,8 +168,12 @@ def _fit_by_aggregation(points: DataFrame) -> DataFrame:
     level, slope, rise, tilt = map(F.col, ("level", "slope", "rise", "tilt"))
     lines = materialize(
         points.groupBy(*ATHLETE_YEAR)
-        .agg(F.sum("n").alias("rides"), F.avg("x").alias("centre"), F.count_distinct("x").alias("xs"))
-        .where(F.col("xs") >= MIN_DISTANCES)
+        .agg(
+            F.sum("n").alias("rides"),
+            F.avg("x").alias("centre"),
+            F.count_distinct("x").alias("distances"),
+        )
+        .where(F.col("distances") >= MIN_DISTANCES)
         .withColumns(dict.fromkeys(("level", "slope", "rise", "tilt"), F.lit(0.0))),
         "lines",
     )

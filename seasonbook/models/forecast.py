@@ -49,4 +49,5 @@ def _fit_second_half(years: DataFrame) -> Column:
     if mean_x is None or not (determinant := xx * yy - xy * xy) > _COLLINEAR * xx * yy:
         return F.lit(None).cast("double")
     per_x, per_y = (xz * yy - yz * xy) / determinant, (yz * xx - xz * xy) / determinant
-    return F.greatest(mean_z + per_x * (F.col(x) - mean_x) + per_y * (F.col(y) - mean_y), F.lit(0.0))
+    modelled = mean_z + per_x * (F.col(x) - mean_x) + per_y * (F.col(y) - mean_y)
+    return F.greatest(modelled, F.lit(0.0))

@@ -18,11 +18,11 @@ from seasonbook.operators.rows import first_per_key, last_per_key
 from seasonbook.operators.sessions import DEFAULT_RULES, SessionRules, mark_synced
 from seasonbook.workspace import materialize
 
-LIKELY = 0.6
-UNLIKELY = 0.4
+LIKELY = 0.5
 
-# A word starts with this many titles against it, and a title with this many undecided events.
+# A word starts with this many titles against it.
 _WORD_PRIOR = 10
+# A title starts with this many events that agree with the keywords.
 _TIME_PRIOR = 5
 _WORD = r"\(\p{L}+\)|\p{L}+|\p{So}"
 
@@ -38,26 +38,20 @@ def suggest_session_titles(
     """
     events = materialize(mark_synced(_first_listings(entries), ledger), "events")
     matches = rules.matches(F.col("summary"))
-    usual_rate = events.where(matches).agg(F.avg(F.col("is_synced").cast("int"))).first()[0]
-
-    def score(rate: Column) -> Column:
-        relative = F.try_divide(rate, F.lit(usual_rate))
-        return F.when(relative > 1, 1.0).otherwise(relative)
-
-    titles = materialize(_titles(events), "titles")
-    listed = F.col("title_events")
-    word_score, time_score = F.col("word_score"), F.col("time_score")
-    suggestion = F.when(~matches & (F.greatest(word_score, time_score) >= LIKELY), "missed").when(
-        matches & (time_score < UNLIKELY), "doubtful"
-    )
+    is_synced = F.col("is_synced").cast("int")
+    usual_rate = events.where(matches).agg(F.avg(is_synced)).first()[0]
+    titles = materialize(_titles(events, F.try_divide(is_synced, F.lit(usual_rate))), "titles")
+
+    listed, word_score, time_score = map(F.col, ("title_events", "word_score", "time_score"))
+    evidence = F.col("slot_score") * listed + matches.cast("int") * _TIME_PRIOR
+    is_missed = ~matches & (F.greatest(word_score, time_score) >= LIKELY)
+    is_doubtful = matches & (time_score < LIKELY)
     suggested = (
-        titles.join(_telling_words(titles), "summary", "left")
-        .withColumn("word_score", score(F.zeroifnull("word_rate")))
-        .withColumn(
-            "time_score",
-            (score(F.col("slot_rate")) * listed + _TIME_PRIOR / 2) / (listed + _TIME_PRIOR),
-        )
-        .withColumn("suggestion", suggestion)
+        titles.where(F.col("title_score").isNotNull())
+        .join(_telling_words(titles), "summary", "left")
+        .fillna({"word_score": 0.0})
+        .withColumn("time_score", evidence / (listed + _TIME_PRIOR))
+        .withColumn("suggestion", F.when(is_missed, "missed").when(is_doubtful, "doubtful"))
         .where(F.col("suggestion").isNotNull())
     )
     return events.join(splittable(suggested), "summary").select(
@@ -80,40 +74,44 @@ def _first_listings(entries: DataFrame) -> DataFrame:
     return first_per_key(listings, EVENT, order).drop(*order)
 
 
-def _titles(events: DataFrame) -> DataFrame:
-    """Per title: its events, the share of them synced, and the share synced in their slots."""
-    count, synced = F.sum("events"), F.sum("synced")
+def _titles(events: DataFrame, event_score: Column) -> DataFrame:
+    """Per title: the number and mean score of its events, and the mean score of their slots."""
+    count = F.sum("events")
+    mean_score = F.sum("score") / count
     cells = events.groupBy("summary", "slot").agg(
-        F.count("*").alias("events"), F.count_if("is_synced").alias("synced")
+        F.count("*").alias("events"), F.sum(event_score).alias("score")
     )
-    slots = cells.groupBy("slot").agg((synced / count).alias("slot_rate"))
+    slots = cells.groupBy("slot").agg(mean_score.alias("slot_score"))
     return (
         cells.join(splittable(slots), "slot")
         .groupBy("summary")
         .agg(
             count.alias("title_events"),
-            (synced / count).alias("synced_share"),
-            (F.sum(F.col("slot_rate") * F.col("events")) / count).alias("slot_rate"),
+            mean_score.alias("title_score"),
+            (F.sum(F.col("slot_score") * F.col("events")) / count).alias("slot_score"),
         )
     )
 
 
 def _telling_words(titles: DataFrame) -> DataFrame:
-    """Per title: its best word, and how often the titles that rest on this word were synced.
+    """Per title: the word that it rests on, and the mean score of all titles that rest on it.
 
-    Every title has one vote, so a frequent miss cannot outvote its own word. Rating the words
-    again, on the titles they are best for, clears bystanders such as place names.
+    Every title has one vote, so a frequent miss cannot outvote its own word. A title rests on
+    the most widespread of its likely words. Scoring the words again, on those titles alone,
+    clears bystanders such as place names, which only look likely beside a better word.
     """
     plain = F.regexp_replace(
         F.translate(F.lower("summary"), "äöü", "aou"), r"\p{M}|(?<=\()\s+|\s+(?=\))", ""
     )
     words = F.array_distinct(F.regexp_extract_all(plain, F.lit(_WORD), 0))
-    uses = titles.select("summary", "synced_share", F.explode(words).alias("telling_word"))
+    uses = titles.select("summary", "title_score", F.explode(words).alias("telling_word"))
 
-    def rated(votes: DataFrame) -> DataFrame:
-        rate = F.sum("synced_share") / (F.count("*") + _WORD_PRIOR)
-        rates = votes.groupBy("telling_word").agg(rate.alias("word_rate"))
-        return votes.join(splittable(rates), "telling_word")
+    def scored(votes: DataFrame) -> DataFrame:
+        score = F.sum("title_score") / (F.count("*") + _WORD_PRIOR)
+        scores = votes.groupBy("telling_word").agg(
+            score.alias("word_score"), F.when(score >= LIKELY, F.count("*")).alias("spread")
+        )
+        return votes.join(splittable(scores), "telling_word")
 
-    best = last_per_key(rated(uses), ["summary"], ["word_rate", "telling_word"])
-    return rated(best.drop("word_rate")).drop("synced_share")
+    best = last_per_key(scored(uses), ["summary"], ["spread", "word_score", "telling_word"])
+    return scored(best.select(uses.columns)).select("summary", "telling_word", "word_score")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from seasonbook.functions.measures import MEASURES, present
 from seasonbook.operators.activities import readable_activities
+from seasonbook.workspace import materialize
 
 # A tree needs a number for every feature, and can split this one off like any other value.
 _MISSING = -1.0
@@ -50,7 +51,8 @@ def predict_sport(raw: DataFrame, labels: DataFrame, first_unseen_year: int) ->
     if not training.isEmpty():
         indexer = StringIndexer(inputCol="sport", outputCol="label")
         tree = DecisionTreeClassifier(maxDepth=8, maxBins=64, minInstancesPerNode=2, seed=0)
-        sports, fitted_tree = Pipeline(stages=[indexer, tree]).fit(training).stages
+        examples = materialize(training.select("sport", "features"), "sport-examples")
+        sports, fitted_tree = Pipeline(stages=[indexer, tree]).fit(examples).stages
         unseen = fitted_tree.setProbabilityCol("").setRawPredictionCol("").transform(unseen)
         predicted = F.get(F.lit(sports.labels), F.col("prediction").cast("int"))
     return unseen.select(

@@ -1,8 +1,8 @@
 """Kinds of athlete, found by k-means over the shares of time that go to each sport."""
 
+import json
 import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -39,17 +39,17 @@ def cluster_sport_mixes(
         vectors = mixes.select(array_to_vector("mix").alias("features"))
         model = KMeans(k=k, seed=seed, maxIter=100).fit(vectors)
         centres, means = _settle(mixes, [centre.tolist() for centre in model.clusterCenters()], k)
-    return mixes.withColumn("cluster_no", _nearest(centres)).select(
-        *ATHLETE_YEAR, "cluster_no", F.get(_distances(means), "cluster_no").alias("squared_distance")
-    )
+    assigned = mixes.withColumn("cluster_no", _nearest(centres))
+    distance = F.get(_distances(means), "cluster_no").alias("squared_distance")
+    return assigned.select(*ATHLETE_YEAR, "cluster_no", distance)
 
 
 def _distances(centres: Centres) -> Column:
-    def distance(centre: list[float]) -> Column:
-        gaps = (F.col("mix")[index] - value for index, value in enumerate(centre))
-        return reduce(operator.add, (gap * gap for gap in gaps))
+    def distance(centre: Column) -> Column:
+        gaps = F.zip_with("mix", centre, operator.sub)
+        return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
 
-    return F.array(*map(distance, centres))
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "ARRAY<ARRAY<DOUBLE>>"), distance)
 
 
 def _nearest(centres: Centres) -> Column:

@@ -127,7 +127,9 @@ def approx_active_athletes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def ride_scatter_sample(activities: DataFrame, size: int = SCATTER_SIZE, seed: int = 0) -> DataFrame:
+def ride_scatter_sample(
+    activities: DataFrame, size: int = SCATTER_SIZE, seed: int = 0
+) -> DataFrame:
     """A uniform, repeatable sample of exactly `size` rides per year, or all if there are fewer.
 
     Each ride draws a ticket from a hash of its `seq`, and the lowest tickets win. A histogram of

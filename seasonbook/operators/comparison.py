@@ -21,12 +21,8 @@ from seasonbook.functions.measures import (
 )
 from seasonbook.keys import ATHLETE, ATHLETE_YEAR
 from seasonbook.operators.activities import CYCLING, OTHER, slice_activities
-from seasonbook.operators.consistency import (
-    CONSISTENCY_METRICS,
-    consistency_columns,
-    with_day_no,
-    year_marks,
-)
+from seasonbook.operators.consistency import CONSISTENCY_METRICS, consistency_columns, year_marks
+from seasonbook.operators.daily import with_day_no
 from seasonbook.operators.lookups import splittable
 from seasonbook.operators.rows import complete_grid, numbers, one_row_each
 from seasonbook.operators.sports import MIN_SHARE
@@ -111,10 +107,11 @@ def comparable_athletes(activities: DataFrame, years: YearPair) -> DataFrame:
     )
 
 
-def compared_activities(activities: DataFrame, years: YearPair) -> DataFrame:
-    """The two years' activities of the athletes who have some in both."""
+def only_comparable(rows: DataFrame, activities: DataFrame, years: YearPair) -> DataFrame:
+    """Keep the rows of the two years whose athletes have `activities` in both."""
     comparable = splittable(pair_years(activities, years).select(*ATHLETE))
-    return slice_activities(activities, years.both).join(comparable, ATHLETE, "left_semi")
+    in_years = slice_activities(rows, years.both)
+    return in_years.join(comparable, ATHLETE, "left_semi").select(rows.columns)
 
 
 def year_deltas(
@@ -175,9 +172,9 @@ def _hours_along(
 
 def monthly_volume(activities: DataFrame, years: YearPair) -> DataFrame:
     """Both years' hours in each of the twelve months."""
-    return _hours_along(activities, years, "month_no", F.month("activity_date"), 12).select(
-        *ATHLETE, "month_no", month_name(F.col("month_no")).alias("month_name"), "hours_1", "hours_2"
-    )
+    months = _hours_along(activities, years, "month_no", F.month("activity_date"), 12)
+    name = month_name(F.col("month_no")).alias("month_name")
+    return months.select(*ATHLETE, "month_no", name, "hours_1", "hours_2")
 
 
 def cumulative_hours(activities: DataFrame, years: YearPair, horizon: int = 365) -> DataFrame:
@@ -246,7 +243,7 @@ def ride_points(activities: DataFrame) -> DataFrame:
 
 def ride_progression(activities: DataFrame, years: YearPair) -> DataFrame:
     """The `ride_points` of comparable athletes in the two years."""
-    return ride_points(compared_activities(activities, years))
+    return only_comparable(ride_points(activities), activities, years)
 
 
 def yoy_all_years(activities: DataFrame) -> DataFrame:

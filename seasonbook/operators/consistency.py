@@ -4,19 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonbook.functions import day_marks
-from seasonbook.functions.times import year_end
 from seasonbook.keys import ATHLETE, ATHLETE_YEAR
-from seasonbook.operators.daily import every_day_of_year
+from seasonbook.operators.daily import daily_series, one_row_per_day, with_day_no
 
 CONSISTENCY_METRICS = ("rest_days", "longest_active_streak", "longest_off_streak")
 
 
-def with_day_no(activities: DataFrame) -> DataFrame:
-    """Add `day_no`, the start's day within `log_year`; null for a start in another year."""
-    day_no = day_marks.day_in_year(F.col("activity_date"), F.col("log_year"))
-    return activities.withColumn("day_no", day_no)
-
-
 def year_marks() -> Column:
     """Aggregate, per athlete-year of `with_day_no`: its active and rest days as `marks`."""
     return day_marks.collect_marks(F.col("day_no"), F.col("log_year")).alias("marks")
@@ -41,26 +34,16 @@ def training_consistency(activities: DataFrame) -> DataFrame:
 
 def active_day_calendar(activities: DataFrame) -> DataFrame:
     """Every date of each athlete-year, with its place in the streak or break it belongs to."""
-    date, is_active = F.col("calendar_date"), F.col("is_active")
-    by_date = Window.partitionBy(*ATHLETE_YEAR).orderBy(date)
-    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    turning_date = F.when(~is_active.eqNullSafe(F.lag(is_active).over(by_date)), date)
-    run_start = F.max("turning_date").over(so_far)
-    next_run_start = F.coalesce(
-        F.expr("lead(turning_date) IGNORE NULLS").over(by_date),
-        F.date_add(year_end(F.col("log_year")), 1),
-    )
-    return (
-        every_day_of_year(activities, activities=F.count("*"))
-        .withColumn("is_active", F.col("activities") > 0)
-        .withColumn("turning_date", turning_date)
-        .withColumns(
-            {
-                "run_day": F.datediff(date, run_start) + 1,
-                "run_length": F.datediff(next_run_start, run_start),
-            }
-        )
-        .drop("turning_date")
+    years = daily_series(activities, F.count("*"))
+    places = day_marks.run_places(day_marks.marks_of(F.col("series")))
+    place = F.get("places", "day_index")
+    return one_row_per_day(years.withColumn("places", places), "activities").select(
+        *ATHLETE_YEAR,
+        "calendar_date",
+        "activities",
+        (F.col("activities") > 0).alias("is_active"),
+        place["run_day"].alias("run_day"),
+        place["run_length"].alias("run_length"),
     )
 
 

@@ -3,20 +3,46 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonbook.functions.times import year_spine
+from seasonbook.functions.times import days_in_year, new_year
 from seasonbook.keys import ATHLETE_YEAR
-from seasonbook.operators.rows import complete_grid
 
 
-def every_day_of_year(activities: DataFrame, /, **aggregates: Column) -> DataFrame:
-    """One row per `calendar_date` of each athlete-year, aggregating the activities that start on it.
+def with_day_no(activities: DataFrame) -> DataFrame:
+    """Add `day_no`, the start's day within `log_year` from 1; null for a start in another year."""
+    date = F.col("activity_date")
+    is_in_year = F.year(date) == F.col("log_year")
+    return activities.withColumn("day_no", F.when(is_in_year, F.dayofyear(date)))
 
-    Days without a start get 0. A start outside its `log_year` counts on no day.
+
+def daily_series(activities: DataFrame, aggregate: Column) -> DataFrame:
+    """Each athlete-year with `series`: an array with an aggregate for each of its dates.
+
+    A date without a start gets 0, and a start outside its `log_year` counts on no date. Only the
+    active days are shuffled; keeping the year in one row then spares later steps their sort.
     """
-    date, year = F.col("activity_date"), F.col("log_year")
-    in_year = F.when(F.year(date) == year, date).alias("calendar_date")
-    days = activities.groupBy(*ATHLETE_YEAR, in_year).agg(
-        *(aggregate.alias(name) for name, aggregate in aggregates.items())
+    day_no, days = F.col("day_no"), F.col("days")
+    active_day = F.when(day_no.isNotNull(), F.struct(day_no, "value"))
+
+    def zeros_until(next_day_no: Column, position: Column) -> Column:
+        previous_day_no = F.zeroifnull(F.get(days, position - 1)["day_no"])
+        return F.array_repeat(F.lit(0), next_day_no - previous_day_no - 1)
+
+    def with_gap_before(day: Column, position: Column) -> Column:
+        return F.concat(zeros_until(day["day_no"], position), F.array(day["value"]))
+
+    last_gap = zeros_until(days_in_year(F.col("log_year")) + 1, F.size(days))
+    series = F.concat(F.flatten(F.transform(days, with_gap_before)), last_gap)
+    return (
+        with_day_no(activities)
+        .groupBy(*ATHLETE_YEAR, day_no)
+        .agg(aggregate.alias("value"))
+        .groupBy(*ATHLETE_YEAR)
+        .agg(F.sort_array(F.collect_list(active_day)).alias("days"))
+        .select(*ATHLETE_YEAR, series.alias("series"))
     )
-    zeros = dict.fromkeys(aggregates, 0)
-    return complete_grid(days, ATHLETE_YEAR, "calendar_date", year_spine(year), zeros)
+
+
+def one_row_per_day(years: DataFrame, value: str) -> DataFrame:
+    """Unfold `series` into rows of `day_index` (from 0), `calendar_date` and the day's value."""
+    days = years.select("*", F.posexplode_outer("series").alias("day_index", value))
+    return days.withColumn("calendar_date", F.date_add(new_year(F.col("log_year")), "day_index"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seasonbook.functions.calories import RESTING_KCAL, total_calories
 from seasonbook.functions.measures import SECONDS_PER_HOUR, interpolate
 from seasonbook.keys import ATHLETE, ATHLETE_YEAR
-from seasonbook.operators.daily import every_day_of_year
+from seasonbook.operators.daily import daily_series, one_row_per_day
 from seasonbook.operators.lookups import splittable
 from seasonbook.operators.quantiles import exact_quantiles
 from seasonbook.operators.rows import complete_grid, numbers
@@ -24,11 +24,14 @@ def calorie_trend(
 
     The mean starts afresh on 1 January, so the first days of a year average fewer values.
     """
-    recent = Window.partitionBy(*ATHLETE_YEAR).orderBy("calendar_date").rowsBetween(1 - days, 0)
-    return (
-        every_day_of_year(activities, active_calories=F.sum("calories"))
-        .withColumn("total_calories", total_calories(F.col("active_calories"), resting))
-        .withColumn(f"trend_{days}d", F.avg("total_calories").over(recent))
+    day = F.col("day_index")
+    recent = sum(F.zeroifnull(F.get("series", day - back)) for back in range(days))
+    return one_row_per_day(daily_series(activities, F.sum("calories")), "active_calories").select(
+        *ATHLETE_YEAR,
+        "calendar_date",
+        "active_calories",
+        total_calories(F.col("active_calories"), resting).alias("total_calories"),
+        total_calories(recent / F.least(day + 1, F.lit(days)), resting).alias(f"trend_{days}d"),
     )
 
 

@@ -20,7 +20,7 @@ def _base_calories(kg: Column) -> Column:
 def estimate_sessions(
     sessions: DataFrame,
     weights: DataFrame,
-    points: DataFrame,
+    stress_responses: DataFrame,
     rules: SessionRules = DEFAULT_RULES,
     settings: DataFrame | None = None,
 ) -> DataFrame:
@@ -28,7 +28,7 @@ def estimate_sessions(
 
     With `settings`, an athlete's own time zone and fallback weight go before those of the rules.
     """
-    stressed = post_session_stress(sessions, points, same_day=rules.same_day_stress)
+    stressed = post_session_stress(sessions, stress_responses, same_day=rules.same_day_stress)
     if settings is None:
         weighed = attach_weight(stressed, weights, rules.fallback_kg)
         weighed = weighed.withColumn("time_zone", F.lit(rules.time_zone))

@@ -10,10 +10,11 @@ def splittable(lookup: DataFrame) -> DataFrame:
     """Let adaptive execution split hot keys in a join with this aggregated table.
 
     It splits a skewed partition only if both sides come straight out of a shuffle. An aggregate
-    on the join keys would be joined where it lies, leaving the hot key to one task. Rebalancing
-    gives it a shuffle of its own, and Spark still broadcasts it if it measures it as small.
+    on the join keys would be joined where it lies, leaving the hot key to one task. Passing it
+    through a generator makes Spark forget how it is partitioned, and shuffle it anew unless it
+    is small enough to broadcast.
     """
-    return lookup.hint("rebalance")
+    return lookup.select(F.inline(F.array(F.struct("*"))))
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

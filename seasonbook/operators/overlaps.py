@@ -1,6 +1,8 @@
 """Time that is counted twice, found by sweeping along the wall clock instead of pairing spans."""
 
-from pyspark.sql import Column, DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonbook.functions.measures import SECONDS_PER_HOUR, total
@@ -12,7 +14,7 @@ from seasonbook.functions.times import (
 )
 from seasonbook.keys import ATHLETE, ATHLETE_YEAR, EVENT
 from seasonbook.operators.lookups import splittable
-from seasonbook.operators.rows import one_row_each
+from seasonbook.operators.rows import one_row_each, with_columns_once
 from seasonbook.operators.running import running
 from seasonbook.operators.uploads import BASKETBALL
 
@@ -26,7 +28,7 @@ def _spans(activities: DataFrame) -> DataFrame:
     return (
         activities.where(F.col("duration") > 0)
         .withColumn("begin", wall_clock_micros(F.col("start_time")))
-        .withColumn("end", F.col("begin") + micros.cast("long"))
+        .withColumn("end", F.col("begin") + F.greatest(micros.cast("long"), F.lit(1)))
     )
 
 
@@ -37,48 +39,46 @@ def _day(micros: str) -> Column:
 def overlap_free_hours(activities: DataFrame) -> DataFrame:
     """Logged against truly covered time per athlete-year.
 
-    Activities that overlap or touch form a block. A span opens a block if it begins after
-    everything before it has ended. Blocks are put together within each clock hour first; only
-    an hour's first and last can go on in another hour, so three rows per hour finish the job.
+    Activities that overlap or touch form a block. Blocks are merged within each clock hour first,
+    in parallel. The blocks of an hour are disjoint, so what is left for the athlete-year is limited
+    by the clock: the busier the account, the closer it comes to one block per hour.
     """
-    begin, end, reach, block = F.col("begin"), F.col("end"), F.col("reach"), F.col("block")
-    times = [F.sum(name).alias(name) for name in ("logged", "covered")]
-    spans = (
-        _spans(activities)
-        .groupBy(*ATHLETE_YEAR, begin)
-        .agg(F.max(end).alias("end"), F.count("*").alias("size"), F.sum("duration").alias("logged"))
-    )
-    clock_hour = whole_units(begin, MICROS_PER_HOUR)
-    hour = Window.partitionBy(*ATHLETE_YEAR, "slice")
-    newly_covered = F.greatest(end - F.greatest(begin, reach), F.lit(0)).cast("double")
-    pieces = (
-        running(spans, ATHLETE_YEAR, [begin], clock_hour, F.max, {"reach": "end"})
-        .withColumn("covered", newly_covered)
-        .withColumn("block", F.count_if(reach.isNull() | (begin > reach)).over(hour.orderBy(begin)))
-        .groupBy(*ATHLETE_YEAR, "slice", block)
-        .agg(F.sum("size").alias("size"), *times)
-    )
-
-    continued, enclosed, still_open = range(3)
-    place = F.when(block == 0, continued).when(block < F.max(block).over(hour), enclosed)
-    in_time_order = Window.partitionBy(*ATHLETE_YEAR).orderBy("slice", "place")
+    spans = _spans(activities).withColumns({"size": F.lit(1), "logged": F.col("duration")})
+    clock_hour = whole_units(F.col("begin"), MICROS_PER_HOUR)
+    seconds = (F.col("end") - F.col("begin")) / MICROS_PER_SECOND
     return (
-        pieces.withColumn("place", place.otherwise(still_open))
-        .groupBy(*ATHLETE_YEAR, "slice", "place")
-        .agg(F.count_if(block > 0).alias("opened"), F.max("size").alias("size"), *times)
-        .withColumn("block", F.sum("opened").over(in_time_order))
-        .groupBy(*ATHLETE_YEAR, block)
-        .agg(F.sum("size").alias("size"), *times)
+        _merge(_merge(spans, clock_hour))
         .groupBy(*ATHLETE_YEAR)
         .agg(
             (F.sum("logged") / SECONDS_PER_HOUR).alias("logged_hours"),
-            (F.sum("covered") / MICROS_PER_SECOND / SECONDS_PER_HOUR).alias("covered_hours"),
-            F.max(block).alias("blocks"),
+            (F.sum(seconds) / SECONDS_PER_HOUR).alias("covered_hours"),
+            F.count("*").alias("blocks"),
             F.max("size").alias("largest_block"),
         )
     )
 
 
+def _merge(spans: DataFrame, *within: Column) -> DataFrame:
+    """Merge an athlete-year's spans, as session windows whose gap is each span's own length."""
+    micros = F.col("end") - F.col("begin")
+    length = F.make_interval(
+        hours=whole_units(micros, MICROS_PER_HOUR).cast("int"),
+        secs=(micros % MICROS_PER_HOUR) * Decimal("0.000001"),
+    )
+    return (
+        with_columns_once(spans, at=F.timestamp_micros("begin"), length=length)
+        .groupBy(*ATHLETE_YEAR, *within, F.session_window("at", F.col("length")))
+        .agg(F.sum("size").alias("size"), F.sum("logged").alias("logged"))
+        .select(
+            *ATHLETE_YEAR,
+            F.unix_micros("session_window.start").alias("begin"),
+            F.unix_micros("session_window.end").alias("end"),
+            "size",
+            "logged",
+        )
+    )
+
+
 def recorded_overlaps(sessions: DataFrame, activities: DataFrame) -> DataFrame:
     """How many recorded activities overlap each session; touching is not overlapping.
 
@@ -101,7 +101,7 @@ def recorded_overlaps(sessions: DataFrame, activities: DataFrame) -> DataFrame:
         .join(splittable(session_days), [*ATHLETE, "day"], "left")
         .where(F.col("has_session") | (_day("end") > F.col("day")))
     )
-    recorded_edges = {"began": {"at": begin}, "ended": {"at": F.greatest(end, begin + 1)}}
+    recorded_edges = {"began": {"at": begin}, "ended": {"at": end}}
     recorded = (
         nearby.select(*ATHLETE, "type_key", one_row_each("edge", recorded_edges))
         .groupBy(*ATHLETE, "edge", "at")

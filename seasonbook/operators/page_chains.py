@@ -26,7 +26,9 @@ def page_chains(pages: DataFrame) -> DataFrame:
     A page that no first page leads to has neither a listing nor a place.
     """
     next_token = F.nullif("next_page_token", F.lit("")).alias("next_token")
-    tokens = materialize(pages.select("page_id", *ATHLETE, "page_token", next_token).distinct(), "pages")
+    tokens = materialize(
+        pages.select("page_id", *ATHLETE, "page_token", next_token).distinct(), "pages"
+    )
     is_first = F.col("page_token").isNull()
     own_id = F.when(is_first, F.col("page_id"))
     links = tokens.where(F.col("next_token").isNotNull()).select(

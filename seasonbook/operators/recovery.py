@@ -1,7 +1,7 @@
 """Stress after sessions, as a sign of how hard they were.
 
-`points` are valid stress points, with or without repeats: each distinct time and score of an
-athlete is one sample. Sessions that end together share one window, which is totalled once.
+`responses` are stress documents as they were fetched, repeats included: each distinct time and
+score of an athlete is one sample. Sessions that end together share a window, totalled once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from seasonbook.functions.calories import intensity_multiplier
 from seasonbook.functions.times import MILLIS_PER_MINUTE, RECOVERY_HOURS, recovery_window
 from seasonbook.keys import ATHLETE, EVENT
+from seasonbook.operators.lookups import splittable
 from seasonbook.operators.ranges import range_totals, range_totals_as_known
 from seasonbook.operators.rows import one_row_each
+from seasonbook.sources.stress import valid_stress
 
 CURVE_STEP_MINUTES = 15
 HIGH_STRESS = 70
+ATHLETE_PERIOD = ["athlete_id", "period"]
 
+_PERIOD_BITS = 26
 _WINDOW = ["first_ms", "last_ms"]
 
 
@@ -24,13 +28,39 @@ def with_recovery_window(sessions: DataFrame, hours: int = RECOVERY_HOURS) -> Da
     return sessions.withColumns(dict(zip(_WINDOW, recovery_window(F.col("end_ts"), hours))))
 
 
-def points_near(points: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Drop the points before the first and after the last of the sessions' windows.
+def response_periods(responses: DataFrame) -> DataFrame:
+    """Each response once for every `period` of about 19 hours in which it has a point."""
+    periods = F.transform("stress_values", lambda point: _period(F.get(point, 0)))
+    return responses.withColumn("period", F.explode(F.array_distinct(periods)))
 
-    This runs a small job, and spares an incremental run the shuffle of all older stress data.
+
+def window_periods(sessions: DataFrame, hours: int = RECOVERY_HOURS) -> DataFrame:
+    """Each session once for every `period` that its recovery window touches."""
+    periods = F.sequence(_period("first_ms"), _period("last_ms"))
+    return with_recovery_window(sessions, hours).withColumn("period", F.explode(periods))
+
+
+def _period(epoch_ms: str | Column) -> Column:
+    return F.shiftright(epoch_ms, _PERIOD_BITS)
+
+
+def post_session_samples(
+    sessions: DataFrame, responses: DataFrame, hours: int = RECOVERY_HOURS
+) -> DataFrame:
+    """The valid points that may lie in one of the sessions' windows, as often as they were fetched.
+
+    Most points follow no session. Documents are therefore joined, still packed, to the stretch
+    that their athlete's windows span in each period, and only the points inside it go on.
     """
-    span = with_recovery_window(sessions).agg(F.min("first_ms"), F.max("last_ms")).first()
-    return points.where(F.col("epoch_ms").between(*span))
+    spans = (
+        window_periods(sessions, hours)
+        .groupBy(*ATHLETE_PERIOD)
+        .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+    )
+    wanted = response_periods(responses).join(splittable(spans), ATHLETE_PERIOD)
+    at = F.col("epoch_ms")
+    is_inside = (_period(at) == F.col("period")) & at.between(F.col("first_ms"), F.col("last_ms"))
+    return valid_stress(wanted).where(is_inside).drop("period", *_WINDOW)
 
 
 def _samples(points: DataFrame, keys: list[str]) -> DataFrame:
@@ -46,13 +76,14 @@ def _multiplier() -> Column:
 
 
 def post_session_stress(
-    sessions: DataFrame, points: DataFrame, hours: int = RECOVERY_HOURS, same_day: bool = False
+    sessions: DataFrame, responses: DataFrame, hours: int = RECOVERY_HOURS, same_day: bool = False
 ) -> DataFrame:
     """Add `samples`, `mean_stress` and `multiplier` for the hours after each session's `end_ts`.
 
     With `same_day`, only the documents of the session's `end_date` count.
     """
     keys = [*ATHLETE, "end_date"] if same_day else ATHLETE
+    points = post_session_samples(sessions, responses, hours)
     samples = _samples(points.withColumnRenamed("sample_date", "end_date"), keys)
     windowed = with_recovery_window(sessions, hours)
     stress = range_totals(windowed.select(*keys, *_WINDOW).distinct(), samples, keys).select(
@@ -68,7 +99,7 @@ def post_session_stress(
 
 
 def recovery_curve(
-    sessions: DataFrame, points: DataFrame, step_minutes: int = CURVE_STEP_MINUTES
+    sessions: DataFrame, responses: DataFrame, step_minutes: int = CURVE_STEP_MINUTES
 ) -> DataFrame:
     """Each athlete's mean stress by kind of session and by the minutes since it ended."""
     window_minutes, minutes = RECOVERY_HOURS * 60, F.col("minutes_after")
@@ -87,7 +118,7 @@ def recovery_curve(
     )
     pairs, scores = (F.sum(F.col("ending") * F.col(name)) for name in ("points", "value_sum"))
     return (
-        range_totals(ranges, _samples(points, ATHLETE), ATHLETE)
+        range_totals(ranges, _samples(post_session_samples(sessions, responses), ATHLETE), ATHLETE)
         .where(F.col("points") > 0)
         .groupBy(*ATHLETE, "session_kind", minutes)
         .agg(
@@ -99,7 +130,7 @@ def recovery_curve(
 
 
 def late_stress_corrections(
-    sessions: DataFrame, entries: DataFrame, points: DataFrame
+    sessions: DataFrame, entries: DataFrame, responses: DataFrame
 ) -> DataFrame:
     """Sessions whose multiplier differs from the one known when they were first listed."""
     first_listed = entries.groupBy(*EVENT).agg(F.min("fetched_at").alias("seen_at"))
@@ -114,6 +145,7 @@ def late_stress_corrections(
         .distinct()
         .select("*", one_row_each("moment", moments))
     )
+    points = post_session_samples(sessions, responses)
     samples = points.groupBy(*ATHLETE, "epoch_ms", F.col("score").alias("value")).agg(
         F.unix_micros(F.min("fetched_at")).alias("known_at")
     )
@@ -131,11 +163,11 @@ def late_stress_corrections(
     return windowed.join(corrected, sighting).select(*EVENT, "seen_at", *figures)
 
 
-def stress_by_day_type(points: DataFrame, activities: DataFrame) -> DataFrame:
+def stress_by_day_type(responses: DataFrame, activities: DataFrame) -> DataFrame:
     """Each athlete's stress on `active` days, on the `day_after` one, and on other `rest` days."""
     day = [*ATHLETE, "sample_date"]
     measured = (
-        _samples(points, day)
+        _samples(valid_stress(responses), day)
         .groupBy(*day)
         .agg(
             F.count("*").alias("samples"),

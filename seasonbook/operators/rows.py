@@ -20,7 +20,8 @@ def _extreme_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *rest)).alias("picked"))
+    # This aggregate sorts by its keys, which is far quicker with the most selective one first.
+    picked = rows.groupBy(*reversed(keys)).agg(pick(F.struct(*order, *rest)).alias("picked"))
     return picked.select(*(name if name in keys else f"picked.{name}" for name in rows.columns))
 
 
@@ -59,7 +60,7 @@ def complete_grid(
     """
     cell = F.when(F.col(axis).isNotNull(), F.struct(axis, F.struct(*defaults)))
     gathered = cells.groupBy(*keys).agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
-    filled = (F.coalesce(f"cell.{name}", F.lit(fill)).alias(name) for name, fill in defaults.items())
+    filled = (F.coalesce(f"cell.{name}", F.lit(defaults[name])).alias(name) for name in defaults)
     return (
         gathered.withColumn(axis, F.explode(positions))
         .select(*keys, axis, F.try_element_at("cells", F.col(axis)).alias("cell"))

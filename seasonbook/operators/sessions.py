@@ -71,7 +71,9 @@ class SyncRange:
             raise ValueError("give both a start and an end date, or neither")
         if end < start:
             raise ValueError(f"the range ends on {end}, before it starts on {start}")
-        return cls(datetime.combine(start, time.min, UTC), datetime.combine(end, time(23, 59, 59), UTC))
+        return cls(
+            datetime.combine(start, time.min, UTC), datetime.combine(end, time(23, 59, 59), UTC)
+        )
 
 
 def events_in_range(entries: DataFrame, span: SyncRange) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from seasonbook.keys import ATHLETE_YEAR
-from seasonbook.operators.consistency import consistency_columns, with_day_no, year_marks
+from seasonbook.operators.consistency import consistency_columns, year_marks
+from seasonbook.operators.daily import with_day_no
 from seasonbook.operators.records import highlight_values, season_bests
 from seasonbook.operators.totals import volume
 

@@ -28,7 +28,7 @@ def volume() -> list[Column]:
 
 
 def annual_totals(activities: DataFrame) -> DataFrame:
-    """The core metrics per athlete-year. An activity counts for its `log_year`, whatever its date."""
+    """The core metrics per athlete-year; `log_year` decides, whatever the date of the start."""
     return activities.groupBy(*ATHLETE_YEAR).agg(*volume())
 
 

@@ -1,6 +1,7 @@
 """Jobs that keep stored tables up to date, and report what they changed."""
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from seasonbook.functions import day_marks
 from seasonbook.functions.measures import MEASURES, present, total
 from seasonbook.keys import ACTIVITY, ATHLETE_YEAR, EVENT
 from seasonbook.operators.activities import clean_activities
-from seasonbook.operators.consistency import with_day_no
+from seasonbook.operators.daily import with_day_no
 from seasonbook.operators.totals import total_hours
 from seasonbook.operators.uploads import ledger_report, successful_uploads
 from seasonbook.stores.activity_store import ActivityStore
@@ -82,9 +83,9 @@ def split_by_arrival(log: DataFrame, parts: int) -> list[DataFrame]:
     """A backlog as batches that cover equal spans of `received_at`, oldest first."""
     arrival = F.unix_micros("received_at")
     first, last = log.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // parts)) for n in range(parts + 1)]
-    received_at = F.col("received_at")
-    return [log.where((received_at >= low) & (received_at < high)) for low, high in zip(cuts, cuts[1:])]
+    span, received = last + 1 - first, F.col("received_at")
+    cuts = (F.timestamp_micros(F.lit(first + span * part // parts)) for part in range(parts + 1))
+    return [log.where((received >= low) & (received < high)) for low, high in pairwise(cuts)]
 
 
 def record_uploads(ledger: AppendOnceTable, results: DataFrame) -> DataFrame:

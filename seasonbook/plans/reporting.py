@@ -4,7 +4,7 @@ Both work in an output folder that holds `store/`, the years landed from exports
 `ReportFolder` each in `reviews/` and `comparisons/`.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +21,12 @@ from seasonbook.operators.activities import (
     slice_activities,
     union_years,
 )
-from seasonbook.operators.comparison import YearPair, compared_activities
-from seasonbook.operators.lookups import broadcast_if_small
+from seasonbook.operators.comparison import YearPair
 from seasonbook.reports.comparison import comparison_documents, comparison_tables
 from seasonbook.reports.review import review_documents, review_tables
 from seasonbook.stores.activity_store import ActivityStore
 from seasonbook.stores.report_folder import ReportFolder, ReportRun
-from seasonbook.workspace import run_together
+from seasonbook.workspace import materialize, run_together
 
 _REPORT_COLUMNS = ["seq", *ATHLETE_YEAR, "sport", "start_time", "activity_date", *MEASURES]
 
@@ -75,40 +74,38 @@ def year_comparison(
     """
     years = YearPair(base_year, other_year)
     run = ReportFolder(log.sparkSession, f"{output_dir}/comparisons").new_run(F.lit(years.name))
-    raw = _gather(log, exports, years.both, output_dir)
-    activities = _screen(run, raw, labels, lambda clean: compared_activities(clean, years))
+    activities = _screen(run, _gather(log, exports, years.both, output_dir), labels)
     tables = run.write_all(comparison_tables(activities, years))
     run.write_documents(comparison_documents(tables, years), markdown_files)
     run.publish([years.name])
     return run
 
 
-def _gather(log: DataFrame, exports: DataFrame, years: list[int] | None, output_dir: str) -> DataFrame:
+def _gather(
+    log: DataFrame, exports: DataFrame, years: list[int] | None, output_dir: str
+) -> DataFrame:
     """Each athlete-year's raw activities: those of the log or, lacking any, of its first export.
 
     The log is read where it lies; only the missing years are stored.
     """
     store = ActivityStore(log.sparkSession, f"{output_dir}/store")
     logged = flatten_type(slice_activities(log, years))
-    logged_years = logged.select(*ATHLETE_YEAR).distinct()
+    logged_years = materialize(logged.select(*ATHLETE_YEAR).distinct(), "logged-years")
     store.land(slice_activities(exports, years), skip=logged_years)
     # The log may have caught up with a year that an earlier run had to land.
-    overtaken = store.years().join(logged_years, ATHLETE_YEAR, "left_semi").select(*ATHLETE_YEAR)
-    landed = store.read(years).join(broadcast_if_small(overtaken), ATHLETE_YEAR, "left_anti")
-    return union_years(logged, landed)
+    return union_years(logged, store.read(years).join(logged_years, ATHLETE_YEAR, "left_anti"))
 
 
-def _screen(
-    run: ReportRun,
-    raw: DataFrame,
-    labels: SportLabels,
-    select: Callable[[DataFrame], DataFrame] = lambda clean: clean,
-) -> DataFrame:
-    """Quarantine unreadable starts, and write the rest once so that no table parses them again."""
-    clean = select(classify_sport(clean_activities(raw), labels)).select(_REPORT_COLUMNS)
+def _screen(run: ReportRun, raw: DataFrame, labels: SportLabels) -> DataFrame:
+    """Quarantine the activities with an unreadable start, and return the others."""
     activities, _ = run_together(
         run.spark,
-        lambda: run.write("activities", clean),
+        lambda: write_activities(run, classify_sport(clean_activities(raw), labels)),
         lambda: run.write("rejected_activities", rejected_activities(raw)),
     )
     return activities
+
+
+def write_activities(run: ReportRun, activities: DataFrame) -> DataFrame:
+    """Keep the clean activities with the run, so that its tables need not each parse them again."""
+    return run.write("activities", activities.select(_REPORT_COLUMNS))

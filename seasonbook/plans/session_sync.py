@@ -6,7 +6,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from seasonbook.operators.estimates import estimate_sessions
-from seasonbook.operators.recovery import points_near
 from seasonbook.operators.sessions import (
     DEFAULT_RULES,
     SessionRules,
@@ -18,7 +17,6 @@ from seasonbook.operators.sessions import (
 )
 from seasonbook.operators.uploads import activity_payloads
 from seasonbook.sources.calendar import listed_events
-from seasonbook.sources.stress import valid_stress
 from seasonbook.sources.weights import daily_weights
 from seasonbook.stores.sync_state import SyncState
 from seasonbook.workspace import materialize, run_together
@@ -37,10 +35,10 @@ class Estimator:
     settings: DataFrame | None = None
 
     def estimate(self, sessions: DataFrame) -> DataFrame:
-        """Estimate sessions, which are read several times and should be materialized."""
         weights = daily_weights(self.weight_responses)
-        points = points_near(valid_stress(self.stress_responses), sessions)
-        return estimate_sessions(sessions, weights, points, self.rules, self.settings)
+        return estimate_sessions(
+            sessions, weights, self.stress_responses, self.rules, self.settings
+        )
 
 
 def sync_sessions(

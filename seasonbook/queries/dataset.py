@@ -8,8 +8,8 @@ from seasonbook.operators.activities import classify_sport, clean_activities
 from seasonbook.operators.sessions import find_sessions, unsynced_events
 from seasonbook.plans.session_sync import Estimator
 from seasonbook.sources.calendar import listed_events
-from seasonbook.sources.stress import valid_stress
-from seasonbook.sources.tables import read_ledger, read_table, stream_table
+from seasonbook.sources.ledger import read_ledger
+from seasonbook.sources.tables import read_table, stream_table
 from seasonbook.sources.weights import daily_weights
 
 
@@ -45,8 +45,5 @@ class Dataset:
     def weights(self) -> DataFrame:
         return daily_weights(self.table("weight_days"))
 
-    def stress_points(self) -> DataFrame:
-        return valid_stress(self.table("stress_days"))
-
     def estimator(self) -> Estimator:
         return Estimator(self.table("weight_days"), self.table("stress_days"))

@@ -24,7 +24,7 @@ def overlap_free_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_energy_and_weight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly expenditure at each athlete's own resting rate, beside their weight and its change."""
+    """Monthly expenditure at each athlete's own resting rate, beside their body weight."""
     data = Dataset(spark, data_dir)
     settings = data.table("athlete_settings")
     return energy.monthly_energy_and_weight(data.activities(), data.weights(), settings)

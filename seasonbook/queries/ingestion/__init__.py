@@ -129,5 +129,5 @@ def read_stress_samples(
 ) -> DataFrame:
     """Write the valid stress samples as a table, without the repeats that refetching causes."""
     table = BatchTable(spark, output_dir or new_folder(spark, "stress-samples"))
-    table.replace(stress.stress_samples(Dataset(spark, data_dir).stress_points()))
+    table.replace(stress.stress_samples(Dataset(spark, data_dir).table("stress_days")))
     return table.read()

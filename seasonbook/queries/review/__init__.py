@@ -62,6 +62,11 @@ def calorie_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return energy.calorie_trend(Dataset(spark, data_dir).activities())
 
 
+def workout_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calories of every day on which some were burned: the points behind the box plots."""
+    return energy.workout_days(Dataset(spark, data_dir).activities())
+
+
 def daily_calorie_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of the calories per workout day, for each athlete-year."""
     return energy.daily_calorie_distribution(Dataset(spark, data_dir).activities())

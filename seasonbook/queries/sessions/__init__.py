@@ -1,5 +1,6 @@
 """Basketball sessions from the calendar: estimating them, syncing them, and checking the sync."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,10 +29,6 @@ NOW = datetime(2026, 1, 1, tzinfo=UTC)
 _STRESS = ["samples", "mean_stress", "multiplier"]
 
 
-def _estimates(data: Dataset) -> DataFrame:
-    return estimates.estimate_sessions(data.unsynced_sessions(), data.weights(), data.stress_points())
-
-
 def estimate_session_calories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -39,7 +36,14 @@ def estimate_session_calories(
     data = Dataset(spark, data_dir)
     state = SyncState(spark, output_dir or new_folder(spark, "sync"))
     state.quarantine.add(sessions.rejected_entries(data.entries()))
-    return _estimates(data).drop("time_zone")
+    return data.estimator().estimate(data.unsynced_sessions()).drop("time_zone")
+
+
+def personal_session_calories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calories of every unsynced session under its athlete's own zone and fallback weight."""
+    data = Dataset(spark, data_dir)
+    estimator = replace(data.estimator(), settings=data.table("athlete_settings"))
+    return estimator.estimate(data.unsynced_sessions())
 
 
 def session_sync_job(
@@ -103,12 +107,14 @@ def upload_retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.retry_backlog(data.table("upload_results"), data.ledger())
 
 
-def sync_into_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sync_into_review(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add the unsynced sessions to a store of the log, and show what they add to each year."""
     data = Dataset(spark, data_dir)
     store = ActivityStore(spark, output_dir or new_folder(spark, "store"))
     store.import_log(data.table("activity_log"))
-    return add_sessions_to_review(store, _estimates(data))
+    return add_sessions_to_review(store, data.estimator().estimate(data.unsynced_sessions()))
 
 
 def pending_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,31 +188,33 @@ def session_local_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_session_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean stress in the two hours after each session, and the multiplier that it gives."""
     data = Dataset(spark, data_dir)
-    stressed = recovery.post_session_stress(data.sessions(), data.stress_points())
+    stressed = recovery.post_session_stress(data.sessions(), data.table("stress_days"))
     return stressed.select(*EVENT, "window_start_ms", "window_end_ms", *_STRESS)
 
 
 def post_session_stress_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post-session stress as earlier uploads had it: from the end date's document alone."""
     data = Dataset(spark, data_dir)
-    stressed = recovery.post_session_stress(data.sessions(), data.stress_points(), same_day=True)
+    stressed = recovery.post_session_stress(
+        data.sessions(), data.table("stress_days"), same_day=True
+    )
     return stressed.select(*EVENT, "end_date", *_STRESS)
 
 
 def recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each athlete's stress falls over the two hours after games and after practices."""
     data = Dataset(spark, data_dir)
-    return recovery.recovery_curve(data.sessions(), data.stress_points())
+    return recovery.recovery_curve(data.sessions(), data.table("stress_days"))
 
 
 def late_stress_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions whose multiplier changes once the stress that arrived after their listing counts."""
     data = Dataset(spark, data_dir)
     entries = calendar.raw_entries(data.table("calendar_pages"))
-    return recovery.late_stress_corrections(data.sessions(), entries, data.stress_points())
+    return recovery.late_stress_corrections(data.sessions(), entries, data.table("stress_days"))
 
 
 def stress_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's stress on active days, on the day after, and on other rest days."""
     data = Dataset(spark, data_dir)
-    return recovery.stress_by_day_type(data.stress_points(), data.activities())
+    return recovery.stress_by_day_type(data.table("stress_days"), data.activities())

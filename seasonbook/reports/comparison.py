@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonbook.functions.formatting import delta_label, fill, format_metric
+from seasonbook.functions.measures import clamp
 from seasonbook.keys import ATHLETE, ATHLETE_YEAR
 from seasonbook.operators import comparison
 from seasonbook.operators.comparison import SPORT_METRICS, YearPair
@@ -89,15 +90,16 @@ _TOP_BAND = 8
 
 
 def comparison_tables(activities: DataFrame, years: YearPair) -> dict[str, DataFrame]:
-    """The deltas and the five chart tables, from the `compared_activities` of the two years."""
+    """The deltas and the five chart tables, from clean, labelled activities."""
+    boxes = daily_calorie_distribution(activities)
     return {
         "deltas": comparison.year_deltas(activities, years),
         "top_sports": comparison.yoy_top_sports(activities, years),
         "cumulative_hours": comparison.cumulative_hours(activities, years),
         "monthly_volume": comparison.monthly_volume(activities, years),
         "mix_shift": comparison.sport_mix_shift(activities, years),
-        "calorie_distribution": daily_calorie_distribution(activities),
-        "ride_progression": comparison.ride_points(activities),
+        "calorie_distribution": comparison.only_comparable(boxes, activities, years),
+        "ride_progression": comparison.ride_progression(activities, years),
     }
 
 
@@ -191,7 +193,7 @@ def _boxes(distribution: DataFrame, years: YearPair) -> Section:
 def _ride_bands(rides: DataFrame, years: YearPair) -> Section:
     """All rides by band of distance, as a line per ride would grow without bound."""
     band = F.col("band")
-    band_no = F.greatest(F.least(F.floor(F.col("distance_km") / _BAND_KM), F.lit(_TOP_BAND)), F.lit(0))
+    band_no = clamp(F.floor(F.col("distance_km") / _BAND_KM), 0, _TOP_BAND)
     bands = rides.groupBy(*ATHLETE_YEAR, band_no.alias("band")).agg(
         F.count("*").alias("rides"),
         format_metric(F.avg("elevation_m")).alias("mean_climb"),

@@ -66,7 +66,7 @@ def listed_events(pages: DataFrame) -> DataFrame:
         .otherwise("untimed")
     )
     return with_columns_once(
-        raw_entries(pages).where(F.col("event_id").isNotNull()),
+        raw_entries(pages).where(F.col("athlete_id").isNotNull() & F.col("event_id").isNotNull()),
         start_ts=parse_instant(start_text),
         end_ts=parse_instant(end_text),
     ).withColumn("timing", timing)

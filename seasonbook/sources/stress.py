@@ -23,7 +23,7 @@ def valid_stress(responses: DataFrame) -> DataFrame:
 
     A score of 0 or less means that the watch measured nothing.
     """
-    request = ["athlete_id", "sample_date", "fetched_at"]
+    request = [name for name in responses.columns if name != "stress_values"]
     return (
         responses.select(*request, F.explode_outer("stress_values").alias("point"))
         .select(*request, F.get("point", 0).alias("epoch_ms"), F.get("point", 1).alias("score"))
@@ -31,10 +31,11 @@ def valid_stress(responses: DataFrame) -> DataFrame:
     )
 
 
-def stress_samples(points: DataFrame) -> DataFrame:
+def stress_samples(responses: DataFrame) -> DataFrame:
     """Each distinct point once, with the first day and download that held it."""
     return (
-        points.groupBy(*SAMPLE)
+        valid_stress(responses)
+        .groupBy(*SAMPLE)
         .agg(F.min("sample_date").alias("sample_date"), F.min("fetched_at").alias("fetched_at"))
         .select(
             *SAMPLE,

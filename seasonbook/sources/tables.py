@@ -43,13 +43,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """The events that were uploaded before. A missing ledger is an empty one."""
-    if filesystem.find(spark, folder, "sync_ledger.parquet"):
-        return read_table(spark, folder, "sync_ledger")
-    return empty_table(spark, SCHEMAS["sync_ledger"])
-
-
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -56,7 +56,8 @@ class ActivityStore:
         """Store the athlete-years of an activity log that are not stored yet."""
         if self._table.batches():
             log = log.join(splittable(self.years()), ATHLETE_YEAR, "left_anti")
-        self._commit(_NEW_YEARS, year=log.select(*ATHLETE_YEAR).distinct(), activity=flatten_type(log))
+        years = log.select(*ATHLETE_YEAR).distinct()
+        self._commit(_NEW_YEARS, year=years, activity=flatten_type(log))
 
     def land(self, exports: DataFrame, skip: DataFrame | None = None) -> None:
         """Store the earliest valid export of each athlete-year that is not stored yet.
@@ -155,7 +156,9 @@ class ActivityStore:
 
     @staticmethod
     def _tagged(**records: DataFrame) -> DataFrame:
-        return union_years(*(rows.withColumn("record", F.lit(kind)) for kind, rows in records.items()))
+        return union_years(
+            *(rows.withColumn("record", F.lit(kind)) for kind, rows in records.items())
+        )
 
     def _records(self, kind: str, batches: list[Batch] | None = None) -> DataFrame:
         records = self._table.read_batches(batches or self._table.batches())

@@ -13,26 +13,18 @@ from seasonbook.sources.tables import SCHEMAS
 from seasonbook.stores.batches import AppendOnceTable, Batch, BatchTable
 
 _ADOPTED = "adopted"
-
-
-def open_ledger(spark: SparkSession, path: str) -> AppendOnceTable:
-    """A set of synced events, which is empty until something is written to it."""
-    return AppendOnceTable(spark, path, EVENT, SCHEMAS["sync_ledger"])
-
-
-def open_entry_quarantine(spark: SparkSession, path: str) -> AppendOnceTable:
-    """Calendar entries that were set aside, each with its `reason`."""
-    return AppendOnceTable(spark, path, ["page_id", "entry_no"])
+_OUTBOX_SCHEMA = f"{SCHEMAS['sync_ledger']}, start_local TIMESTAMP_NTZ, payload {PAYLOAD_SCHEMA}"
 
 
 class SyncState:
+    """The tables below one folder. The ledger is empty until something is written to it."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.ledger = open_ledger(spark, f"{path}/ledger")
-        self.quarantine = open_entry_quarantine(spark, f"{path}/rejected_entries")
-        outbox_schema = f"{SCHEMAS['sync_ledger']}, start_local TIMESTAMP_NTZ, payload {PAYLOAD_SCHEMA}"
-        self.outbox = BatchTable(spark, f"{path}/outbox", outbox_schema, file_format="json")
+        self.ledger = AppendOnceTable(spark, f"{path}/ledger", EVENT, SCHEMAS["sync_ledger"])
+        self.quarantine = AppendOnceTable(spark, f"{path}/quarantine", ["page_id", "entry_no"])
+        self.outbox = BatchTable(spark, f"{path}/outbox", _OUTBOX_SCHEMA, file_format="json")
 
     def adopt(self, earlier_ledger: DataFrame) -> None:
         """Start from the events that were uploaded before; only the first call has an effect."""

@@ -4,7 +4,7 @@ The figures are streaming aggregations, so they combine before the shuffle and k
 of state per key, however busy the athlete.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonbook.functions import day_marks
@@ -12,7 +12,8 @@ from seasonbook.functions.calories import total_calories
 from seasonbook.functions.times import new_year
 from seasonbook.keys import ATHLETE, ATHLETE_YEAR
 from seasonbook.operators.activities import clean_activities
-from seasonbook.operators.consistency import with_day_no, year_marks
+from seasonbook.operators.consistency import year_marks
+from seasonbook.operators.daily import with_day_no
 from seasonbook.operators.energy import TREND_DAYS
 from seasonbook.operators.records import best_activity
 from seasonbook.operators.totals import volume
@@ -43,18 +44,32 @@ def live_annual_totals(log: DataFrame, folder: str, every: str | None = None) ->
 def live_calorie_windows(
     log: DataFrame, folder: str, every: str | None = None, days: int = TREND_DAYS
 ) -> LiveTable:
-    """Each athlete's calories in the `days` dates up to every `last_date`, across New Year."""
-    date = F.col("activity_date")
-    keys = [*ATHLETE, "last_date"]
+    """Each athlete's calories in the `days` dates up to every `last_date`, across New Year.
+
+    One row of state holds a block of `days` consecutive windows. An activity then updates at
+    most two rows instead of one per window, and the state has that many times fewer keys.
+    """
+    day, lead = F.unix_date("activity_date"), F.col("lead")
+    own_block = day - F.pmod(day, days)
+
+    def window(offset: int) -> Column:
+        holds = lead.between(offset - days + 1, offset)
+        calories = F.sum(F.when(holds, F.col("calories")))
+        return F.struct(F.count_if(holds).alias("activities"), calories.alias("active_calories"))
+
+    last_date = F.date_from_unix_date(F.col("block") + F.col("offset"))
     windows = (
         clean_activities(log)
-        .withColumn("days_later", F.explode(F.lit(list(range(days)))))
-        .withColumn("last_date", F.date_add(date, "days_later"))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("activities"), F.sum("calories").alias("active_calories"))
+        .withColumn("block", F.explode(F.array(own_block, own_block + days)))
+        .withColumn("lead", day - F.col("block"))
+        .groupBy(*ATHLETE, "block")
+        .agg(F.array(*map(window, range(days))).alias("windows"))
+        .select(*ATHLETE, "block", F.posexplode_outer("windows").alias("offset", "window"))
+        .select(*ATHLETE, last_date.alias("last_date"), "window.*")
+        .where(F.col("activities") > 0)
         .withColumn("mean_daily_calories", total_calories(F.col("active_calories") / days))
     )
-    return _upsert_changes(windows, keys, folder, every)
+    return _upsert_changes(windows, [*ATHLETE, "last_date"], folder, every)
 
 
 def live_consistency(log: DataFrame, folder: str, every: str | None = None) -> LiveTable:

@@ -30,14 +30,19 @@ RARE_STARTS = [
 TITLES = [
     *("Training", "🏀", "A vs B (Heim)", "Cup (Auswärts)", "Basketballtraining") * 3,
     *('Basketball "open"\n| court', "  Training ", "Training \N{FULLWIDTH TILDE}", "Training 🏆"),
-    *("Krafttraining", "basketball", "(Auswa\N{COMBINING DIAERESIS}rts)", "Heim", "Dentist", "", None),
+    *("Krafttraining", "basketball", "(Auswa\N{COMBINING DIAERESIS}rts)", "Heim"),
+    *("Dentist", "", None),
+]
+BROKEN_TIMES = [
+    None, "", "open", "2025-13-41T19:00:00Z", "2025-03-01T19:00:00", "2025-03-01 19:00:00Z"
 ]
-BROKEN_TIMES = [None, "", "open", "2025-13-41T19:00:00Z", "2025-03-01T19:00:00", "2025-03-01 19:00:00Z"]
 BROKEN_BODIES = [
     *(None, "", " \n\t", "null", "3", '"[]"', "{}", '{"error": "quota"}', "[null]", "[[]]"),
     *('[{"duration": 1}, 2]', '[{"duration": 1}', '[{"duration": 1}] x', "[][]", "[]]", "[],[]"),
 ]
-READINGS = ["81500", "79999.5", "82.5", "0", "300", "301", "-70", "+75", "80,5", "8e1", " 80", "", None]
+READINGS = [
+    "81500", "79999.5", "82.5", "0", "300", "301", "-70", "+75", "80,5", "8e1", " 80", "", None
+]
 SESSION_DAYS = ["2024-10-26", "2024-12-30", "2025-03-29", "2025-12-24", "2025-12-30"]
 
 
@@ -75,7 +80,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             {"athlete_id": 4, "time_zone": "Pacific/Kiritimati", "resting_kcal": 0},
         ],
         "calendar_pages": _redelivered(rng, _pages(rng, event_ids)),
-        "weight_days": _redelivered(rng, [*weights, weight("2025-03-30", None, total_average=None)]),
+        "weight_days": _redelivered(
+            rng, [*weights, weight("2025-03-30", None, total_average=None)]
+        ),
         "stress_days": _redelivered(rng, _stress_days(rng)),
         "sync_ledger": [row for rows in ledger for row in rows],
         "upload_results": _redelivered(rng, replies),
@@ -102,7 +109,9 @@ def _measure(rng: random.Random, step: float, steps: int, *rare: float) -> float
 def _activity_log(rng: random.Random) -> list[dict]:
     rows = []
     for _ in range(900):
-        winter = datetime(rng.choice([2023, 2024, 2025]), 1, 1) + timedelta(hours=rng.randrange(1700))
+        winter = datetime(rng.choice([2023, 2024, 2025]), 1, 1) + timedelta(
+            hours=rng.randrange(1700)
+        )
         moment = rng.choice([winter, winter, _moment(rng)])
         starts = rng.choices([[f"{moment:%F %T}"], RARE_STARTS, UNREADABLE_STARTS], [16, 1, 1])[0]
         row = activity(
@@ -160,7 +169,9 @@ def _exports(rng: random.Random, log: list[dict]) -> list[dict]:
         return dict(rng.sample(kept, len(kept)))
 
     def requested() -> dict:
-        return {"athlete_id": rng.choice([1, 2, 9, 20, 21, 22]), "log_year": rng.choice([2024, 2025])}
+        return {
+            "athlete_id": rng.choice([1, 2, 9, 20, 21, 22]), "log_year": rng.choice([2024, 2025])
+        }
 
     rows = [export(body, f"2026-01-0{rng.randint(1, 4)}", **requested()) for body in BROKEN_BODIES]
     for _ in range(24):

@@ -16,7 +16,9 @@ def test_accepted_and_rejected_rows_are_the_input(spark, odd_rows):
 
 
 def test_absent_measures_are_zero_but_a_missing_duration_stays_missing(spark):
-    raw = frame(spark, "activity_log", [activity("2024-05-01 10:00:00", math.nan, calories=math.nan)])
+    raw = frame(
+        spark, "activity_log", [activity("2024-05-01 10:00:00", math.nan, calories=math.nan)]
+    )
     shown = ("sport", "duration_hours", "distance_km", "calories")
     assert rows_of(activities.normalize_activities(raw), *shown) == [("Running", None, 0, 0)]
     bare = raw.drop("duration", "distance", "activity_type")
@@ -44,7 +46,9 @@ def test_sports_follow_the_exact_key(spark, as_table):
 
 
 def test_years_can_be_tagged_stacked_and_sliced(spark):
-    raw = frame(spark, "activity_log", [activity("2023-12-31 23:00:00", distance=5.0)]).drop("log_year")
+    raw = frame(
+        spark, "activity_log", [activity("2023-12-31 23:00:00", distance=5.0)]
+    ).drop("log_year")
     requested = activities.tag_year(raw.drop("distance"), 2024)
     stacked = activities.union_years(activities.tag_year(raw), requested, requested)
     assert rows_of(stacked, "log_year", "distance") == [(2023, 5.0), (2024, None), (2024, None)]

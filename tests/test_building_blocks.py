@@ -19,13 +19,17 @@ from tests.building import by_key, frame, page, rows_of
 @pytest.mark.parametrize("combine", [F.sum, F.max])
 def test_running_agrees_with_a_plain_window(spark, combine):
     rng = random.Random(1)
-    values = [(rng.choice([1, 1, 2, None]), at, rng.choice([None, *range(-9, 9)])) for at in range(300)]
+    values = [
+        (rng.choice([1, 1, 2, None]), at, rng.choice([None, *range(-9, 9)])) for at in range(300)
+    ]
     rows = spark.createDataFrame(values, "key INT, at INT, value INT")
     earlier = Window.partitionBy("key").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("key")
     expected = rows.select("at", combine("value").over(earlier), combine("value").over(whole))
     slice_by = F.floor(F.col("at") / 17)
-    sliced = running(rows, ["key"], ["at"], slice_by, combine, {"before": "value"}, {"all": "value"})
+    sliced = running(
+        rows, ["key"], ["at"], slice_by, combine, {"before": "value"}, {"all": "value"}
+    )
     assert rows_of(sliced, "at", "before", "all") == rows_of(expected)
 
 
@@ -42,7 +46,9 @@ def test_range_totals_agree_with_pairing(spark, as_known):
         return rng.randrange(-64, 64) * 2**18 + rng.choice([-1, 0, 1])
 
     points = [(rng.randrange(2), moment(), rng.randrange(99), rng.randrange(9)) for _ in range(600)]
-    ranges = [(n, rng.randrange(3), *sorted([moment(), moment()]), rng.randrange(9)) for n in range(300)]
+    ranges = [
+        (n, rng.randrange(3), *sorted([moment(), moment()]), rng.randrange(9)) for n in range(300)
+    ]
     expected = {}
     for number, key, first, last, cutoff in ranges:
         inside = [
@@ -53,7 +59,9 @@ def test_range_totals_agree_with_pairing(spark, as_known):
         expected[number] = (len(inside), sum(inside))
 
     totals = (range_totals_as_known if as_known else range_totals)(
-        spark.createDataFrame(ranges, "id INT, key INT, first_ms LONG, last_ms LONG, known_at LONG"),
+        spark.createDataFrame(
+            ranges, "id INT, key INT, first_ms LONG, last_ms LONG, known_at LONG"
+        ),
         spark.createDataFrame(points, "key INT, epoch_ms LONG, value LONG, known_at LONG"),
         ["key"],
     )
@@ -71,7 +79,9 @@ def test_quantiles_agree_with_numpy(spark):
     }
     values = [(name, value) for name, group in groups.items() for value in [*group, None]]
     wanted = {"lowest": 0.0, "q1": 0.25, "q2": 0.5, "p90": 0.9, "highest": 1.0}
-    result = exact_quantiles(spark.createDataFrame(values, "name STRING, v DOUBLE"), ["name"], "v", wanted)
+    result = exact_quantiles(
+        spark.createDataFrame(values, "name STRING, v DOUBLE"), ["name"], "v", wanted
+    )
     assert by_key(result, "name", *wanted) == {
         name: pytest.approx(tuple(np.quantile(group, list(wanted.values()))), rel=1e-12)
         for name, group in groups.items()
@@ -100,7 +110,9 @@ def searched_chains(pages: list[dict]) -> dict[int, tuple]:
             continue
         wanted = (current["athlete_id"], current["next_page_token"])
         for other in pages:
-            if (other["athlete_id"], other["page_token"]) == wanted and other["page_id"] not in places:
+            if (
+                other["athlete_id"], other["page_token"]
+            ) == wanted and other["page_id"] not in places:
                 places[other["page_id"]] = (first_id, number + 1)
                 queue.append(other)
     found = {page_id: (*place, place[0] in complete) for page_id, place in places.items()}
@@ -121,8 +133,12 @@ def test_page_chains_agree_with_a_search(spark):
             page_token=None if token is None else str(token),
             next_page_token=None if following is None else str(following),
         )
-        for athlete_id, links in enumerate([long_chain, loop_with_entry, closed_loop, diamonds, *tangles])
+        for athlete_id, links in enumerate(
+            [long_chain, loop_with_entry, closed_loop, diamonds, *tangles]
+        )
         for token, following in rng.sample(links, len(links))
     ]
     chains = page_chains(frame(spark, "calendar_pages", pages + pages[::9]))
-    assert by_key(chains, "page_id", "first_page_id", "page_no", "is_complete") == searched_chains(pages)
+    assert by_key(
+        chains, "page_id", "first_page_id", "page_no", "is_complete"
+    ) == searched_chains(pages)

@@ -1,5 +1,5 @@
 import math
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
@@ -121,4 +121,6 @@ def test_multiplier_tiers_exclude_their_bounds(spark):
     means = [70.01, 70.0, 55.01, 55.0, 40.01, 40.0, 25.01, 25.0]
     tiers = [1.2, 1.1, 1.1, 1.0, 1.0, 0.9, 0.9, 0.8]
     assert evaluate(spark, calories.intensity_multiplier, [10] * 8, means) == tiers
-    assert evaluate(spark, calories.intensity_multiplier, [9, 0, None], [99.0, None, None]) == [1] * 3
+    assert evaluate(
+        spark, calories.intensity_multiplier, [9, 0, None], [99.0, None, None]
+    ) == [1] * 3

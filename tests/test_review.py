@@ -45,16 +45,22 @@ def test_a_ride_of_exactly_50_km_qualifies(seasons):
 
 def test_without_measures_only_the_calorie_highlight_remains(spark):
     bare = labelled(spark, [activity("2024-05-01 10:00:00", None)])
-    assert by_key(records.season_highlights(bare), "highlight", "record_value") == {"most_calories": 0}
+    assert by_key(
+        records.season_highlights(bare), "highlight", "record_value"
+    ) == {"most_calories": 0}
 
 
 def test_minor_sports_join_other(leap_year):
     shares = by_key(sports.sport_distribution(leap_year), "sport", "sport_rank", "share_pct")
-    assert shares == {"Cycling": (1, 60), "Basketball": (2, 15), "Running": (3, 15), "Other": (4, 10)}
+    assert shares == {
+        "Cycling": (1, 60), "Basketball": (2, 15), "Running": (3, 15), "Other": (4, 10)
+    }
 
 
 def test_a_sport_at_exactly_five_percent_is_kept(spark):
-    rows = [activity("2024-05-01 01:00:00", 19 * 3600), activity("2024-05-02 10:00:00", kind="hiking")]
+    rows = [
+        activity("2024-05-01 01:00:00", 19 * 3600), activity("2024-05-02 10:00:00", kind="hiking")
+    ]
     hours = by_key(sports.sport_distribution(labelled(spark, rows)), "sport", "hours")
     assert hours == {"Running": 19, "Walking/Hiking": 1}
 
@@ -73,7 +79,9 @@ def test_the_trend_starts_with_a_shorter_window(leap_year):
 
 
 def test_the_trend_takes_another_window_and_resting_rate(leap_year):
-    trend = by_key(energy.calorie_trend(leap_year, days=2, resting=2000), "calendar_date", "trend_2d")
+    trend = by_key(
+        energy.calorie_trend(leap_year, days=2, resting=2000), "calendar_date", "trend_2d"
+    )
     assert [trend[date(2024, 1, day)] for day in range(1, 6)] == [3000, 3500, 3650, 2650, 2000]
 
 

@@ -4,8 +4,10 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from seasonbook.queries import ingestion
-from seasonbook.sources import calendar, exports, stress, tables, weights
+from seasonbook.sources import calendar, exports, ledger, stress, weights
 from seasonbook.stores.activity_store import ActivityStore
 from seasonbook.stores.sync_state import SyncState
 from tests.building import by_key, element, entry, export, frame, page, rows_of, utc, write_tables
@@ -35,7 +37,9 @@ VERDICTS = {
 
 def save(folder: Path, path: str, content: object) -> None:
     (folder / path).parent.mkdir(parents=True, exist_ok=True)
-    text = content if isinstance(content, str) else json.dumps(content, indent=1, ensure_ascii=False)
+    text = content if isinstance(content, str) else json.dumps(
+        content, indent=1, ensure_ascii=False
+    )
     (folder / path).write_text(text, encoding="utf-8")
 
 
@@ -51,7 +55,13 @@ def test_only_one_complete_array_of_objects_is_valid(spark):
 
 def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
     body = [
-        {"activityId": 1.5, "activityName": 7, "activityType": "run", "duration": "60", "calories": 1},
+        {
+            "activityId": 1.5,
+            "activityName": 7,
+            "activityType": "run",
+            "duration": "60",
+            "calories": 1,
+        },
         {"activityType": {"typeKey": {"a": 1}}, "duration": {"duration": 5}, "calories": 2},
         {"activityId": 2**53 + 1, "activityName": '"ü"\n🏀', "duration": [6], "calories": 3e0},
     ]
@@ -85,7 +95,9 @@ def test_export_files(spark, tmp_path):
     files = exports.read_export_files(spark, str(tmp_path))
     shown = ("athlete_id", "log_year", "element_no", "activity_name")
     assert files.dtypes == frame(spark, "activity_exports", []).dtypes
-    assert rows_of(exports.read_activities(files), *shown) == [(7, 2024, 0, "Tür"), (7, 2024, 1, None)]
+    assert rows_of(exports.read_activities(files), *shown) == [
+        (7, 2024, 0, "Tür"), (7, 2024, 1, None)
+    ]
     assert rows_of(exports.invalid_exports(files), "athlete_id", "verdict") == [(8, "malformed")]
 
 
@@ -96,7 +108,9 @@ def test_page_files(spark, tmp_path):
     pages = calendar.read_page_files(spark, str(tmp_path))
     assert pages.dtypes == frame(spark, "calendar_pages", []).dtypes
     assert rows_of(pages, "page_token", "next_page_token") == [("t", None), (None, "t")]
-    assert rows_of(calendar.listed_events(pages), "athlete_id", "event_id", "start_ts", "timing") == [
+    assert rows_of(
+        calendar.listed_events(pages), "athlete_id", "event_id", "start_ts", "timing"
+    ) == [
         (7, "e", utc("2025-03-01 18:00"), "untimed")
     ]
 
@@ -119,7 +133,7 @@ def test_stress_files(spark, tmp_path):
     save(tmp_path, "athlete_id=7/sample_date=2025-03-02/r.json", {"stressValuesArray": points[:1]})
     save(tmp_path, "athlete_id=7/sample_date=2025-03-03/r.json", "<html>")
     files = stress.read_stress_files(spark, str(tmp_path))
-    samples = stress.stress_samples(stress.valid_stress(files))
+    samples = stress.stress_samples(files)
     assert files.dtypes == frame(spark, "stress_days", []).dtypes
     assert rows_of(samples, "sample_ts", "score", "sample_date") == [
         (utc("1970-01-01 00:00:01.5"), 30, date(2025, 3, 1)),
@@ -127,6 +141,16 @@ def test_stress_files(spark, tmp_path):
     ]
 
 
-def test_a_missing_ledger_is_empty(spark, tmp_path):
-    ledger = tables.read_ledger(spark, str(tmp_path))
-    assert (ledger.columns, ledger.count()) == (["athlete_id", "event_id"], 0)
+def test_ledger_files(spark, tmp_path):
+    save(tmp_path, "athlete_id=7/ids.json", ["a", "b"])
+    save(tmp_path, "athlete_id=8/ids.json", [])
+    assert rows_of(ledger.read_ledger_files(spark, str(tmp_path))) == [(7, "a"), (7, "b")]
+    save(tmp_path, "athlete_id=9/ids.json", '["a", "b')
+    with pytest.raises(Exception, match="MALFORMED"):
+        ledger.read_ledger_files(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("read", [ledger.read_ledger, ledger.read_ledger_files])
+def test_a_missing_ledger_is_empty(spark, tmp_path, read):
+    nothing = read(spark, str(tmp_path / "absent"))
+    assert (nothing.columns, nothing.count()) == (["athlete_id", "event_id"], 0)

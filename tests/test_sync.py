@@ -35,7 +35,9 @@ def sync(spark, state):
     )
     pages = frame(spark, "calendar_pages", [page(*ENTRIES)] * 2)
     earlier = frame(spark, "sync_ledger", synced("uploaded"))
-    return lambda **options: sync_sessions(pages, estimator, state, earlier_ledger=earlier, **options)
+    return lambda **options: sync_sessions(
+        pages, estimator, state, earlier_ledger=earlier, **options
+    )
 
 
 def ids(rows):
@@ -93,7 +95,9 @@ def test_a_stop_between_outbox_and_ledger_repeats_nothing(sync, state):
     sync(now=utc("2020-01-01"))
     with stopped_before_commit("ledger"):
         sync(**MARCH)
-    assert (ids(state.outbox.read()), ids(state.ledger.read())) == (["game", "practice"], ["uploaded"])
+    assert (ids(state.outbox.read()), ids(state.ledger.read())) == (
+        ["game", "practice"], ["uploaded"]
+    )
     assert ids(sync(dry_run=True, **MARCH)) == []
     sync(**MARCH)
     assert ids(state.outbox.read()) == ["game", "practice"]
