@@ -14,6 +14,8 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny plans, on which the optimizing compiler is wasted.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # A zone with summer time that is neither UTC nor the default, so that any use of it shows.
         "spark.sql.session.timeZone": "America/Santiago",
     }
