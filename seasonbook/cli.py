@@ -81,6 +81,7 @@ def _sync(data: Dataset, options: argparse.Namespace) -> None:
         settings=data.table("athlete_settings") if options.athlete_settings else None,
     )
     state = SyncState(data.spark, options.output)
+    earlier_batches = len(state.outbox.batches())
     estimates = sync_sessions(
         data.table("calendar_pages"),
         estimator,
@@ -93,7 +94,8 @@ def _sync(data: Dataset, options: argparse.Namespace) -> None:
     if options.dry_run:
         preview(estimates).show()
     else:
-        print(f"{estimates.count()} sessions sent to {state.outbox.path}")
+        sent = state.outbox.read_batches(state.outbox.batches()[earlier_batches:])
+        print(f"{sent.count()} sessions sent to {state.outbox.path}")
 
 
 def _query(data: Dataset, options: argparse.Namespace) -> None:

@@ -186,7 +186,7 @@ def _fit_by_aggregation(points: DataFrame) -> DataFrame:
 
     fits = []
     for step in range(_MAX_STEPS + 1):
-        judged = materialize(
+        assessed = materialize(
             points.join(lines, ATHLETE_YEAR)
             .groupBy(*ATHLETE_YEAR, "rides", "centre", level, slope)
             .agg(
@@ -197,8 +197,9 @@ def _fit_by_aggregation(points: DataFrame) -> DataFrame:
             ),
             "lines",
         )
-        fits.append(judged.where(~F.col("goes_on")))
-        lines = judged.where("goes_on").withColumns({"level": level + rise, "slope": slope + tilt})
+        fits.append(assessed.where(~F.col("goes_on")))
+        unsettled = assessed.where("goes_on")
+        lines = unsettled.withColumns({"level": level + rise, "slope": slope + tilt})
         if lines.isEmpty():
             break
     return reduce(DataFrame.unionByName, fits).select(

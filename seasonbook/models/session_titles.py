@@ -1,7 +1,7 @@
 """Learning from the ledger what a session looks like, to question the keyword list.
 
 The ledger only has positive examples: an event that is not in it may simply be waiting. So each
-sign is judged by how often its events were synced, relative to keyword matches as a whole. A
+sign is scored by how often its events were synced, relative to keyword matches as a whole. A
 score of 1 means "as often as those", 0 means "never". A title is scored on two independent signs:
 
 * its words, ignoring case, accents and spacing;

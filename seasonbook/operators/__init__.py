@@ -1,4 +1,4 @@
-"""DataFrame transformations. They neither read nor write tables of their own accord.
+"""DataFrame transformations. Apart from intermediate results, they read and write nothing.
 
 One account may hold a third of all rows. So a window or list per athlete only ever runs over
 rows that were first reduced to one per day, hour or sport; anything finer goes through

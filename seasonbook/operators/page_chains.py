@@ -60,11 +60,12 @@ def page_chains(pages: DataFrame) -> DataFrame:
 
 
 def _shortest_routes(links: DataFrame) -> DataFrame:
-    """Jump until no token finds a better route from a first page."""
+    """Jump until every link is resolved, or no token finds a better route from a first page."""
+    is_moving = F.bool_or("is_new") & F.bool_or(F.col("via").isNotNull())
     links = first_per_key(links, _LINK, _PREFERENCE)
     while True:
         links = materialize(_jump(links), "links")
-        if links.where("is_new").isEmpty():
+        if not links.agg(is_moving).first()[0]:
             return links.where(F.col("via").isNull())
 
 

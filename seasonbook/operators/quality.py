@@ -12,6 +12,7 @@ from seasonbook.operators.quantiles import exact_quantiles
 from seasonbook.operators.rows import one_row_each, with_columns_once
 from seasonbook.operators.running import numbered
 from seasonbook.sources.exports import explode_activities, latest_exports
+from seasonbook.workspace import materialize
 
 OUTLIER_METRICS = ("duration", "distance", "elevation_gain", "calories")
 OUTLIER_REACH = 3
@@ -67,7 +68,8 @@ def unmapped_sport_keys(activities: DataFrame, labels: DataFrame) -> DataFrame:
             F.max("log_year").alias("last_year"),
         )
     )
-    ranked = numbered(keys, [], [seconds.desc(), "type_key"], magnitude(-seconds), "key_rank")
+    by_time = [seconds.desc(), "type_key"]
+    ranked = numbered(materialize(keys, "type-keys"), [], by_time, magnitude(-seconds), "key_rank")
     return ranked.drop("seconds")
 
 

@@ -1,9 +1,9 @@
--- uses: judged_exports, exported_activities
+-- uses: checked_exports, exported_activities
 SELECT export_id, athlete_id, log_year, verdict,
     len(elements) AS activities,
     CASE WHEN elements IS NOT NULL THEN coalesce(unreadable, 0) END AS unreadable_starts,
     absent_measures
-FROM judged_exports LEFT JOIN (
+FROM checked_exports LEFT JOIN (
     SELECT export_id,
         count(*) - count(start_time) AS unreadable,
         concat_ws(',',

@@ -46,6 +46,6 @@ def forecast_annual_hours(
 
 
 def suggest_session_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar events that the keywords seem to miss or to catch wrongly, judged by the ledger."""
+    """Calendar events that the keywords seem to miss or to catch wrongly, going by the ledger."""
     data = Dataset(spark, data_dir)
     return session_titles.suggest_session_titles(data.entries(), data.ledger())

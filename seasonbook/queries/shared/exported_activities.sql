@@ -1,4 +1,4 @@
--- uses: judged_exports
+-- uses: checked_exports
 -- The elements of all valid exports; a field of another JSON type is null.
 SELECT *,
     CASE WHEN regexp_full_match(
@@ -24,6 +24,6 @@ FROM (
     FROM (
         SELECT export_id, athlete_id, log_year,
             unnest(elements) AS e, unnest(range(len(elements))) AS element_no
-        FROM judged_exports
+        FROM checked_exports
     )
 )

@@ -1,4 +1,4 @@
--- The entries with an id on each distinct page, with their times parsed and their titles judged.
+-- The entries with an id on each distinct page, with their times parsed and their titles matched.
 SELECT *,
     CASE
         WHEN coalesce(start_text, '') = '' OR coalesce(end_text, '') = '' THEN 'untimed'

@@ -26,7 +26,7 @@ from seasonbook.sources.exports import (
     latest_exports,
 )
 from seasonbook.sources.tables import SCHEMAS, empty_table
-from seasonbook.stores.batches import MAX_BATCHES, AppendOnceTable, Batch, BatchTable
+from seasonbook.stores.batches import AppendOnceTable, Batch, BatchTable
 from seasonbook.workspace import run_together
 
 _SCHEMA = """
@@ -42,6 +42,8 @@ _SESSIONS = "sessions"
 
 
 class ActivityStore:
+    """The store in one folder. Invalid exports are kept, with their verdict, in `quarantine`."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._table = BatchTable(spark, f"{path}/records", _SCHEMA, ["record", "log_year"])
@@ -57,7 +59,7 @@ class ActivityStore:
         if self._table.batches():
             log = log.join(splittable(self.years()), ATHLETE_YEAR, "left_anti")
         years = log.select(*ATHLETE_YEAR).distinct()
-        self._commit(_NEW_YEARS, year=years, activity=flatten_type(log))
+        self._table.append(_records(year=years, activity=flatten_type(log)), _NEW_YEARS)
 
     def land(self, exports: DataFrame, skip: DataFrame | None = None) -> None:
         """Store the earliest valid export of each athlete-year that is not stored yet.
@@ -87,13 +89,14 @@ class ActivityStore:
 
     def add_sessions(self, estimates: DataFrame) -> None:
         """Add estimated sessions as activities, each at most once."""
-        added = self._records("session").select(*EVENT)
+        added = self._stored("session").select(*EVENT)
         new = sessions_as_activities(estimates).join(added, EVENT, "left_anti")
-        self._append(new.withColumn("record", F.explode(F.lit(["activity", "session"]))), _SESSIONS)
+        both = new.withColumn("record", F.explode(F.lit(["activity", "session"])))
+        self._table.append(_with_all_columns(both), _SESSIONS)
 
     def years(self) -> DataFrame:
         """The stored athlete-years, with the `export_id` in force and when it was `received_at`."""
-        headers = self._records("year").select(*ATHLETE_YEAR, "export_id", "received_at", "batch")
+        headers = self._stored("year").select(*ATHLETE_YEAR, "export_id", "received_at", "batch")
         if self._replacing_batches():
             headers = last_per_key(headers, ATHLETE_YEAR, ["batch"])
         return headers.drop("batch")
@@ -101,10 +104,10 @@ class ActivityStore:
     def read(self, years: Iterable[int] | None = None) -> DataFrame:
         """The raw activities of some or all years."""
         years = None if years is None else list(years)
-        rows = slice_activities(self._records("activity"), years)
+        rows = slice_activities(self._stored("activity"), years)
         if replacing := self._replacing_batches():
             replaced = (
-                slice_activities(self._records("year", replacing), years)
+                slice_activities(self._stored("year", replacing), years)
                 .groupBy(*ATHLETE_YEAR)
                 .agg(F.max("batch").alias("since"))
             )
@@ -128,10 +131,12 @@ class ActivityStore:
         )
 
     def compact(self) -> None:
-        """Rewrite the store as one batch, so that reading no longer skips replaced years."""
-        sessions = self._records("session").drop("batch")
-        records = self._tagged(year=self.years(), activity=self.read(), session=sessions)
-        self._table.replace(self._with_all_columns(records))
+        """Rewrite the store as one batch, so that reading no longer has to skip replaced years.
+
+        This copies every activity, so it is left to a maintenance schedule.
+        """
+        sessions = self._stored("session").drop("batch")
+        self._table.replace(_records(year=self.years(), activity=self.read(), session=sessions))
 
     def _store_exports(self, delivered: DataFrame, chosen: DataFrame, label: str) -> None:
         chosen = chosen.withColumnRenamed("fetched_at", "received_at")
@@ -139,30 +144,23 @@ class ActivityStore:
         run_together(
             self.spark,
             lambda: self.quarantine.add(invalid_exports(delivered)),
-            lambda: self._commit(label, year=chosen.drop("body"), activity=activities),
-        )
-
-    def _commit(self, label: str, **records: DataFrame) -> None:
-        self._append(self._tagged(**records), label)
-
-    def _append(self, records: DataFrame, label: str) -> None:
-        self._table.append(self._with_all_columns(records), label)
-        if len(self._table.batches()) > MAX_BATCHES:
-            self.compact()
-
-    def _with_all_columns(self, records: DataFrame) -> DataFrame:
-        blank = empty_table(self.spark, _SCHEMA)
-        return union_years(blank, records).select(blank.columns)
-
-    @staticmethod
-    def _tagged(**records: DataFrame) -> DataFrame:
-        return union_years(
-            *(rows.withColumn("record", F.lit(kind)) for kind, rows in records.items())
+            lambda: self._table.append(_records(year=chosen, activity=activities), label),
         )
 
-    def _records(self, kind: str, batches: list[Batch] | None = None) -> DataFrame:
+    def _stored(self, kind: str, batches: list[Batch] | None = None) -> DataFrame:
         records = self._table.read_batches(batches or self._table.batches())
         return records.where(F.col("record") == kind).drop("record")
 
     def _replacing_batches(self) -> list[Batch]:
         return [batch for batch in self._table.batches()[1:] if batch.label == _REPLACING]
+
+
+def _records(**kinds: DataFrame) -> DataFrame:
+    """Rows of several kinds as one table of records."""
+    tagged = (rows.withColumn("record", F.lit(kind)) for kind, rows in kinds.items())
+    return _with_all_columns(union_years(*tagged))
+
+
+def _with_all_columns(records: DataFrame) -> DataFrame:
+    blank = empty_table(records.sparkSession, _SCHEMA)
+    return union_years(blank, records).select(blank.columns)

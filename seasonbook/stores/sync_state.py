@@ -38,6 +38,7 @@ class SyncState:
 
     def send(self, payloads: DataFrame) -> None:
         """Write payloads to the outbox, and then record their ids."""
+        self.record_sent()
         self.outbox.append(payloads, "payloads")
         self.record_sent()
 
@@ -47,8 +48,8 @@ class SyncState:
             self.ledger.add(self.outbox.read_batches([batch]).select(*EVENT), _receipt(batch))
 
     def _unrecorded(self) -> list[Batch]:
-        receipts = {batch.label for batch in self.ledger.history()}
-        return [batch for batch in self.outbox.batches() if _receipt(batch) not in receipts]
+        last = self.outbox.batches()[-1:]
+        return [batch for batch in last if not self.ledger.has_batch(_receipt(batch))]
 
 
 def _receipt(batch: Batch) -> str:
