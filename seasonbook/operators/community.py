@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonbook.functions.measures import SECONDS_PER_HOUR, magnitude, total
+from seasonbook.functions.measures import SECONDS_PER_HOUR, total
 from seasonbook.keys import ATHLETE, ATHLETE_YEAR
 from seasonbook.operators.comparison import ride_points
 from seasonbook.operators.energy import QUARTILES, workout_days
@@ -12,6 +12,7 @@ from seasonbook.operators.rows import one_row_each
 from seasonbook.operators.running import running
 from seasonbook.operators.sports import sport_hours
 from seasonbook.operators.totals import CORE_METRICS, annual_totals
+from seasonbook.workspace import materialize
 
 LEADERBOARD_SIZE = 10
 SCATTER_SIZE = 2000
@@ -41,11 +42,11 @@ def athlete_year_percentiles(activities: DataFrame) -> DataFrame:
     """Each annual total's exact place among all athletes of its year; equal totals share one."""
     field, value = ["log_year", "metric"], F.col("metric_value")
     cases = {name: {"metric_value": F.col(name).cast("double")} for name in CORE_METRICS}
-    totals = annual_totals(activities).select(*ATHLETE_YEAR, one_row_each("metric", cases))
+    # Sums are joined by value below, and adding them up twice could differ in the last bit.
+    years = materialize(annual_totals(activities), "totals")
+    totals = years.select(*ATHLETE_YEAR, one_row_each("metric", cases))
     ties = totals.groupBy(*field, value).agg(F.count("*").alias("tied"))
-    standings = running(
-        ties, field, [value], magnitude(value), F.sum, {"lower": "tied"}, {"athletes": "tied"}
-    )
+    standings = running(ties, field, [value], F.sum, {"lower": "tied"}, {"athletes": "tied"})
     lower, athletes = F.coalesce("lower", F.lit(0)), F.col("athletes")
     return totals.join(standings, [*field, "metric_value"]).select(
         *totals.columns,

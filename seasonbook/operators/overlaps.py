@@ -114,11 +114,10 @@ def recorded_overlaps(sessions: DataFrame, activities: DataFrame) -> DataFrame:
     asked = planned.select(*EVENT, "start_local", one_row_each("edge", asked_edges))
 
     timeline = recorded.unionByName(asked, allowMissingColumns=True)
-    questions_first = ["at", F.col("sign").asc_nulls_last()]
-    clock_hour = whole_units(F.col("at"), MICROS_PER_HOUR)
+    questions_first = ["at", F.asc_nulls_last("event_id")]
     counts = {"overlapping": "any", "overlapping_basketball": "same"}
     return (
-        running(timeline, [*ATHLETE, "edge"], questions_first, clock_hour, F.sum, counts)
+        running(timeline, [*ATHLETE, "edge"], questions_first, F.sum, counts)
         .where(F.col("sign").isNotNull())
         .groupBy(*EVENT, "start_local")
         .agg(*(total(F.col("sign") * F.col(name)).alias(name) for name in counts))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonbook.functions.measures import MEASURES, SECONDS_PER_HOUR, magnitude, present, total
+from seasonbook.functions.measures import MEASURES, SECONDS_PER_HOUR, present, total
 from seasonbook.functions.times import parse_local_time
 from seasonbook.keys import ACTIVITY, ATHLETE, ATHLETE_YEAR
 from seasonbook.operators.activities import flatten_type
@@ -12,7 +12,6 @@ from seasonbook.operators.quantiles import exact_quantiles
 from seasonbook.operators.rows import one_row_each, with_columns_once
 from seasonbook.operators.running import numbered
 from seasonbook.sources.exports import explode_activities, latest_exports
-from seasonbook.workspace import materialize
 
 OUTLIER_METRICS = ("duration", "distance", "elevation_gain", "calories")
 OUTLIER_REACH = 3
@@ -54,7 +53,6 @@ def unmapped_sport_keys(activities: DataFrame, labels: DataFrame) -> DataFrame:
 
     A missing key is reported as the empty string.
     """
-    seconds = F.col("seconds")
     keys = (
         activities.join(labels, "type_key", "left_anti")
         .fillna({"type_key": ""})
@@ -68,9 +66,7 @@ def unmapped_sport_keys(activities: DataFrame, labels: DataFrame) -> DataFrame:
             F.max("log_year").alias("last_year"),
         )
     )
-    by_time = [seconds.desc(), "type_key"]
-    ranked = numbered(materialize(keys, "type-keys"), [], by_time, magnitude(-seconds), "key_rank")
-    return ranked.drop("seconds")
+    return numbered(keys, [], [F.desc("seconds"), "type_key"], "key_rank").drop("seconds")
 
 
 def double_recorded_activities(activities: DataFrame) -> DataFrame:

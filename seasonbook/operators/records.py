@@ -89,16 +89,14 @@ def personal_record_history(activities: DataFrame) -> DataFrame:
     """Every activity that beat the athlete's best duration, distance or calories in its sport."""
     keys = [*ATHLETE, "sport"]
     positives = (F.when(F.col(name) > 0, F.col(name)).alias(name) for name in RECORD_METRICS)
-    # Of identical copies only the first can set a record.
-    workouts = activities.groupBy(*keys, "start_time", *positives).agg(F.min("seq").alias("seq"))
-    clock_hour = F.unix_date(F.col("start_time").cast("date")) * 24 + F.hour("start_time")
+    workouts = activities.select("seq", *keys, "start_time", *positives)
     earlier_bests = {f"best_{name}": name for name in RECORD_METRICS}
     metrics = {
         name: {"record_value": F.col(name), "previous_value": F.col(best)}
         for best, name in earlier_bests.items()
     }
     return (
-        running(workouts, keys, ["start_time", "seq"], clock_hour, F.max, earlier_bests)
+        running(workouts, keys, ["start_time", "seq"], F.max, earlier_bests)
         .select("seq", *keys, "start_time", one_row_each("metric", metrics))
         .where(F.col("record_value") > F.coalesce("previous_value", F.lit(0)))
         .select("seq", "metric", *keys, "start_time", "record_value", "previous_value")

@@ -1,8 +1,9 @@
 """Running totals and ranks over keys that are too large for one task.
 
-A plain window sorts all rows of a key in one task. Here the order is cut into slices, such as
-clock hours. One summary row per slice gives what each slice inherits from those before it, and
-the slices then run in parallel.
+A plain window sorts all rows of a key in one task. Here the rows are first cut into slices of
+about equal size along the whole sort order, so it does not matter which athlete, hour or value
+is crowded. One summary row per slice gives what it inherits from the slices before it, and the
+slices then run in parallel.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,26 +11,28 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seasonbook.workspace import materialize
+
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    slice_by: Column,
     combine: Callable[[str], Column],
     before: Mapping[str, str],
     overall: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add running aggregates to each row.
+    """Add running aggregates to each row. `order` must tell all rows of a key apart.
 
     `before` and `overall` map new columns to the columns they aggregate: over the key's earlier
     rows (null for its first), and over all of its rows. `combine` is `F.sum`, `F.min` or `F.max`.
-    `slice_by` must never decrease along `order`. It is returned as `slice`, and the result is
-    partitioned by the keys and that column.
     """
     overall = overall or {}
     inputs = sorted({*before.values(), *overall.values()})
-    sliced = rows.withColumns({"slice": slice_by, "is_row": F.lit(True)})
+    # Spark chooses the cuts from a sample. They are written down so that both passes, and any
+    # task that has to be repeated, see the same slices.
+    cut = rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
+    sliced = materialize(cut, "slices").withColumn("is_row", F.lit(True))
 
     slices = Window.partitionBy(*keys).orderBy("slice")
     earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
@@ -58,13 +61,13 @@ def running(
         sliced.unionByName(inherited, allowMissingColumns=True)
         .withColumns(added)
         .where("is_row")
-        .drop("is_row")
+        .drop("slice", "is_row")
     )
 
 
 def numbered(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], slice_by: Column, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str
 ) -> DataFrame:
     """Add each row's position within its key, from 1, like `row_number`."""
-    counted = running(rows.withColumn("one", F.lit(1)), keys, order, slice_by, F.sum, {name: "one"})
-    return counted.select(*rows.columns, (F.coalesce(name, F.lit(0)) + 1).cast("int").alias(name))
+    counted = running(rows.withColumn("one", F.lit(1)), keys, order, F.sum, {name: "one"})
+    return counted.select(*rows.columns, (F.zeroifnull(name) + 1).cast("int").alias(name))

@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 
 from seasonbook.functions.calories import FALLBACK_KG
 from seasonbook.functions.measures import SECONDS_PER_HOUR
-from seasonbook.functions.times import (
-    DEFAULT_TIME_ZONE,
-    MICROS_PER_HOUR,
-    session_duration,
-    to_local_time,
-    whole_units,
-)
+from seasonbook.functions.times import DEFAULT_TIME_ZONE, session_duration, to_local_time
 from seasonbook.functions.titles import GAME_MARKERS, SESSION_KEYWORDS, contains_any, session_kind
 from seasonbook.keys import ATHLETE, EVENT
 from seasonbook.operators.rows import first_per_key
@@ -131,8 +125,7 @@ def mark_synced(events: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def order_sessions(sessions: DataFrame) -> DataFrame:
     """Add `queue_no`, which numbers each athlete's sessions by start and then by id."""
-    hour = whole_units(F.unix_micros("start_ts"), MICROS_PER_HOUR)
-    return numbered(sessions, ATHLETE, ["start_ts", "event_id"], hour, "queue_no")
+    return numbered(sessions, ATHLETE, ["start_ts", "event_id"], "queue_no")
 
 
 def monthly_session_load(sessions: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Split a hot join key even where that costs the next stage one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured in compressed bytes, which understate a partition full of copies.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Calendars and grids multiply their rows after the last shuffle, so keep small tasks apart.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The streams never expire state, so it has to live on disk instead of on the heap.

@@ -20,6 +20,6 @@ def assert_plan_scales(result: DataFrame, query: Callable) -> None:
     plan = plan_of(result)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
     assert ("MapInArrow" in plan) == (query is learned.robust_climb_trend)
-    # These two send a single task only a total, or one row per bin of a histogram.
+    # These two send a single task only a total, or one row per slice.
     if query not in (sessions.approx_frequent_titles, ingestion.unmapped_sport_keys):
         assert "SinglePartition" not in plan

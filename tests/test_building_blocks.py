@@ -16,8 +16,14 @@ from seasonbook.operators.running import numbered, running
 from tests.building import by_key, frame, page, rows_of
 
 
+@pytest.fixture
+def many_slices(configure):
+    configure({"spark.sql.shuffle.partitions": "17"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 @pytest.mark.parametrize("combine", [F.sum, F.max])
-def test_running_agrees_with_a_plain_window(spark, combine):
+def test_running_agrees_with_a_plain_window(spark, many_slices, combine):
     rng = random.Random(1)
     values = [
         (rng.choice([1, 1, 2, None]), at, rng.choice([None, *range(-9, 9)])) for at in range(300)
@@ -26,15 +32,12 @@ def test_running_agrees_with_a_plain_window(spark, combine):
     earlier = Window.partitionBy("key").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("key")
     expected = rows.select("at", combine("value").over(earlier), combine("value").over(whole))
-    slice_by = F.floor(F.col("at") / 17)
-    sliced = running(
-        rows, ["key"], ["at"], slice_by, combine, {"before": "value"}, {"all": "value"}
-    )
+    sliced = running(rows, ["key"], ["at"], combine, {"before": "value"}, {"all": "value"})
     assert rows_of(sliced, "at", "before", "all") == rows_of(expected)
 
 
-def test_rows_are_numbered_across_slices(spark):
-    ranked = numbered(spark.range(50), [], [F.desc("id")], -F.floor(F.col("id") / 7), "place")
+def test_rows_are_numbered_across_slices(spark, many_slices):
+    ranked = numbered(spark.range(50), [], [F.desc("id")], "place")
     assert by_key(ranked, "id", "place") == {number: 50 - number for number in range(50)}
 
 
