@@ -1,12 +1,13 @@
 """Run the jobs and queries on a folder of input tables."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
 from seasonbook.operators.estimates import preview
 from seasonbook.operators.sessions import DEFAULT_RULES, SessionRules
+from seasonbook.plans.file_import import import_files
 from seasonbook.plans.reporting import year_comparison, year_review
 from seasonbook.plans.session_sync import sync_sessions
 from seasonbook.queries.catalog import all_queries
@@ -34,13 +35,16 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
 
-    def command(name: str, run, needs_output: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, needs_output: bool = True) -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         own.add_argument("--data", required=True, help="folder of input tables")
-        own.add_argument("--output", required=needs_output, help="folder to write to")
+        if needs_output:
+            own.add_argument("--output", required=True, help="folder to write to")
         own.set_defaults(run=run)
         return own
 
+    importer = command("import", _import, needs_output=False)
+    importer.add_argument("downloads", help="folder with a subfolder of JSON files per table")
     review = command("review", _review)
     review.add_argument("years", type=int, nargs="*", help="default: all")
     compare = command("compare", _compare)
@@ -53,9 +57,16 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--athlete-settings", action="store_true", help="use own zones and weights")
     query = command("query", _query, needs_output=False)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see `list`")
+    query.add_argument("--output", help="new folder for the result")
     return parser
 
 
+def _import(data: Dataset, options: argparse.Namespace) -> None:
+    """Add downloaded JSON responses to the input tables."""
+    tables = import_files(data.spark, options.downloads, data.folder)
+    print(f"imported: {', '.join(tables) or 'nothing'}")
+
+
 def _review(data: Dataset, options: argparse.Namespace) -> None:
     """Write every athlete's annual review."""
     log, exports, labels = map(data.table, ("activity_log", "activity_exports", "sport_labels"))

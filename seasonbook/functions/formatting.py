@@ -43,14 +43,16 @@ def fill(template: str, **values: Column) -> Column:
     return F.concat(*parts)
 
 
-def format_metric(value: Column, digits: int = 0, grouped: bool = False) -> Column:
+def format_metric(
+    value: Column, digits: int | Column = 0, grouped: bool | Column = False
+) -> Column:
     """A number with fixed decimals: the nearest to the exact double, ties to even.
 
     `format_string` is not used because it starts from the shortest decimal text of the double,
     and so prints 0.35, which is slightly less than that, as 0.4.
     """
-    text = F.format_number(value, digits)
-    return text if grouped else F.replace(text, F.lit(","))
+    text = F.call_function("format_number", value, F.lit(digits))
+    return F.when(F.lit(grouped), text).otherwise(F.replace(text, F.lit(",")))
 
 
 def delta_label(base: Column, value: Column) -> Column:

@@ -63,7 +63,7 @@ def frequent_missed_titles(
     """
     title = F.col("summary")
     counts = (
-        entries.where(F.col("event_id").isNotNull() & (title != "") & ~rules.matches(title))
+        entries.where((title != "") & ~rules.matches(title))
         .groupBy(title)
         .agg(F.count_distinct(*EVENT).alias("event_count"))
     )

@@ -23,6 +23,7 @@ from seasonbook.keys import ATHLETE, ATHLETE_YEAR
 from seasonbook.operators.activities import CYCLING, OTHER, slice_activities
 from seasonbook.operators.consistency import CONSISTENCY_METRICS, consistency_columns, year_marks
 from seasonbook.operators.daily import with_day_no
+from seasonbook.operators.energy import daily_calorie_distribution
 from seasonbook.operators.lookups import splittable
 from seasonbook.operators.rows import complete_grid, numbers, one_row_each
 from seasonbook.operators.sports import MIN_SHARE
@@ -231,6 +232,11 @@ def sport_mix_shift(
     )
 
 
+def calorie_distributions(activities: DataFrame, years: YearPair) -> DataFrame:
+    """The box plots of both years' workout days."""
+    return only_comparable(daily_calorie_distribution(activities), activities, years)
+
+
 def ride_points(activities: DataFrame) -> DataFrame:
     """Distance and elevation of every ride, however short."""
     return slice_activities(activities, sports=[CYCLING]).select(

@@ -86,24 +86,12 @@ def recorded_overlaps(sessions: DataFrame, activities: DataFrame) -> DataFrame:
     """
     elapsed = F.unix_micros("end_ts") - F.unix_micros("start_ts")
     begin, end = F.col("begin"), F.col("end")
-    planned = sessions.withColumn("begin", wall_clock_micros(F.col("start_local"))).withColumn(
-        "end", begin + elapsed
-    )
-    session_days = (
-        planned.select(*ATHLETE, F.explode(F.sequence(_day("begin"), _day("end"))).alias("day"))
-        .distinct()
-        .withColumn("has_session", F.lit(True))
-    )
-    # Most activities lie within one day that has no session, and need not enter the timeline.
-    nearby = (
-        _spans(activities)
-        .withColumn("day", _day("begin"))
-        .join(splittable(session_days), [*ATHLETE, "day"], "left")
-        .where(F.col("has_session") | (_day("end") > F.col("day")))
-    )
+    planned = sessions.withColumn("begin", wall_clock_micros(F.col("start_local")))
+    planned = planned.withColumn("end", begin + elapsed)
     recorded_edges = {"began": {"at": begin}, "ended": {"at": end}}
     recorded = (
-        nearby.select(*ATHLETE, "type_key", one_row_each("edge", recorded_edges))
+        _on_same_days(_spans(activities), planned)
+        .select(*ATHLETE, "type_key", one_row_each("edge", recorded_edges))
         .groupBy(*ATHLETE, "edge", "at")
         .agg(F.count("*").alias("any"), F.count_if(F.col("type_key") == BASKETBALL).alias("same"))
     )
@@ -122,3 +110,17 @@ def recorded_overlaps(sessions: DataFrame, activities: DataFrame) -> DataFrame:
         .groupBy(*EVENT, "start_local")
         .agg(*(total(F.col("sign") * F.col(name)).alias(name) for name in counts))
     )
+
+
+def _on_same_days(spans: DataFrame, planned: DataFrame) -> DataFrame:
+    """Leave out the spans, nearly all, that lie within one day on which nothing is planned."""
+    planned_days = (
+        planned.select(*ATHLETE, F.explode(F.sequence(_day("begin"), _day("end"))).alias("day"))
+        .distinct()
+        .withColumn("is_planned", F.lit(True))
+    )
+    return (
+        spans.withColumn("day", _day("begin"))
+        .join(splittable(planned_days), [*ATHLETE, "day"], "left")
+        .where(F.col("is_planned") | (_day("end") > F.col("day")))
+    )

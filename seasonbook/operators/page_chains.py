@@ -6,7 +6,7 @@ lets a link jump over the token it comes from, which doubles its length, so a li
 takes about log2(n) steps and the table of links never grows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonbook.keys import ATHLETE
@@ -15,7 +15,7 @@ from seasonbook.operators.rows import first_per_key
 from seasonbook.workspace import materialize
 
 _LINK = ["athlete_id", "token", "via"]
-_PREFERENCE = ["hops", "first_page_id", "is_new"]
+_BEST_FIRST = ["hops", "first_page_id", "is_new"]
 # Only a link that circles a closed loop grows beyond any possible page number.
 _MAX_HOPS = 2**31 - 2
 
@@ -40,21 +40,20 @@ def page_chains(pages: DataFrame) -> DataFrame:
         is_first.alias("is_new"),
     )
     routes = _shortest_routes(links).withColumnRenamed("token", "page_token")
-    placed = tokens.join(routes, [*ATHLETE, "page_token"], "left").withColumns(
-        {
-            "first_page_id": F.coalesce(own_id, "first_page_id"),
-            "page_no": F.when(is_first, 1).otherwise(F.col("hops") + 1).cast("int"),
-        }
-    )
+    first_pages = tokens.where(is_first).withColumns({"first_page_id": own_id, "hops": F.lit(0)})
+    later_pages = tokens.where(~is_first).join(routes, [*ATHLETE, "page_token"], "left")
+    placed = later_pages.unionByName(first_pages, allowMissingColumns=True)
     complete = (
         placed.where(F.col("next_token").isNull())
-        .select("first_page_id")
+        .select(F.col("first_page_id").alias("listing"), F.lit(True).alias("is_complete"))
         .distinct()
-        .withColumn("is_complete", F.lit(True))
     )
     return (
-        placed.join(splittable(complete), "first_page_id", "left")
+        # A stray page joins under its own id, so that strays do not pile up on a null key.
+        placed.withColumn("listing", F.coalesce("first_page_id", "page_id"))
+        .join(splittable(complete), "listing", "left")
         .fillna({"is_complete": False})
+        .withColumn("page_no", (F.col("hops") + 1).cast("int"))
         .select("page_id", *ATHLETE, "first_page_id", "page_no", "is_complete")
     )
 
@@ -62,7 +61,7 @@ def page_chains(pages: DataFrame) -> DataFrame:
 def _shortest_routes(links: DataFrame) -> DataFrame:
     """Jump until every link is resolved, or no token finds a better route from a first page."""
     is_moving = F.bool_or("is_new") & F.bool_or(F.col("via").isNotNull())
-    links = first_per_key(links, _LINK, _PREFERENCE)
+    links = first_per_key(links, _LINK, _BEST_FIRST)
     while True:
         links = materialize(_jump(links), "links")
         if not links.agg(is_moving).first()[0]:
@@ -87,8 +86,8 @@ def _jump(links: DataFrame) -> DataFrame:
         .withColumnRenamed("token", "via")
     )
 
-    def link(*values):
-        names = ["via", *_PREFERENCE]
+    def link(*values: Column | bool | None) -> Column:
+        names = ["via", *_BEST_FIRST]
         return F.struct(*(F.lit(value).alias(name) for name, value in zip(names, values)))
 
     successors = F.array(
@@ -102,4 +101,4 @@ def _jump(links: DataFrame) -> DataFrame:
         .where((hops <= _MAX_HOPS) & ~via.eqNullSafe(F.col("token")))
     )
     routes = links.where(via.isNull()).withColumn("is_new", F.lit(False))
-    return first_per_key(routes.unionByName(extended), _LINK, _PREFERENCE)
+    return first_per_key(routes.unionByName(extended), _LINK, _BEST_FIRST)

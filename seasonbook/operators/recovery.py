@@ -17,9 +17,10 @@ from seasonbook.sources.stress import valid_stress
 
 CURVE_STEP_MINUTES = 15
 HIGH_STRESS = 70
+# Documents meet sessions in periods of 2^26 milliseconds, which is about 19 hours.
+PERIOD_BITS = 26
 ATHLETE_PERIOD = ["athlete_id", "period"]
 
-_PERIOD_BITS = 26
 _WINDOW = ["first_ms", "last_ms"]
 
 
@@ -28,22 +29,20 @@ def with_recovery_window(sessions: DataFrame, hours: int = RECOVERY_HOURS) -> Da
     return sessions.withColumns(dict(zip(_WINDOW, recovery_window(F.col("end_ts"), hours))))
 
 
-def response_periods(responses: DataFrame) -> DataFrame:
-    """Each response once for every `period` of about 19 hours in which it has a point."""
-    periods = F.transform("stress_values", lambda point: _period(F.get(point, 0)))
+def response_periods(responses: DataFrame, bits: int = PERIOD_BITS) -> DataFrame:
+    """Each response once for every `period` of 2^bits milliseconds in which it has a point."""
+    periods = F.transform("stress_values", lambda point: F.shiftright(F.get(point, 0), bits))
     return responses.withColumn("period", F.explode(F.array_distinct(periods)))
 
 
-def window_periods(sessions: DataFrame, hours: int = RECOVERY_HOURS) -> DataFrame:
-    """Each session once for every `period` that its recovery window touches."""
-    periods = F.sequence(_period("first_ms"), _period("last_ms"))
+def window_periods(
+    sessions: DataFrame, hours: int = RECOVERY_HOURS, bits: int = PERIOD_BITS
+) -> DataFrame:
+    """Each session once for every such `period` that its recovery window touches."""
+    periods = F.sequence(*(F.shiftright(bound, bits) for bound in _WINDOW))
     return with_recovery_window(sessions, hours).withColumn("period", F.explode(periods))
 
 
-def _period(epoch_ms: str | Column) -> Column:
-    return F.shiftright(epoch_ms, _PERIOD_BITS)
-
-
 def post_session_samples(
     sessions: DataFrame, responses: DataFrame, hours: int = RECOVERY_HOURS
 ) -> DataFrame:
@@ -59,8 +58,12 @@ def post_session_samples(
     )
     wanted = response_periods(responses).join(splittable(spans), ATHLETE_PERIOD)
     at = F.col("epoch_ms")
-    is_inside = (_period(at) == F.col("period")) & at.between(F.col("first_ms"), F.col("last_ms"))
-    return valid_stress(wanted).where(is_inside).drop("period", *_WINDOW)
+    return (
+        valid_stress(wanted)
+        .where(F.shiftright(at, PERIOD_BITS) == F.col("period"))
+        .where(at.between(F.col("first_ms"), F.col("last_ms")))
+        .drop("period", *_WINDOW)
+    )
 
 
 def _samples(points: DataFrame, keys: list[str]) -> DataFrame:

@@ -22,8 +22,8 @@ from seasonbook.operators.activities import (
     union_years,
 )
 from seasonbook.operators.comparison import YearPair
-from seasonbook.reports.comparison import comparison_documents, comparison_tables
-from seasonbook.reports.review import review_documents, review_tables
+from seasonbook.reports.comparison import COMPARISON_TABLES, comparison_documents
+from seasonbook.reports.review import REVIEW_TABLES, review_documents
 from seasonbook.stores.activity_store import ActivityStore
 from seasonbook.stores.report_folder import ReportFolder, ReportRun
 from seasonbook.workspace import materialize, run_together
@@ -48,12 +48,8 @@ def year_review(
     years = None if years is None else list(years)
     if years == []:
         raise ValueError("name at least one year, or None for all")
-    run = ReportFolder(log.sparkSession, f"{output_dir}/reviews").new_run(F.col("log_year"))
-    activities = _screen(run, _gather(log, exports, years, output_dir), labels)
-    tables = run.write_all(review_tables(activities))
-    run.write_documents(review_documents(tables), markdown_files)
-    run.publish(years)
-    return run
+    raw = _gather(log, exports, years, output_dir)
+    return publish_reviews(raw, years, output_dir, labels, markdown_files)
 
 
 def year_comparison(
@@ -73,9 +69,36 @@ def year_comparison(
     Other pairs keep their earlier output.
     """
     years = YearPair(base_year, other_year)
-    run = ReportFolder(log.sparkSession, f"{output_dir}/comparisons").new_run(F.lit(years.name))
-    activities = _screen(run, _gather(log, exports, years.both, output_dir), labels)
-    tables = run.write_all(comparison_tables(activities, years))
+    raw = _gather(log, exports, years.both, output_dir)
+    return publish_comparisons(raw, years, output_dir, labels, markdown_files)
+
+
+def publish_reviews(
+    raw: DataFrame,
+    years: list[int] | None,
+    output_dir: str,
+    labels: SportLabels = SPORT_LABELS,
+    markdown_files: bool = True,
+) -> ReportRun:
+    """The second half of `year_review`, for raw activities that are already at hand."""
+    run = ReportFolder(raw.sparkSession, f"{output_dir}/reviews").new_run(F.col("log_year"))
+    tables = run.write_all(REVIEW_TABLES, _screen(run, slice_activities(raw, years), labels))
+    run.write_documents(review_documents(tables), markdown_files)
+    run.publish(years)
+    return run
+
+
+def publish_comparisons(
+    raw: DataFrame,
+    years: YearPair,
+    output_dir: str,
+    labels: SportLabels = SPORT_LABELS,
+    markdown_files: bool = True,
+) -> ReportRun:
+    """The second half of `year_comparison`, for raw activities that are already at hand."""
+    run = ReportFolder(raw.sparkSession, f"{output_dir}/comparisons").new_run(F.lit(years.name))
+    activities = _screen(run, slice_activities(raw, years.both), labels)
+    tables = run.write_all(COMPARISON_TABLES, activities, years)
     run.write_documents(comparison_documents(tables, years), markdown_files)
     run.publish([years.name])
     return run
@@ -97,15 +120,11 @@ def _gather(
 
 
 def _screen(run: ReportRun, raw: DataFrame, labels: SportLabels) -> DataFrame:
-    """Quarantine the activities with an unreadable start, and return the others."""
+    """Quarantine unreadable starts, and write the rest once so that no table parses them again."""
+    clean = classify_sport(clean_activities(raw), labels).select(_REPORT_COLUMNS)
     activities, _ = run_together(
         run.spark,
-        lambda: write_activities(run, classify_sport(clean_activities(raw), labels)),
+        lambda: run.write("activities", clean),
         lambda: run.write("rejected_activities", rejected_activities(raw)),
     )
     return activities
-
-
-def write_activities(run: ReportRun, activities: DataFrame) -> DataFrame:
-    """Keep the clean activities with the run, so that its tables need not each parse them again."""
-    return run.write("activities", activities.select(_REPORT_COLUMNS))

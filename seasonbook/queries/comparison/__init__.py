@@ -1,18 +1,15 @@
 """Two years of every athlete side by side, as a whole and table by table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seasonbook.keys import ATHLETE
 from seasonbook.operators import comparison
-from seasonbook.operators.activities import slice_activities
 from seasonbook.operators.comparison import YearPair
 from seasonbook.operators.consistency import CONSISTENCY_METRICS
 from seasonbook.operators.totals import CORE_METRICS
-from seasonbook.plans.reporting import write_activities, year_comparison
+from seasonbook.plans.reporting import publish_comparisons, year_comparison
 from seasonbook.queries.dataset import Dataset
-from seasonbook.reports.comparison import comparison_documents, comparison_tables, delta_lines
-from seasonbook.stores.report_folder import ReportFolder
+from seasonbook.reports.comparison import delta_lines
 from seasonbook.workspace import new_folder
 
 YEARS = YearPair(2024, 2025)
@@ -38,13 +35,9 @@ def year_comparison_documents(
     spark: SparkSession, data_dir: str, years: YearPair = YEARS, output_dir: str | None = None
 ) -> DataFrame:
     """Write the Markdown comparison of every athlete in the log, and return the texts."""
-    folder = ReportFolder(spark, output_dir or new_folder(spark, "comparisons"))
-    run = folder.new_run(F.lit(years.name))
-    activities = slice_activities(Dataset(spark, data_dir).labelled_activities(), years.both)
-    tables = comparison_tables(write_activities(run, activities), years)
-    documents = run.write_documents(comparison_documents(tables, years))
-    run.publish([years.name])
-    return documents
+    log, labels = map(Dataset(spark, data_dir).table, ("activity_log", "sport_labels"))
+    run = publish_comparisons(log, years, output_dir or new_folder(spark, "reports"), labels)
+    return run.read("documents")
 
 
 def comparable_athletes(spark: SparkSession, data_dir: str, years: YearPair = YEARS) -> DataFrame:

@@ -3,13 +3,11 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seasonbook.operators import consistency, energy, heatmap, records, sports, summary, totals
-from seasonbook.plans.reporting import year_review
+from seasonbook.plans.reporting import publish_reviews, year_review
 from seasonbook.queries.dataset import Dataset
-from seasonbook.reports.review import report_figures, review_documents, review_tables
-from seasonbook.stores.report_folder import ReportFolder
+from seasonbook.reports.review import report_figures
 from seasonbook.workspace import new_folder
 
 
@@ -35,11 +33,9 @@ def year_review_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the Markdown review of every athlete-year in the log, and return the texts."""
-    tables = review_tables(Dataset(spark, data_dir).labelled_activities())
-    run = ReportFolder(spark, output_dir or new_folder(spark, "reviews")).new_run(F.col("log_year"))
-    documents = run.write_documents(review_documents(tables))
-    run.publish()
-    return documents
+    log, labels = map(Dataset(spark, data_dir).table, ("activity_log", "sport_labels"))
+    run = publish_reviews(log, None, output_dir or new_folder(spark, "reports"), labels)
+    return run.read("documents")
 
 
 def annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:

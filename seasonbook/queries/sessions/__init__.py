@@ -144,7 +144,7 @@ def edited_synced_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent titles that the keywords miss, for tuning the keyword list."""
     pages = Dataset(spark, data_dir).table("calendar_pages")
-    return calendar_audit.frequent_missed_titles(calendar.raw_entries(pages))
+    return calendar_audit.frequent_missed_titles(calendar.listed_titles(pages))
 
 
 def calendar_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +210,7 @@ def recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_stress_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions whose multiplier changes once the stress that arrived after their listing counts."""
     data = Dataset(spark, data_dir)
-    entries = calendar.raw_entries(data.table("calendar_pages"))
+    entries = calendar.listed_titles(data.table("calendar_pages"))
     return recovery.late_stress_corrections(data.sessions(), entries, data.table("stress_days"))
 
 

@@ -12,7 +12,6 @@ from seasonbook.keys import ATHLETE, ATHLETE_YEAR
 from seasonbook.operators import comparison
 from seasonbook.operators.comparison import SPORT_METRICS, YearPair
 from seasonbook.operators.consistency import CONSISTENCY_METRICS
-from seasonbook.operators.energy import daily_calorie_distribution
 from seasonbook.operators.totals import CORE_METRICS
 from seasonbook.reports.markdown import Section, gather_sections, table_head, table_row
 
@@ -24,6 +23,17 @@ class MetricStyle(NamedTuple):
     grouped: bool = False
 
 
+# The deltas and the five chart tables, each a function of labelled activities and the years.
+COMPARISON_TABLES = {
+    "deltas": comparison.year_deltas,
+    "top_sports": comparison.yoy_top_sports,
+    "cumulative_hours": comparison.cumulative_hours,
+    "monthly_volume": comparison.monthly_volume,
+    "mix_shift": comparison.sport_mix_shift,
+    "calorie_distribution": comparison.calorie_distributions,
+    "ride_progression": comparison.ride_progression,
+}
+
 # The wording of the comparison.
 METRIC_STYLES = {
     "hours": MetricStyle("Total Time", " h", digits=1),
@@ -89,37 +99,20 @@ _BAND_KM = 25
 _TOP_BAND = 8
 
 
-def comparison_tables(activities: DataFrame, years: YearPair) -> dict[str, DataFrame]:
-    """The deltas and the five chart tables, from clean, labelled activities."""
-    boxes = daily_calorie_distribution(activities)
-    return {
-        "deltas": comparison.year_deltas(activities, years),
-        "top_sports": comparison.yoy_top_sports(activities, years),
-        "cumulative_hours": comparison.cumulative_hours(activities, years),
-        "monthly_volume": comparison.monthly_volume(activities, years),
-        "mix_shift": comparison.sport_mix_shift(activities, years),
-        "calorie_distribution": comparison.only_comparable(boxes, activities, years),
-        "ride_progression": comparison.ride_progression(activities, years),
-    }
-
-
 def delta_lines(deltas: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Keep the rows of the given metrics, and add their `line_no` and table row `line_text`."""
-    first, second = F.col("value_1"), F.col("value_2")
-
-    def cells(style: MetricStyle) -> Column:
-        one, two = (format_metric(value, style.digits, style.grouped) for value in (first, second))
-        template = f"**{style.label}** | {{one}}{style.unit} | {{two}}{style.unit}"
-        return fill(template, one=one, two=two)
-
-    line_no = F.array_position(F.lit(list(metrics)), F.col("metric")).cast("int")
-    styled = F.coalesce(*(F.when(F.col("metric") == m, cells(METRIC_STYLES[m])) for m in metrics))
-    line_text = table_row(styled, delta_label(first, second))
-    return deltas.where(line_no > 0).withColumns({"line_no": line_no, "line_text": line_text})
+    line_no, values = F.col("line_no"), [F.col("value_1"), F.col("value_2")]
+    style_fields = zip(*(METRIC_STYLES[metric] for metric in metrics))
+    label, unit, digits, grouped = (F.get(F.lit(list(f)), line_no - 1) for f in style_fields)
+    amounts = (F.concat(format_metric(value, digits, grouped), unit) for value in values)
+    line_text = table_row(fill("**{label}**", label=label), *amounts, delta_label(*values))
+    position = F.array_position(F.lit(list(metrics)), F.col("metric")).cast("int")
+    listed = deltas.withColumn("line_no", position).where(line_no > 0)
+    return listed.withColumn("line_text", line_text)
 
 
 def comparison_documents(tables: Mapping[str, DataFrame], years: YearPair) -> DataFrame:
-    """One `markdown` text with its `file_name` per athlete, from the `comparison_tables`."""
+    """One `markdown` text with its `file_name` per athlete, from the `COMPARISON_TABLES`."""
     names = {f"year_{side}": F.lit(year) for side, year in years.sides.items()}
     line_no, line_text = F.col("line_no"), F.col("line_text")
     sections = {

@@ -23,6 +23,15 @@ from seasonbook.operators.summary import year_summary
 from seasonbook.operators.totals import monthly_sport_hours
 from seasonbook.reports.markdown import Section, gather_sections, table_head, table_row
 
+# The summary and the four chart tables, each a function of clean, labelled activities.
+REVIEW_TABLES = {
+    "summary": year_summary,
+    "calorie_trend": calorie_trend,
+    "time_of_week": time_of_week_heatmap,
+    "monthly_hours": monthly_sport_hours,
+    "sport_distribution": sport_distribution,
+}
+
 # The wording of the review.
 FILE_NAME = "year_review_{log_year}_athlete_{athlete_id}.md"
 OVERVIEW = """\
@@ -77,17 +86,6 @@ DOCUMENT = f"""\
 """
 
 
-def review_tables(activities: DataFrame) -> dict[str, DataFrame]:
-    """The summary and the four chart tables, from clean, labelled activities."""
-    return {
-        "summary": year_summary(activities),
-        "calorie_trend": calorie_trend(activities),
-        "time_of_week": time_of_week_heatmap(activities),
-        "monthly_hours": monthly_sport_hours(activities),
-        "sport_distribution": sport_distribution(activities),
-    }
-
-
 def figure_texts() -> dict[str, Column]:
     """A summary's totals and highlights in words; a highlight without a candidate is null."""
     values = highlight_values()
@@ -119,7 +117,7 @@ def report_figures(summary: DataFrame) -> DataFrame:
 
 
 def review_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One `markdown` text with its `file_name` per athlete-year, from the `review_tables`."""
+    """One `markdown` text with its `file_name` per athlete-year, from the `REVIEW_TABLES`."""
     hour = F.col("hour_of_day")
     sections = {
         "overview": _overview(tables["summary"]),

@@ -51,6 +51,12 @@ def raw_entries(pages: DataFrame) -> DataFrame:
     )
 
 
+def listed_titles(pages: DataFrame) -> DataFrame:
+    """Just the id and title of the entries that have an id, without reading their times."""
+    entries = F.inline(F.arrays_zip("entries.id", "entries.summary")).alias("event_id", "summary")
+    return pages.select("athlete_id", "fetched_at", entries).where(F.col("event_id").isNotNull())
+
+
 def listed_events(pages: DataFrame) -> DataFrame:
     """The entries that have an id, with `start_ts` and `end_ts` as instants.
 

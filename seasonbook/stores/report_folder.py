@@ -10,7 +10,7 @@ the periods it was asked for, even by nothing, and readers never see half of one
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,8 +77,15 @@ class ReportRun:
     def read(self, table: str) -> DataFrame:
         return _read_table(self.spark, f"{self._path}/{table}").drop("period")
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        steps = (partial(self.write, table, rows) for table, rows in tables.items())
+    def write_all(
+        self, tables: Mapping[str, Callable[..., DataFrame]], *inputs: object
+    ) -> dict[str, DataFrame]:
+        """Build each table from the same inputs and write it, all side by side."""
+
+        def build_and_write(table: str) -> DataFrame:
+            return self.write(table, tables[table](*inputs))
+
+        steps = (partial(build_and_write, table) for table in tables)
         return dict(zip(tables, run_together(self.spark, *steps)))
 
     def write_documents(self, documents: DataFrame, as_files: bool = True) -> DataFrame:

@@ -1,10 +1,12 @@
+import json
 from pathlib import Path
 
 import pytest
 
 from seasonbook.cli import main
 from seasonbook.queries.catalog import all_queries
-from tests.building import entry, page, write_tables
+from seasonbook.sources.tables import read_table
+from tests.building import element, entry, page, write_tables
 from tests.two_seasons import TWO_SEASONS
 
 MARCH = ["--start", "2025-03-01", "--end", "2025-03-31"]
@@ -58,3 +60,17 @@ def test_a_refused_request_is_a_usage_error(run, capsys):
     with pytest.raises(SystemExit):
         run("compare", "2024", "2024")
     assert "itself" in capsys.readouterr().err
+
+
+def test_from_downloaded_files_to_a_review(spark, tmp_path):
+    download = tmp_path / "downloads/activity_exports/athlete_id=7/log_year=2024/year.json"
+    download.parent.mkdir(parents=True)
+    download.write_text(json.dumps([element(activityType={"typeKey": "hiking"})]))
+    data = ["--data", str(tmp_path / "tables")]
+    for _ in range(2):
+        main(["import", *data, str(tmp_path / "downloads")])
+    assert read_table(spark, str(tmp_path / "tables"), "activity_exports").count() == 1
+
+    main(["review", *data, "--output", str(tmp_path / "out")])
+    (review,) = tmp_path.glob("out/**/year_review_2024_athlete_7.md")
+    assert "1.0 h on 05/01 (Walking/Hiking)" in review.read_text(encoding="utf-8")
