@@ -72,10 +72,12 @@ def open_latest_activities(spark: SparkSession, path: str) -> UpsertTable:
 def merge_deliveries(table: UpsertTable, batches: Iterable[DataFrame]) -> DataFrame:
     """Merge batches of raw activities, in any order and any number of times, and read the table.
 
-    A delivery wins as a whole row: what it lacks is not filled from older ones.
+    A delivery wins as a whole row: what it lacks is not filled from older ones. The table is
+    compacted once at the end; for small, frequent batches, `table.merge` alone is enough.
     """
     for deliveries in batches:
         table.merge(deliveries.withColumns({name: present(name) for name in MEASURES}))
+    table.compact()
     return table.read()
 
 

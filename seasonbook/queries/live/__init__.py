@@ -4,6 +4,8 @@ Called again with the same `output_dir`, a stream resumes and reads only the new
 `files_per_batch` limits the size of a micro-batch; by default one takes all that is new.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonbook.keys import EVENT
@@ -51,14 +53,18 @@ def stream_session_stress(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    grace: timedelta | None = None,
 ) -> DataFrame:
-    """Ingest streamed sessions and stress, then close all windows and return their multipliers."""
+    """Emit each streamed session's multiplier once its two-hour stress window has closed.
+
+    By default the input is taken to have ended, which closes all windows. On a schedule, give
+    the `grace` for which a window waits for late stress.
+    """
     data = Dataset(spark, data_dir)
+    pages = data.stream("calendar_pages", files_per_batch)
+    stress = data.stream("stress_days", files_per_batch)
     stream = recovery.SessionStressStream(spark, output_dir or new_folder(spark, "session-stress"))
-    stream.ingest(
-        data.stream("calendar_pages", files_per_batch), data.stream("stress_days", files_per_batch)
-    )
-    return stream.emit_closed(complete_through=None)
+    return stream.advance(pages, stress, grace)
 
 
 def stream_revised_estimates(

@@ -103,9 +103,13 @@ class BatchTable:
         rows = self.spark.read.load(folders, self._format, schema, basePath=self.path, **_OPTIONS)
         return rows.select(schema.names)
 
+    def compact(self) -> None:
+        """Rewrite the table as a single batch that holds just its current rows."""
+        self.replace(self.read())
+
     def compact_if_needed(self) -> None:
         if len(self.batches()) > MAX_BATCHES:
-            self.replace(self.read())
+            self.compact()
 
     def _folder(self, batch: Batch) -> str:
         return f"{self.path}/batch={batch.name}"
@@ -132,7 +136,8 @@ class AppendOnceTable(BatchTable):
 class UpsertTable(BatchTable):
     """One current row per key: the highest `version`, and then the one merged last.
 
-    A merge only writes its own rows, whatever the size of the table. Reading picks the winners.
+    A merge only writes its own rows, whatever the size of the table. Reading and compacting
+    pick the winners.
     """
 
     def __init__(
@@ -149,14 +154,14 @@ class UpsertTable(BatchTable):
 
     def merge(self, rows: DataFrame) -> Batch:
         """Upsert rows. Without version columns, they must have one row per key."""
-        winners = last_per_key(rows, self.keys, self._version) if self._version else rows
-        batch = self.append(winners)
+        batch = self.append(rows)
         self.compact_if_needed()
         return batch
 
     def read(self) -> DataFrame:
         batches = self.batches()
         rows = self.read_batches(batches)
-        if len(batches) > 1:
+        has_versions = self._version and any(batch.label != _SNAPSHOT for batch in batches)
+        if len(batches) > 1 or has_versions:
             rows = last_per_key(rows, self.keys, [*self._version, "batch"])
         return rows.drop("batch")

@@ -8,6 +8,7 @@ import math
 import random
 from datetime import UTC, datetime, timedelta, timezone
 
+from seasonbook.functions.measures import MEASURES
 from tests.building import activity, entry, export, page, reply, stress, synced, weight
 
 ATHLETES = [1, 1, 1, 2, 2, 3, 4, -5]
@@ -89,6 +90,28 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     }
 
 
+def extreme_tables() -> dict[str, list[dict]]:
+    """The odd tables, plus values at the ends of their types' ranges."""
+    tables, rng = odd_tables(), random.Random(0)
+    numbers = [math.inf, -math.inf, 1.7e308, 1e19, 5e-324, -0.0, 60.0]
+    starts = ["0001-01-01 00:00:00", "9999-12-31 23:59:59.999999", "2025-03-30 10:00:00"]
+    tables["activity_log"] += [
+        activity(rng.choice(starts), kind="road_biking", log_year=rng.choice([1, 2024, 2025, 9999]))
+        | {name: rng.choice(numbers) for name in MEASURES}
+        | {"seq": seq, "athlete_id": rng.choice([1, 30, 2**63 - 1])}
+        for seq in (-(2**63), 2**63 - 1, *range(10**12, 10**12 + 200))
+    ]
+    long_events = [
+        entry("decade", start="2025-03-30T10:00:00Z", end="2035-01-01T00:00:00Z"),
+        entry("first", start="0001-01-02T00:00:00+14:00"),
+        entry("last", start="9999-12-30T22:00:00-12:00"),
+    ]
+    tables["calendar_pages"].append(page(*long_events))
+    tables["weight_days"].append(weight("2025-03-30", "9" * 400, "2027-01-01"))
+    tables["stress_days"].append(stress("2025-03-30", [[-(2**63), 5], [2**63 - 1, 5], [0, 5]]))
+    return tables
+
+
 def _redelivered(rng: random.Random, rows: list[dict]) -> list[dict]:
     repeated = rows + rng.choices(rows, k=len(rows) // 5)
     return rng.sample(repeated, len(repeated))
