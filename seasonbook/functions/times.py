@@ -13,6 +13,7 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MILLIS_PER_MINUTE = 60_000
 MILLIS_PER_HOUR = 60 * MILLIS_PER_MINUTE
+MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
 RECOVERY_HOURS = 2
 
 # Spark's casts alone would also accept padding, bare dates and one-digit fields.

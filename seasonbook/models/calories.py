@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seasonbook.functions.measures import clamp
 from seasonbook.keys import ATHLETE
 from seasonbook.operators.activities import fill_measures, flatten_type
-from seasonbook.operators.lookups import splittable
+from seasonbook.operators.lookups import broadcast_if_small, splittable
 from seasonbook.workspace import materialize
 
 # A watch left running gives a rate that is off by orders of magnitude; it counts as this much.
@@ -56,7 +56,7 @@ class CalorieModel:
         effort, pace = _clipped(log_rate - F.col("log_rate")), _pace()
         sums = {"n": F.lit(1), "e": effort, "p": pace, "ep": effort * pace, "pp": pace * pace}
         cells = materialize(
-            activities.join(medians, "type_key")
+            activities.join(broadcast_if_small(medians), "type_key")
             .groupBy(*ATHLETE, *medians.columns)
             .agg(*(F.sum(term).alias(name) for name, term in sums.items())),
             "athlete-types",
@@ -64,8 +64,8 @@ class CalorieModel:
 
         n, e, p, ep, pp = map(F.col, sums)
         slope_within_athletes = F.sum(ep - e * p / n) / (F.sum(pp - p * p / n) + _SLOPE_PRIOR)
-        types = materialize(
-            cells.groupBy(*medians.columns).agg(slope_within_athletes.alias("slope")), "types"
+        types = broadcast_if_small(
+            cells.groupBy(*medians.columns).agg(slope_within_athletes.alias("slope"))
         )
         level = F.sum(e - F.col("slope") * p) / (F.sum(n) + _ATHLETE_PRIOR)
         athletes = cells.join(types, "type_key").groupBy(*ATHLETE).agg(level.alias("level"))

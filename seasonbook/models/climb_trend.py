@@ -26,6 +26,7 @@ from seasonbook.operators.activities import (
     classify_sport,
     readable_activities,
 )
+from seasonbook.operators.lookups import broadcast_if_small
 from seasonbook.workspace import materialize
 
 # Residuals beyond this many metres count linearly instead of quadratically.
@@ -59,9 +60,8 @@ def robust_climb_trend(
         .agg(F.count("*").alias("n")),
         "rides",
     )
-    crowded = materialize(
-        points.groupBy(*ATHLETE_YEAR).count().where(F.col("count") > task_points), "crowded-years"
-    )
+    sizes = points.groupBy(*ATHLETE_YEAR).count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > task_points))
     if crowded.isEmpty():
         return _fit_in_tasks(points)
     ordinary = _fit_in_tasks(points.join(crowded, ATHLETE_YEAR, "left_anti"))
@@ -187,7 +187,7 @@ def _fit_by_aggregation(points: DataFrame) -> DataFrame:
     fits = []
     for step in range(_MAX_STEPS + 1):
         assessed = materialize(
-            points.join(lines, ATHLETE_YEAR)
+            points.join(broadcast_if_small(lines), ATHLETE_YEAR)
             .groupBy(*ATHLETE_YEAR, "rides", "centre", level, slope)
             .agg(
                 sums["loss"].alias("loss"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonbook.functions.measures import MEASURES, present
-from seasonbook.operators.activities import readable_activities
+from seasonbook.operators.activities import SportLabels, classify_sport, readable_activities
 from seasonbook.workspace import materialize
 
 # A tree needs a number for every feature, and can split this one off like any other value.
@@ -33,17 +33,14 @@ def _features() -> Column:
     return array_to_vector(F.array(*finite))
 
 
-def predict_sport(raw: DataFrame, labels: DataFrame, first_unseen_year: int) -> DataFrame:
+def predict_sport(raw: DataFrame, labels: SportLabels, first_unseen_year: int) -> DataFrame:
     """Learn from the labelled activities of the earlier years, and predict all others.
 
     Labelled rows are the `holdout` that shows how good the model is. For rows that the dictionary
     does not know, the sport is `suggested`.
     """
-    activities = (
-        readable_activities(raw)
-        .join(labels, "type_key", "left")
-        .select("seq", "log_year", "sport", _features().alias("features"))
-    )
+    labelled = classify_sport(readable_activities(raw), labels, unknown=None)
+    activities = labelled.select("seq", "log_year", "sport", _features().alias("features"))
     is_labelled = F.col("sport").isNotNull()
     is_training = is_labelled & (F.col("log_year") < first_unseen_year)
     training, unseen = activities.where(is_training), activities.where(~is_training)

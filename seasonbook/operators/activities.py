@@ -4,8 +4,8 @@ A clean activity has a `start_time`, its `activity_date` and the five measures i
 units. Measures are summed before they are converted, which keeps totals exact on exact input.
 """
 
+import json
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from seasonbook.functions.measures import (
     present,
 )
 from seasonbook.functions.times import calendar_parts, parse_local_time
+from seasonbook.operators.lookups import broadcast_if_small
 from seasonbook.operators.rows import with_columns_once
 
 OTHER = "Other"
@@ -39,6 +40,9 @@ SPORT_LABELS = {
 
 SportLabels = DataFrame | Mapping[str, str]
 
+# Spark searches a map literal entry by entry, so a longer dictionary is better joined.
+_INLINE_LABELS = 32
+
 
 def flatten_type(raw: DataFrame) -> DataFrame:
     """Replace the nested `activity_type` by a plain `type_key`, null if there is no type."""
@@ -86,17 +90,25 @@ def _require_start(raw: DataFrame) -> None:
         raise ValueError("activities need a start_time_local column")
 
 
-def classify_sport(activities: DataFrame, labels: SportLabels = SPORT_LABELS) -> DataFrame:
-    """Add `sport`: the label of the exact `type_key`, or `Other`.
+def classify_sport(
+    activities: DataFrame, labels: SportLabels = SPORT_LABELS, unknown: str | None = OTHER
+) -> DataFrame:
+    """Add `sport`: the label of the exact `type_key`, or else `unknown`.
 
-    `labels` is a dictionary, or a table with one row of `type_key` and `sport` per key.
+    `labels` is a dictionary, or a table with one row of `type_key` and `sport` per key. A short
+    table becomes part of the plan, so the activities are never shuffled on their few type keys.
     """
+    key = F.col("type_key")
     if isinstance(labels, DataFrame):
-        labelled = activities.join(labels.select("type_key", "sport"), "type_key", "left")
-    else:
-        dictionary = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
-        labelled = activities.withColumn("sport", F.try_element_at(dictionary, F.col("type_key")))
-    return labelled.fillna({"sport": OTHER})
+        table = labels.select(key, "sport")
+        entries = table.take(_INLINE_LABELS + 1)
+        if len(entries) > _INLINE_LABELS:
+            joined = activities.join(broadcast_if_small(table), "type_key", "left")
+            return joined.withColumn("sport", F.coalesce("sport", F.lit(unknown)))
+        labels = dict(entries)
+    dictionary = F.from_json(F.lit(json.dumps(dict(labels))), "MAP<STRING, STRING>")
+    sport = F.coalesce(F.try_element_at(dictionary, key), F.lit(unknown))
+    return activities.withColumn("sport", sport)
 
 
 def convert_units(activities: DataFrame) -> DataFrame:
@@ -135,11 +147,6 @@ def tag_year(raw: DataFrame, year: int | None = None) -> DataFrame:
     return raw.withColumn("log_year", start_year if year is None else F.lit(year))
 
 
-def union_years(*frames: DataFrame) -> DataFrame:
-    """Stack activity tables by column name. Repeats stay; a column that one lacks is null."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
-
 def slice_activities(
     activities: DataFrame, years: Iterable[int] | None = None, sports: Iterable[str] | None = None
 ) -> DataFrame:

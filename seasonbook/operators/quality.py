@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seasonbook.functions.measures import MEASURES, SECONDS_PER_HOUR, present, total
 from seasonbook.functions.times import parse_local_time
 from seasonbook.keys import ACTIVITY, ATHLETE, ATHLETE_YEAR
-from seasonbook.operators.activities import flatten_type
+from seasonbook.operators.activities import SportLabels, classify_sport, flatten_type
 from seasonbook.operators.lookups import broadcast_if_small, splittable
 from seasonbook.operators.quantiles import exact_quantiles
 from seasonbook.operators.rows import one_row_each, with_columns_once
@@ -48,13 +48,14 @@ def quality_findings(raw: DataFrame) -> DataFrame:
     return own_faults.unionByName(repeats).withColumn("rejected", is_rejected)
 
 
-def unmapped_sport_keys(activities: DataFrame, labels: DataFrame) -> DataFrame:
+def unmapped_sport_keys(activities: DataFrame, labels: SportLabels) -> DataFrame:
     """The type keys that the dictionary sends to `Other`, ranked by the time they hide.
 
     A missing key is reported as the empty string.
     """
     keys = (
-        activities.join(labels, "type_key", "left_anti")
+        classify_sport(activities, labels, unknown=None)
+        .where(F.col("sport").isNull())
         .fillna({"type_key": ""})
         .groupBy("type_key")
         .agg(

@@ -1,6 +1,7 @@
 """Small reshaping steps that many operators share."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,15 @@ def _extreme_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
 ) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    # This aggregate sorts by its keys, which is far quicker with the most selective one first.
-    picked = rows.groupBy(*reversed(keys)).agg(pick(F.struct(*order, *rest)).alias("picked"))
+    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *rest)).alias("picked"))
     return picked.select(*(name if name in keys else f"picked.{name}" for name in rows.columns))
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of several tables, matched by column name; a column that one lacks is null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are computed once per row.
 

@@ -19,9 +19,9 @@ from seasonbook.operators.activities import (
     flatten_type,
     rejected_activities,
     slice_activities,
-    union_years,
 )
 from seasonbook.operators.comparison import YearPair
+from seasonbook.operators.rows import stack
 from seasonbook.reports.comparison import COMPARISON_TABLES, comparison_documents
 from seasonbook.reports.review import REVIEW_TABLES, review_documents
 from seasonbook.stores.activity_store import ActivityStore
@@ -116,7 +116,7 @@ def _gather(
     logged_years = materialize(logged.select(*ATHLETE_YEAR).distinct(), "logged-years")
     store.land(slice_activities(exports, years), skip=logged_years)
     # The log may have caught up with a year that an earlier run had to land.
-    return union_years(logged, store.read(years).join(logged_years, ATHLETE_YEAR, "left_anti"))
+    return stack(logged, store.read(years).join(logged_years, ATHLETE_YEAR, "left_anti"))
 
 
 def _screen(run: ReportRun, raw: DataFrame, labels: SportLabels) -> DataFrame:

@@ -1,11 +1,14 @@
 """The calendar sync: from listed events to upload payloads in an outbox and an updated ledger."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from seasonbook.functions.times import MILLIS_PER_DAY
 from seasonbook.operators.estimates import estimate_sessions
+from seasonbook.operators.recovery import with_recovery_window
 from seasonbook.operators.sessions import (
     DEFAULT_RULES,
     SessionRules,
@@ -40,6 +43,23 @@ class Estimator:
             sessions, weights, self.stress_responses, self.rules, self.settings
         )
 
+    def around(self, sessions: DataFrame) -> "Estimator":
+        """Cut the lookups down to the time that the sessions span, which takes one small job.
+
+        A run usually covers a few days, and should not shuffle years of responses.
+        """
+        bounds = (F.min(F.unix_millis("start_ts")), F.max("last_ms"))
+        first, last = with_recovery_window(sessions).agg(*map(F.zeroifnull, bounds)).first()
+        # In any time zone, the local date is at most a day away from the UTC date.
+        days = (first // MILLIS_PER_DAY - 1, last // MILLIS_PER_DAY + 1)
+        on_a_day = F.col("weigh_date").between(*(F.date_from_unix_date(F.lit(n)) for n in days))
+        has_a_point = F.exists("stress_values", lambda point: F.get(point, 0).between(first, last))
+        return replace(
+            self,
+            weight_responses=self.weight_responses.where(on_a_day),
+            stress_responses=self.stress_responses.where(has_a_point),
+        )
+
 
 def sync_sessions(
     pages: DataFrame,
@@ -64,7 +84,8 @@ def sync_sessions(
     if earlier_ledger is not None:
         sessions = unsynced_events(sessions, earlier_ledger)
     if dry_run:
-        return estimator.estimate(_still_to_send(sessions, state))
+        pending = _still_to_send(sessions, state)
+        return estimator.around(pending).estimate(pending)
     if earlier_ledger is not None:
         state.adopt(earlier_ledger)
     return send_sessions(sessions, entries, estimator, state)
@@ -78,7 +99,7 @@ def send_sessions(
     def send() -> DataFrame:
         state.record_sent()
         pending = _still_to_send(sessions, state)
-        estimates = estimator.estimate(pending)
+        estimates = estimator.around(pending).estimate(pending)
         if not pending.isEmpty():
             state.send(activity_payloads(estimates))
         return estimates

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from seasonbook.functions.measures import present, total
 from seasonbook.keys import ATHLETE_YEAR, EVENT
-from seasonbook.operators.activities import flatten_type, slice_activities, union_years
+from seasonbook.operators.activities import flatten_type, slice_activities
 from seasonbook.operators.lookups import broadcast_if_small, splittable
-from seasonbook.operators.rows import last_per_key
+from seasonbook.operators.rows import last_per_key, stack
 from seasonbook.operators.uploads import sessions_as_activities
 from seasonbook.sources.exports import (
     earliest_exports,
@@ -119,7 +119,7 @@ class ActivityStore:
         """The export, activity count and raw sums of each athlete-year, empty ones included."""
         activities = self.read().withColumn("is_activity", F.lit(True))
         return (
-            union_years(self.years(), activities)
+            stack(self.years(), activities)
             .groupBy(*ATHLETE_YEAR)
             .agg(
                 F.max("export_id").alias("export_id"),
@@ -158,9 +158,9 @@ class ActivityStore:
 def _records(**kinds: DataFrame) -> DataFrame:
     """Rows of several kinds as one table of records."""
     tagged = (rows.withColumn("record", F.lit(kind)) for kind, rows in kinds.items())
-    return _with_all_columns(union_years(*tagged))
+    return _with_all_columns(stack(*tagged))
 
 
 def _with_all_columns(records: DataFrame) -> DataFrame:
     blank = empty_table(records.sparkSession, _SCHEMA)
-    return union_years(blank, records).select(blank.columns)
+    return stack(blank, records).select(blank.columns)

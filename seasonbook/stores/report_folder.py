@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seasonbook import filesystem
-from seasonbook.operators.activities import union_years
+from seasonbook.operators.rows import stack
 from seasonbook.stores.text_files import write_text_files
 from seasonbook.workspace import run_together
 
@@ -45,7 +45,7 @@ class ReportFolder:
             own_periods = [period for period in wanted if current[period] == run]
             rows = _read_table(self.spark, f"{self.path}/runs/{run}/{table}")
             parts.append(rows.where(F.col("period").isin(own_periods)))
-        return union_years(*parts)
+        return stack(*parts)
 
     def markdown_folder(self, period: object) -> str:
         return f"{self.path}/runs/{self.current_runs()[str(period)]}/markdown/{period}"

@@ -3,6 +3,7 @@ import math
 import pytest
 
 from seasonbook.operators import activities
+from seasonbook.operators.rows import stack
 from tests.building import LABELS, activity, by_key, frame, rows_of
 
 
@@ -30,8 +31,8 @@ def test_input_without_a_start_is_refused(spark):
         activities.clean_activities(frame(spark, "activity_log", []).drop("start_time_local"))
 
 
-@pytest.mark.parametrize("as_table", [False, True])
-def test_sports_follow_the_exact_key(spark, as_table):
+@pytest.mark.parametrize("form", ["dictionary", "short table", "long table"])
+def test_sports_follow_the_exact_key(spark, form):
     expected = {
         "cycling": "Commuting (Bike)",
         "gravel_cycling": "Cycling",
@@ -40,17 +41,28 @@ def test_sports_follow_the_exact_key(spark, as_table):
         None: "Other",
     }
     raw = frame(spark, "activity_log", [activity("2024-05-01 10:00:00", kind=k) for k in expected])
-    labels = frame(spark, "sport_labels", LABELS) if as_table else activities.SPORT_LABELS
+    more = [{"type_key": f"key {number}", "sport": "Rare"} for number in range(100)]
+    labels = {
+        "dictionary": activities.SPORT_LABELS,
+        "short table": frame(spark, "sport_labels", LABELS),
+        "long table": frame(spark, "sport_labels", more + LABELS),
+    }[form]
     labelled = activities.classify_sport(activities.clean_activities(raw), labels)
     assert by_key(labelled, "type_key", "sport") == expected
 
 
+def test_an_empty_dictionary_knows_no_sport(spark):
+    raw = frame(spark, "activity_log", [activity("2024-05-01 10:00:00")])
+    normalized = activities.normalize_activities(raw, frame(spark, "sport_labels", []))
+    assert rows_of(normalized, "sport") == [("Other",)]
+
+
 def test_years_can_be_tagged_stacked_and_sliced(spark):
     raw = frame(
         spark, "activity_log", [activity("2023-12-31 23:00:00", distance=5.0)]
     ).drop("log_year")
     requested = activities.tag_year(raw.drop("distance"), 2024)
-    stacked = activities.union_years(activities.tag_year(raw), requested, requested)
+    stacked = stack(activities.tag_year(raw), requested, requested)
     assert rows_of(stacked, "log_year", "distance") == [(2023, 5.0), (2024, None), (2024, None)]
 
     labelled = activities.classify_sport(activities.clean_activities(stacked))

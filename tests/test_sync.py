@@ -3,7 +3,9 @@ from datetime import date
 
 import pytest
 
+from seasonbook.operators.sessions import find_sessions
 from seasonbook.plans.session_sync import Estimator, sync_sessions
+from seasonbook.sources.calendar import listed_events
 from seasonbook.stores.sync_state import SyncState
 from tests.building import entry, frame, page, rows_of, series, stress, synced, utc, weight
 from tests.stopping import stopped_before_commit
@@ -108,3 +110,15 @@ def test_a_lone_date_is_refused_before_anything_is_written(sync, tmp_path):
     with pytest.raises(ValueError, match="both"):
         sync(start=date(2025, 3, 1))
     assert list(tmp_path.iterdir()) == []
+
+
+def test_a_run_looks_only_at_the_responses_around_its_sessions(spark):
+    days = ["2024-03-01", "2025-02-28", "2025-03-01", "2025-03-02", "2025-09-01"]
+    estimator = Estimator(
+        frame(spark, "weight_days", [weight(day, "80") for day in days]),
+        frame(spark, "stress_days", [stress(day, series(f"{day}T21:00Z", 5, 50)) for day in days]),
+    )
+    sessions = find_sessions(listed_events(frame(spark, "calendar_pages", [page(entry("e"))])))
+    near = estimator.around(sessions)
+    assert [str(day) for (day,) in rows_of(near.weight_responses, "weigh_date")] == days[1:4]
+    assert rows_of(near.stress_responses, "sample_date") == [(date(2025, 3, 1),)]
