@@ -127,12 +127,15 @@ def calibrate_sport_met(activities: DataFrame, weights: DataFrame) -> DataFrame:
     met = calories / (duration / SECONDS_PER_HOUR * kg)
     rates = materialize(
         activities.where((duration > 0) & (calories > 0))
+        .groupBy(*ATHLETE, "activity_date", "sport", duration, calories)
+        .agg(F.count("*").alias("copies"))
         .join(splittable(weighed), [*ATHLETE, "activity_date"])
-        .select("sport", *ATHLETE, met.alias("met")),
+        .select("sport", *ATHLETE, "copies", met.alias("met")),
         "met",
     )
     counts = rates.groupBy("sport").agg(
-        F.count("*").alias("activities"), F.count_distinct("athlete_id").alias("athletes")
+        F.sum("copies").alias("activities"), F.count_distinct("athlete_id").alias("athletes")
     )
     quartiles = {"met_q1": 0.25, "met_median": 0.5, "met_q3": 0.75}
-    return counts.join(exact_quantiles(rates, ["sport"], "met", quartiles), "sport")
+    spread = exact_quantiles(rates, ["sport"], "met", quartiles, F.col("copies"))
+    return counts.join(spread, "sport")

@@ -13,6 +13,8 @@ def splittable(lookup: DataFrame) -> DataFrame:
     on the join keys would be joined where it lies, leaving the hot key to one task. Passing it
     through a generator makes Spark forget how it is partitioned, and shuffle it anew unless it
     is small enough to broadcast.
+
+    Skew is measured in compressed bytes, so collapse identical rows on the other side first.
     """
     return lookup.select(F.inline(F.array(F.struct("*"))))
 

@@ -88,13 +88,15 @@ def recorded_overlaps(sessions: DataFrame, activities: DataFrame) -> DataFrame:
     begin, end = F.col("begin"), F.col("end")
     planned = sessions.withColumn("begin", wall_clock_micros(F.col("start_local")))
     planned = planned.withColumn("end", begin + elapsed)
-    recorded_edges = {"began": {"at": begin}, "ended": {"at": end}}
-    recorded = (
-        _on_same_days(_spans(activities), planned)
-        .select(*ATHLETE, "type_key", one_row_each("edge", recorded_edges))
-        .groupBy(*ATHLETE, "edge", "at")
+    distinct_spans = (
+        _spans(activities)
+        .groupBy(*ATHLETE, begin, end)
         .agg(F.count("*").alias("any"), F.count_if(F.col("type_key") == BASKETBALL).alias("same"))
     )
+    recorded_edges = {"began": {"at": begin, "other": end}, "ended": {"at": end, "other": begin}}
+    recorded = _on_same_days(distinct_spans, planned).select(
+        *ATHLETE, "any", "same", one_row_each("edge", recorded_edges)
+    )
     asked_edges = {
         "began": {"at": end, "sign": F.lit(1)},
         "ended": {"at": begin + 1, "sign": F.lit(-1)},
@@ -102,7 +104,7 @@ def recorded_overlaps(sessions: DataFrame, activities: DataFrame) -> DataFrame:
     asked = planned.select(*EVENT, "start_local", one_row_each("edge", asked_edges))
 
     timeline = recorded.unionByName(asked, allowMissingColumns=True)
-    questions_first = ["at", F.asc_nulls_last("event_id")]
+    questions_first = ["at", F.asc_nulls_last("event_id"), "other"]
     counts = {"overlapping": "any", "overlapping_basketball": "same"}
     return (
         running(timeline, [*ATHLETE, "edge"], questions_first, F.sum, counts)

@@ -16,15 +16,19 @@ from seasonbook.operators.lookups import broadcast_if_small
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    copies: int | Column = 1,
 ) -> DataFrame:
     """One row per key with a column for each named quantile of the non-null values.
 
     Quantile p lies at position p × (n − 1) of the ascending values, interpolated linearly.
-    `rows` is read twice.
+    Each row counts `copies` times. `rows` is read twice.
     """
     binned = rows.where(F.col(value).isNotNull()).select(
-        *keys, value, magnitude(F.col(value)).alias("bin")
+        *keys, value, magnitude(F.col(value)).alias("bin"), F.lit(copies).alias("count")
     )
     count, below = F.col("count"), F.col("below")
     positions = {name: (F.col("size") - 1) * p for name, p in quantiles.items()}
@@ -39,7 +43,7 @@ def exact_quantiles(
     is_wanted = (holds(F.floor(at)) | holds(F.ceil(at)) for at in positions.values())
     wanted_bins = (
         binned.groupBy(*keys, "bin")
-        .count()
+        .agg(F.sum(count).alias("count"))
         .withColumn("size", F.sum(count).over(group))
         .withColumn("below", F.sum(count).over(group.orderBy("bin")) - count)
         .where(reduce(operator.or_, is_wanted))
@@ -53,7 +57,7 @@ def exact_quantiles(
     return (
         binned.join(broadcast_if_small(wanted_bins), [*keys, "bin"])
         .groupBy(*keys, "bin", "size", "below", value)
-        .count()
+        .agg(F.sum(count).alias("count"))
         .withColumn("below", below + F.sum(count).over(within_bin) - count)
         .groupBy(*keys, "size")
         .agg(*results)

@@ -91,6 +91,12 @@ def test_quantiles_agree_with_numpy(spark):
     }
 
 
+def test_quantiles_count_copies(spark):
+    rows = spark.createDataFrame([(0, 1.0, 3), (0, 9.0, 1)], "key INT, v DOUBLE, copies LONG")
+    result = exact_quantiles(rows, ["key"], "v", {"q2": 0.5, "q3": 0.75}, F.col("copies"))
+    assert rows_of(result) == [(0, 1.0, 3.0)]
+
+
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
 def test_only_a_checked_table_is_broadcast(spark, configure, capsys, max_rows, is_broadcast):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
