@@ -3,9 +3,18 @@ from pathlib import Path
 
 import pytest
 
+from seasonbook import filesystem
 from seasonbook.session import build_session
 from tests.building import write_tables
 from tests.odd_tables import odd_tables
+from tests.stopping import stoppable
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_commits():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(filesystem, "create_file", stoppable(filesystem.create_file))
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,24 +1,30 @@
 """Making a job stop at its most delicate moment: data written, but not yet committed."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
 
-from seasonbook import filesystem
+_stops: list[tuple[str, str]] = []
 
 
-@contextmanager
-def stopped_before_commit(folder_name: str) -> Iterator[None]:
-    """The enclosed job must fail as it is about to commit something below the named folder."""
-    create_file = filesystem.create_file
+def stoppable(create_file: Callable) -> Callable:
+    """Wrap the function that writes commit markers, so that it fails where a test asks it to."""
 
     def create_or_stop(spark, path, text=""):
-        if f"/{folder_name}/" in path:
+        if any(path.startswith(root) and f"/{name}/" in path for root, name in tuple(_stops)):
             raise RuntimeError("stopped for the test")
         create_file(spark, path, text)
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(filesystem, "create_file", create_or_stop)
+    return create_or_stop
+
+
+@contextmanager
+def stopped_before_commit(folder_name: str, root: str = "") -> Iterator[None]:
+    """The enclosed job must fail as it is about to commit something below the named folder."""
+    _stops.append((root, folder_name))
+    try:
         with pytest.raises(Exception, match="stopped for the test"):
             yield
+    finally:
+        _stops.remove((root, folder_name))
