@@ -5,31 +5,32 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, ...]]:
     """The paths below `folder` that match a glob, sorted and split into their segments."""
     literal_folder = re.sub(r"([\[\]{}*?])", r"\\\1", folder)
-    system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    system, location = locate(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
     matches = system.globStatus(location) or []
     return sorted(tuple(match.getPath().toString().split("/")[-depth:]) for match in matches)
@@ -37,7 +38,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, ...]
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file; an existing one is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -47,7 +48,7 @@ def create_file(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_file(spark: SparkSession, path: str) -> str:
     """The text of a small file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

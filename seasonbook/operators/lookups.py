@@ -1,6 +1,8 @@
 """Preparing the smaller side of a join whose larger side may have a hot key."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
@@ -28,3 +30,34 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     if head.num_rows > max_rows:
         return splittable(lookup)
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
+
+
+def broadcast_if_few(stored: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """Broadcast a stored table of a few fixed-width columns, if a count shows that it is small."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salt(spark: SparkSession, *spread_by: str | Column) -> Column:
+    """A repeatable number that deals the rows of one key over all shuffle partitions."""
+    return F.pmod(F.xxhash64(*spread_by), F.lit(shuffle_partitions(spark))).cast("int")
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str | Column],
+    how: str = "inner",
+) -> DataFrame:
+    """Join to a table with one row per key, however many of `rows` share a key.
+
+    A key's rows are dealt out by `spread_by`, and its lookup row is copied only to the parts that
+    have any, so rare keys cost nothing extra. The narrow columns of `rows` are read twice.
+    """
+    salted = rows.withColumn("join_salt", salt(rows.sparkSession, *spread_by))
+    copies = salted.select(*keys, "join_salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "join_salt"], how).drop("join_salt")

@@ -1,14 +1,21 @@
 """Where jobs keep intermediate tables, and how they run independent steps side by side."""
 
+import functools
+import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from seasonbook import filesystem
+
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in `spark.checkpoint.dir`.
@@ -19,10 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="seasonbook-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="seasonbook-")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -36,10 +47,45 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     The table survives lost executors, cuts the lineage and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Give a function like `materialize`, whose tables are removed when the block ends.
+
+    Inside the block Spark also frees each step's shuffle files as soon as the step is done, so a
+    job of many steps needs disk for its largest shuffle only.
+    """
+    folder = new_folder(spark, purpose)
+    system, location = filesystem.locate(spark, folder)
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        return _write_and_read(rows, f"{folder}/{name}-{uuid.uuid4().hex[:12]}")
+
+    try:
+        with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            yield store
+    finally:
+        system.delete(location, True)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use these settings inside the block, except where the session has chosen its own."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
