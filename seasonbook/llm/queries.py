@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from seasonbook.llm import byte_bpe, warc
+from seasonbook.llm import byte_bpe, chat, warc
+from seasonbook.llm.decontamination import flag_contamination
+from seasonbook.llm.documents import KEY
+from seasonbook.llm.language_id import fit_language_model
+from seasonbook.llm.line_dedup import remove_repeated_lines
+from seasonbook.llm.minhash import Similarity
+from seasonbook.llm.near_duplicates import find_near_duplicates
+from seasonbook.llm.quality_classifier import co_train
+from seasonbook.llm.quality_rules import apply_quality_rules
 from seasonbook.llm.tables import read_table, tokenizer_file
 from seasonbook.llm.token_counts import count_tokens
 from seasonbook.workspace import new_folder
@@ -16,6 +24,47 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be well written and harmless, and whether it is kept."""
+    documents = read_table(spark, data_dir, "documents")
+    model = co_train(documents, read_table(spark, data_dir, "labels"))
+    return model.score(documents).select("doc_id", "quality_score", "safety_score", "kept")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, from a model that never saw a held-out fifth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents = read_table(spark, data_dir, "documents").withColumn(
+        "held_out", F.coalesce(held_out, F.lit(True))
+    )
+    model = fit_language_model(documents.where(~F.col("held_out")))
+    return model.predict(documents).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text counts, and its verdict under cutoffs certified for its language."""
+    documents = read_table(spark, data_dir, "documents")
+    return apply_quality_rules(documents, read_table(spark, data_dir, "labels"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains a benchmark item, and which and where."""
+    documents = read_table(spark, data_dir, "documents")
+    return flag_contamination(documents, read_table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, linking those that share 80% of their word pairs."""
+    documents = read_table(spark, data_dir, "documents")
+    return find_near_duplicates(documents, Similarity(shingle_words=2)).drop(*KEY)
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the runs of lines that came earlier in the corpus."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "removed_lines", "removed_runs")
+
+
 def archive_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -52,6 +101,13 @@ def bpe_round_trip(
     return encode_with_digests(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
+def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format plain-text conversations, read the output back, and give digests of what was read."""
+    tokenizer = tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
+    formatted = chat.format_conversations(chat.with_text_parts(turns), tokenizer)
+    return chat.digest_conversations(formatted)
+
+
 def encode_with_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The token ids of each document, with digests by which a reader can check the round trip."""
     ranks = byte_bpe.read_ranks(tokenizer_file(ENCODING_RANKS, tokenizer_dir))

@@ -4,8 +4,9 @@ A tokenizer needs about a hundred bytes of memory per byte of input. So it is gi
 equal byte size, long texts are cut where no token can cross, and only lengths leave the task.
 """
 
+import functools
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -68,30 +69,33 @@ class TokenCounter:
         return counts
 
 
-def count_tokens(
-    rows: DataFrame,
-    tokenizer_path: str,
-    text_column: str = "text",
-    batch_bytes: int = 1 << 17,
-    piece_chars: int = 1 << 13,
-) -> DataFrame:
-    """Add `n_tokens`, the exact length of each row's text in tokens.
-
-    `tokenizer_path` is a `.json` or `.model` file on the machine that submits the job. Special
-    strings inside a text are treated as the tokenizer does by default. A null or empty text has
-    0 tokens, and each row is counted on its own, so repeated rows and null ids stay as they are.
-    A long stretch without a safe boundary is encoded in one piece.
-    """
+def counter_factory(
+    tokenizer_path: str, batch_bytes: int = 1 << 17, piece_chars: int = 1 << 13
+) -> Callable[[], TokenCounter]:
+    """Read a `.json` or `.model` file here, for tasks on any machine to build a counter from."""
     path = Path(tokenizer_path)
     if path.suffix not in (".json", ".model"):
         raise ValueError(f"expected a .json or .model file, got {path.name}")
     if piece_chars < 1:
         raise ValueError("piece_chars must be positive")
-    settings = (path.read_bytes(), path.suffix, batch_bytes, piece_chars)
+    return functools.partial(TokenCounter, path.read_bytes(), path.suffix, batch_bytes, piece_chars)
+
+
+def count_tokens(
+    rows: DataFrame, tokenizer_path: str, text_column: str = "text", **batching: int
+) -> DataFrame:
+    """Add `n_tokens`, the exact length of each row's text in tokens.
+
+    Special strings inside a text are treated as the tokenizer does by default. A null or empty
+    text has 0 tokens, and each row is counted on its own, so repeated rows and null ids stay as
+    they are. A long stretch without a safe boundary is encoded in one piece. The `batching`
+    settings of `counter_factory` change no count.
+    """
+    new_counter = counter_factory(tokenizer_path, **batching)
 
     @F.arrow_udf("BIGINT")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(*settings)
+        counter = new_counter()
         for texts in batches:
             yield pa.array(counter.count(texts.to_pylist()))
 
