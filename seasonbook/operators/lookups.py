@@ -1,6 +1,6 @@
 """Preparing the smaller side of a join whose larger side may have a hot key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,3 +61,21 @@ def salted_join(
     salted = rows.withColumn("join_salt", salt(rows.sparkSession, *spread_by))
     copies = salted.select(*keys, "join_salt").distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, "join_salt"], how).drop("join_salt")
+
+
+def with_group_values(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    spread_by: Sequence[str | Column],
+    then: Callable[[DataFrame], DataFrame] = lambda groups: groups,
+) -> DataFrame:
+    """Add aggregates over each row's group, like a window that never gathers a group in one task.
+
+    `then` may add to the table of groups, or filter it and so the rows. `rows` are read twice,
+    and their keys must not be null.
+    """
+    salted = rows.withColumn("join_salt", salt(rows.sparkSession, *spread_by))
+    groups = then(salted.groupBy(*keys).agg(F.collect_set("join_salt").alias("salts"), *aggregates))
+    copies = groups.withColumn("join_salt", F.explode("salts")).drop("salts")
+    return salted.join(copies, [*keys, "join_salt"]).drop("join_salt")
