@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonbook.llm.documents import KEY, document_key, same_document
-from seasonbook.llm.suffix_array import PLACE, build_suffix_array, repeated_lines
+from seasonbook.llm.suffix_array import PLACE, build_suffix_array, repeated_suffixes
 from seasonbook.operators.running import running
 from seasonbook.workspace import materialize, scratch_tables
 
@@ -38,38 +38,38 @@ def remove_repeated_lines(
         *PLACE, F.unhex(F.md5("content")).alias("line_id"), F.length("content").alias("chars")
     )
     with scratch_tables(documents.sparkSession, "line-dedup") as store:
-        suffixes = store(repeated_lines(lines), "suffixes")
-        entries = build_suffix_array(suffixes, store).entries
-        runs = store(_just_long_enough(suffixes, min_chars, min_lines), "runs")
-        copies = runs.join(_originals(entries, runs), [*PLACE, "length"], "left_anti")
+        suffixes = store(_with_lengths(repeated_suffixes(lines), min_chars, min_lines), "suffixes")
+        originals = _originals(build_suffix_array(suffixes, store, carried=["lengths"]))
+        runs = suffixes.select(*PLACE, F.explode("lengths").alias("length"))
+        copies = runs.join(originals, [*PLACE, "length"], "left_anti")
         removed = materialize(_maximal_runs(copies), "removed-runs")
     return _without_runs(documents, removed)
 
 
-def _just_long_enough(suffixes: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
-    """Place and `length` of each run that counts, but would not without its first or last line."""
-    in_stretch = Window.partitionBy(*KEY, "stretch")
-    by_line = in_stretch.orderBy("line")
-    within_reach = in_stretch.orderBy("start").rangeBetween(Window.unboundedPreceding, min_chars - 1)
-    enough_left = F.sum("chars").over(in_stretch) - F.col("start") >= min_chars
+def _with_lengths(suffixes: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
+    """Add the `lengths` of runs from here that count, but not without their first or last line."""
+    by_line = Window.partitionBy(*KEY, "stretch").orderBy("line")
+    to_the_end = by_line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within_reach = by_line.orderBy("start").rangeBetween(Window.unboundedPreceding, min_chars - 1)
+    enough_left = F.sum("chars").over(to_the_end) - F.col("start") >= min_chars
     fewest = F.greatest(F.count("*").over(within_reach) - F.col("offset"), F.lit(min_lines))
     fewest_from_next = F.coalesce(F.lead("fewest").over(by_line), "remaining")
     return (
         suffixes.withColumn("start", F.sum("chars").over(by_line) - F.col("chars"))
         .withColumn("fewest", F.when(enough_left, fewest).cast("int"))
         .withColumn("most", F.least(F.greatest("fewest", fewest_from_next), "remaining"))
-        .where("fewest <= most")
-        .select(*PLACE, F.explode(F.sequence("fewest", "most")).alias("length"))
+        .withColumn("lengths", F.when(F.expr("fewest <= most"), F.sequence("fewest", "most")))
+        .drop("chars", "start", "fewest", "most")
     )
 
 
-def _originals(entries: DataFrame, runs: DataFrame) -> DataFrame:
+def _originals(entries: DataFrame) -> DataFrame:
     """The earliest place in each interval of entries that share a run of the given `length`."""
-    opens = F.when(F.col("lcp") < F.col("length"), F.col("rank"))
-    members = entries.join(runs, PLACE).withColumn("opens", opens)
+    members = entries.select(*PLACE, "position", "lcp", F.explode("lengths").alias("length"))
+    members = members.withColumn("opens", F.when(F.expr("lcp < length"), F.col("position")))
     return (
-        running(members, ["length"], ["rank"], F.max, {"last_opened": "opens"})
-        .groupBy("length", F.coalesce("opens", "last_opened"))
+        running(members, ["length"], ["position"], F.max, {"last_opened": "opens"})
+        .groupBy("length", F.coalesce("opens.suffix", "last_opened.suffix"))
         .agg(F.min(F.struct(*PLACE)).alias("first"))
         .select("first.*", "length")
     )

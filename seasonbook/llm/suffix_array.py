@@ -1,135 +1,156 @@
 """A suffix array over the line sequences of all documents, with built-in expressions only.
 
 A line that occurs once can be in no repeat, so it only ends a *stretch* of repeated lines, like the
-end of a document does. A suffix runs from one line to the end of its stretch.
-
-Suffixes are sorted by prefix doubling (Manber and Myers, 1993). A suffix's rank at level `k` is the
-number of suffixes whose first `2**k` lines sort before its own. Ties are broken by the rank of the
-suffix `2**k` lines further on, which gives the next level. A suffix that ties with no other, or
-has been compared to its end, is settled and leaves the work.
+end of a document does. A suffix runs from one line to the end of its stretch. Equal suffixes are
+one entry, so a group of copies costs no more than a single document.
+
+Entries are sorted by prefix doubling (Manber and Myers, 1993). The first level sorts their *heads*,
+the ids of their first few lines, and replaces each by a *name*, a number in the same order. Each
+further level sorts pairs of an entry's name and that of the suffix where its prefix ends, so its
+names stand for twice as many lines. That goes on until no two entries tie. A stretch that the
+names already cover leaves the work.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonbook.llm.documents import KEY
-from seasonbook.operators.lookups import salt, shuffle_partitions
+from seasonbook.operators.lookups import with_group_values
 from seasonbook.operators.rows import stack
+from seasonbook.operators.running import running
 from seasonbook.workspace import Store
 
 PLACE = [*KEY, "line"]
+HEAD_LINES = 8
 
-_LEVEL = [*PLACE, "offset", "remaining", "rank", "tied"]
+_COUNT = "count(*) AS count"
 _ENDED = -1
 
 
-@dataclass(frozen=True)
-class SuffixArray:
-    """`ranks` has the final rank of each place. `entries` has one row per distinct suffix.
-
-    An entry has its `rank`, the first place where it starts, its number of `copies`, and `lcp`,
-    the number of lines that it has in common with the entry before it.
-    """
-
-    ranks: DataFrame
-    entries: DataFrame
-
-
-def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Of rows with a `PLACE` and a hash `line_id`, those whose id occurs more than once.
+def repeated_suffixes(lines: DataFrame, head_lines: int = HEAD_LINES) -> DataFrame:
+    """Of rows with a `PLACE` and a `line_id`, those whose id occurs more than once.
 
-    They get their `rank` at level 0, their `stretch`, their `offset` in it and the number of lines
-    `remaining` in it, themselves included.
+    Each gets its `stretch`, its `offset` in it, the lines `remaining` in it, its `head`, a 128-bit
+    fingerprint of its whole `suffix`, and that of the suffix `further` on, after the head.
     """
-    leading_bits = F.conv(F.hex(F.substring("line_id", 1, 4)), 16, 10).cast("long")
-    band = F.shiftright(leading_bits * shuffle_partitions(lines.sparkSession), 32)
     in_document = Window.partitionBy(*KEY).orderBy("line")
-    in_stretch = Window.partitionBy(*KEY, "stretch")
+    forwards = Window.partitionBy(*KEY, "stretch").orderBy("line")
+    backwards = forwards.orderBy(F.desc("line"))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "line_id", "remaining")) for half in (0, 1))
     return (
-        _break_ties(lines.withColumn("rank", F.lit(0).cast("long")), "line_id", band)
-        .where("tied > 1")
-        .repartition(*KEY)
-        .dropDuplicates(PLACE)
+        with_group_values(lines, ["line_id"], [F.expr(_COUNT)], PLACE)
+        .where("count > 1")
+        .drop("count")
+        .withColumn("is_new", ~F.lag("line").over(in_document).eqNullSafe(F.col("line")))
+        .where("is_new")
         .withColumn("stretch", F.col("line") - F.row_number().over(in_document))
-        .withColumn("offset", F.col("line") - F.min("line").over(in_stretch))
-        .withColumn("remaining", F.max("line").over(in_stretch) - F.col("line") + 1)
+        .withColumn("offset", F.row_number().over(forwards) - 1)
+        .withColumn("head", F.collect_list("line_id").over(forwards.rowsBetween(0, head_lines - 1)))
+        .withColumn("remaining", F.row_number().over(backwards))
+        .withColumn("suffix", F.concat(*(_as_bytes(half.over(backwards)) for half in halves)))
+        .withColumn("further", F.lag("suffix", head_lines).over(backwards))
+        .drop("line_id", "is_new")
     )
 
 
-def build_suffix_array(suffixes: DataFrame, store: Store) -> SuffixArray:
-    """Sort stored `repeated_lines`, in about log2 of the longest repeat's length many steps."""
-    partitions = shuffle_partitions(suffixes.sparkSession)
-    band_width = (suffixes.agg(F.max("rank")).first()[0] or 0) // partitions + 1
-    levels, settled, width = [suffixes.select(_LEVEL)], [], 1
-    while not levels[-1].where(f"tied > 1 AND remaining > {width}").isEmpty():
-        is_open = (F.col("tied") > 1) & (F.col("remaining") >= width)
-        further_on = (
-            stack(*settled, levels[-1])
-            .where(F.col("offset") >= width)
-            .select(*KEY, (F.col("line") - width).alias("line"), F.col("rank").alias("next_rank"))
-        )
-        pairs = levels[-1].where(is_open).join(further_on, PLACE, "left").fillna(_ENDED, "next_rank")
-        refined = _break_ties(pairs, "next_rank", F.floor(F.col("next_rank") / band_width))
-        settled.append(levels[-1].where(~is_open))
-        levels.append(store(refined.select(_LEVEL), "level"))
-        width *= 2
+def build_suffix_array(
+    suffixes: DataFrame, store: Store, carried: Sequence[str] = (), head_lines: int = HEAD_LINES
+) -> DataFrame:
+    """Sort stored `repeated_suffixes`, in about log2 of the longest common prefix many steps.
 
-    ranks = stack(*settled, levels[-1]).select(*PLACE, "rank")
-    entries = (
-        ranks.groupBy("rank")
-        .agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("copies"))
-        .select("rank", "first.*", "copies")
+    Gives an entry per distinct suffix: its sortable `position`, the first `PLACE` where it starts
+    with the columns `carried` from there, and `lcp`, the number of lines that it has in common
+    with the entry before it.
+    """
+    first = F.min(F.struct(F.struct(*PLACE, *carried).alias("first"), "head", "further"))
+    longest_stretch = F.max(F.col("offset") + F.col("remaining")).alias("longest_stretch")
+    entries = suffixes.groupBy("suffix").agg(first.alias("entry"), longest_stretch)
+    entries = store(entries.select("suffix", "entry.*", "longest_stretch"), "entries")
+    named, levels = _double_prefixes(entries, head_lines, store)
+
+    positioned = named.select("first", F.struct("head", "names", "suffix").alias("position"))
+    neighbours = running(positioned, [], ["position"], F.max, {"previous": "position"})
+    neighbours = store(
+        neighbours.select(
+            "first.*",
+            "position",
+            F.col("previous.suffix").alias("previous"),
+            _common_lines(F.col("position.head"), F.col("previous.head")).alias("lcp"),
+        ),
+        "neighbours",
     )
-    return SuffixArray(ranks, store(_with_lcp(store(entries, "entries"), levels), "lcp"))
+    goes_deeper = F.col("lcp") == head_lines
+    deep = store(_exact_lcp(neighbours.where(goes_deeper), entries, levels), "deep-neighbours")
+    return neighbours.where(~goes_deeper).drop("previous").unionByName(deep)
+
+
+def _double_prefixes(
+    entries: DataFrame, width: int, store: Store
+) -> tuple[DataFrame, dict[int, DataFrame]]:
+    """The entries with the `names` that order equal heads, and by width the levels with ties."""
+    covered = [entries.where(F.col("longest_stretch") <= width)]
+    longer = entries.where(F.col("longest_stretch") > width).withColumn("names", F.array())
+    level, levels = store(_name_in_order(longer, ["head"]), "level"), {}
+    while not level.where("count > 1").isEmpty():
+        levels[width] = level
+        covered.append(level.where(F.col("longest_stretch") <= width))
+        longer = level.where(F.col("longest_stretch") > width)
+        pairs = _look_up(longer, "further", longer.select("suffix", "name", "further"))
+        pairs = pairs.withColumn("further", F.col("further_further")).drop("further_further")
+        pairs = pairs.fillna(_ENDED, "further_name")
+        level = store(_name_in_order(pairs, ["name", "further_name"]).drop("further_name"), "level")
+        width *= 2
+    return stack(*covered, level), levels
 
 
-def _break_ties(suffixes: DataFrame, by: str, band: Column) -> DataFrame:
-    """Order the suffixes of each `rank` by a column, giving new ranks and how many are `tied`.
+def _name_in_order(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Give equal keys one new `name`, and greater keys greater ones. Only distinct keys are sorted."""
+
+    def numbered(distinct: DataFrame) -> DataFrame:
+        return distinct.orderBy(keys).withColumn("number", F.monotonically_increasing_id())
 
-    One line may start a large part of all suffixes. So only counts are sorted, in bands of the
-    ordering column that are sorted side by side, and equal suffixes are spread by a salt.
-    """
-    cell = ["rank", by, "salt"]
-    salted = suffixes.withColumn("salt", salt(suffixes.sparkSession, *PLACE))
-    in_band = Window.partitionBy("rank", "band").orderBy(by)
-    cells = (
-        salted.groupBy(*cell)
-        .count()
-        .withColumn("band", band)
-        .withColumn("up_to_here", F.sum("count").over(in_band))
-        .withColumn("tied", F.sum("count").over(in_band.rangeBetween(0, 0)))
-    )
-    up_to_band = F.sum("count").over(Window.partitionBy("rank").orderBy("band"))
-    bands = (
-        cells.groupBy("rank", "band")
-        .agg(F.sum("count").alias("count"))
-        .select("rank", "band", (up_to_band - F.col("count")).alias("before_band"))
-    )
-    before = F.col("before_band") + F.col("up_to_here") - F.col("tied")
-    moves = cells.join(bands, ["rank", "band"]).select(*cell, before.alias("before"), "tied")
     return (
-        salted.drop("tied")
-        .join(moves, cell)
-        .withColumn("rank", F.col("rank") + F.col("before"))
-        .drop(by, "salt", "before")
+        with_group_values(entries.drop("count"), keys, [F.expr(_COUNT)], ["suffix"], numbered)
+        .withColumns({"name": F.col("number"), "names": F.concat("names", F.array("number"))})
+        .drop("number")
     )
 
 
-def _with_lcp(entries: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """Compare neighbours in steps of halving width: equal ranks at a level mean equal lines."""
-    other = [f"other_{name}" for name in PLACE]
-    previous = entries.select(F.col("rank") + F.col("copies"), *PLACE).toDF("rank", *other)
-    pairs = entries.join(previous, "rank").withColumn("lcp", F.lit(0))
-    for number, level in reversed(list(enumerate(levels))):
-        width = 2**number
-        blocks = level.where(f"tied > 1 AND remaining >= {width}").select(*PLACE, "rank")
-        step = F.when(F.col("block") == F.col("other_block"), width).otherwise(0)
-        pairs = (
-            pairs.join(blocks.toDF(*PLACE, "block"), PLACE, "left")
-            .join(blocks.toDF(*other, "other_block"), other, "left")
-            .withColumns({name: F.col(name) + step for name in ("line", "other_line", "lcp")})
-            .drop("block", "other_block")
+def _exact_lcp(pairs: DataFrame, entries: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
+    """Walk two suffixes on in steps of halving width while their names agree, then compare heads."""
+    walk = pairs.withColumns({"own": F.col("position.suffix"), "lcp": F.lit(0)})
+    sides = ("own", "previous")
+    for width, level in reversed(levels.items()):
+        tied = level.where("count > 1").select("suffix", "name", "further")
+        agree = F.col("own_name") == F.col("previous_name")
+        moves = {side: F.col(f"{side}_further") for side in sides} | {"lcp": F.col("lcp") + width}
+        walk = (
+            _look_up(_look_up(walk, "own", tied), "previous", tied)
+            .withColumns({name: F.when(agree, to).otherwise(F.col(name)) for name, to in moves.items()})
+            .select(walk.columns)
         )
-    return entries.join(pairs.select("rank", "lcp"), "rank", "left").fillna(0, "lcp")
+    heads = entries.select("suffix", "head")
+    return (
+        _look_up(_look_up(walk, "own", heads), "previous", heads)
+        .withColumn("lcp", F.col("lcp") + _common_lines(F.col("own_head"), F.col("previous_head")))
+        .drop(*sides, "own_head", "previous_head")
+    )
+
+
+def _look_up(rows: DataFrame, pointer: str, entries: DataFrame) -> DataFrame:
+    """Add, as `<pointer>_<column>`, the columns of the entry that a row points at, if any."""
+    found = entries.toDF("target", *(f"{pointer}_{name}" for name in entries.columns[1:]))
+    # Rows that point past their stretch get keys that match nothing, instead of one hot null.
+    target = F.coalesce(pointer, _as_bytes(F.xxhash64(*rows.columns)))
+    return rows.withColumn("target", target).join(found, "target", "left").drop("target")
+
+
+def _common_lines(head: Column, other: Column) -> Column:
+    agreements = F.array_append(F.zip_with(head, other, F.equal_null), False)
+    return F.zeroifnull(F.array_position(agreements, False) - 1).cast("int")
+
+
+def _as_bytes(number: Column) -> Column:
+    return F.unhex(F.hex(number))
