@@ -1,9 +1,9 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonbook.operators.lookups import salt
+from seasonbook.operators.lookups import with_group_values
 from seasonbook.workspace import Store
 
 
@@ -26,10 +26,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 
 def _with_smallest(edges: DataFrame) -> DataFrame:
     """Add the smallest of a node and its neighbours. The edges of a hub are spread by a salt."""
-    salted = edges.withColumn("salt", salt(edges.sparkSession, "other"))
-    smallest = F.least(F.min("smallest").over(Window.partitionBy("node")), "node")
-    minima = salted.groupBy("node", "salt").agg(F.min("other").alias("smallest"))
-    return salted.join(minima.withColumn("smallest", smallest), ["node", "salt"])
+    smallest = F.least(F.min("other"), "node").alias("smallest")
+    return with_group_values(edges, ["node"], [smallest], ["other"])
 
 
 def _are_stars(edges: DataFrame) -> bool:

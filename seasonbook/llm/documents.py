@@ -37,7 +37,8 @@ def without_documents(documents: DataFrame, keyed: DataFrame) -> DataFrame:
 
 def texts_of(documents: DataFrame, keyed: DataFrame) -> DataFrame:
     """`KEY` and `text`, once, of each document in a stored table."""
-    return only_documents(documents, keyed).select(*document_key(documents), "text").distinct()
+    texts = only_documents(documents, keyed).select(*document_key(documents), "text")
+    return texts.dropDuplicates(KEY)
 
 
 def first_rows(

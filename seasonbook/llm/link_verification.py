@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from seasonbook.llm.batching import map_rows
 from seasonbook.llm.documents import KEY, texts_of
 from seasonbook.llm.minhash import SequentialTest, Similarity
-from seasonbook.operators.lookups import salted_join, shuffle_partitions
+from seasonbook.operators.lookups import shuffle_partitions, with_group_values
 from seasonbook.workspace import Store
 
 _TILE = ["group", "low_block", "high_block"]
@@ -48,14 +48,14 @@ def _tiles(members: DataFrame, block_chars: int) -> DataFrame:
     """A row for each tile that a member is in. Blocks outside the core have the low numbers."""
     is_core, outer, core = F.col("is_core"), F.col("outer_blocks"), F.col("core_blocks")
     weight = F.least(F.col("chars") + _MEMBER_CHARS, F.lit(block_chars))
-    blocks = members.groupBy("group").agg(
+    blocks = (
         F.ceil(F.sum(F.when(is_core, 0).otherwise(weight)) / block_chars).alias("outer_blocks"),
         F.ceil(F.sum(F.when(is_core, weight).otherwise(0)) / block_chars).alias("core_blocks"),
     )
     lot = F.xxhash64("node", "group")
     partners = F.sequence(F.lit(0), F.when(is_core, outer).otherwise(outer + core) - 1)
     return (
-        salted_join(members, blocks, ["group"], ["node"])
+        with_group_values(members, ["group"], blocks, ["node"])
         .withColumn("block", F.when(is_core, outer + F.pmod(lot, core)).otherwise(F.pmod(lot, outer)))
         .withColumn("partner", F.explode(partners))
         .withColumn("low_block", F.least("block", "partner"))

@@ -18,8 +18,8 @@ from seasonbook.llm.components import connected_components
 from seasonbook.llm.documents import KEY, document_key, only_documents, without_documents
 from seasonbook.llm.link_verification import verified_links
 from seasonbook.llm.minhash import Similarity, Sketcher
-from seasonbook.operators.lookups import salted_join
-from seasonbook.workspace import Store, materialize, scratch_tables
+from seasonbook.operators.lookups import salt, salted_join, with_group_values
+from seasonbook.workspace import materialize, scratch_tables
 
 _SKETCHES = """
     doc_id BIGINT, doc_key BIGINT, text_key BIGINT, chars BIGINT, n_shingles BIGINT,
@@ -40,17 +40,17 @@ def find_near_duplicates(
         nodes = store(_distinct_sets(sketches), "nodes")
         verify = functools.partial(
             verified_links,
-            nodes=nodes.drop("doc_id", "fingerprint"),
+            nodes=nodes.select("node", *KEY, "chars", "n_shingles", "signature"),
             documents=documents,
             similarity=similarity,
             block_chars=block_chars,
             store=store,
         )
-        members = _bucket_members(nodes, similarity, store)
-        labels = nodes.select("node", F.col("node").alias("component"))
-        labels = _merged(labels, verify(_pivot_groups(members)), store)
-        labels = _merged(labels, verify(_open_groups(members, labels, store)), store)
-        return materialize(_by_document(sketches, nodes.join(labels, "node"), store), "components")
+        members = store(_bucket_members(nodes, similarity), "members")
+        pivot_links = store(verify(_pivot_groups(members)), "pivot-links")
+        other_links = verify(_open_groups(store(_with_components(members, pivot_links), "crowded")))
+        roots = connected_components(pivot_links.union(other_links), store)
+        return materialize(_by_document(sketches, nodes, roots), "components")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -73,85 +73,98 @@ def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
         sketcher = Sketcher(similarity)
         return ((*ids, len(text or ""), *sketcher.sketch(text)) for *ids, text in rows)
 
-    return map_rows(documents.select("doc_id", *document_key(documents), "text"), sketch, _SKETCHES)
+    texts = documents.select("doc_id", *document_key(documents), "text")
+    return map_rows(texts, sketch, _SKETCHES).withColumn("salt", salt(texts.sparkSession, *KEY))
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """A node for each set, with its first document and the salts that spread all of them."""
     first = F.min(F.struct(*KEY, "doc_id", "chars", "n_shingles", "signature"))
     return (
         sketches.where("n_shingles > 0")
         .groupBy("fingerprint")
-        .agg(first.alias("first"))
-        .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first.*")
+        .agg(first.alias("first"), F.collect_set("salt").alias("salts"))
+        .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "salts", "first.*")
     )
 
 
-def _bucket_members(nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """`bucket`, `node` and the bucket's `pivot`, for all members but the pivot itself.
-
-    The pivot is the member that meets others most often over all its buckets, which among near
-    copies is the one closest to their common source.
-    """
+def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """`bucket` and `node` where a bucket's `size` is over one, and the node's `meetings` in all."""
     rows = similarity.band_rows
     keys = F.transform(
         F.sequence(F.lit(0), F.lit(similarity.bands - 1)),
         lambda band: F.xxhash64(band, F.substring("signature", band * rows + 1, F.lit(rows))),
     )
-    banded = nodes.select(F.explode(keys).alias("bucket"), "node")
-    shared = banded.groupBy("bucket").count().where("count > 1")
-    meetings = F.sum("count").over(Window.partitionBy("node"))
-    members = salted_join(banded, shared, ["bucket"], ["node"]).withColumn("meetings", meetings)
-    members = store(members, "members")
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("meetings", "node"))["node"].alias("pivot"))
-    with_pivots = salted_join(members.select("bucket", "node"), pivots, ["bucket"], ["node"])
-    return store(with_pivots.where("node != pivot"), "pivots")
+    banded = nodes.select(F.explode_outer(keys).alias("bucket"), "node")
+    return (
+        with_group_values(banded, ["bucket"], [F.count("*").alias("size")], ["node"])
+        .where("size > 1")
+        .withColumn("meetings", F.sum("size").over(Window.partitionBy("node")))
+    )
 
 
 def _pivot_groups(members: DataFrame) -> DataFrame:
-    """Each pivot with the members of all its buckets, which are compared with it alone."""
+    """Each pivot with the members of all its buckets, which are compared with it alone.
+
+    A bucket's pivot is the member that meets others most often, which among near copies is the one
+    closest to their common source.
+    """
+    pivot = F.max(F.struct("meetings", "node"))["node"].alias("group")
     return (
-        members.select(F.col("pivot").alias("group"), F.explode(F.array("pivot", "node")).alias("node"))
+        with_group_values(members, ["bucket"], [pivot], ["node"])
+        .select("group", "node")
         .distinct()
         .withColumns({"component": F.col("node"), "is_core": F.col("node") != F.col("group")})
     )
 
 
-def _open_groups(members: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
+def _with_components(members: DataFrame, pivot_links: DataFrame) -> DataFrame:
+    """The buckets that have pairs besides the pivot's, with a `component` for each member.
+
+    That is the best-connected pivot it is linked to. Members with the same one are connected, which
+    is all that is needed to skip their pair.
+    """
+    followers = with_group_values(pivot_links, ["a"], [F.count("*").alias("followers")], ["b"])
+    leaders = (
+        followers.withColumn("node", F.explode(F.array("a", "b")))
+        .groupBy("node")
+        .agg(F.max(F.struct("followers", "a"))["a"].alias("leader"))
+    )
+    return (
+        members.where("size > 2")
+        .join(leaders, "node", "left")
+        .select("bucket", "node", F.coalesce("leader", "node").alias("component"))
+    )
+
+
+def _open_groups(members: DataFrame) -> DataFrame:
     """The buckets that still span several components, united by their largest component.
 
     Near copies meet in many bands; uniting those buckets examines them once instead of in each.
     """
-    labelled = store(members.drop("pivot").join(labels, "node"), "labelled")
     largest = F.max(F.struct("count", "component"))["component"]
     groups = (
-        labelled.groupBy("bucket", "component")
+        members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
         .agg(largest.alias("group"), F.count("*").alias("components"))
         .where("components > 1")
     )
     return (
-        salted_join(labelled, groups, ["bucket"], ["node"])
+        salted_join(members, groups, ["bucket"], ["node"])
         .select("group", "node", "component")
         .distinct()
         .withColumn("is_core", F.col("component") == F.col("group"))
     )
 
 
-def _merged(labels: DataFrame, links: DataFrame, store: Store) -> DataFrame:
-    """The nodes' components after those that are linked have been merged."""
-    roots = connected_components(links, store).withColumnRenamed("node", "component")
-    moved = salted_join(labels, roots, ["component"], ["node"], "left")
-    return store(moved.select("node", F.coalesce("root", "component").alias("component")), "labels")
-
-
-def _by_document(sketches: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
+def _by_document(sketches: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
     itself = F.struct(*KEY, "doc_id")
-    keepers = nodes.groupBy("component").agg(F.min(itself).alias("keeper"))
-    sets = nodes.select("component", "fingerprint")
-    sets = store(salted_join(sets, keepers, ["component"], ["fingerprint"]), "keepers")
+    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    keepers = with_group_values(rooted, ["root"], [F.min(itself).alias("keeper")], ["node"])
+    keepers = keepers.select("fingerprint", F.explode("salts").alias("salt"), "keeper")
     keeper = F.coalesce("keeper", itself)
-    return salted_join(sketches, sets, ["fingerprint"], KEY, "left").select(
+    return sketches.join(keepers, ["fingerprint", "salt"], "left").select(
         "doc_id",
         "n_shingles",
         keeper["doc_id"].alias("component_id"),
