@@ -7,6 +7,7 @@ Calories are duration times a rate, and the logarithm of that rate is modelled a
 Every term is a grouped aggregate, so the model has no limit on the number of athletes.
 """
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from seasonbook.functions.measures import clamp
 from seasonbook.keys import ATHLETE
 from seasonbook.operators.activities import fill_measures, flatten_type
-from seasonbook.operators.lookups import broadcast_if_small, splittable
+from seasonbook.operators.lookups import broadcast_if_small, salted_join
 from seasonbook.workspace import materialize
 
 # A watch left running gives a rate that is off by orders of magnitude; it counts as this much.
@@ -23,7 +24,6 @@ _MAX_DEVIATION = 0.7
 # Shrinkage towards "no effect", in activities and in squared log speed.
 _ATHLETE_PRIOR = 2.0
 _SLOPE_PRIOR = 0.5
-_MAX_CALORIES = 1e9
 
 
 def _clipped(deviation: Column) -> Column:
@@ -79,11 +79,12 @@ class CalorieModel:
             + F.zeroifnull("slope") * _pace()
             + F.zeroifnull("level")
         )
-        calories = F.least(F.zeroifnull(F.exp(log_rate) * F.col("duration")), F.lit(_MAX_CALORIES))
+        calories = F.zeroifnull(F.exp(log_rate) * F.col("duration"))
+        finite = F.least(calories, F.lit(sys.float_info.max))
         return (
-            activities.join(self.types, "type_key", "left")
-            .join(splittable(self.athletes), ATHLETE, "left")
-            .select(*activities.columns, calories.alias("predicted_calories"))
+            salted_join(activities, self.athletes, ATHLETE, ["seq"], "left")
+            .join(self.types, "type_key", "left")
+            .select(*activities.columns, finite.alias("predicted_calories"))
         )
 
 

@@ -1,16 +1,15 @@
 """Each athlete-year's line of elevation against ride distance, robust to altimeter spikes.
 
-The line minimises the Huber loss, found by iteratively reweighted least squares. Each step also
-gives a lower bound on that minimum (from the dual problem), so a fit stops when it is proven to
-be close enough, not when it merely slows down.
-
-Ordinary athlete-years are fitted inside a task, thousands at a time. One with too many rides for
-that takes the same steps as Spark aggregations, so its rides are never gathered in one place.
+The line minimises the Huber loss. Each pass sums the rides into *cells* of similar distance and
+similar residual from the current line, so a task sees a bounded number of cells however many rides
+there are. The loss is convex, so the best line through the cells' centres costs no more than the
+best one through the rides. That lower bound proves when the current line is close enough;
+otherwise the cells' line is the next to try. Two or three passes are usual.
 """
 
+import math
 import sys
-from collections.abc import Callable, Iterator
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,186 +25,154 @@ from seasonbook.operators.activities import (
     classify_sport,
     readable_activities,
 )
-from seasonbook.operators.lookups import broadcast_if_small
+from seasonbook.operators.lookups import salted_join
+from seasonbook.operators.rows import stack
 from seasonbook.workspace import materialize
 
 # Residuals beyond this many metres count linearly instead of quadratically.
 SPIKE_M = 100.0
 MIN_DISTANCES = 5
-TASK_POINTS = 50_000
 
-_RELATIVE_GAP = 2e-4
+_RELATIVE_GAP = 4e-4
 _ABSOLUTE_GAP = 1e-7
+_ROUNDING = 1e-13
+_MAX_PASSES = 50
 _MAX_STEPS = 50_000
-_LARGEST = 1e100
-_FIT_SCHEMA = """
-    athlete_id BIGINT, log_year INT, rides BIGINT, intercept_m DOUBLE, slope_m_per_km DOUBLE,
-    loss DOUBLE"""
+_LINE = [*ATHLETE_YEAR, "rides", "is_endless", "centre", "intercept_m", "slope_m_per_km"]
+_ASSESSED = """
+    athlete_id BIGINT, log_year INT, rides BIGINT, is_endless BOOLEAN, centre DOUBLE,
+    intercept_m DOUBLE, slope_m_per_km DOUBLE, loss DOUBLE, rise DOUBLE, tilt DOUBLE,
+    can_improve BOOLEAN"""
 
 # Tasks receive this module's functions with the job, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Values = np.ndarray | Column
 
+def robust_climb_trend(raw: DataFrame, labels: SportLabels) -> DataFrame:
+    """The line and its loss for every athlete-year with rides of five or more distances.
 
-def robust_climb_trend(
-    raw: DataFrame, labels: SportLabels, task_points: int = TASK_POINTS
-) -> DataFrame:
-    """The line and its loss for every athlete-year with rides of five or more distances."""
-    distance, climb = present("distance"), present("elevation_gain")
-    points = materialize(
+    A ride with an infinite measure counts, and makes the loss of every line infinite; the line then
+    is that of the other rides. A fit that cannot be proven good raises an error.
+    """
+    distance, climb, x = present("distance"), present("elevation_gain"), F.col("x")
+    rides = materialize(
         classify_sport(readable_activities(raw), labels)
-        .where((F.col("sport") == CYCLING) & (distance > 0) & (distance + F.abs(climb) < _LARGEST))
-        .groupBy(*ATHLETE_YEAR, (distance / METRES_PER_KM).alias("x"), climb.alias("y"))
-        .agg(F.count("*").alias("n")),
+        .where((F.col("sport") == CYCLING) & (distance > 0) & climb.isNotNull())
+        .select(*ATHLETE_YEAR, "seq", "distance", climb.alias("y"))
+        .withColumn("x", F.col("distance") / METRES_PER_KM)
+        .withColumn("is_finite", F.greatest(x, F.abs("y")) < math.inf),
         "rides",
     )
-    sizes = points.groupBy(*ATHLETE_YEAR).count()
-    crowded = broadcast_if_small(sizes.where(F.col("count") > task_points))
-    if crowded.isEmpty():
-        return _fit_in_tasks(points)
-    ordinary = _fit_in_tasks(points.join(crowded, ATHLETE_YEAR, "left_anti"))
-    return ordinary.unionByName(
-        _fit_by_aggregation(points.join(crowded, ATHLETE_YEAR, "left_semi"))
+    lines = (
+        rides.groupBy(*ATHLETE_YEAR)
+        .agg(
+            F.count("*").alias("rides"),
+            F.count_distinct("distance").alias("distances"),
+            F.bool_or(~F.col("is_finite")).alias("is_endless"),
+            F.percentile_approx(F.when(F.col("is_finite"), x), 0.5, 20).alias("centre"),
+        )
+        .where(F.col("distances") >= MIN_DISTANCES)
+        .withColumns({"intercept_m": F.lit(0.0), "slope_m_per_km": F.lit(0.0)})
     )
-
-
-def _weight(residual: Values, spike_size: Callable[[Values], Values]) -> Values:
-    return SPIKE_M / spike_size(residual)
-
-
-def _terms(
-    x: Values, n: Values, old: Values, new: Values, spike_size: Callable[[Values], Values]
-) -> tuple[dict[str, Values], Values]:
-    """What a point adds to a step's sums, and its pull on the line.
-
-    `old` and `new` are its residuals from the previous and the current line. `spike_size` gives
-    a residual's size, but at least `SPIKE_M`.
-    """
-    pull = _weight(old, spike_size) * new
-    weight = _weight(new, spike_size)
-    terms = {
-        "loss": n * weight * new * new * (1 - weight / 2),
-        "pull_gain": n * pull * new,
-        "pull_cost": n * pull * pull / 2,
-        "w": n * weight,
-        "wx": n * weight * x,
-        "wxx": n * weight * x * x,
-        "wr": n * weight * new,
-        "wxr": n * weight * x * new,
+    improved = {
+        "intercept_m": F.col("intercept_m") + F.col("rise") - F.col("tilt") * F.col("centre"),
+        "slope_m_per_km": F.col("slope_m_per_km") + F.col("tilt"),
     }
-    return terms, pull
-
-
-def _correction(sums: dict[str, Values]) -> tuple[Values, Values]:
-    """The weighted least-squares line through the residuals: changes of level and slope."""
-    w, wx, wxx, wr, wxr = (sums[name] for name in ("w", "wx", "wxx", "wr", "wxr"))
-    slope = (w * wxr - wx * wr) / (w * wxx - wx * wx)
-    return (wr - slope * wx) / w, slope
-
-
-def _can_improve(sums: dict[str, Values], strongest_pull: Values) -> Values:
-    """Pulls that balance, scaled to at most `SPIKE_M`, give a lower bound on the loss."""
-    scale = SPIKE_M / strongest_pull
-    bound = scale * sums["pull_gain"] - scale * scale * sums["pull_cost"]
-    return sums["loss"] - bound > _RELATIVE_GAP * bound + _ABSOLUTE_GAP
-
-
-def _fit_in_tasks(points: DataFrame) -> DataFrame:
+    settled = []
+    for _ in range(_MAX_PASSES):
+        assessed = materialize(_cells(rides, lines).mapInArrow(_assess, _ASSESSED), "lines")
+        settled.append(assessed.where(~F.col("can_improve")))
+        lines = assessed.where("can_improve").withColumns(improved)
+        if lines.isEmpty():
+            loss = F.when(F.col("is_endless"), math.inf).otherwise(F.col("loss")).alias("loss")
+            return stack(*settled).select(*ATHLETE_YEAR, "rides", *improved, loss)
+    raise ArithmeticError(f"some climb trends did not settle in {_MAX_PASSES} passes")
+
+
+def _cells(rides: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each line with its `loss`, the part of that which may be `rounding`, and its `cells`."""
+    x, y, intercept, slope = map(F.col, ("x", "y", "intercept_m", "slope_m_per_km"))
+    measures = {
+        "offset": x - F.col("centre"),
+        "residual": y - (intercept + slope * x),
+        "error": _ROUNDING * F.greatest(F.abs(y), F.abs(intercept)),
+        "n": F.lit(1.0),
+    }
+    is_finite = F.col("is_finite")
     return (
-        points.groupBy(*ATHLETE_YEAR)
-        .agg(F.sort_array(F.collect_list(F.struct("x", "y", "n"))).alias("points"))
-        .where(F.size(F.array_distinct("points.x")) >= MIN_DISTANCES)
-        .mapInArrow(_fit_batches, _FIT_SCHEMA)
+        salted_join(rides, lines.select(_LINE), ATHLETE_YEAR, ["seq"])
+        .withColumns({name: F.when(is_finite, it).otherwise(0.0) for name, it in measures.items()})
+        .groupBy(*_LINE, _bin(F.col("offset"), 0.25), _bin(F.col("residual"), 0.03))
+        .agg(
+            F.struct(F.avg("offset"), F.avg("residual"), F.sum("n")).alias("cell"),
+            F.sum(_cost(F.col("residual"))).alias("loss"),
+            F.sum(_cost(F.col("error"))).alias("rounding"),
+        )
+        .groupBy(*_LINE)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("loss", "rounding")),
+            F.sort_array(F.collect_list("cell")).alias("cells"),
+        )
     )
 
 
-def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = batch["points"].value_lengths().to_numpy()
-        x, y, n = (field.to_numpy() for field in batch["points"].flatten().flatten())
-        keys = {name: batch[name] for name in ATHLETE_YEAR}
-        yield pa.record_batch(keys | _fit_arrays(sizes, x, y, n))
+def _cost(residual: Column) -> Column:
+    size = F.abs(residual)
+    return F.when(size <= SPIKE_M, size * size / 2).otherwise(SPIKE_M * (size - SPIKE_M / 2))
 
 
-def _fit_arrays(sizes: np.ndarray, x: np.ndarray, y: np.ndarray, n: np.ndarray) -> dict:
-    """Fit consecutive groups of points at once; a group drops out when its line is settled."""
+def _bin(value: Column, relative_width: float) -> Column:
+    return 2 * F.floor(F.log(F.abs(value) + 1e-6) / relative_width) + (value < 0).cast("int")
 
-    def spike_size(residual: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(residual), SPIKE_M)
 
-    starts = np.cumsum(sizes) - sizes
-    rides = np.add.reduceat(n, starts)
-    centre = np.add.reduceat(x, starts) / sizes
-    x = x - np.repeat(centre, sizes)
-    level, slope, loss = np.zeros((3, len(sizes)))
-    groups, old, new = np.arange(len(sizes)), y, y
-    for step in range(_MAX_STEPS + 1):
-        starts = np.cumsum(sizes) - sizes
-        terms, pull = _terms(x, n, old, new, spike_size)
-        sums = {name: np.add.reduceat(term, starts) for name, term in terms.items()}
-        loss[groups] = sums["loss"]
-        goes_on = _can_improve(sums, np.maximum.reduceat(spike_size(pull), starts)) | (step == 0)
-        if step == _MAX_STEPS or not goes_on.any():
-            break
-        rise, tilt = (change[goes_on] for change in _correction(sums))
-        x, n, old = (values[np.repeat(goes_on, sizes)] for values in (x, n, new))
-        groups, sizes = groups[goes_on], sizes[goes_on]
-        level[groups] += rise
+def _assess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = batch["cells"].value_lengths().to_numpy()
+        cells = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+        slack = batch["rounding"].to_numpy() + _ABSOLUTE_GAP
+        with np.errstate(all="ignore"):
+            rise, tilt, bound = _fit_cells(sizes, *cells, slack / 2)
+            can_improve = batch["loss"].to_numpy() - bound > _RELATIVE_GAP * bound + slack
+        carried = {name: batch[name] for name in [*_LINE, "loss"]}
+        yield pa.record_batch(carried | {"rise": rise, "tilt": tilt, "can_improve": can_improve})
+
+
+def _fit_cells(
+    sizes: np.ndarray, x: np.ndarray, residual: np.ndarray, n: np.ndarray, slack: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Level, slope and a lower bound on the loss, for consecutive groups of cells at once.
+
+    Each step is a reweighted least-squares fit. Its weighted residuals pull on the line in balance,
+    which makes them, once scaled to at most `SPIKE_M`, a solution of the dual problem.
+    """
+    level, slope, bound = np.zeros((3, len(sizes)))
+    groups, starts = np.arange(len(sizes)), np.cumsum(sizes) - sizes
+    unit = np.maximum.reduceat(np.abs(x), starts).clip(min=sys.float_info.min)
+    x = x / np.repeat(unit, sizes)
+
+    def total(terms: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(n * terms, starts)
+
+    def ratio(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.nan_to_num(total(terms) / total(weights), posinf=0, neginf=0)
+
+    for _ in range(_MAX_STEPS):
+        weight = SPIKE_M / np.maximum(np.abs(residual), SPIKE_M)
+        mean_x, rise = ratio(weight * x, weight), ratio(weight * residual, weight)
+        centred, residual = x - np.repeat(mean_x, sizes), residual - np.repeat(rise, sizes)
+        tilt = ratio(weight * residual * centred, weight * centred * centred)
+        residual = residual - np.repeat(tilt, sizes) * centred
+        level[groups] += rise - tilt * mean_x
         slope[groups] += tilt
-        new = old - np.repeat(rise, sizes) - np.repeat(tilt, sizes) * x
-    intercept = level - slope * centre
-    return {"rides": rides, "intercept_m": intercept, "slope_m_per_km": slope, "loss": loss}
-
-
-def _fit_by_aggregation(points: DataFrame) -> DataFrame:
-    """The steps of `_fit_arrays`, with a table of lines joined to the points once per step."""
-
-    def spike_size(residual: Column) -> Column:
-        return F.greatest(F.abs(residual), F.lit(SPIKE_M))
 
-    points = materialize(points, "crowded-rides")
-    level, slope, rise, tilt = map(F.col, ("level", "slope", "rise", "tilt"))
-    lines = materialize(
-        points.groupBy(*ATHLETE_YEAR)
-        .agg(
-            F.sum("n").alias("rides"),
-            F.avg("x").alias("centre"),
-            F.count_distinct("x").alias("distances"),
-        )
-        .where(F.col("distances") >= MIN_DISTANCES)
-        .withColumns(dict.fromkeys(("level", "slope", "rise", "tilt"), F.lit(0.0))),
-        "lines",
-    )
-    x = F.col("x") - F.col("centre")
-    new = F.col("y") - level - slope * x
-    terms, pull = _terms(x, F.col("n"), new + rise + tilt * x, new, spike_size)
-    sums = {name: F.sum(term) for name, term in terms.items()}
-    next_rise, next_tilt = _correction(sums)
-    can_improve = _can_improve(sums, F.max(spike_size(pull)))
-
-    fits = []
-    for step in range(_MAX_STEPS + 1):
-        assessed = materialize(
-            points.join(broadcast_if_small(lines), ATHLETE_YEAR)
-            .groupBy(*ATHLETE_YEAR, "rides", "centre", level, slope)
-            .agg(
-                sums["loss"].alias("loss"),
-                next_rise.alias("rise"),
-                next_tilt.alias("tilt"),
-                ((can_improve | (step == 0)) & (step < _MAX_STEPS)).alias("goes_on"),
-            ),
-            "lines",
-        )
-        fits.append(assessed.where(~F.col("goes_on")))
-        unsettled = assessed.where("goes_on")
-        lines = unsettled.withColumns({"level": level + rise, "slope": slope + tilt})
-        if lines.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, fits).select(
-        *ATHLETE_YEAR,
-        "rides",
-        (level - slope * F.col("centre")).alias("intercept_m"),
-        slope.alias("slope_m_per_km"),
-        "loss",
-    )
+        pull, clipped = weight * residual, residual.clip(-SPIKE_M, SPIKE_M)
+        scale = SPIKE_M / np.maximum.reduceat(np.abs(pull), starts).clip(min=SPIKE_M)
+        bound[groups] = scale * total(pull * residual) - scale**2 * total(pull * pull) / 2
+        gap = total(clipped * (residual - clipped / 2)) - bound[groups]
+        goes_on = gap > _RELATIVE_GAP / 3 * bound[groups] + slack[groups]
+        if not goes_on.any():
+            return level, slope / unit, bound
+        x, residual, n = (values[np.repeat(goes_on, sizes)] for values in (x, residual, n))
+        groups, sizes = groups[goes_on], sizes[goes_on]
+        starts = np.cumsum(sizes) - sizes
+    raise ArithmeticError(f"a climb trend did not settle in {_MAX_STEPS} steps")

@@ -34,7 +34,8 @@ def suggest_session_titles(
 
     `missed` events have no keyword, yet the words or times of sessions; `doubtful` ones have a
     keyword, but their title's events do not take place when sessions do. `telling_word` is the
-    word that speaks most for a session. With nothing synced, there is nothing to suggest.
+    word that speaks most for a session. A retitled event is judged under each of its titles. With
+    nothing synced, there is nothing to suggest.
     """
     events = materialize(mark_synced(_first_listings(entries), ledger), "events")
     matches = rules.matches(F.col("summary"))
@@ -60,7 +61,7 @@ def suggest_session_titles(
 
 
 def _first_listings(entries: DataFrame) -> DataFrame:
-    """Each timed event's first title, and its time `slot` on the event's own clock."""
+    """Every title that a timed event has had, with its first time `slot` on the event's clock."""
     half_hours = F.floor(session_duration(F.col("start_ts"), F.col("end_ts")) / 1800)
     slot = F.concat_ws(
         " ",
@@ -71,7 +72,7 @@ def _first_listings(entries: DataFrame) -> DataFrame:
     order = ["fetched_at", "page_id", "entry_no"]
     timed = entries.where((F.col("timing") == "timed") & F.col("summary").isNotNull())
     listings = timed.select(*EVENT, *order, "summary", slot.alias("slot"))
-    return first_per_key(listings, EVENT, order).drop(*order)
+    return first_per_key(listings, [*EVENT, "summary"], order).drop(*order)
 
 
 def _titles(events: DataFrame, event_score: Column) -> DataFrame:

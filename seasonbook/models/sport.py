@@ -11,9 +11,15 @@ from seasonbook.functions.measures import MEASURES, present
 from seasonbook.operators.activities import SportLabels, classify_sport, readable_activities
 from seasonbook.workspace import materialize
 
-# A tree needs a number for every feature, and can split this one off like any other value.
-_MISSING = -1.0
-_LARGEST = 1e12
+# Features are signed logarithms, which keep their order and put all finite numbers within 710 of
+# zero. That leaves room for infinity, and for a mark of "missing" that no real value can equal.
+_INFINITE = 711.0
+_MISSING = -1000.0
+
+
+def _feature(value: Column) -> Column:
+    size = F.least(F.log1p(F.abs(value)), F.lit(_INFINITE))
+    return F.coalesce(present(F.signum(value) * size), F.lit(_MISSING))
 
 
 def _features() -> Column:
@@ -29,8 +35,7 @@ def _features() -> Column:
         F.weekday(start),
         F.month(start),
     ]
-    finite = (F.when(F.abs(value) < _LARGEST, value).otherwise(_MISSING) for value in values)
-    return array_to_vector(F.array(*finite))
+    return array_to_vector(F.array(*map(_feature, values)))
 
 
 def predict_sport(raw: DataFrame, labels: SportLabels, first_unseen_year: int) -> DataFrame:

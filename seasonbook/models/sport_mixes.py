@@ -1,6 +1,7 @@
 """Kinds of athlete, found by k-means over the shares of time that go to each sport."""
 
 import json
+import math
 import operator
 from collections.abc import Sequence
 
@@ -9,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonbook.functions.measures import total
+from seasonbook.functions.measures import present, total
 from seasonbook.keys import ATHLETE_YEAR
 from seasonbook.workspace import materialize
 
@@ -29,9 +30,8 @@ def cluster_sport_mixes(
     mixes = materialize(
         activities.groupBy(*ATHLETE_YEAR)
         .agg(F.array(*seconds).alias("seconds"), total("duration").alias("all"))
-        .where(F.col("all") > 0)
-        .select(*ATHLETE_YEAR, F.transform("seconds", lambda s: s / F.col("all")).alias("mix"))
-        .where(~F.exists("mix", F.isnan)),
+        .where(present("all") > 0)
+        .select(*ATHLETE_YEAR, _mix(F.col("seconds"), F.col("all")).alias("mix")),
         "sport-mixes",
     )
     centres = means = [[0.0] * len(sports)]
@@ -44,6 +44,15 @@ def cluster_sport_mixes(
     return assigned.select(*ATHLETE_YEAR, "cluster_no", distance)
 
 
+def _mix(seconds: Column, whole: Column) -> Column:
+    """Each sport's fraction of the time. Sports of infinite time share it evenly, leaving none."""
+    most = F.array_max(seconds)
+    parts = F.transform(seconds, lambda part: F.when(part == most, 1.0).otherwise(part / most))
+    all_parts = F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + part)
+    endless = F.transform(parts, lambda part: part / all_parts)
+    return F.when(whole == math.inf, endless).otherwise(F.transform(seconds, lambda s: s / whole))
+
+
 def _distances(centres: Centres) -> Column:
     def distance(centre: Column) -> Column:
         gaps = F.zip_with("mix", centre, operator.sub)
@@ -63,7 +72,7 @@ def _settle(mixes: DataFrame, centres: Centres, k: int) -> tuple[Centres, Centre
     MLlib may stop early or end with an empty cluster. This goes on until the means keep their
     members, and restarts an empty cluster from the mix that fits worst.
     """
-    for remaining in reversed(range(_MAX_REFINEMENTS)):
+    for _ in range(_MAX_REFINEMENTS):
         mean = F.array(*(F.avg(F.col("mix")[index]) for index in range(len(centres[0]))))
         worst_fit = F.max(F.struct(F.array_min(_distances(centres)).alias("distance"), "mix"))
         clusters = (
@@ -76,10 +85,10 @@ def _settle(mixes: DataFrame, centres: Centres, k: int) -> tuple[Centres, Centre
         means = [cluster.mean for cluster in clusters]
         misfits = [cluster.worst for cluster in clusters if cluster.worst]
         restart = [max(misfits).mix] if len(clusters) < k and misfits else []
-        if not remaining or not (restart or _would_move(mixes, centres, means)):
-            break
+        if not restart and not _would_move(mixes, centres, means):
+            return centres, means
         centres = means + restart
-    return centres, means
+    raise ArithmeticError(f"the clusters did not settle in {_MAX_REFINEMENTS} steps")
 
 
 def _would_move(mixes: DataFrame, centres: Centres, means: Centres) -> bool:
