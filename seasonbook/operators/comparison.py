@@ -24,7 +24,7 @@ from seasonbook.operators.activities import CYCLING, OTHER, slice_activities
 from seasonbook.operators.consistency import CONSISTENCY_METRICS, consistency_columns, year_marks
 from seasonbook.operators.daily import with_day_no
 from seasonbook.operators.energy import daily_calorie_distribution
-from seasonbook.operators.lookups import splittable
+from seasonbook.operators.lookups import with_group_values
 from seasonbook.operators.rows import complete_grid, numbers, one_row_each
 from seasonbook.operators.sports import MIN_SHARE
 from seasonbook.operators.totals import CORE_METRICS, annual_totals, volume
@@ -108,13 +108,6 @@ def comparable_athletes(activities: DataFrame, years: YearPair) -> DataFrame:
     )
 
 
-def only_comparable(rows: DataFrame, activities: DataFrame, years: YearPair) -> DataFrame:
-    """Keep the rows of the two years whose athletes have `activities` in both."""
-    comparable = splittable(pair_years(activities, years).select(*ATHLETE))
-    in_years = slice_activities(rows, years.both)
-    return in_years.join(comparable, ATHLETE, "left_semi").select(rows.columns)
-
-
 def year_deltas(
     activities: DataFrame,
     years: YearPair,
@@ -234,7 +227,8 @@ def sport_mix_shift(
 
 def calorie_distributions(activities: DataFrame, years: YearPair) -> DataFrame:
     """The box plots of both years' workout days."""
-    return only_comparable(daily_calorie_distribution(activities), activities, years)
+    boxes = daily_calorie_distribution(slice_activities(activities, years.both))
+    return boxes.join(pair_years(activities, years).select(*ATHLETE), ATHLETE, "left_semi")
 
 
 def ride_points(activities: DataFrame) -> DataFrame:
@@ -249,7 +243,10 @@ def ride_points(activities: DataFrame) -> DataFrame:
 
 def ride_progression(activities: DataFrame, years: YearPair) -> DataFrame:
     """The `ride_points` of comparable athletes in the two years."""
-    return only_comparable(ride_points(activities), activities, years)
+    has_both = (F.min("log_year") < F.max("log_year")).alias("is_comparable")
+    in_years = slice_activities(activities, years.both)
+    marked = with_group_values(in_years, ATHLETE, [has_both], ["seq"])
+    return ride_points(marked.where("is_comparable"))
 
 
 def yoy_all_years(activities: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """Time that is counted twice, found by sweeping along the wall clock instead of pairing spans."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,22 +11,28 @@ from seasonbook.functions.times import (
     whole_units,
 )
 from seasonbook.keys import ATHLETE, ATHLETE_YEAR, EVENT
-from seasonbook.operators.lookups import splittable
-from seasonbook.operators.rows import one_row_each, with_columns_once
+from seasonbook.operators.lookups import broadcast_if_small, splittable
+from seasonbook.operators.rows import one_row_each
 from seasonbook.operators.running import running
 from seasonbook.operators.uploads import BASKETBALL
 
-# About 30,000 years: past every readable date, yet far from overflowing.
-_ENDLESS_MICROS = 1e18
+# About the year 33,000: past every readable date, yet far from overflowing.
+_HORIZON_MICROS = 10**18
 
 
 def _spans(activities: DataFrame) -> DataFrame:
-    """The activities that last, with `begin` and `end` in wall-clock microseconds."""
-    micros = F.least(F.rint(F.col("duration") * MICROS_PER_SECOND), F.lit(_ENDLESS_MICROS))
+    """The activities that last, with `begin` and `end` in wall-clock microseconds.
+
+    Nothing starts past the horizon, so an `end` stops there; the seconds `beyond` are kept apart.
+    """
+    begin, duration = F.col("begin"), F.col("duration")
+    micros = F.least(F.rint(duration * MICROS_PER_SECOND), F.lit(2.0 * _HORIZON_MICROS))
+    end = F.least(begin + F.greatest(micros.cast("long"), F.lit(1)), F.lit(_HORIZON_MICROS))
+    beyond = F.greatest(duration - (_HORIZON_MICROS - begin) / MICROS_PER_SECOND, F.lit(0.0))
     return (
-        activities.where(F.col("duration") > 0)
+        activities.where(duration > 0)
         .withColumn("begin", wall_clock_micros(F.col("start_time")))
-        .withColumn("end", F.col("begin") + F.greatest(micros.cast("long"), F.lit(1)))
+        .withColumns({"end": end, "beyond": beyond})
     )
 
 
@@ -39,46 +43,31 @@ def _day(micros: str) -> Column:
 def overlap_free_hours(activities: DataFrame) -> DataFrame:
     """Logged against truly covered time per athlete-year.
 
-    Activities that overlap or touch form a block. Blocks are merged within each clock hour first,
-    in parallel. The blocks of an hour are disjoint, so what is left for the athlete-year is limited
-    by the clock: the busier the account, the closer it comes to one block per hour.
+    Activities that overlap or touch form a block. A block opens where an activity begins after all
+    earlier ones have ended, and takes in those that follow until the next one opens.
     """
-    spans = _spans(activities).withColumns({"size": F.lit(1), "logged": F.col("duration")})
-    clock_hour = whole_units(F.col("begin"), MICROS_PER_HOUR)
-    seconds = (F.col("end") - F.col("begin")) / MICROS_PER_SECOND
+    begin, end = F.col("begin"), F.col("end")
+    merged = [F.max(name).alias(name) for name in ("end", "beyond")]
+    merged += [F.sum(name).alias(name) for name in ("size", "duration")]
+    singles = _spans(activities).withColumn("size", F.lit(1))
+    spans = singles.groupBy(*ATHLETE_YEAR, begin).agg(*merged)
+    reached = running(spans, ATHLETE_YEAR, [begin], F.max, {"reach": "end"})
+    opened = reached.withColumn("opens", F.when(begin <= F.col("reach"), None).otherwise(begin))
+    seconds = F.sum((end - begin) / MICROS_PER_SECOND) + F.max("beyond")
     return (
-        _merge(_merge(spans, clock_hour))
+        running(opened, ATHLETE_YEAR, [begin], F.max, {"last_opened": "opens"})
+        .groupBy(*ATHLETE_YEAR, F.coalesce("opens", "last_opened").alias("begin"))
+        .agg(*merged)
         .groupBy(*ATHLETE_YEAR)
         .agg(
-            (F.sum("logged") / SECONDS_PER_HOUR).alias("logged_hours"),
-            (F.sum(seconds) / SECONDS_PER_HOUR).alias("covered_hours"),
+            (F.sum("duration") / SECONDS_PER_HOUR).alias("logged_hours"),
+            (seconds / SECONDS_PER_HOUR).alias("covered_hours"),
             F.count("*").alias("blocks"),
             F.max("size").alias("largest_block"),
         )
     )
 
 
-def _merge(spans: DataFrame, *within: Column) -> DataFrame:
-    """Merge an athlete-year's spans, as session windows whose gap is each span's own length."""
-    micros = F.col("end") - F.col("begin")
-    length = F.make_interval(
-        hours=whole_units(micros, MICROS_PER_HOUR).cast("int"),
-        secs=(micros % MICROS_PER_HOUR) * Decimal("0.000001"),
-    )
-    return (
-        with_columns_once(spans, at=F.timestamp_micros("begin"), length=length)
-        .groupBy(*ATHLETE_YEAR, *within, F.session_window("at", F.col("length")))
-        .agg(F.sum("size").alias("size"), F.sum("logged").alias("logged"))
-        .select(
-            *ATHLETE_YEAR,
-            F.unix_micros("session_window.start").alias("begin"),
-            F.unix_micros("session_window.end").alias("end"),
-            "size",
-            "logged",
-        )
-    )
-
-
 def recorded_overlaps(sessions: DataFrame, activities: DataFrame) -> DataFrame:
     """How many recorded activities overlap each session; touching is not overlapping.
 
@@ -94,7 +83,7 @@ def recorded_overlaps(sessions: DataFrame, activities: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("any"), F.count_if(F.col("type_key") == BASKETBALL).alias("same"))
     )
     recorded_edges = {"began": {"at": begin, "other": end}, "ended": {"at": end, "other": begin}}
-    recorded = _on_same_days(distinct_spans, planned).select(
+    recorded = _near_sessions(distinct_spans, planned).select(
         *ATHLETE, "any", "same", one_row_each("edge", recorded_edges)
     )
     asked_edges = {
@@ -114,15 +103,27 @@ def recorded_overlaps(sessions: DataFrame, activities: DataFrame) -> DataFrame:
     )
 
 
-def _on_same_days(spans: DataFrame, planned: DataFrame) -> DataFrame:
-    """Leave out the spans, nearly all, that lie within one day on which nothing is planned."""
-    planned_days = (
-        planned.select(*ATHLETE, F.explode(F.sequence(_day("begin"), _day("end"))).alias("day"))
+def _near_sessions(spans: DataFrame, planned: DataFrame) -> DataFrame:
+    """Leave out the spans, nearly all, that lie within one day on which nothing is planned.
+
+    A session marks its first and its last day. The few that have whole days in between are covered
+    by one range per athlete, so that no session's length adds any rows.
+    """
+    end_days = (
+        planned.select(*ATHLETE, F.explode(F.array(_day("begin"), _day("end"))).alias("day"))
         .distinct()
         .withColumn("is_planned", F.lit(True))
     )
+    long_sessions = (
+        planned.where(_day("end") - _day("begin") > 1)
+        .groupBy(*ATHLETE)
+        .agg(F.min(_day("begin")).alias("first_day"), F.max(_day("end")).alias("last_day"))
+    )
+    day = F.col("day")
+    is_enclosed = day.between(F.col("first_day"), F.col("last_day"))
     return (
         spans.withColumn("day", _day("begin"))
-        .join(splittable(planned_days), [*ATHLETE, "day"], "left")
-        .where(F.col("is_planned") | (_day("end") > F.col("day")))
+        .join(splittable(end_days), [*ATHLETE, "day"], "left")
+        .join(broadcast_if_small(long_sessions), ATHLETE, "left")
+        .where(F.col("is_planned") | is_enclosed | (_day("end") > day))
     )

@@ -7,7 +7,7 @@ from seasonbook.functions.calories import FALLBACK_KG
 from seasonbook.functions.measures import present
 from seasonbook.functions.times import is_time_zone, to_local_time
 from seasonbook.keys import ATHLETE
-from seasonbook.operators.lookups import splittable
+from seasonbook.operators.lookups import salted_join, splittable
 from seasonbook.operators.sessions import DEFAULT_RULES, SessionRules
 
 LOCAL_DAY = ["athlete_id", "local_date"]
@@ -77,7 +77,7 @@ def apply_athlete_settings(
         present("fallback_kg").alias("personal_kg"),
     )
     localized = (
-        sessions.join(own, ATHLETE, "left")
+        salted_join(sessions, own, ATHLETE, ["event_id"], "left")
         .fillna({"time_zone": rules.time_zone})
         .withColumn("start_local", to_local_time(F.col("start_ts"), zone))
     )
