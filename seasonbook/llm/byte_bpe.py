@@ -147,7 +147,7 @@ def _split_blocks(documents: Iterator[tuple], pattern: str, block_chars: int) ->
             word_counts.append(len(words))
         # Frequent words get low slots and similar words adjacent ones; both pack well.
         sequence = np.frombuffer(sequence, np.int32)
-        words = pa.table({"word": pa.array(numbers.keys(), pa.string()), "n": np.bincount(sequence)})
+        words = pa.table({"word": pa.array(list(numbers), pa.string()), "n": np.bincount(sequence)})
         order = pc.sort_indices(words, [("n", "descending"), ("word", "ascending")])
         slot_of = np.argsort(order.to_numpy()).astype(np.int32)
         yield (

@@ -27,7 +27,7 @@ _LEAKS = """
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_match: int = 4
 ) -> DataFrame:
-    """A stored row per document `KEY` and `item_id` whose `tiles` cover enough of the item's tokens.
+    """A stored row per document `KEY` and `item_id` whose `tiles` cover enough of the item.
 
     Items with fewer than `min_match` tokens, so also null and empty ones, match nothing. Items
     with the same text count as one, under their lowest id.
@@ -43,11 +43,12 @@ def find_leaks(
         hits = store(_document_seeds(documents, _seed_filter(item_seeds), min_match), "hits")
 
         seeded = F.transform("starts", lambda start: F.sequence(start, start + min_match - 1))
+        seeded_share = F.size(F.array_distinct(F.flatten(seeded))) / F.col("item_tokens")
         candidates = store(
             salted_join(hits, item_seeds, ["seed"], KEY)
             .groupBy(*KEY, "item", "item_tokens")
             .agg(F.flatten(F.collect_set("starts")).alias("starts"))
-            .where(F.size(F.array_distinct(F.flatten(seeded))) / F.col("item_tokens") >= min_coverage)
+            .where(seeded_share >= min_coverage)
             .select(*KEY, "item"),
             "candidates",
         )

@@ -44,7 +44,7 @@ def texts_of(documents: DataFrame, keyed: DataFrame) -> DataFrame:
 def first_rows(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str | Column], count: int
 ) -> DataFrame:
-    """Each group's first `count` rows with their `place`, preselected in parts to share the work."""
+    """Each group's first `count` rows with their `place`, preselected in many parts at once."""
     part = F.pmod(F.col("text_key"), F.lit(_PRESELECTIONS))
     for keys in ([*groups, part], groups):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

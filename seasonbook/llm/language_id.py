@@ -71,7 +71,7 @@ def fit_language_model(
     longest_ngram: int = 4,
     ridge: float = 0.1,
 ) -> LanguageModel:
-    """Learn from the `text` and `lang` of documents; rows lacking a language or a letter are ignored.
+    """Learn from the `text` and `lang` of those documents that have a language and a letter.
 
     The fit uses at most `texts_per_language` distinct texts of each language, chosen by their
     hash, so copies count once. The landmarks are shared evenly among the languages.

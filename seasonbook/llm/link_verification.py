@@ -53,10 +53,11 @@ def _tiles(members: DataFrame, block_chars: int) -> DataFrame:
         F.ceil(F.sum(F.when(is_core, weight).otherwise(0)) / block_chars).alias("core_blocks"),
     )
     lot = F.xxhash64("node", "group")
+    block = F.when(is_core, outer + F.pmod(lot, core)).otherwise(F.pmod(lot, outer))
     partners = F.sequence(F.lit(0), F.when(is_core, outer).otherwise(outer + core) - 1)
     return (
         with_group_values(members, ["group"], blocks, ["node"])
-        .withColumn("block", F.when(is_core, outer + F.pmod(lot, core)).otherwise(F.pmod(lot, outer)))
+        .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
@@ -91,7 +92,7 @@ class _Tile:
 
 
 def _for_each_tile(
-    members: DataFrame, work: Callable[[_Tile], Iterator[tuple]], similarity: Similarity, schema: str
+    members: DataFrame, work: Callable[[_Tile], Iterator], similarity: Similarity, schema: str
 ) -> DataFrame:
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         test = SequentialTest(similarity)

@@ -8,9 +8,7 @@ one test level; Bonferroni's correction covers the rules and strata. Any choice
 cutoffs then keeps the guarantee. Only built-in expressions are used.
 """
 
-import functools
 import math
-import operator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

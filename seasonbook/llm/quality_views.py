@@ -48,7 +48,7 @@ def content_view(text: str | None, vocabulary: Mapping[bytes, int]) -> list[int]
     # The added constants keep a text of a few words from looking extreme.
     shares = np.array(
         [
-            *(byte_counts[kind].sum() / (len(text) + 20) for kind in (_SYMBOLS, _CAPITALS, _DIGITS)),
+            *(byte_counts[it].sum() / (len(text) + 20) for it in (_SYMBOLS, _CAPITALS, _DIGITS)),
             sum(map(operator.eq, words, words[1:])) / (len(words) + 4),
             (len(words) - len(distinct_words)) / (len(words) + 4),
             (len(lines) - len(set(lines))) / (len(lines) + 1),

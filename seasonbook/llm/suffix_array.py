@@ -106,7 +106,7 @@ def _double_prefixes(
 
 
 def _name_in_order(entries: DataFrame, keys: list[str]) -> DataFrame:
-    """Give equal keys one new `name`, and greater keys greater ones. Only distinct keys are sorted."""
+    """Give equal keys one new `name`, and greater keys greater ones, by sorting distinct keys."""
 
     def numbered(distinct: DataFrame) -> DataFrame:
         return distinct.orderBy(keys).withColumn("number", F.monotonically_increasing_id())
@@ -119,18 +119,16 @@ def _name_in_order(entries: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _exact_lcp(pairs: DataFrame, entries: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
-    """Walk two suffixes on in steps of halving width while their names agree, then compare heads."""
+    """Walk two suffixes on in halving steps while their names agree, then compare their heads."""
     walk = pairs.withColumns({"own": F.col("position.suffix"), "lcp": F.lit(0)})
     sides = ("own", "previous")
     for width, level in reversed(levels.items()):
         tied = level.where("count > 1").select("suffix", "name", "further")
         agree = F.col("own_name") == F.col("previous_name")
         moves = {side: F.col(f"{side}_further") for side in sides} | {"lcp": F.col("lcp") + width}
-        walk = (
-            _look_up(_look_up(walk, "own", tied), "previous", tied)
-            .withColumns({name: F.when(agree, to).otherwise(F.col(name)) for name, to in moves.items()})
-            .select(walk.columns)
-        )
+        stepped = {name: F.when(agree, to).otherwise(F.col(name)) for name, to in moves.items()}
+        named = _look_up(_look_up(walk, "own", tied), "previous", tied)
+        walk = named.withColumns(stepped).select(walk.columns)
     heads = entries.select("suffix", "head")
     return (
         _look_up(_look_up(walk, "own", heads), "previous", heads)

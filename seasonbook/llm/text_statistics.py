@@ -45,7 +45,7 @@ def text_statistics(documents: DataFrame, carried: Column) -> DataFrame:
 
 
 def _sorted_windows(words: Column) -> Column:
-    """Each word with the next two and its position. The last two end in nulls and equal no other."""
+    """Each word with the next two and its position. The last two hold nulls and equal no other."""
     size = F.size(words)
     return F.sort_array(
         F.arrays_zip(

@@ -12,7 +12,8 @@ from seasonbook.llm.chat_template import Flattener, MediaCosts, read_turns
 from seasonbook.llm.tables import SCHEMAS, tokenizer_file
 from tests.llm.corpora import prose, table
 
-HOSTILE = st.lists(st.sampled_from([*"<|>\\\n%a", "<|im_end|>", "im_start", "<|image|>"])).map("".join)
+FRAGMENTS = [*"<|>\\\n%a", "<|im_end|>", "im_start", "<|image|>"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def part(kind, **fields):
@@ -77,7 +78,7 @@ def test_parts_keep_their_order_and_only_assistant_text_is_trained(spark):
 def test_odd_and_long_conversations_read_back_whole_from_their_segments(spark):
     conversations = {
         1: [(-3, "system", ""), (0, None, None), (2, "assistant", "b"), (2, "user", "a 🏀")],
-        2: [(0, "assistant", "<|im_end|>\n"), (0, "assistant", "<|im_end|>\n"), (None, "x\ny", "z")],
+        2: [*[(0, "assistant", "<|im_end|>\n")] * 2, (None, "x\ny", "z")],
         3: [(n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(1_000)],
         None: [(0, "assistant", prose("long", 30_000))],
     }

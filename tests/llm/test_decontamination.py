@@ -1,5 +1,6 @@
 import itertools
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,14 +13,15 @@ from seasonbook.llm.tables import SCHEMAS
 from seasonbook.llm.tiling import greedy_tiles, tokenize, window_hashes
 from tests.llm.corpora import documents, prose, sample_rows, table, with_odd_rows
 
-TOKENS = st.lists(st.sampled_from(["a", "b", "c", "a b a b", "a b c " * 8]), max_size=12).map(" ".join)
+FRAGMENTS = ["a", "b", "c", "a b a b", "a b c " * 8]
+TOKENS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map(" ".join)
 
 
 def naive_tiles(pattern, text, min_match):
     pattern, text, tiles = list(pattern), list(text), []
     while True:
         matches = [
-            (p, t, len(list(itertools.takewhile(lambda it: it[0] == it[1], zip(pattern[p:], text[t:])))))
+            (p, t, sum(itertools.takewhile(bool, map(str.__eq__, pattern[p:], text[t:]))))
             for p, t in itertools.product(range(len(pattern)), range(len(text)))
         ]
         p, t, length = max(matches, key=lambda match: match[2], default=(0, 0, 0))
@@ -62,7 +64,7 @@ def test_reordered_and_restyled_items_are_caught_and_fragments_are_not(spark):
 
     result = flags.collect()
     expected = [(doc_id, (coverage_by_text | {item: 1.0}).get(text, 0.0)) for doc_id, text in rows]
-    assert sorted(((row.doc_id, row.coverage) for row in result), key=str) == sorted(expected, key=str)
+    assert Counter((row.doc_id, row.coverage) for row in result) == Counter(expected)
     assert {(row.contaminated, row.n_items, row.item_id) for row in result} == {
         (True, 1, 3),
         (False, 0, None),

@@ -43,7 +43,8 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark):
     rows = [(None, text, "misleading") for text in [*cases, *cases]]
     predictions = model.predict(documents(spark, rows)).collect()
     assert [row.lang_pred for row in predictions] == [*cases.values()] * 2
-    assert all(0 <= row.score <= 1 and (row.score == 0) == (row.lang_pred == "und") for row in predictions)
+    assert all(0 <= row.score <= 1 for row in predictions)
+    assert all((row.score == 0) == (row.lang_pred == "und") for row in predictions)
 
 
 def test_a_model_without_examples_determines_nothing(spark):

@@ -39,7 +39,8 @@ def test_tangled_repeats_match_brute_force(spark, min_chars, min_lines):
         return chance.choice([*["", "a", "bb", "ccc"] * 3, "a long line", f"{chance.random()}"])
 
     texts = ["\n".join(line() for _ in range(chance.randrange(14))) for _ in range(150)]
-    rows = [*with_odd_rows([*texts, *texts[5:9], "a\nbb\n" * 9, "\n" * 14 + "a long line"] * 2), (None, texts[20])]
+    periodic = ["a\nbb\n" * 9, "\n" * 14 + "a long line", "\n" * 11 + "a long line"]
+    rows = [*with_odd_rows([*texts, *texts[5:40], *periodic]), (None, texts[50])]
     cleaned = remove_repeated_lines(documents(spark, rows), min_chars, min_lines)
     assert outcome(cleaned) == brute_force(rows, min_chars, min_lines)
     assert cleaned.first()["runs"] == "clash"
@@ -71,4 +72,5 @@ def test_the_suffix_array_is_sorted_and_knows_its_common_prefixes(spark):
 def test_the_query_matches_brute_force_on_the_samples(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(data_dir, "documents")]
-    assert outcome(queries.texts_without_repeated_lines(spark, data_dir)) == brute_force(rows, 50, 1)
+    cleaned = queries.texts_without_repeated_lines(spark, data_dir)
+    assert outcome(cleaned) == brute_force(rows, 50, 1)

@@ -12,7 +12,7 @@ SHARED_LINE = prose("shared line", 60)
 
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
-    """Made-up documents with one case for each stage to act on, and the texts that should be left."""
+    """Made-up documents with a case for each stage to act on, and the texts that should be left."""
     folder = tmp_path_factory.mktemp("corpus")
     clean = {n: prose(n, 80) for n in range(100)}
     junk = {n: prose(n, 80).replace(" ", "### ") for n in range(100, 141)}

@@ -11,7 +11,8 @@ QUALITY = {"quality": "quality = 1"}
 
 def test_logistic_regression_recovers_known_weights():
     chance = np.random.default_rng(0)
-    matrix, weights = SparseRows.of_columns(*chance.normal(size=(2, 20_000))), np.array([1, 2, -0.5])
+    matrix = SparseRows.of_columns(*chance.normal(size=(2, 20_000)))
+    weights = np.array([1, 2, -0.5])
     targets = chance.random(20_000) < sigmoid(matrix.times(weights))
     assert fit_logistic(matrix, targets, 0.1) == pytest.approx(weights, abs=0.08)
 
@@ -41,7 +42,8 @@ def test_the_content_view_teaches_the_page_view_about_sources_without_labels(spa
 def test_without_bad_examples_every_odd_row_is_scored_and_kept(spark, labels):
     rows = with_odd_rows([prose(0, 30), prose("long", 100_000)])
     corpus = documents(spark, rows)
-    model = co_train(corpus, table(spark, labels, SCHEMAS["labels"]), settings=CoTraining(exchanges=1))
+    labels = table(spark, labels, SCHEMAS["labels"])
+    model = co_train(corpus, labels, settings=CoTraining(exchanges=1))
     scored = model.score(corpus).collect()
     assert [(row.doc_id, row.text) for row in scored] == rows
     assert all(row.kept is True and 0.5 <= row.safety_score <= 1 for row in scored)

@@ -57,7 +57,8 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_can_certify(spark):
     verdicts = quality_rules.apply_quality_rules(
         documents(spark, rows), table(spark, labels + labels[-50:] * 20, SCHEMAS["labels"])
     )
-    assert {(*cases[row.doc_id][:2], row.kept, *row.failed_rules[:1]) for row in verdicts.collect()} == {
+    result = verdicts.collect()
+    assert {(*cases[row.doc_id][:2], row.kept, *row.failed_rules[:1]) for row in result} == {
         (None, "plain", True),
         (None, "symbols", False, "symbols"),
         (None, "loud", False, "capitals"),
@@ -78,7 +79,8 @@ def test_the_bound_holds_even_where_breaking_it_would_catch_more(spark):
         | {"doc_id": F.col("id"), "n_symbols": percent, "base_failed": F.lit(False)}
     )
     labels = statistics.select("doc_id", is_good.cast("int").alias("quality"))
-    (cutoff,) = quality_rules.certify_cutoffs(statistics, labels, max_false_rejection=0.25).collect()
+    cutoffs = quality_rules.certify_cutoffs(statistics, labels, max_false_rejection=0.25)
+    (cutoff,) = cutoffs.collect()
     # Each of the five rules may reject 5%, and an observed 5% is no proof of that.
     assert (cutoff.rule, cutoff.cutoff, cutoff.good_rejected) == ("symbols", 96, 800)
 
