@@ -5,12 +5,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from seasonbook.operators.comparison import YearPair
 from seasonbook.operators.estimates import preview
 from seasonbook.operators.sessions import DEFAULT_RULES, SessionRules
 from seasonbook.plans.file_import import import_files
 from seasonbook.plans.reporting import year_comparison, year_review
 from seasonbook.plans.session_sync import sync_sessions
+from seasonbook.plans.upload_replies import redeliver
 from seasonbook.queries.catalog import all_queries
+from seasonbook.queries.comparison import report_refresh_job
 from seasonbook.queries.dataset import Dataset
 from seasonbook.session import build_session
 from seasonbook.stores.report_folder import ReportRun
@@ -49,12 +52,15 @@ def _parser() -> argparse.ArgumentParser:
     review.add_argument("years", type=int, nargs="*", help="default: all")
     compare = command("compare", _compare)
     compare.add_argument("years", type=int, nargs=2, help="the base year first")
+    refresh = command("refresh", _refresh)
+    refresh.add_argument("years", type=int, nargs=2, help="the compared years, the base first")
     sync = command("sync", _sync)
     sync.add_argument("--start", type=date.fromisoformat, help="first day; default: a week ago")
     sync.add_argument("--end", type=date.fromisoformat, help="last day; needed with --start")
-    sync.add_argument("--dry-run", action="store_true", help="show what would be sent")
+    sync.add_argument("--dry-run", action="store_true", help="list what would be sent")
     sync.add_argument("--time-zone", default=DEFAULT_RULES.time_zone)
     sync.add_argument("--athlete-settings", action="store_true", help="use own zones and weights")
+    command("redeliver", _redeliver)
     query = command("query", _query, needs_output=False)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see `list`")
     query.add_argument("--output", help="new folder for the result")
@@ -86,15 +92,15 @@ def _show_reports(run: ReportRun) -> None:
 
 def _sync(data: Dataset, options: argparse.Namespace) -> None:
     """Send new basketball sessions to the outbox."""
+    state = SyncState(data.spark, options.output)
+    entries, estimator = data.landed_for_sync(state)
     estimator = replace(
-        data.estimator(),
+        estimator,
         rules=SessionRules(time_zone=options.time_zone),
         settings=data.table("athlete_settings") if options.athlete_settings else None,
     )
-    state = SyncState(data.spark, options.output)
-    earlier_batches = len(state.outbox.batches())
-    estimates = sync_sessions(
-        data.table("calendar_pages"),
+    run = sync_sessions(
+        entries,
         estimator,
         state,
         start=options.start,
@@ -103,10 +109,27 @@ def _sync(data: Dataset, options: argparse.Namespace) -> None:
         earlier_ledger=data.ledger(),
     )
     if options.dry_run:
-        preview(estimates).show()
+        listing = run.write_listing(state)
+        preview(listing).show(truncate=False)
+        folder = state.listing.folder(state.listing.last_batch())
+        print(f"{run.sessions.count()} sessions would be sent; all are explained in {folder}")
     else:
-        sent = state.outbox.read_batches(state.outbox.batches()[earlier_batches:])
-        print(f"{sent.count()} sessions sent to {state.outbox.path}")
+        print(f"{run.sessions.count()} sessions sent to {state.outbox.path}")
+
+
+def _redeliver(data: Dataset, options: argparse.Namespace) -> None:
+    """Record the service's replies, and offer the payloads of failed uploads again."""
+    state = SyncState(data.spark, options.output)
+    state.adopt(data.ledger())
+    offers = redeliver(state, data.table("upload_results"))
+    print(f"{offers.count()} failed uploads are on offer in {state.redeliveries.path}")
+
+
+def _refresh(data: Dataset, options: argparse.Namespace) -> None:
+    """Take in new exports, and render again only the reports that they affect."""
+    changes = report_refresh_job(data.spark, data.folder, YearPair(*options.years), options.output)
+    for outcome, reports in sorted(changes.groupBy("outcome").count().collect()):
+        print(f"{outcome}: {reports}")
 
 
 def _query(data: Dataset, options: argparse.Namespace) -> None:

@@ -1,13 +1,15 @@
 """The few file operations the jobs need, on any file system that Spark can write to."""
 
 import re
+from collections.abc import Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system for a path, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -17,6 +19,11 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def from_uri(uri: str) -> str:
+    """The path of a file that Spark has named by its percent-encoded URI."""
+    return unquote(uri)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -27,15 +34,37 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in epoch milliseconds."""
+    system, location = locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, ...]]:
     """The paths below `folder` that match a glob, sorted and split into their segments."""
-    literal_folder = re.sub(r"([\[\]{}*?])", r"\\\1", folder)
-    system, location = locate(spark, f"{literal_folder}/{pattern}")
     depth = pattern.count("/") + 1
-    matches = system.globStatus(location) or []
+    matches = _glob(spark, folder, pattern)
     return sorted(tuple(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
+def names_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The matching names in a folder from the highest down, fetched only as they are read."""
+    return (match.getPath().getName() for match in reversed(_glob(spark, folder, pattern)))
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    """Hadoop's statuses of the matches, which it sorts by path."""
+    literal_folder = re.sub(r"([\[\]{}*?])", r"\\\1", folder)
+    system, location = locate(spark, f"{literal_folder}/{pattern}")
+    return system.globStatus(location) or []
+
+
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file; an existing one is an error."""
     system, location = locate(spark, path)

@@ -15,6 +15,8 @@ MILLIS_PER_MINUTE = 60_000
 MILLIS_PER_HOUR = 60 * MILLIS_PER_MINUTE
 MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
 RECOVERY_HOURS = 2
+# Stored tables are filed in periods of 2^32 milliseconds, which is about 50 days.
+FILING_BITS = 32
 
 # Spark's casts alone would also accept padding, bare dates and one-digit fields.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -89,6 +91,10 @@ def session_duration(start: Column, end: Column) -> Column:
     return whole_units(F.unix_micros(end) - F.unix_micros(start), MICROS_PER_SECOND)
 
 
+def filing_period(instant: Column) -> Column:
+    return F.shiftright(F.unix_millis(instant), FILING_BITS)
+
+
 def recovery_window(end: Column, hours: int = RECOVERY_HOURS) -> tuple[Column, Column]:
     """The first and last epoch millisecond in which stress is put down to a session."""
     first = F.unix_millis(end)

@@ -3,14 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonbook.functions.calories import NEUTRAL_MULTIPLIER, base_calories, final_calories
+from seasonbook.functions.calories import (
+    MIN_STRESS_SAMPLES,
+    NEUTRAL_MULTIPLIER,
+    base_calories,
+    final_calories,
+)
 from seasonbook.functions.formatting import PREVIEW_TIME, format_time
 from seasonbook.functions.times import whole_units
 from seasonbook.functions.titles import GAME
-from seasonbook.keys import EVENT
+from seasonbook.keys import ATHLETE, EVENT
+from seasonbook.operators.lookups import splittable
 from seasonbook.operators.recovery import post_session_stress
 from seasonbook.operators.session_weights import apply_athlete_settings, attach_weight
 from seasonbook.operators.sessions import DEFAULT_RULES, SessionRules
+from seasonbook.sources.weights import daily_weights
 
 
 def _base_calories(kg: Column) -> Column:
@@ -28,13 +35,8 @@ def estimate_sessions(
 
     With `settings`, an athlete's own time zone and fallback weight go before those of the rules.
     """
-    stressed = post_session_stress(sessions, stress_responses, same_day=rules.same_day_stress)
-    if settings is None:
-        weighed = attach_weight(stressed, weights, rules.fallback_kg)
-        weighed = weighed.withColumn("time_zone", F.lit(rules.time_zone))
-    else:
-        weighed = apply_athlete_settings(stressed, weights, settings, rules)
-    return weighed.withColumn("base_calories", _base_calories(F.col("weight_kg"))).select(
+    estimates = _with_estimates(sessions, weights, stress_responses, rules, settings)
+    return estimates.select(
         *EVENT,
         "summary",
         "session_kind",
@@ -44,7 +46,79 @@ def estimate_sessions(
         "weight_kg",
         "base_calories",
         "multiplier",
-        final_calories(F.col("base_calories"), F.col("multiplier")).alias("calories"),
+        "calories",
+    )
+
+
+def explain_sessions(
+    sessions: DataFrame,
+    weight_responses: DataFrame,
+    stress_responses: DataFrame,
+    stress_by_date: DataFrame,
+    rules: SessionRules = DEFAULT_RULES,
+    settings: DataFrame | None = None,
+) -> DataFrame:
+    """The estimates with their reasons, for a person who wonders about a figure.
+
+    `weight_basis` is `measured`, or says that the day's latest response was `unusable` or that
+    there was `no_response`. `stress_basis` is `measured`, or says that the samples were `too_few`
+    or that there was `no_series` for the day on which the session ended.
+    """
+    answered = weight_responses.select(*ATHLETE, F.col("weigh_date").alias("local_date"))
+    with_series = stress_by_date.where(F.array_size("stress_values") > 0).select(
+        *ATHLETE, F.col("sample_date").alias("end_date")
+    )
+    weights = daily_weights(weight_responses)
+    estimates = _with_estimates(sessions, weights, stress_responses, rules, settings)
+    for flag, days in (("was_answered", answered), ("has_series", with_series)):
+        flagged = splittable(days.distinct().withColumn(flag, F.lit(True)))
+        estimates = estimates.join(flagged, days.columns, "left")
+
+    samples = F.col("samples")
+    weight_basis = (
+        F.when(~F.col("used_fallback"), "measured")
+        .when(F.col("was_answered"), "unusable")
+        .otherwise("no_response")
+    )
+    stress_basis = (
+        F.when(samples >= MIN_STRESS_SAMPLES, "measured")
+        .when((samples > 0) | F.col("has_series"), "too_few")
+        .otherwise("no_series")
+    )
+    return estimates.select(
+        *EVENT,
+        "summary",
+        "session_kind",
+        "start_local",
+        "duration_s",
+        "weight_kg",
+        weight_basis.alias("weight_basis"),
+        "base_calories",
+        samples,
+        F.when(samples >= MIN_STRESS_SAMPLES, F.floor("mean_stress")).alias("mean_stress"),
+        stress_basis.alias("stress_basis"),
+        "multiplier",
+        "calories",
+    )
+
+
+def _with_estimates(
+    sessions: DataFrame,
+    weights: DataFrame,
+    stress_responses: DataFrame,
+    rules: SessionRules,
+    settings: DataFrame | None,
+) -> DataFrame:
+    if settings is None:
+        weighed = attach_weight(sessions, weights, rules.fallback_kg)
+        weighed = weighed.withColumn("time_zone", F.lit(rules.time_zone))
+    else:
+        weighed = apply_athlete_settings(sessions, weights, settings, rules)
+    same_day = rules.same_day_stress
+    return (
+        post_session_stress(sessions, stress_responses, same_day=same_day, add_to=weighed)
+        .withColumn("base_calories", _base_calories(F.col("weight_kg")))
+        .withColumn("calories", final_calories(F.col("base_calories"), F.col("multiplier")))
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 16 << 20
 
 
 def splittable(lookup: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     Knowing this up front spares the other side its shuffle. A larger table is joined by shuffle.
     """
     head = lookup.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
         return splittable(lookup)
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 

@@ -79,23 +79,29 @@ def _multiplier() -> Column:
 
 
 def post_session_stress(
-    sessions: DataFrame, responses: DataFrame, hours: int = RECOVERY_HOURS, same_day: bool = False
+    sessions: DataFrame,
+    responses: DataFrame,
+    hours: int = RECOVERY_HOURS,
+    same_day: bool = False,
+    add_to: DataFrame | None = None,
 ) -> DataFrame:
     """Add `samples`, `mean_stress` and `multiplier` for the hours after each session's `end_ts`.
 
-    With `same_day`, only the documents of the session's `end_date` count.
+    With `same_day`, only the documents of the session's `end_date` count. `sessions` are read
+    three times and should be a stored table; `add_to` may give them with costlier columns.
     """
     keys = [*ATHLETE, "end_date"] if same_day else ATHLETE
     points = post_session_samples(sessions, responses, hours)
     samples = _samples(points.withColumnRenamed("sample_date", "end_date"), keys)
-    windowed = with_recovery_window(sessions, hours)
-    stress = range_totals(windowed.select(*keys, *_WINDOW).distinct(), samples, keys).select(
+    windows = with_recovery_window(sessions, hours).select(*keys, *_WINDOW).distinct()
+    stress = range_totals(windows, samples, keys).select(
         *keys,
         "first_ms",
         F.col("points").alias("samples"),
         _mean_stress().alias("mean_stress"),
         _multiplier().alias("multiplier"),
     )
+    windowed = with_recovery_window(sessions if add_to is None else add_to, hours)
     return windowed.join(stress, [*keys, "first_ms"], "left").withColumnsRenamed(
         {"first_ms": "window_start_ms", "last_ms": "window_end_ms"}
     )

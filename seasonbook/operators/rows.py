@@ -30,6 +30,11 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def distinct_values(rows: DataFrame, column: str | Column) -> list:
+    """The values of a column that can only have few, such as the periods of a calendar."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are computed once per row.
 

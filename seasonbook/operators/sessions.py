@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from seasonbook.functions.calories import FALLBACK_KG
 from seasonbook.functions.measures import SECONDS_PER_HOUR
-from seasonbook.functions.times import DEFAULT_TIME_ZONE, session_duration, to_local_time
+from seasonbook.functions.times import (
+    DEFAULT_TIME_ZONE,
+    filing_period,
+    session_duration,
+    to_local_time,
+)
 from seasonbook.functions.titles import GAME_MARKERS, SESSION_KEYWORDS, contains_any, session_kind
 from seasonbook.keys import ATHLETE, EVENT
 from seasonbook.operators.rows import first_per_key
@@ -71,19 +76,27 @@ class SyncRange:
 
 
 def events_in_range(entries: DataFrame, span: SyncRange) -> DataFrame:
-    """The entries that overlap the range, including any that are still running at its end."""
+    """The entries that overlap the range, including any that are still running at its end.
+
+    Of entries that are filed by the `period` of their end, earlier periods are not even read.
+    """
+    if "period" in entries.columns:
+        entries = entries.where(F.col("period") >= filing_period(F.lit(span.start)))
     return entries.where((F.col("end_ts") > span.start) & (F.col("start_ts") < span.end))
 
 
+def matching_entries(entries: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
+    return entries.where(rules.matches(F.col("summary")))
+
+
 def qualifying_entries(entries: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
-    return entries.where(rules.matches(F.col("summary")) & (F.col("timing") == "timed"))
+    return matching_entries(entries, rules).where(F.col("timing") == "timed")
 
 
 def rejected_entries(entries: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Matching entries with broken times, and the `reason`. All-day entries are not broken."""
-    is_broken = F.col("timing").isin("unreadable", "negative")
-    broken = entries.where(rules.matches(F.col("summary")) & is_broken)
-    return broken.drop("start_ts", "end_ts").withColumnRenamed("timing", "reason")
+    broken = matching_entries(entries, rules).where(F.col("timing").isin("unreadable", "negative"))
+    return broken.drop("start_ts", "end_ts", "period").withColumnRenamed("timing", "reason")
 
 
 def find_sessions(

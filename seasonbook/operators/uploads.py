@@ -9,7 +9,7 @@ from seasonbook.operators.sessions import mark_synced, unsynced_events
 
 # The activity type and access rule of every upload, and the service's payload format.
 BASKETBALL = "basketball"
-PRIVATE_ACCESS = (2, "private")
+PRIVATE_ACCESS = {"typeId": 2, "typeKey": "private"}
 PAYLOAD_SCHEMA = """STRUCT<
     activityTypeDTO: STRUCT<typeKey: STRING>,
     accessControlRuleDTO: STRUCT<typeId: INT, typeKey: STRING>,
@@ -39,21 +39,29 @@ def activity_payloads(estimates: DataFrame) -> DataFrame:
     The payload has its start in whole seconds; `start_local` keeps the exact time beside it.
     """
     start = format_time(F.col("start_local"), PAYLOAD_TIME)
-    payload = F.struct(
-        F.struct(F.lit(BASKETBALL)),
-        F.struct(*map(F.lit, PRIVATE_ACCESS)),
-        F.struct("time_zone"),
-        "summary",
-        F.struct(F.lit(False)),
-        F.struct(start, F.lit(0.0), "duration_s", "calories"),
+    payload = _object(
+        activityTypeDTO=_object(typeKey=BASKETBALL),
+        accessControlRuleDTO=_object(**PRIVATE_ACCESS),
+        timeZoneUnitDTO=_object(unitKey=F.col("time_zone")),
+        activityName=F.col("summary"),
+        metadataDTO=_object(autoCalcCalories=False),
+        summaryDTO=_object(
+            startTimeLocal=start,
+            distance=0.0,
+            duration=F.col("duration_s").cast("double"),
+            calories=F.col("calories").cast("double"),
+        ),
     )
-    return estimates.select(*EVENT, "start_local", payload.cast(PAYLOAD_SCHEMA).alias("payload"))
+    return estimates.select(*EVENT, "start_local", payload.alias("payload"))
 
 
-def flatten_payloads(payloads: DataFrame) -> DataFrame:
-    """Payloads with one plain column per field."""
-    fields = (F.col(f"payload.{path}").alias(name) for name, path in _PAYLOAD_COLUMNS.items())
-    return payloads.select(*EVENT, *fields)
+def _object(**fields: object) -> Column:
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
+def payload_fields(*names: str) -> list[Column]:
+    """Some or all of a payload's fields, as plain columns."""
+    return [F.col(f"payload.{_PAYLOAD_COLUMNS[it]}").alias(it) for it in names or _PAYLOAD_COLUMNS]
 
 
 def sessions_as_activities(estimates: DataFrame) -> DataFrame:
@@ -105,6 +113,7 @@ def retry_backlog(results: DataFrame, ledger: DataFrame) -> DataFrame:
         F.count_distinct("attempt_id").alias("failures"),
         F.min("attempted_at").alias("first_attempt_at"),
         latest["attempted_at"].alias("last_attempt_at"),
+        latest["attempt_id"].alias("last_attempt_id"),
         latest["status_code"].alias("last_status_code"),
         latest["error_text"].alias("last_error_text"),
     )

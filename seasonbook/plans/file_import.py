@@ -8,9 +8,11 @@ from seasonbook.operators.activities import SPORT_LABELS
 from seasonbook.sources.calendar import read_page_files
 from seasonbook.sources.exports import read_export_files
 from seasonbook.sources.ledger import read_ledger_files
+from seasonbook.sources.response_files import ResponseFiles
 from seasonbook.sources.stress import read_stress_files
 from seasonbook.sources.tables import SCHEMAS, empty_table, read_table, table_path
 from seasonbook.sources.weights import read_weight_files
+from seasonbook.stores.batches import AppendOnceTable
 
 # Each table that can come from files: its reader, and the columns that identify a row.
 _READERS = {
@@ -26,7 +28,8 @@ def import_files(spark: SparkSession, downloads: str, data_dir: str) -> list[str
     """Append the new files in each `<downloads>/<table>/` to that table, and name those tables.
 
     A JSON file cannot be split and is slow to open, so it pays to read each only here. Tables
-    that do not exist yet start empty, or with the built-in labels for `sport_labels`.
+    that do not exist yet start empty, or with the built-in labels for `sport_labels`. Broken
+    exports stay in their table, to be audited there; other broken files go to the quarantine.
     """
     for name in SCHEMAS:
         _initial_rows(spark, name).write.mode("ignore").parquet(table_path(data_dir, name))
@@ -34,11 +37,26 @@ def import_files(spark: SparkSession, downloads: str, data_dir: str) -> list[str
     for name in present:
         read_files, keys = _READERS[name]
         known = read_table(spark, data_dir, name)
-        new = read_files(spark, f"{downloads}/{name}").join(known, keys, "left_anti")
+        rows = read_files(spark, f"{downloads}/{name}")
+        if isinstance(rows, ResponseFiles):
+            rows = usable_responses(rows, data_dir)
+        new = rows.join(known, keys, "left_anti")
         new.select(known.columns).write.mode("append").parquet(table_path(data_dir, name))
     return present
 
 
+def file_quarantine(spark: SparkSession, folder: str) -> AppendOnceTable:
+    """The downloads that were blank, malformed or of a wrong shape: their `file` and `reason`."""
+    schema = "file STRING, fetched_at TIMESTAMP, reason STRING"
+    return AppendOnceTable(spark, f"{folder}/broken_files", ["file", "fetched_at"], schema)
+
+
+def usable_responses(files: ResponseFiles, folder: str) -> DataFrame:
+    """Put the broken files in the folder's quarantine, and return the responses of the others."""
+    file_quarantine(files.broken.sparkSession, folder).add(files.broken)
+    return files.responses
+
+
 def _initial_rows(spark: SparkSession, name: str) -> DataFrame:
     if name == "sport_labels":
         return spark.createDataFrame(SPORT_LABELS.items(), SCHEMAS[name])

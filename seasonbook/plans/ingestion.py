@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from seasonbook.functions import day_marks
 from seasonbook.functions.measures import MEASURES, present, total
-from seasonbook.keys import ACTIVITY, ATHLETE_YEAR, EVENT
+from seasonbook.keys import ACTIVITY, ATHLETE_YEAR
 from seasonbook.operators.activities import clean_activities
 from seasonbook.operators.daily import with_day_no
 from seasonbook.operators.totals import total_hours
-from seasonbook.operators.uploads import ledger_report, successful_uploads
 from seasonbook.stores.activity_store import ActivityStore
-from seasonbook.stores.batches import AppendOnceTable, UpsertTable
+from seasonbook.stores.batches import UpsertTable
 
 
 def refresh_years(store: ActivityStore, exports: DataFrame) -> DataFrame:
@@ -88,10 +87,3 @@ def split_by_arrival(log: DataFrame, parts: int) -> list[DataFrame]:
     span, received = last + 1 - first, F.col("received_at")
     cuts = (F.timestamp_micros(F.lit(first + span * part // parts)) for part in range(parts + 1))
     return [log.where((received >= low) & (received < high)) for low, high in pairwise(cuts)]
-
-
-def record_uploads(ledger: AppendOnceTable, results: DataFrame) -> DataFrame:
-    """Record the successful uploads, and report on the whole ledger; failures stay eligible."""
-    before = ledger.read()
-    ledger.add(successful_uploads(results).select(*EVENT), "replies")
-    return ledger_report(ledger.read(), before, results)

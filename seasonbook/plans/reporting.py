@@ -82,8 +82,7 @@ def publish_reviews(
 ) -> ReportRun:
     """The second half of `year_review`, for raw activities that are already at hand."""
     run = ReportFolder(raw.sparkSession, f"{output_dir}/reviews").new_run(F.col("log_year"))
-    tables = run.write_all(REVIEW_TABLES, _screen(run, slice_activities(raw, years), labels))
-    run.write_documents(review_documents(tables), markdown_files)
+    render_reviews(run, slice_activities(raw, years), labels, markdown_files)
     run.publish(years)
     return run
 
@@ -97,13 +96,31 @@ def publish_comparisons(
 ) -> ReportRun:
     """The second half of `year_comparison`, for raw activities that are already at hand."""
     run = ReportFolder(raw.sparkSession, f"{output_dir}/comparisons").new_run(F.lit(years.name))
-    activities = _screen(run, slice_activities(raw, years.both), labels)
-    tables = run.write_all(COMPARISON_TABLES, activities, years)
-    run.write_documents(comparison_documents(tables, years), markdown_files)
+    render_comparisons(run, slice_activities(raw, years.both), years, labels, markdown_files)
     run.publish([years.name])
     return run
 
 
+def render_reviews(
+    run: ReportRun, raw: DataFrame, labels: SportLabels, markdown_files: bool = True
+) -> None:
+    """Write the tables and documents of all athlete-years in `raw`, without publishing them."""
+    tables = run.write_all(REVIEW_TABLES, _screen(run, raw, labels))
+    run.write_documents(review_documents(tables), markdown_files)
+
+
+def render_comparisons(
+    run: ReportRun,
+    raw: DataFrame,
+    years: YearPair,
+    labels: SportLabels,
+    markdown_files: bool = True,
+) -> None:
+    """Write the tables and documents of all comparable athletes, without publishing them."""
+    tables = run.write_all(COMPARISON_TABLES, _screen(run, raw, labels), years)
+    run.write_documents(comparison_documents(tables, years), markdown_files)
+
+
 def _gather(
     log: DataFrame, exports: DataFrame, years: list[int] | None, output_dir: str
 ) -> DataFrame:

@@ -1,13 +1,14 @@
 """The calendar sync: from listed events to upload payloads in an outbox and an updated ledger."""
 
+import logging
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seasonbook.functions.times import MILLIS_PER_DAY
-from seasonbook.operators.estimates import estimate_sessions
+from seasonbook.functions.times import FILING_BITS, MILLIS_PER_DAY
+from seasonbook.operators.estimates import estimate_sessions, explain_sessions
 from seasonbook.operators.recovery import with_recovery_window
 from seasonbook.operators.sessions import (
     DEFAULT_RULES,
@@ -19,23 +20,26 @@ from seasonbook.operators.sessions import (
     unsynced_events,
 )
 from seasonbook.operators.uploads import activity_payloads
-from seasonbook.sources.calendar import listed_events
 from seasonbook.sources.weights import daily_weights
 from seasonbook.stores.sync_state import SyncState
 from seasonbook.workspace import materialize, run_together
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Estimator:
     """The lookup tables and rules that turn sessions into calories.
 
-    With `settings`, each athlete's own time zone and fallback weight apply.
+    With `settings`, each athlete's own time zone and fallback weight apply. `stress_by_date` serves
+    where responses are looked up by their date instead of the times of their points.
     """
 
     weight_responses: DataFrame
     stress_responses: DataFrame
     rules: SessionRules = DEFAULT_RULES
     settings: DataFrame | None = None
+    stress_by_date: DataFrame | None = None
 
     def estimate(self, sessions: DataFrame) -> DataFrame:
         weights = daily_weights(self.weight_responses)
@@ -43,26 +47,35 @@ class Estimator:
             sessions, weights, self.stress_responses, self.rules, self.settings
         )
 
+    def explain(self, sessions: DataFrame) -> DataFrame:
+        """The estimates, with where each weight and multiplier came from."""
+        by_date = self.stress_responses if self.stress_by_date is None else self.stress_by_date
+        responses = (self.weight_responses, self.stress_responses, by_date)
+        return explain_sessions(sessions, *responses, self.rules, self.settings)
+
     def around(self, sessions: DataFrame) -> "Estimator":
         """Cut the lookups down to the time that the sessions span, which takes one small job.
 
-        A run usually covers a few days, and should not shuffle years of responses.
+        A run usually covers a few days, and should not read or shuffle years of responses.
         """
         bounds = (F.min(F.unix_millis("start_ts")), F.max("last_ms"))
         first, last = with_recovery_window(sessions).agg(*map(F.zeroifnull, bounds)).first()
         # In any time zone, the local date is at most a day away from the UTC date.
         days = (first // MILLIS_PER_DAY - 1, last // MILLIS_PER_DAY + 1)
-        on_a_day = F.col("weigh_date").between(*(F.date_from_unix_date(F.lit(n)) for n in days))
+        dates = [F.date_from_unix_date(F.lit(day)) for day in days]
         has_a_point = F.exists("stress_values", lambda point: F.get(point, 0).between(first, last))
+        if "period" in self.stress_responses.columns:
+            has_a_point &= F.col("period").between(first >> FILING_BITS, last >> FILING_BITS)
         return replace(
             self,
-            weight_responses=self.weight_responses.where(on_a_day),
+            weight_responses=self.weight_responses.where(F.col("weigh_date").between(*dates)),
             stress_responses=self.stress_responses.where(has_a_point),
+            stress_by_date=self.stress_responses.where(F.col("sample_date").between(*dates)),
         )
 
 
 def sync_sessions(
-    pages: DataFrame,
+    entries: DataFrame,
     estimator: Estimator,
     state: SyncState,
     *,
@@ -71,43 +84,59 @@ def sync_sessions(
     now: datetime | None = None,
     dry_run: bool = False,
     earlier_ledger: DataFrame | None = None,
-) -> DataFrame:
+) -> "SyncRun":
     """Send the unsynced sessions from `start` through `end`, or else of the week before `now`.
 
-    Returns the estimates of this run. A dry run returns the same but leaves `state` untouched.
-    `earlier_ledger` lists events that were uploaded before `state` existed. Matching entries with
-    broken times belong to no range, so all of them go to the quarantine, once.
+    A dry run finds the same sessions but leaves `state` untouched. `earlier_ledger` lists events
+    that were uploaded by other means. Matching entries with broken times belong to no range, so
+    all of them go to the quarantine, once.
     """
     span = SyncRange.of(start, end, now)
-    entries = listed_events(pages)
     sessions = find_sessions(events_in_range(entries, span), estimator.rules)
     if earlier_ledger is not None:
         sessions = unsynced_events(sessions, earlier_ledger)
     if dry_run:
-        pending = _still_to_send(sessions, state)
-        return estimator.around(pending).estimate(pending)
+        return SyncRun(_still_to_send(sessions, state), estimator)
+    steps = [lambda: send_sessions(sessions, entries, estimator, state)]
     if earlier_ledger is not None:
-        state.adopt(earlier_ledger)
-    return send_sessions(sessions, entries, estimator, state)
+        steps.append(lambda: state.adopt(earlier_ledger))
+    return run_together(state.spark, *steps)[0]
+
+
+@dataclass(frozen=True)
+class SyncRun:
+    """The stored `sessions` that a run sent, or that a dry run would have."""
+
+    sessions: DataFrame
+    estimator: Estimator
+
+    def listing(self) -> DataFrame:
+        """Every session with its figures, and the reasons for them."""
+        return self.estimator.around(self.sessions).explain(self.sessions)
+
+    def write_listing(self, state: SyncState) -> DataFrame:
+        """Make the whole listing the content of `state.listing`, and return it as stored."""
+        folder = state.listing.folder(state.listing.replace(self.listing()))
+        stored = state.listing.read()
+        _log.info("%d sessions listed in %s", stored.count(), folder)
+        return stored
 
 
 def send_sessions(
     sessions: DataFrame, entries: DataFrame, estimator: Estimator, state: SyncState
-) -> DataFrame:
+) -> SyncRun:
     """Send those of the sessions that were never sent, and quarantine the broken entries."""
 
-    def send() -> DataFrame:
+    def send() -> SyncRun:
         state.record_sent()
         pending = _still_to_send(sessions, state)
-        estimates = estimator.around(pending).estimate(pending)
         if not pending.isEmpty():
-            state.send(activity_payloads(estimates))
-        return estimates
+            state.send(activity_payloads(estimator.around(pending).estimate(pending)))
+        return SyncRun(pending, estimator)
 
     broken = rejected_entries(entries, estimator.rules)
-    estimates, _ = run_together(state.spark, send, lambda: state.quarantine.add(broken))
-    return estimates
+    return run_together(state.spark, send, lambda: state.quarantine.add(broken))[0]
 
 
 def _still_to_send(sessions: DataFrame, state: SyncState) -> DataFrame:
-    return materialize(unsynced_events(sessions, state.synced()), "pending")
+    return materialize(unsynced_events(sessions, state.synced(sessions)), "pending")

@@ -7,9 +7,11 @@ from seasonbook.operators import comparison
 from seasonbook.operators.comparison import YearPair
 from seasonbook.operators.consistency import CONSISTENCY_METRICS
 from seasonbook.operators.totals import CORE_METRICS
+from seasonbook.plans.report_refresh import report_changes, update_reports
 from seasonbook.plans.reporting import publish_comparisons, year_comparison
 from seasonbook.queries.dataset import Dataset
 from seasonbook.reports.comparison import delta_lines
+from seasonbook.stores.activity_store import ActivityStore
 from seasonbook.workspace import new_folder
 
 YEARS = YearPair(2024, 2025)
@@ -40,6 +42,19 @@ def year_comparison_documents(
     return run.read("documents")
 
 
+def report_refresh_job(
+    spark: SparkSession, data_dir: str, years: YearPair = YEARS, output_dir: str | None = None
+) -> DataFrame:
+    """Publish reports from the log, follow the exports, and tell what became of each report."""
+    data, folder = Dataset(spark, data_dir), output_dir or new_folder(spark, "reports")
+    store = ActivityStore(spark, f"{folder}/refreshed_store")
+    store.import_log(data.table("activity_log"))
+    update_reports(store, folder, years, data.table("sport_labels"))
+    store.refresh(data.table("activity_exports"))
+    update_reports(store, folder, years, data.table("sport_labels"))
+    return report_changes(store, folder)
+
+
 def comparable_athletes(spark: SparkSession, data_dir: str, years: YearPair = YEARS) -> DataFrame:
     """Which athletes can be compared, and which year the others lack."""
     return comparison.comparable_athletes(Dataset(spark, data_dir).activities(), years)

@@ -11,6 +11,9 @@ from seasonbook.sources.calendar import listed_events
 from seasonbook.sources.ledger import read_ledger
 from seasonbook.sources.tables import read_table, stream_table
 from seasonbook.sources.weights import daily_weights
+from seasonbook.stores.sync_inputs import landed_entries, landed_stress
+from seasonbook.stores.sync_state import SyncState
+from seasonbook.workspace import materialize, run_together
 
 
 @dataclass(frozen=True)
@@ -42,8 +45,21 @@ class Dataset:
     def unsynced_sessions(self) -> DataFrame:
         return unsynced_events(self.sessions(), self.ledger())
 
+    def stored_sessions(self, only_unsynced: bool = False) -> DataFrame:
+        """The sessions, derived once for operators that read them several times."""
+        sessions = self.unsynced_sessions() if only_unsynced else self.sessions()
+        return materialize(sessions, "sessions")
+
     def weights(self) -> DataFrame:
         return daily_weights(self.table("weight_days"))
 
     def estimator(self) -> Estimator:
         return Estimator(self.table("weight_days"), self.table("stress_days"))
+
+    def landed_for_sync(self, state: SyncState) -> tuple[DataFrame, Estimator]:
+        """The entries and an estimator, both on copies that are filed by time beside `state`."""
+        source = (self.spark, self.folder, f"{state.path}/inputs")
+        entries, stress = run_together(
+            self.spark, lambda: landed_entries(*source), lambda: landed_stress(*source)
+        )
+        return entries, Estimator(self.table("weight_days"), stress)

@@ -1,18 +1,25 @@
 """Reading raw responses, checking them, and keeping the activity store."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from seasonbook import filesystem
 from seasonbook.keys import ACTIVITY
 from seasonbook.operators import activities, quality
+from seasonbook.operators.response_warnings import response_warnings
 from seasonbook.plans import ingestion
+from seasonbook.plans.file_import import usable_responses
 from seasonbook.queries.dataset import Dataset
-from seasonbook.sources import calendar, exports, stress
-from seasonbook.sources.tables import table_path
+from seasonbook.sources import calendar, exports, stress, weights
+from seasonbook.sources.tables import SCHEMAS, empty_table, table_path
 from seasonbook.stores.activity_store import ActivityStore
 from seasonbook.stores.batches import BatchTable
 from seasonbook.stores.sync_state import SyncState
 from seasonbook.workspace import new_folder, run_together
 
+_log = logging.getLogger(__name__)
+
 
 def read_activity_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -20,7 +27,7 @@ def read_activity_exports(
     """One typed row per activity of every valid export; broken downloads are quarantined."""
     delivered = Dataset(spark, data_dir).table("activity_exports")
     store = ActivityStore(spark, output_dir or new_folder(spark, "store"))
-    store.quarantine.add(exports.invalid_exports(delivered))
+    store.judge(delivered)
     return exports.read_activities(delivered)
 
 
@@ -131,3 +138,28 @@ def read_stress_samples(
     table = BatchTable(spark, output_dir or new_folder(spark, "stress-samples"))
     table.replace(stress.stress_samples(Dataset(spark, data_dir).table("stress_days")))
     return table.read()
+
+
+def unusable_response_warnings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, downloads: str | None = None
+) -> DataFrame:
+    """Write a warning for each weight or stress response that the sync cannot wholly use.
+
+    With `downloads`, the JSON files in its `weight_days/` and `stress_days/` are checked instead of
+    the tables, and those that are no responses at all go to the output's `file_quarantine`.
+    """
+    folder = output_dir or new_folder(spark, "warnings")
+    readers = {"weight_days": weights.read_weight_files, "stress_days": stress.read_stress_files}
+
+    def responses(name: str) -> DataFrame:
+        if downloads is None:
+            return Dataset(spark, data_dir).table(name)
+        if not filesystem.exists(spark, f"{downloads}/{name}"):
+            return empty_table(spark, SCHEMAS[name])
+        return usable_responses(readers[name](spark, f"{downloads}/{name}"), folder)
+
+    table = BatchTable(spark, f"{folder}/warnings")
+    table.replace(response_warnings(*map(responses, readers)))
+    if count := (warnings := table.read()).count():
+        _log.warning("%d unusable responses are listed in %s", count, table.path)
+    return warnings

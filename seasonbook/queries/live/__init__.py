@@ -1,18 +1,20 @@
 """The streams, run over the files that have arrived; each returns its table afterwards.
 
 Called again with the same `output_dir`, a stream resumes and reads only the new files.
-`files_per_batch` limits the size of a micro-batch; by default one takes all that is new.
+`files_per_batch` limits the size of a micro-batch; by default one takes all that is new. Some
+streams hold rows back while more input could change them. By default the input is taken to have
+ended, which releases these; on a schedule, pass `input_ended=False`.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from seasonbook.keys import EVENT
 from seasonbook.queries.dataset import Dataset
 from seasonbook.stores.sync_state import SyncState
 from seasonbook.streaming import activities, calendar, recovery
-from seasonbook.workspace import new_folder
+from seasonbook.workspace import new_folder, run_together
 
 
 def stream_session_sync(
@@ -20,13 +22,17 @@ def stream_session_sync(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    input_ended: bool = True,
 ) -> DataFrame:
     """Send each session to the outbox when it is first listed, and return what was sent."""
     data = Dataset(spark, data_dir)
     state = SyncState(spark, output_dir or new_folder(spark, "sync"))
-    state.adopt(data.ledger())
+    last_fetch, _ = run_together(
+        spark, lambda: _last_fetch(data, input_ended), lambda: state.adopt(data.ledger())
+    )
     pages = data.stream("calendar_pages", files_per_batch)
-    sent = calendar.incremental_sync(pages, data.estimator, state).drain()
+    live = calendar.incremental_sync(pages, data.estimator, state, last_fetch=last_fetch)
+    sent = live.drain(input_ended)
     figures = sent["payload"]["summaryDTO"]
     return sent.select(
         *EVENT,
@@ -42,10 +48,19 @@ def stream_dedupe_events(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    input_ended: bool = True,
 ) -> DataFrame:
     """Turn overlapping seven-day listings into a table in which every event appears once."""
-    pages = Dataset(spark, data_dir).stream("calendar_pages", files_per_batch)
-    return calendar.dedupe_event_stream(pages, output_dir or new_folder(spark, "events")).drain()
+    data = Dataset(spark, data_dir)
+    return calendar.dedupe_event_stream(
+        data.stream("calendar_pages", files_per_batch),
+        output_dir or new_folder(spark, "events"),
+        last_fetch=_last_fetch(data, input_ended),
+    ).drain(input_ended)
+
+
+def _last_fetch(data: Dataset, input_ended: bool) -> Row | None:
+    return calendar.newest_fetch(data.table("calendar_pages")) if input_ended else None
 
 
 def stream_session_stress(
@@ -53,18 +68,18 @@ def stream_session_stress(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    grace: timedelta | None = None,
+    input_ended: bool = True,
+    grace: timedelta = recovery.GRACE,
 ) -> DataFrame:
-    """Emit each streamed session's multiplier once its two-hour stress window has closed.
-
-    By default the input is taken to have ended, which closes all windows. On a schedule, give
-    the `grace` for which a window waits for late stress.
-    """
+    """Each streamed session's multiplier once its window has closed, with later stress applied."""
     data = Dataset(spark, data_dir)
-    pages = data.stream("calendar_pages", files_per_batch)
-    stress = data.stream("stress_days", files_per_batch)
-    stream = recovery.SessionStressStream(spark, output_dir or new_folder(spark, "session-stress"))
-    return stream.advance(pages, stress, grace)
+    live = recovery.live_session_stress(
+        data.stream("calendar_pages", files_per_batch),
+        data.stream("stress_days", files_per_batch),
+        output_dir or new_folder(spark, "session-stress"),
+        grace=grace,
+    )
+    return live.drain(input_ended).drop("revision")
 
 
 def stream_revised_estimates(

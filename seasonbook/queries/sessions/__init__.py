@@ -14,13 +14,14 @@ from seasonbook.operators.session_weights import (
     attach_last_weight,
     attach_weight,
 )
-from seasonbook.plans.ingestion import add_sessions_to_review, record_uploads
-from seasonbook.plans.session_sync import sync_sessions
+from seasonbook.plans.ingestion import add_sessions_to_review
+from seasonbook.plans.session_sync import SyncRun, sync_sessions
+from seasonbook.plans.upload_replies import record_uploads, redeliver
 from seasonbook.queries.dataset import Dataset
 from seasonbook.sources import calendar
 from seasonbook.stores.activity_store import ActivityStore
 from seasonbook.stores.sync_state import SyncState
-from seasonbook.workspace import new_folder
+from seasonbook.workspace import materialize, new_folder, run_together
 
 FIRST_DAY = date(2025, 1, 1)
 LAST_DAY = date(2025, 12, 31)
@@ -35,15 +36,21 @@ def estimate_session_calories(
     """The calories of every unsynced session; matching entries with broken times are set aside."""
     data = Dataset(spark, data_dir)
     state = SyncState(spark, output_dir or new_folder(spark, "sync"))
-    state.quarantine.add(sessions.rejected_entries(data.entries()))
-    return data.estimator().estimate(data.unsynced_sessions()).drop("time_zone")
+    entries = materialize(sessions.matching_entries(data.entries()), "entries")
+    unsynced = sessions.unsynced_events(sessions.find_sessions(entries), data.ledger())
+    pending, _ = run_together(
+        spark,
+        lambda: materialize(unsynced, "sessions"),
+        lambda: state.quarantine.add(sessions.rejected_entries(entries)),
+    )
+    return data.estimator().estimate(pending).drop("time_zone")
 
 
 def personal_session_calories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calories of every unsynced session under its athlete's own zone and fallback weight."""
     data = Dataset(spark, data_dir)
     estimator = replace(data.estimator(), settings=data.table("athlete_settings"))
-    return estimator.estimate(data.unsynced_sessions())
+    return estimator.estimate(data.stored_sessions(only_unsynced=True))
 
 
 def session_sync_job(
@@ -62,16 +69,17 @@ def session_sync_job(
     data = Dataset(spark, data_dir)
     state = SyncState(spark, output_dir or new_folder(spark, "sync"))
     for _ in range(runs):
-        sync_sessions(
-            data.table("calendar_pages"),
-            data.estimator(),
+        run = sync_sessions(
+            *data.landed_for_sync(state),
             state,
             start=start,
             end=end,
             dry_run=dry_run,
             earlier_ledger=data.ledger(),
         )
-    return uploads.flatten_payloads(state.outbox.read())
+        if dry_run:
+            run.write_listing(state)
+    return state.outbox.read().select(*EVENT, *uploads.payload_fields())
 
 
 def session_sync_dry_run(
@@ -81,14 +89,18 @@ def session_sync_dry_run(
     data = Dataset(spark, data_dir)
     state = SyncState(spark, output_dir or new_folder(spark, "sync"))
     planned = sync_sessions(
-        data.table("calendar_pages"),
-        data.estimator(),
-        state,
-        now=now,
-        dry_run=True,
-        earlier_ledger=data.ledger(),
+        *data.landed_for_sync(state), state, now=now, dry_run=True, earlier_ledger=data.ledger()
     )
-    return estimates.preview(planned)
+    return estimates.preview(planned.write_listing(state))
+
+
+def explain_session_estimates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List every pending session with its weight's source and the reason for its multiplier."""
+    data = Dataset(spark, data_dir)
+    state = SyncState(spark, output_dir or new_folder(spark, "sync"))
+    return SyncRun(data.stored_sessions(only_unsynced=True), data.estimator()).write_listing(state)
 
 
 def record_upload_results(
@@ -98,13 +110,30 @@ def record_upload_results(
     data = Dataset(spark, data_dir)
     state = SyncState(spark, output_dir or new_folder(spark, "sync"))
     state.adopt(data.ledger())
-    return record_uploads(state.ledger, data.table("upload_results"))
+    record_uploads(state, results := data.table("upload_results"))
+    return uploads.ledger_report(state.ledger.confirmed.read(), data.ledger(), results)
+
+
+def outbox_redelivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
+) -> DataFrame:
+    """Sync, and then offer again each payload whose uploads have only ever failed.
+
+    The job is repeated, as a schedule would repeat it; without a new reply it offers nothing more.
+    """
+    state = SyncState(spark, output_dir or new_folder(spark, "sync"))
+    for _ in range(runs):
+        session_sync_job(spark, data_dir, output_dir=state.path, runs=1)
+        offers = redeliver(state, Dataset(spark, data_dir).table("upload_results"))
+    fields = uploads.payload_fields("activity_name", "start_time_local", "duration", "calories")
+    return offers.select(*EVENT, "failures", "last_attempt_id", *fields)
 
 
 def upload_retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads that have only ever failed, with their latest error."""
     data = Dataset(spark, data_dir)
-    return uploads.retry_backlog(data.table("upload_results"), data.ledger())
+    backlog = uploads.retry_backlog(data.table("upload_results"), data.ledger())
+    return backlog.drop("last_attempt_id")
 
 
 def sync_into_review(
@@ -114,7 +143,8 @@ def sync_into_review(
     data = Dataset(spark, data_dir)
     store = ActivityStore(spark, output_dir or new_folder(spark, "store"))
     store.import_log(data.table("activity_log"))
-    return add_sessions_to_review(store, data.estimator().estimate(data.unsynced_sessions()))
+    pending = data.stored_sessions(only_unsynced=True)
+    return add_sessions_to_review(store, data.estimator().estimate(pending))
 
 
 def pending_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +191,7 @@ def monthly_session_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessions_already_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many recorded activities overlap each unsynced session, which would count them twice."""
     data = Dataset(spark, data_dir)
-    return recorded_overlaps(data.unsynced_sessions(), data.activities())
+    return recorded_overlaps(data.stored_sessions(only_unsynced=True), data.activities())
 
 
 def session_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,14 +211,15 @@ def session_weights_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_local_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's local start and weight under its athlete's own settings."""
     data = Dataset(spark, data_dir)
-    own = apply_athlete_settings(data.sessions(), data.weights(), data.table("athlete_settings"))
+    settings = data.table("athlete_settings")
+    own = apply_athlete_settings(data.stored_sessions(), data.weights(), settings)
     return own.select(*EVENT, "time_zone", "start_local", "weight_kg", "weight_source")
 
 
 def post_session_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean stress in the two hours after each session, and the multiplier that it gives."""
     data = Dataset(spark, data_dir)
-    stressed = recovery.post_session_stress(data.sessions(), data.table("stress_days"))
+    stressed = recovery.post_session_stress(data.stored_sessions(), data.table("stress_days"))
     return stressed.select(*EVENT, "window_start_ms", "window_end_ms", *_STRESS)
 
 
@@ -196,7 +227,7 @@ def post_session_stress_same_day(spark: SparkSession, data_dir: str) -> DataFram
     """Post-session stress as earlier uploads had it: from the end date's document alone."""
     data = Dataset(spark, data_dir)
     stressed = recovery.post_session_stress(
-        data.sessions(), data.table("stress_days"), same_day=True
+        data.stored_sessions(), data.table("stress_days"), same_day=True
     )
     return stressed.select(*EVENT, "end_date", *_STRESS)
 
@@ -204,14 +235,15 @@ def post_session_stress_same_day(spark: SparkSession, data_dir: str) -> DataFram
 def recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each athlete's stress falls over the two hours after games and after practices."""
     data = Dataset(spark, data_dir)
-    return recovery.recovery_curve(data.sessions(), data.table("stress_days"))
+    return recovery.recovery_curve(data.stored_sessions(), data.table("stress_days"))
 
 
 def late_stress_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions whose multiplier changes once the stress that arrived after their listing counts."""
     data = Dataset(spark, data_dir)
     entries = calendar.listed_titles(data.table("calendar_pages"))
-    return recovery.late_stress_corrections(data.sessions(), entries, data.table("stress_days"))
+    responses = data.table("stress_days")
+    return recovery.late_stress_corrections(data.stored_sessions(), entries, responses)
 
 
 def stress_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:

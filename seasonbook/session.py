@@ -4,19 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The streams never expire state, so it has to live on disk instead of on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Tuning only: no result depends on these, nor on the session's time zone or ANSI mode.
-TUNING = {
+TUNING = STATE_ON_DISK | {
     # Split a hot join key even where that costs the next stage one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is measured in compressed bytes, which understate a partition full of copies.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Calendars and grids multiply their rows after the last shuffle, so keep small tasks apart.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # The streams never expire state, so it has to live on disk instead of on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A report job generates a few hundred classes, and a stream the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.

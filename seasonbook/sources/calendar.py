@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seasonbook.functions.times import parse_instant
 from seasonbook.operators.rows import with_columns_once
-from seasonbook.sources.response_files import read_responses
+from seasonbook.sources.response_files import ResponseFiles, read_objects
 from seasonbook.sources.tables import CALENDAR_ENTRIES
 
 _EVENT_TIME = "STRUCT<dateTime: STRING, date: STRING>"
@@ -14,20 +14,24 @@ PAGE_SCHEMA = f"""
     items ARRAY<STRUCT<id: STRING, summary: STRING, start: {_EVENT_TIME}, end: {_EVENT_TIME}>>"""
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_page_files(spark: SparkSession, folder: str) -> ResponseFiles:
     """Files under `athlete_id=<id>/`, in the shape of `calendar_pages`.
 
     A response does not repeat the token it was requested with. To follow listings across
-    pages, save that token in the file as `pageToken`.
+    pages, save that token in the file as `pageToken`. A broken file is no page, so its listing
+    shows as broken off.
     """
-    files = read_responses(spark, folder, "athlete_id BIGINT")
-    return with_columns_once(files, page=F.from_json("body", PAGE_SCHEMA)).select(
+    request = "athlete_id BIGINT"
+    files = read_objects(
+        spark, folder, request, PAGE_SCHEMA, lambda keys: ~F.array_contains(keys, "error")
+    )
+    return files.select(
         F.col("response_id").alias("page_id"),
         "athlete_id",
         "fetched_at",
-        F.col("page.pageToken").alias("page_token"),
-        F.col("page.nextPageToken").alias("next_page_token"),
-        F.col("page.items").cast(CALENDAR_ENTRIES).alias("entries"),
+        F.col("parsed.pageToken").alias("page_token"),
+        F.col("parsed.nextPageToken").alias("next_page_token"),
+        F.col("parsed.items").cast(CALENDAR_ENTRIES).alias("entries"),
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from seasonbook.functions.times import parse_local_time
 from seasonbook.keys import ATHLETE_YEAR
-from seasonbook.operators.rows import first_per_key, last_per_key, with_columns_once
+from seasonbook.operators.rows import last_per_key, with_columns_once
+from seasonbook.sources.json_bodies import STRICT_JSON, fault, is_array_of_objects
 from seasonbook.sources.response_files import read_responses
 
 # The JSON field of each measure.
@@ -27,7 +28,9 @@ BODY_SCHEMA = """ARRAY<STRUCT<
     startTimeLocal: VARIANT, duration: DOUBLE, distance: DOUBLE, calories: DOUBLE,
     elevationGain: DOUBLE, averageSpeed: DOUBLE>>"""
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A text field that holds an object or array. Building it as a VARIANT could fail and take the
+# whole file with it, so it is renamed to something that the parser skips.
+_NESTED_TEXT_FIELD = r'"(?:activityName|typeKey|startTimeLocal)"(?=\s*:\s*[\[{])'
 
 
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,19 +41,20 @@ def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_exports(exports: DataFrame) -> DataFrame:
-    return exports.where(_is_array_of_objects(F.col("body")))
+    return exports.where(is_array_of_objects(F.col("body")))
 
 
-def invalid_exports(exports: DataFrame) -> DataFrame:
-    """Each broken download once, with a `verdict`: `blank`, `malformed` or `wrong_shape`."""
+def export_verdicts(exports: DataFrame) -> DataFrame:
+    """Add a `verdict`: `blank`, `malformed` or `wrong_shape`. A valid export keeps no body."""
     body = F.col("body")
-    broken = exports.where(~_is_array_of_objects(body)).dropDuplicates(["export_id"])
-    return broken.withColumn("verdict", _fault(body))
+    judged = with_columns_once(exports, verdict=F.when(~is_array_of_objects(body), fault(body)))
+    return judged.withColumn("body", F.when(F.col("verdict").isNotNull(), body))
 
 
-def earliest_exports(exports: DataFrame) -> DataFrame:
-    """The first valid export of each athlete-year."""
-    return first_per_key(valid_exports(exports), ATHLETE_YEAR, ["fetched_at", "export_id"])
+def invalid_exports(exports: DataFrame) -> DataFrame:
+    """Each broken download once, with its `verdict`."""
+    broken = export_verdicts(exports).where(F.col("verdict").isNotNull())
+    return broken.dropDuplicates(["export_id"])
 
 
 def latest_exports(exports: DataFrame) -> DataFrame:
@@ -90,10 +94,10 @@ def audit_exports(exports: DataFrame) -> DataFrame:
     body, elements = F.col("body"), F.col("elements")
     parsed = with_columns_once(
         exports.dropDuplicates(["export_id"]),
-        elements=F.when(_is_array_of_objects(body), _parse(body)),
+        elements=F.when(is_array_of_objects(body), _parse(body)),
     )
     count = F.array_size(elements)
-    verdict = F.when(count > 0, "ok").when(count == 0, "empty").otherwise(_fault(body))
+    verdict = F.when(count > 0, "ok").when(count == 0, "empty").otherwise(fault(body))
     unreadable = F.filter(elements["startTimeLocal"], lambda s: parse_local_time(_text(s)).isNull())
     absent = [
         F.when(F.array_max(elements[field]).isNull(), field)
@@ -110,40 +114,10 @@ def audit_exports(exports: DataFrame) -> DataFrame:
 
 
 def _parse(body: Column) -> Column:
-    return F.from_json(body, BODY_SCHEMA, _STRICT_JSON)
+    """The activities of a valid body. Failing to read one is an error, never an empty year."""
+    parsed = F.from_json(F.regexp_replace(body, _NESTED_TEXT_FIELD, '""'), BODY_SCHEMA, STRICT_JSON)
+    return F.coalesce(parsed, F.raise_error("a valid export could not be read"))
 
 
 def _text(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def _sealed(body: Column) -> tuple[Column, Column]:
-    """The JSON text `[<body>, [{"seal": <hash of body>}]]`, and that hash.
-
-    Spark's parser stops after the first value and ignores what follows. It reaches the seal as
-    the second element only if the body is exactly one value.
-    """
-    seal = F.xxhash64(body)
-    return F.concat(F.lit("["), body, F.lit(',[{"seal":'), seal.cast("string"), F.lit("}]]")), seal
-
-
-def _is_array_of_objects(body: Column) -> Column:
-    """Validates without building the activities: the parser skips all their fields."""
-    text, seal = _sealed(body)
-    parsed = F.from_json(text, "ARRAY<ARRAY<STRUCT<seal: BIGINT>>>", _STRICT_JSON)
-
-    def is_intact(pair: Column) -> Column:
-        only_objects = F.forall(F.get(pair, 0), lambda element: element.isNotNull())
-        return (F.get(F.get(pair, 1), 0)["seal"] == seal) & only_objects
-
-    return F.exists(F.array(parsed), is_intact).eqNullSafe(True)
-
-
-def _fault(body: Column) -> Column:
-    text, seal = _sealed(body)
-    second_value = F.get(F.from_json(text, "ARRAY<STRING>", _STRICT_JSON), 1)
-    return (
-        F.when(body.isNull() | (F.btrim(body, F.lit(" \t\r\n")) == ""), "blank")
-        .when(second_value.contains(seal.cast("string")), "wrong_shape")
-        .otherwise("malformed")
-    )

@@ -4,18 +4,80 @@ What was requested is in the folder names, as in `athlete_id=7/log_year=2024/mar
 modification time stands for the time of the download, and its id is a hash of path and time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from seasonbook import filesystem
+from seasonbook.operators.rows import with_columns_once
+from seasonbook.sources.json_bodies import STRICT_JSON, fault, is_object
+
+
+class ResponseFiles(NamedTuple):
+    """The usable `responses`, and for each `broken` file its name and the `reason`."""
+
+    responses: DataFrame
+    broken: DataFrame
+
+    def select(self, *columns: str | Column) -> "ResponseFiles":
+        return ResponseFiles(self.responses.select(*columns), self.broken)
 
 
 def read_responses(spark: SparkSession, folder: str, request_schema: str) -> DataFrame:
-    """One row per file: the request's columns, `response_id`, `fetched_at` and the text `body`."""
-    files = spark.read.schema(f"value STRING, {request_schema}").text(
+    """One row per `file`: the request's columns, `response_id`, `fetched_at` and its `body`."""
+    texts = spark.read.schema(f"value STRING, {request_schema}").text(
         folder, wholetext=True, pathGlobFilter="*.json"
     )
-    fetched_at = F.col("_metadata.file_modification_time")
-    return files.select(
+    files = texts.select(
         "*",
-        F.xxhash64("_metadata.file_path", fetched_at).alias("response_id"),
-        fetched_at.alias("fetched_at"),
-    ).withColumnRenamed("value", "body")
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    )
+    if empty := _empty_files(spark, folder):
+        rows = [(uri, filesystem.modified_at(spark, filesystem.from_uri(uri))) for uri in empty]
+        request = (
+            F.regexp_extract("file", f".*/{field.name}=([^/]*)/", 1).cast(field.dataType)
+            for field in StructType.fromDDL(request_schema)
+        )
+        listed = spark.createDataFrame(rows, "file STRING, millis BIGINT")
+        blanks = listed.select(F.lit(""), *request, "file", F.timestamp_millis("millis"))
+        files = files.union(blanks)
+    return files.withColumnRenamed("value", "body").withColumn(
+        "response_id", F.xxhash64("file", "fetched_at")
+    )
+
+
+def read_objects(
+    spark: SparkSession,
+    folder: str,
+    request_schema: str,
+    body_schema: str,
+    is_answer: Callable[[Column], Column],
+) -> ResponseFiles:
+    """Responses that are one JSON object, which is `parsed` by its declared schema.
+
+    `is_answer` tells from an object's keys whether it is a response at all, and not an error.
+    """
+    body = F.col("body")
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"}
+    files = with_columns_once(
+        read_responses(spark, folder, request_schema),
+        parsed=F.from_json(body, f"{body_schema}, misfit STRING", options),
+        is_intact=is_object(body) & is_answer(F.json_object_keys(body)),
+    )
+    is_usable = (F.col("is_intact") & F.col("parsed.misfit").isNull()).eqNullSafe(True)
+    broken = files.where(~is_usable).select("file", "fetched_at", fault(body).alias("reason"))
+    return ResponseFiles(files.where(is_usable), broken)
+
+
+def _empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files of no bytes, which Spark lists but gives no row."""
+    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json")
+    listed = spark.createDataFrame([(uri,) for uri in listing.inputFiles()], "uri STRING")
+    plain = F.regexp_replace("uri", r"\A\w+:/+", "").alias("plain")
+    scanned = listing.select(F.col("_metadata.file_path").alias("uri")).select(plain)
+    missing = listed.select("uri", plain).join(scanned, "plain", "left_anti")
+    return [row.uri for row in missing.collect()]

@@ -1,21 +1,29 @@
 """Daily stress documents: a series of `[epoch milliseconds, score]` points."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonbook.sources.response_files import read_responses
+from seasonbook.sources.response_files import ResponseFiles, read_objects
 
-RESPONSE_SCHEMA = "stressValuesArray ARRAY<ARRAY<BIGINT>>"
+# Points are first taken as JSON texts and then parsed one by one, so a bad one harms no other.
+SERIES_FIELD = "stressValuesArray"
+RESPONSE_SCHEMA = f"{SERIES_FIELD} ARRAY<STRING>"
 SAMPLE = ["athlete_id", "epoch_ms", "score"]
 
 
-def read_stress_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_stress_files(spark: SparkSession, folder: str) -> ResponseFiles:
     """Files under `athlete_id=<id>/sample_date=<date>/`, in the shape of `stress_days`."""
-    files = read_responses(spark, folder, "athlete_id BIGINT, sample_date DATE")
-    series = F.from_json("body", RESPONSE_SCHEMA)["stressValuesArray"]
-    return files.select(
-        "response_id", "athlete_id", "sample_date", "fetched_at", series.alias("stress_values")
+
+    def time_and_score(point: Column) -> Column:
+        elements = F.slice(F.from_json(point, "ARRAY<STRING>"), 1, 2)
+        return F.transform(elements, lambda element: element.try_cast("long"))
+
+    request = "athlete_id BIGINT, sample_date DATE"
+    files = read_objects(
+        spark, folder, request, RESPONSE_SCHEMA, lambda keys: F.array_contains(keys, SERIES_FIELD)
     )
+    series = F.transform(F.col("parsed")[SERIES_FIELD], time_and_score).alias("stress_values")
+    return files.select("response_id", "athlete_id", "sample_date", "fetched_at", series)
 
 
 def valid_stress(responses: DataFrame) -> DataFrame:

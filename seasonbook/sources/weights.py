@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from seasonbook.functions.calories import is_grams, normalize_weight, parse_weight
 from seasonbook.operators.rows import last_per_key
-from seasonbook.sources.response_files import read_responses
+from seasonbook.sources.response_files import ResponseFiles, read_objects
 
 RESPONSE_SCHEMA = "totalAverage STRUCT<weight: STRING>"
 WEIGH_DAY = ["athlete_id", "weigh_date"]
 RESPONSE_ORDER = ["fetched_at", "response_id"]
 
 
-def read_weight_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_weight_files(spark: SparkSession, folder: str) -> ResponseFiles:
     """Files under `athlete_id=<id>/weigh_date=<date>/`, in the shape of `weight_days`."""
-    files = read_responses(spark, folder, "athlete_id BIGINT, weigh_date DATE")
-    average = F.from_json("body", RESPONSE_SCHEMA)["totalAverage"]
-    return files.select("response_id", *WEIGH_DAY, "fetched_at", average.alias("total_average"))
+    request = "athlete_id BIGINT, weigh_date DATE"
+    files = read_objects(
+        spark, folder, request, RESPONSE_SCHEMA, lambda keys: F.array_contains(keys, "totalAverage")
+    )
+    average = F.col("parsed.totalAverage").alias("total_average")
+    return files.select("response_id", *WEIGH_DAY, "fetched_at", average)
 
 
 def daily_weights(responses: DataFrame) -> DataFrame:

@@ -17,17 +17,11 @@ from seasonbook.functions.measures import present, total
 from seasonbook.keys import ATHLETE_YEAR, EVENT
 from seasonbook.operators.activities import flatten_type, slice_activities
 from seasonbook.operators.lookups import broadcast_if_small, splittable
-from seasonbook.operators.rows import last_per_key, stack
+from seasonbook.operators.rows import first_per_key, last_per_key, stack
 from seasonbook.operators.uploads import sessions_as_activities
-from seasonbook.sources.exports import (
-    earliest_exports,
-    explode_activities,
-    invalid_exports,
-    latest_exports,
-)
+from seasonbook.sources.exports import explode_activities, export_verdicts
 from seasonbook.sources.tables import SCHEMAS, empty_table
 from seasonbook.stores.batches import AppendOnceTable, Batch, BatchTable
-from seasonbook.workspace import run_together
 
 _SCHEMA = """
     record STRING, athlete_id BIGINT, log_year INT, export_id BIGINT, event_id STRING, seq BIGINT,
@@ -40,16 +34,22 @@ _NEW_YEARS = "new-years"
 _REPLACING = "replacing"
 _SESSIONS = "sessions"
 
+_EXPORT_ORDER = ["received_at", "export_id"]
+
 
 class ActivityStore:
-    """The store in one folder. Invalid exports are kept, with their verdict, in `quarantine`."""
+    """The store in one folder.
+
+    It validates each export once and remembers the verdict. Exports are then chosen by their keys
+    alone, and only the bodies of the chosen ones are parsed.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._table = BatchTable(spark, f"{path}/records", _SCHEMA, ["record", "log_year"])
-        self.quarantine = AppendOnceTable(
+        self._verdicts = AppendOnceTable(
             spark,
-            f"{path}/invalid_exports",
+            f"{path}/export_verdicts",
             ["export_id"],
             f"{SCHEMAS['activity_exports']}, verdict STRING",
         )
@@ -67,26 +67,40 @@ class ActivityStore:
         A stored year never changes, even if it was incomplete. `skip` lists athlete-years that
         are kept elsewhere.
         """
-        new = earliest_exports(exports).join(self.years(), ATHLETE_YEAR, "left_anti")
+        missing = self._valid_exports(exports).join(self.years(), ATHLETE_YEAR, "left_anti")
         if skip is not None:
-            new = new.join(skip, ATHLETE_YEAR, "left_anti")
+            missing = missing.join(skip, ATHLETE_YEAR, "left_anti")
         # An export holds the uploaded sessions too, so it takes the place of those added here.
-        has_sessions = self._table.has_batch(_SESSIONS)
-        self._store_exports(exports, new, _REPLACING if has_sessions else _NEW_YEARS)
+        only_years = all(batch.label == _NEW_YEARS for batch in self._table.batches())
+        chosen = first_per_key(missing, ATHLETE_YEAR, _EXPORT_ORDER)
+        self._store_exports(exports, chosen, _NEW_YEARS if only_years else _REPLACING)
 
     def refresh(self, exports: DataFrame) -> None:
         """Replace athlete-years by their newest valid export, unless a newer one is stored."""
-        in_force = F.struct(F.col("received_at").alias("fetched_at"), "export_id")
-        stored = self.years().select(*ATHLETE_YEAR, in_force.alias("in_force"))
-        is_known = F.struct("fetched_at", "export_id") <= F.col("in_force")
+        version = F.struct(*_EXPORT_ORDER)
+        stored = self.years().select(*ATHLETE_YEAR, version.alias("in_force"))
         newer = (
-            latest_exports(exports)
+            last_per_key(self._valid_exports(exports), ATHLETE_YEAR, _EXPORT_ORDER)
             .join(stored, ATHLETE_YEAR, "left")
-            .where(~is_known.eqNullSafe(True))
+            .where(~(version <= F.col("in_force")).eqNullSafe(True))
             .drop("in_force")
         )
         self._store_exports(exports, newer, _REPLACING)
 
+    def judge(self, exports: DataFrame) -> None:
+        """Validate the exports that are new to the store, leaving the others' bodies alone."""
+        if self._verdicts.batches():
+            ids = exports.select("export_id").distinct()
+            unknown = ids.join(self._verdicts.read_for(ids), "export_id", "left_anti")
+            if (unknown := broadcast_if_small(unknown)).isEmpty():
+                return
+            exports = exports.join(unknown, "export_id", "left_semi")
+        self._verdicts.add(export_verdicts(exports))
+
+    def quarantine(self) -> DataFrame:
+        """Each invalid export that the store has seen, with its body and `verdict`."""
+        return self._verdicts.read().where(F.col("verdict").isNotNull())
+
     def add_sessions(self, estimates: DataFrame) -> None:
         """Add estimated sessions as activities, each at most once."""
         added = self._stored("session").select(*EVENT)
@@ -131,21 +145,32 @@ class ActivityStore:
         )
 
     def compact(self) -> None:
-        """Rewrite the store as one batch, so that reading no longer has to skip replaced years.
-
-        This copies every activity, so it is left to a maintenance schedule.
-        """
+        """Rewrite the store as one batch, so that reading no longer has to skip replaced years."""
         sessions = self._stored("session").drop("batch")
         self._table.replace(_records(year=self.years(), activity=self.read(), session=sessions))
 
+    def compact_if_needed(self) -> None:
+        """Compact once the changes are many, and large enough to be worth the copy."""
+        if self._table.needs_rewriting():
+            self.compact()
+
+    def _valid_exports(self, exports: DataFrame) -> DataFrame:
+        """The valid ones of the exports, without their bodies."""
+        has_others = bool(self._verdicts.batches())
+        self.judge(exports)
+        verdicts = self._verdicts.read_for(exports)
+        if has_others:
+            verdicts = verdicts.join(exports, "export_id", "left_semi")
+        valid = verdicts.where(F.col("verdict").isNull())
+        return valid.select(*ATHLETE_YEAR, "export_id", F.col("fetched_at").alias("received_at"))
+
     def _store_exports(self, delivered: DataFrame, chosen: DataFrame, label: str) -> None:
-        chosen = chosen.withColumnRenamed("fetched_at", "received_at")
-        activities = explode_activities(chosen).withColumnRenamed("element_no", "seq")
-        run_together(
-            self.spark,
-            lambda: self.quarantine.add(invalid_exports(delivered)),
-            lambda: self._table.append(_records(year=chosen, activity=activities), label),
-        )
+        if (chosen := broadcast_if_small(chosen)).isEmpty():
+            return
+        bodies = delivered.select("export_id", "body").join(chosen, "export_id")
+        activities = explode_activities(bodies.dropDuplicates(["export_id"]))
+        activities = activities.withColumnRenamed("element_no", "seq")
+        self._table.append(_records(year=chosen.hint("rebalance"), activity=activities), label)
 
     def _stored(self, kind: str, batches: list[Batch] | None = None) -> DataFrame:
         records = self._table.read_batches(batches or self._table.batches())

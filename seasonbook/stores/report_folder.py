@@ -2,14 +2,16 @@
 
     runs/<run>/<table>/period=<period>/     Parquet
     runs/<run>/markdown/<period>/           one .md file per athlete
-    periods/<period>/<run>                  an empty file; the highest run is the current one
+    periods/<period>/<run>                  an empty file for each run that was published
 
-A run writes all its tables and then points its periods at itself. So a rerun replaces exactly
-the periods it was asked for, even by nothing, and readers never see half of one.
+A run writes all its tables and then points its periods at itself, so readers never see half of
+one. A full run replaces exactly the periods it was asked for, even by nothing. An amending run
+replaces or withdraws only the reports that its table `amended` names.
 """
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
@@ -18,42 +20,83 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seasonbook import filesystem
+from seasonbook.operators.lookups import splittable
 from seasonbook.operators.rows import stack
 from seasonbook.stores.text_files import write_text_files
 from seasonbook.workspace import run_together
 
+REPORT = ["athlete_id", "period"]
+AMENDED = "amended"
+
+_AMENDS = ".amends"
+
 
 class ReportFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
 
-    def current_runs(self) -> dict[str, str]:
-        """The run that each published period points at."""
-        return dict(filesystem.find(self.spark, f"{self.path}/periods", "*/*"))
+    def current_runs(self) -> dict[str, list[str]]:
+        """For each published period, its last full run and the amending runs since."""
+        runs = {}
+        for period, run in filesystem.find(self.spark, f"{self.path}/periods", "*/*"):
+            runs[period] = [*runs.get(period, []), run] if run.endswith(_AMENDS) else [run]
+        return runs
 
     def read(self, table: str, periods: Iterable[object] | None = None) -> DataFrame:
         """A table's current rows for some or all periods."""
+        return self._current_rows(table, periods).drop("run")
+
+    def markdown_files(self, periods: Iterable[object] | None = None) -> DataFrame:
+        """The `path` of each current report's file, in whichever run it was last rendered."""
+        parts = (F.lit(f"{self.path}/runs"), "run", F.lit("markdown"), "period", "file_name")
+        documents = self._current_rows("documents", periods)
+        return documents.select(*REPORT, F.concat_ws("/", *parts).alias("path"))
+
+    def markdown_folder(self, period: object) -> str:
+        """Where the latest run put its files, which are all current ones if it was a full run."""
+        return f"{self.path}/runs/{self.current_runs()[str(period)][-1]}/markdown/{period}"
+
+    def amendments(self) -> list[DataFrame]:
+        """The table `amended` of each current amending run, with the name of that `run`."""
+        amending = {
+            period: [run for run in runs if run.endswith(_AMENDS)]
+            for period, runs in self.current_runs().items()
+        }
+        return self._parts(AMENDED, amending)
+
+    def new_run(self, period: Column, amends: bool = False) -> "ReportRun":
+        """Start a run whose rows belong to the given period."""
+        newest = (runs[-1] for runs in self.current_runs().values())
+        last = max((int(run.split(".")[0]) for run in newest), default=0)
+        name = f"{last + 1:06d}.{uuid.uuid4().hex[:8]}{_AMENDS if amends else ''}"
+        return ReportRun(self, name, period)
+
+    def _current_rows(self, table: str, periods: Iterable[object] | None) -> DataFrame:
         current = self.current_runs()
         wanted = list(current if periods is None else map(str, periods))
         if missing := [period for period in wanted if period not in current]:
             raise FileNotFoundError(f"{self.path} has no report for {', '.join(missing)}")
         if not wanted:
             raise FileNotFoundError(f"{self.path} has no reports")
-        parts = []
-        for run in sorted({current[period] for period in wanted}):
-            own_periods = [period for period in wanted if current[period] == run]
-            rows = _read_table(self.spark, f"{self.path}/runs/{run}/{table}")
-            parts.append(rows.where(F.col("period").isin(own_periods)))
-        return stack(*parts)
-
-    def markdown_folder(self, period: object) -> str:
-        return f"{self.path}/runs/{self.current_runs()[str(period)]}/markdown/{period}"
-
-    def new_run(self, period: Column) -> "ReportRun":
-        """Start a run whose rows belong to the given period."""
-        last = max((int(run.split(".")[0]) for run in self.current_runs().values()), default=0)
-        return ReportRun(self, f"{last + 1:06d}.{uuid.uuid4().hex[:8]}", period)
+        rows = stack(*self._parts(table, {period: current[period] for period in wanted}))
+        if not (amendments := self.amendments()):
+            return rows
+        latest = stack(*amendments).groupBy(*REPORT).agg(F.max("run").alias("latest"))
+        is_current = F.col("run") == F.coalesce("latest", "run")
+        return rows.join(splittable(latest), REPORT, "left").where(is_current).select(rows.columns)
+
+    def _parts(self, table: str, runs_by_period: Mapping[str, list[str]]) -> list[DataFrame]:
+        periods_by_run = defaultdict(list)
+        for period, runs in runs_by_period.items():
+            for run in runs:
+                periods_by_run[run].append(period)
+        return [
+            _read_table(self.spark, f"{self.path}/runs/{run}/{table}")
+            .where(F.col("period").isin(periods))
+            .withColumn("run", F.lit(run))
+            for run, periods in periods_by_run.items()
+        ]
 
 
 class ReportRun:
@@ -69,7 +112,8 @@ class ReportRun:
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Write a table and return it as read back, for later steps to build on."""
         path = f"{self._path}/{table}"
-        rows = rows.withColumn("period", self._period)
+        if "period" not in rows.columns:
+            rows = rows.withColumn("period", self._period)
         rows.write.partitionBy("period").parquet(path)
         filesystem.create_file(self.spark, f"{path}/_SCHEMA", rows.schema.json())
         return self.read(table)
@@ -102,7 +146,8 @@ class ReportRun:
         if periods is None:
             written = filesystem.find(self.spark, self._path, "*/period=*")
             periods = {name.removeprefix("period=") for _, name in written}
-            periods |= set(self.folder.current_runs())
+            if not self._name.endswith(_AMENDS):
+                periods |= set(self.folder.current_runs())
         for period in set(periods):
             filesystem.create_file(self.spark, f"{self.folder.path}/periods/{period}/{self._name}")
 

@@ -8,33 +8,53 @@ the gap and records those ids before it looks for new sessions, so none is lost
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonbook.keys import EVENT
+from seasonbook.operators.rows import stack
 from seasonbook.operators.uploads import PAYLOAD_SCHEMA
 from seasonbook.sources.tables import SCHEMAS
 from seasonbook.stores.batches import AppendOnceTable, Batch, BatchTable
 
-_ADOPTED = "adopted"
 _OUTBOX_SCHEMA = f"{SCHEMAS['sync_ledger']}, start_local TIMESTAMP_NTZ, payload {PAYLOAD_SCHEMA}"
+_REDELIVERY_SCHEMA = f"{_OUTBOX_SCHEMA}, failures BIGINT, last_attempt_id BIGINT"
+
+
+class Ledger:
+    """The events that the sync is done with.
+
+    Those `sent` have gone to the outbox. Only those `confirmed` are known to have reached the
+    service; the others are delivered again if their upload fails.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.sent = AppendOnceTable(spark, f"{path}/ledger", EVENT, SCHEMAS["sync_ledger"])
+        self.confirmed = AppendOnceTable(spark, f"{path}/confirmed", EVENT, SCHEMAS["sync_ledger"])
+
+    def read(self) -> DataFrame:
+        return self.sent.read().union(self.confirmed.read()).distinct()
 
 
 class SyncState:
-    """The tables below one folder. The ledger is empty until something is written to it."""
+    """The tables below one folder. Each is empty until something is written to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.ledger = AppendOnceTable(spark, f"{path}/ledger", EVENT, SCHEMAS["sync_ledger"])
+        self.ledger = Ledger(spark, path)
         self.quarantine = AppendOnceTable(spark, f"{path}/quarantine", ["page_id", "entry_no"])
         self.outbox = BatchTable(spark, f"{path}/outbox", _OUTBOX_SCHEMA, file_format="json")
+        self.redeliveries = BatchTable(
+            spark, f"{path}/redeliveries", _REDELIVERY_SCHEMA, file_format="json"
+        )
+        self.listing = BatchTable(spark, f"{path}/listing", file_format="json")
 
     def adopt(self, earlier_ledger: DataFrame) -> None:
-        """Start from the events that were uploaded before; only the first call has an effect."""
-        if not self.ledger.has_batch(_ADOPTED):
-            self.ledger.add(earlier_ledger.select(*EVENT), _ADOPTED)
+        """Take note of events that were uploaded by other means; known ones change nothing."""
+        self.ledger.confirmed.add(earlier_ledger.select(*EVENT), "adopted")
 
-    def synced(self) -> DataFrame:
-        """The events that must not be sent again, including any that are not recorded yet."""
-        unrecorded = self.outbox.read_batches(self._unrecorded()).select(*EVENT)
-        return self.ledger.read().unionByName(unrecorded)
+    def synced(self, events: DataFrame) -> DataFrame:
+        """At least those of the events that must not be sent again, recorded yet or not."""
+        recorded = (table.read_for(events) for table in (self.ledger.sent, self.ledger.confirmed))
+        unrecorded = (self.outbox.read_batches([batch]) for batch in self._unrecorded())
+        return stack(*recorded, *unrecorded).select(*EVENT)
 
     def send(self, payloads: DataFrame) -> None:
         """Write payloads to the outbox, and then record their ids."""
@@ -45,11 +65,11 @@ class SyncState:
     def record_sent(self) -> None:
         """Bring the ledger up to date with the ids that are actually in the outbox."""
         for batch in self._unrecorded():
-            self.ledger.add(self.outbox.read_batches([batch]).select(*EVENT), _receipt(batch))
+            self.ledger.sent.add(self.outbox.read_batches([batch]).select(*EVENT), _receipt(batch))
 
     def _unrecorded(self) -> list[Batch]:
-        last = self.outbox.batches()[-1:]
-        return [batch for batch in last if not self.ledger.has_batch(_receipt(batch))]
+        last = self.outbox.last_batch()
+        return [last] if last and not self.ledger.sent.has_batch(_receipt(last)) else []
 
 
 def _receipt(batch: Batch) -> str:

@@ -1,7 +1,6 @@
 """A sink that turns each row into a UTF-8 file with a name of its own, written by the executors."""
 
 import posixpath
-import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -14,21 +13,20 @@ from pyspark.sql import functions as F
 def write_text_files(files: DataFrame, folder_uri: str) -> int:
     """Write rows of a relative `path` and its `text` below a folder, and return their number.
 
-    A file gets its name only when it is complete, so a retried or killed task does no harm.
+    A retried task writes its files again, so the folder is complete once this returns, and must not
+    be shown to readers before.
     """
     arrow_uri = quote(folder_uri.replace("s3a://", "s3://", 1), safe=":/@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(arrow_uri)
-        attempt = uuid.uuid4().hex
         for batch in batches:
             paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
             for parent in set(map(posixpath.dirname, paths)):
                 system.create_dir(parent)
             for path, text in zip(paths, batch["text"]):
-                with system.open_output_stream(f"{path}.{attempt}") as stream:
+                with system.open_output_stream(path) as stream:
                     stream.write(text.as_buffer())
-                system.move(f"{path}.{attempt}", path)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = files.select("path", "text").mapInArrow(write, "files BIGINT")

@@ -20,6 +20,7 @@ from seasonbook.operators.totals import volume
 from seasonbook.stores.activity_store import ActivityStore
 from seasonbook.stores.batches import UpsertTable
 from seasonbook.streaming.runner import LiveTable, start_stream
+from seasonbook.workspace import materialize
 
 
 def _upsert_changes(rows: DataFrame, keys: list[str], folder: str, every: str | None) -> LiveTable:
@@ -96,8 +97,9 @@ def live_consistency(log: DataFrame, folder: str, every: str | None = None) -> L
 
     def publish_changes(touched: DataFrame, _: int) -> None:
         # Any new active day lowers `rest_days`, so an unchanged count means that nothing changed.
-        changed = touched.join(table.read(), [*ATHLETE_YEAR, "rest_days"], "left_anti")
-        table.merge(changed)
+        touched = materialize(touched, "touched")
+        published = table.read_for(touched)
+        table.merge(touched.join(published, [*ATHLETE_YEAR, "rest_days"], "left_anti"))
 
     return start_stream(figures, folder, table, publish_changes, every)
 
@@ -105,4 +107,9 @@ def live_consistency(log: DataFrame, folder: str, every: str | None = None) -> L
 def live_activity_store(exports: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """An `ActivityStore` in which each athlete-year follows its newest valid export."""
     store = ActivityStore(exports.sparkSession, f"{folder}/store")
-    return start_stream(exports, folder, store, lambda arrived, _: store.refresh(arrived), every)
+
+    def refresh(arrived: DataFrame, _: int) -> None:
+        store.compact_if_needed()
+        store.refresh(arrived)
+
+    return start_stream(exports, folder, store, refresh, every)

@@ -2,11 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from seasonbook import filesystem
 from seasonbook.session import build_session
 from tests.building import write_tables
 from tests.odd_tables import odd_tables
+from tests.plan_checks import checking_plans
 from tests.stopping import stoppable
 
 
@@ -17,6 +19,14 @@ def stoppable_commits():
         yield
 
 
+@pytest.fixture(scope="session", autouse=True)
+def checked_writes():
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, method, checking_plans(getattr(DataFrameWriter, method)))
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -36,6 +46,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

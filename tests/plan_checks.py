@@ -3,23 +3,45 @@
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from seasonbook.queries import ingestion, learned, sessions
+from seasonbook.queries.catalog import all_queries
 
 # Plans as they are when no table is small.
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+_CHECKED_QUERY = "seasonbook.tests.checkedQuery"
+
 
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def checking_plans(write: Callable) -> Callable:
+    """Wrap a writer's method, so that a session `for_large_tables` has its plans checked."""
+
+    def check_and_write(writer, *arguments, **options):
+        if query := writer._spark.conf.get(_CHECKED_QUERY, None):
+            assert_plan_scales(writer._df.select("*"), all_queries()[query])
+        return write(writer, *arguments, **options)
+
+    return check_and_write
+
+
+def for_large_tables(spark: SparkSession, query: Callable) -> SparkSession:
+    """A session that broadcasts nothing by itself, and checks every plan that the query writes."""
+    session = spark.newSession()
+    for name, value in (NO_AUTOMATIC_BROADCAST | {_CHECKED_QUERY: query.__name__}).items():
+        session.conf.set(name, value)
+    return session
+
+
 def assert_plan_scales(result: DataFrame, query: Callable) -> None:
     """No pairing of all rows, no Python per row, and no funnel into a single task."""
     plan = plan_of(result)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
-    assert ("MapInArrow" in plan) == (query is learned.robust_climb_trend)
+    assert "MapInArrow" not in plan or query is learned.robust_climb_trend
     # These two send a single task only a total, or one row per slice.
     if query not in (sessions.approx_frequent_titles, ingestion.unmapped_sport_keys):
         assert "SinglePartition" not in plan

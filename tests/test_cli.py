@@ -6,7 +6,7 @@ import pytest
 from seasonbook.cli import main
 from seasonbook.queries.catalog import all_queries
 from seasonbook.sources.tables import read_table
-from tests.building import element, entry, page, write_tables
+from tests.building import add_file, element, entry, page, reply, write_tables
 from tests.two_seasons import TWO_SEASONS
 
 MARCH = ["--start", "2025-03-01", "--end", "2025-03-31"]
@@ -17,6 +17,7 @@ def run(spark, tmp_path, capsys):
     given = {
         "activity_log": TWO_SEASONS,
         "calendar_pages": [page(entry("e"))],
+        "upload_results": [reply("e", 500)],
         "athlete_settings": [{"athlete_id": 1, "time_zone": "Asia/Tokyo"}],
     }
     folders = ["--data", write_tables(tmp_path / "in", given), "--output", str(tmp_path / "out")]
@@ -49,6 +50,16 @@ def test_sync(run):
     assert "02.03.2025 03:00" in run("sync", *MARCH, "--dry-run", "--athlete-settings")
     assert run("sync", *MARCH).startswith("1 sessions")
     assert run("sync", *MARCH).startswith("0 sessions")
+    assert run("redeliver").startswith("1 failed uploads")
+
+
+def test_a_dry_run_lists_every_session_with_its_whole_title(run, tmp_path):
+    title = "Training " + "with a long title " * 5
+    add_file(tmp_path / "in", "calendar_pages", [page(*(entry(f"{n}", title) for n in range(30)))])
+    summary, folder = run("sync", *MARCH, "--dry-run").splitlines()[-1].split(" explained in ")
+    lines = [line for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()]
+    assert summary.startswith("31 sessions") and len(lines) == 31
+    assert sum(json.loads(line)["summary"] == title for line in lines) == 30
 
 
 def test_a_query_can_be_saved(spark, run, tmp_path):

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from seasonbook.plans.file_import import file_quarantine
 from seasonbook.queries import ingestion
 from seasonbook.sources import calendar, exports, ledger, stress, weights
 from seasonbook.stores.activity_store import ActivityStore
@@ -74,6 +75,15 @@ def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "name", ['{"x": {"a": 1, "a": 2}, "duration": 7}', '[{"x": {"a": 1, "a": 2}}]']
+)
+def test_repeated_keys_inside_a_field_cost_only_that_field(spark, name):
+    body = f'[{{"activityName": {name}, "calories": 1}}, {{"calories": 2}}]'
+    activities = exports.read_activities(frame(spark, "activity_exports", [export(body)]))
+    assert rows_of(activities, "calories", "duration") == [(1, None), (2, None)]
+
+
 def test_readers_set_unusable_input_aside(spark, tmp_path):
     given = {
         "activity_exports": [export("[{", export_id=1), export([element()])] * 2,
@@ -83,7 +93,7 @@ def test_readers_set_unusable_input_aside(spark, tmp_path):
     for _ in range(2):
         assert ingestion.read_activity_exports(spark, data_dir, out).count() == 1
         assert rows_of(ingestion.read_calendar_events(spark, data_dir, out), "entry_no") == [(1,)]
-    assert rows_of(ActivityStore(spark, out).quarantine.read(), "export_id", "body") == [(1, "[{")]
+    assert rows_of(ActivityStore(spark, out).quarantine(), "export_id", "body") == [(1, "[{")]
     assert rows_of(SyncState(spark, out).quarantine.read(), "entry_no", "reason") == [(0, "no_id")]
 
 
@@ -98,14 +108,27 @@ def test_export_files(spark, tmp_path):
     assert rows_of(exports.read_activities(files), *shown) == [
         (7, 2024, 0, "Tür"), (7, 2024, 1, None)
     ]
-    assert rows_of(exports.invalid_exports(files), "athlete_id", "verdict") == [(8, "malformed")]
+    assert rows_of(exports.invalid_exports(files), "athlete_id", "verdict") == [
+        (8, "blank"),
+        (8, "malformed"),
+    ]
 
 
 def test_page_files(spark, tmp_path):
     times = {"start": {"dateTime": "2025-03-01T19:00:00+01:00"}, "end": {"date": "2025-03-02"}}
     save(tmp_path, "athlete_id=7/1.json", {"nextPageToken": "t", "items": [{"id": "e", **times}]})
     save(tmp_path, "athlete_id=7/2.json", {"pageToken": "t", "kind": "events"})
-    pages = calendar.read_page_files(spark, str(tmp_path))
+    save(tmp_path, "athlete_id=7/cut off.json", '{"items": [{"id": "lost"}')
+    save(tmp_path, "athlete_id=7/empty file.json", "")
+    save(tmp_path, "athlete_id=7/error.json", {"error": {"code": 503}})
+    save(tmp_path, "athlete_id=7/shape.json", {"items": "none"})
+    pages, broken = calendar.read_page_files(spark, str(tmp_path))
+    assert {Path(file).name: reason for file, reason in rows_of(broken, "file", "reason")} == {
+        "cut%20off.json": "malformed",
+        "empty%20file.json": "blank",
+        "error.json": "wrong_shape",
+        "shape.json": "wrong_shape",
+    }
     assert pages.dtypes == frame(spark, "calendar_pages", []).dtypes
     assert rows_of(pages, "page_token", "next_page_token") == [("t", None), (None, "t")]
     assert rows_of(
@@ -119,7 +142,8 @@ def test_weight_files(spark, tmp_path):
     responses = [{"weight": 81500.0}, {"weight": "79.5"}, {"weight": None}, {}, "none", None]
     for day, average in enumerate(responses, 1):
         save(tmp_path, f"athlete_id=7/weigh_date=2025-03-0{day}/r.json", {"totalAverage": average})
-    files = weights.read_weight_files(spark, str(tmp_path))
+    files, broken = weights.read_weight_files(spark, str(tmp_path))
+    assert rows_of(broken, "reason") == [("wrong_shape",)]
     assert files.dtypes == frame(spark, "weight_days", []).dtypes
     assert by_key(weights.daily_weights(files), "weigh_date", "weight_kg") == {
         date(2025, 3, 1): 81.5,
@@ -128,11 +152,12 @@ def test_weight_files(spark, tmp_path):
 
 
 def test_stress_files(spark, tmp_path):
-    points = [[1500, 30], [2000, -1], [3000], [4000, None], None, [5000, 40, 9]]
+    points = [[1500, 30], [2000, -1], [3000], [4000, None], None, "gap", [5000, 40, "MEASURED"]]
     save(tmp_path, "athlete_id=7/sample_date=2025-03-01/r.json", {"stressValuesArray": points})
     save(tmp_path, "athlete_id=7/sample_date=2025-03-02/r.json", {"stressValuesArray": points[:1]})
     save(tmp_path, "athlete_id=7/sample_date=2025-03-03/r.json", "<html>")
-    files = stress.read_stress_files(spark, str(tmp_path))
+    files, broken = stress.read_stress_files(spark, str(tmp_path))
+    assert rows_of(broken, "reason") == [("malformed",)]
     samples = stress.stress_samples(files)
     assert files.dtypes == frame(spark, "stress_days", []).dtypes
     assert rows_of(samples, "sample_ts", "score", "sample_date") == [
@@ -141,6 +166,17 @@ def test_stress_files(spark, tmp_path):
     ]
 
 
+def test_downloads_are_warned_about_or_quarantined(spark, tmp_path, caplog):
+    day = "in/weight_days/athlete_id=7/weigh_date=2025-03-01"
+    save(tmp_path, f"{day}/a.json", {"totalAverage": {"weight": "n/a"}})
+    save(tmp_path, f"{day}/b.json", '{"totalAverage": {"weight": 80}} trailing')
+    out, downloads = str(tmp_path / "out"), str(tmp_path / "in")
+    warnings = ingestion.unusable_response_warnings(spark, "unused", out, downloads)
+    assert rows_of(warnings, "reason", "day_covered") == [("unreadable_weight", False)]
+    assert rows_of(file_quarantine(spark, out).read(), "reason") == [("malformed",)]
+    assert "1 unusable responses" in caplog.text
+
+
 def test_ledger_files(spark, tmp_path):
     save(tmp_path, "athlete_id=7/ids.json", ["a", "b"])
     save(tmp_path, "athlete_id=8/ids.json", [])

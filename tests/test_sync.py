@@ -1,13 +1,33 @@
 import json
+import re
 from datetime import date
 
 import pytest
 
-from seasonbook.operators.sessions import find_sessions
+from seasonbook.operators.sessions import SyncRange, events_in_range, find_sessions
 from seasonbook.plans.session_sync import Estimator, sync_sessions
+from seasonbook.plans.upload_replies import redeliver
+from seasonbook.queries import live
+from seasonbook.queries import sessions as queries
+from seasonbook.queries.dataset import Dataset
 from seasonbook.sources.calendar import listed_events
 from seasonbook.stores.sync_state import SyncState
-from tests.building import entry, frame, page, rows_of, series, stress, synced, utc, weight
+from tests.building import (
+    add_file,
+    by_key,
+    entry,
+    frame,
+    page,
+    reply,
+    rows_of,
+    series,
+    stress,
+    synced,
+    utc,
+    weight,
+    write_tables,
+)
+from tests.plan_checks import plan_of
 from tests.stopping import stopped_before_commit
 
 MARCH = {"start": date(2025, 3, 1), "end": date(2025, 3, 31)}
@@ -38,7 +58,7 @@ def sync(spark, state):
     pages = frame(spark, "calendar_pages", [page(*ENTRIES)] * 2)
     earlier = frame(spark, "sync_ledger", synced("uploaded"))
     return lambda **options: sync_sessions(
-        pages, estimator, state, earlier_ledger=earlier, **options
+        listed_events(pages), estimator, state, earlier_ledger=earlier, **options
     )
 
 
@@ -66,10 +86,10 @@ def test_the_payload_as_it_lies_in_the_outbox(sync, tmp_path):
 
 
 def test_each_run_sends_only_what_is_new(sync, state):
-    assert ids(sync(**MARCH)) == ["game", "practice"]
-    assert ids(sync(**MARCH)) == []
+    assert ids(sync(**MARCH).sessions) == ["game", "practice"]
+    assert ids(sync(**MARCH).sessions) == []
     assert len(state.outbox.batches()) == 1
-    assert ids(sync(start=date(2025, 3, 15), end=date(2025, 4, 15))) == ["april"]
+    assert ids(sync(start=date(2025, 3, 15), end=date(2025, 4, 15)).sessions) == ["april"]
     assert ids(state.outbox.read()) == ["april", "game", "practice"]
     assert ids(state.ledger.read()) == ["april", "game", "practice", "uploaded"]
     assert rows_of(state.quarantine.read(), "event_id", "reason") == [
@@ -79,10 +99,10 @@ def test_each_run_sends_only_what_is_new(sync, state):
 
 
 def test_a_dry_run_writes_nothing_and_foretells_the_real_run(sync, tmp_path):
-    planned = rows_of(sync(dry_run=True, **MARCH))
+    planned = rows_of(sync(dry_run=True, **MARCH).listing())
     assert list(tmp_path.iterdir()) == []
-    assert planned == rows_of(sync(**MARCH))
-    assert ids(sync(dry_run=True, **MARCH)) == []
+    assert planned == rows_of(sync(**MARCH).listing())
+    assert ids(sync(dry_run=True, **MARCH).sessions) == []
 
 
 def test_a_stop_before_the_outbox_records_nothing(sync, state):
@@ -100,7 +120,7 @@ def test_a_stop_between_outbox_and_ledger_repeats_nothing(sync, state):
     assert (ids(state.outbox.read()), ids(state.ledger.read())) == (
         ["game", "practice"], ["uploaded"]
     )
-    assert ids(sync(dry_run=True, **MARCH)) == []
+    assert ids(sync(dry_run=True, **MARCH).sessions) == []
     sync(**MARCH)
     assert ids(state.outbox.read()) == ["game", "practice"]
     assert ids(state.ledger.read()) == ["game", "practice", "uploaded"]
@@ -122,3 +142,64 @@ def test_a_run_looks_only_at_the_responses_around_its_sessions(spark):
     near = estimator.around(sessions)
     assert [str(day) for (day,) in rows_of(near.weight_responses, "weigh_date")] == days[1:4]
     assert rows_of(near.stress_responses, "sample_date") == [(date(2025, 3, 1),)]
+
+
+def test_files_are_landed_once_and_a_week_reads_only_its_periods(spark, state, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    old = {"calendar_pages": [page(entry("old", start="2024-03-01T18:00:00Z"))]}
+    data = Dataset(spark, write_tables(tmp_path / "the input", old))
+    data.landed_for_sync(state)
+    misdated = stress("1999-01-01", series("2025-03-01T19:00Z", 10, 80))
+    add_file(tmp_path / "the input", "calendar_pages", [page(entry("new"))])
+    add_file(tmp_path / "the input", "stress_days", [misdated])
+    entries, estimator = data.landed_for_sync(state)
+    assert ids(entries) == ["new", "old"]
+
+    week = events_in_range(entries, SyncRange.of(now=utc("2025-03-02")))
+    near = estimator.around(find_sessions(week)).stress_responses
+    for pruned in (week, near):
+        assert re.search(r"PartitionFilters: [^]]*period#\w+ >=", plan_of(pruned))
+    assert (ids(week), near.count()) == (["new"], 1)
+
+
+def test_a_failed_upload_is_offered_again_until_one_succeeds(spark, sync, state):
+    replies = []
+
+    def offers_after(*new: dict) -> dict:
+        replies.extend(new)
+        offers = redeliver(state, frame(spark, "upload_results", replies))
+        return by_key(offers, "event_id", "failures")
+
+    sync(**MARCH)
+    with stopped_before_commit("redeliveries"):
+        offers_after(reply("game", 500), reply("never sent", 500))
+    assert offers_after() == offers_after() == {"game": 1}
+    stored = state.outbox.read().where("event_id = 'game'")
+    assert rows_of(state.redeliveries.read(), *stored.columns) == rows_of(stored)
+    assert offers_after(reply("game", None, at="2025-01-01")) == {"game": 2}
+    assert offers_after(reply("game", 200), reply("game", 503, at="2025-12-01")) == {}
+    assert ids(state.redeliveries.read()) == ["game", "game"]
+    assert ids(state.ledger.confirmed.read()) == ["game", "uploaded"]
+
+
+def test_only_successes_are_recorded_and_nothing_leaves_the_ledger(spark, state, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {"sync_ledger": synced("old", "old")})
+    queries.record_upload_results(spark, data_dir, state.path)
+    replies = [reply("old", 500), reply("new", 200), reply("new", 201), reply("silent", None)]
+    add_file(tmp_path / "in", "upload_results", replies * 2)
+    add_file(tmp_path / "in", "sync_ledger", synced("added"))
+    with stopped_before_commit("confirmed"):
+        queries.record_upload_results(spark, data_dir, state.path)
+    assert ids(state.ledger.read()) == ["old"]
+    for _ in range(2):
+        report = queries.record_upload_results(spark, data_dir, state.path)
+        recorded = by_key(report, "event_id", "newly_recorded", "successes")
+        assert recorded == {"added": (False, 0), "new": (True, 2), "old": (False, 0)}
+
+
+def test_an_id_added_to_the_earlier_ledger_between_runs_is_not_streamed(spark, state, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {})
+    live.stream_session_sync(spark, data_dir, state.path)
+    add_file(tmp_path / "in", "sync_ledger", synced("by hand"))
+    add_file(tmp_path / "in", "calendar_pages", [page(entry("by hand"), entry("new"))])
+    assert ids(live.stream_session_sync(spark, data_dir, state.path)) == ["new"]
