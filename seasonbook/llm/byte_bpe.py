@@ -32,6 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _BLOCK = "doc_ids ARRAY<BIGINT>, word_counts BINARY, positions BINARY, words ARRAY<STRING>"
 _WORDS_PER_OUTPUT_BATCH = 1 << 18
+_NO_WORDS = pack(np.empty(0, np.int32))
 
 Ranks = Mapping[bytes, int]
 
@@ -109,7 +110,7 @@ def encode_documents(
     encoded_slots = functools.reduce(DataFrame.union, passes)
     return (
         blocks.drop("words")
-        .join(encoded_slots, "block")
+        .join(encoded_slots, "block", "left")
         .mapInArrow(_reassemble, "doc_id BIGINT, ids ARRAY<INT>")
     )
 
@@ -172,7 +173,8 @@ def _ids_by_slot(slots: pa.Table) -> pa.Table:
 
 def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in (row for batch in batches for row in batch.to_pylist()):
-        ids_of_slot = _lists(unpack(block["id_counts"]), pa.array(unpack(block["slot_ids"])))
+        id_counts, slot_ids = (unpack(block[it] or _NO_WORDS) for it in ("id_counts", "slot_ids"))
+        ids_of_slot = _lists(id_counts, pa.array(slot_ids))
         positions = unpack(block["positions"])
         documents = zip(block["doc_ids"], unpack(block["word_counts"]).tolist())
         for batch in batches_by_size(documents, lambda row: row[1] + 1, _WORDS_PER_OUTPUT_BATCH):
