@@ -56,10 +56,15 @@ class Dataset:
     def estimator(self) -> Estimator:
         return Estimator(self.table("weight_days"), self.table("stress_days"))
 
-    def landed_for_sync(self, state: SyncState) -> tuple[DataFrame, Estimator]:
-        """The entries and an estimator, both on copies that are filed by time beside `state`."""
-        source = (self.spark, self.folder, f"{state.path}/inputs")
-        entries, stress = run_together(
-            self.spark, lambda: landed_entries(*source), lambda: landed_stress(*source)
+    def landed_estimator(self, state: SyncState) -> Estimator:
+        """An estimator on a copy of the stress that is filed by time beside `state`."""
+        stress = landed_stress(self.spark, self.folder, state.inputs)
+        return Estimator(self.table("weight_days"), stress)
+
+    def landed_for_sync(self, state: SyncState) -> list[DataFrame | Estimator]:
+        """The entries, filed in the same way, and the `landed_estimator`."""
+        return run_together(
+            self.spark,
+            lambda: landed_entries(self.spark, self.folder, state.inputs),
+            lambda: self.landed_estimator(state),
         )
-        return entries, Estimator(self.table("weight_days"), stress)

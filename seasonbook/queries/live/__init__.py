@@ -7,6 +7,7 @@ ended, which releases these; on a schedule, pass `input_ended=False`.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -27,11 +28,12 @@ def stream_session_sync(
     """Send each session to the outbox when it is first listed, and return what was sent."""
     data = Dataset(spark, data_dir)
     state = SyncState(spark, output_dir or new_folder(spark, "sync"))
-    last_fetch, _ = run_together(
-        spark, lambda: _last_fetch(data, input_ended), lambda: state.adopt(data.ledger())
+    estimator = partial(data.landed_estimator, state)
+    last_fetch, *_ = run_together(
+        spark, lambda: _last_fetch(data, input_ended), lambda: state.adopt(data.ledger()), estimator
     )
     pages = data.stream("calendar_pages", files_per_batch)
-    live = calendar.incremental_sync(pages, data.estimator, state, last_fetch=last_fetch)
+    live = calendar.incremental_sync(pages, estimator, state, last_fetch=last_fetch)
     sent = live.drain(input_ended)
     figures = sent["payload"]["summaryDTO"]
     return sent.select(

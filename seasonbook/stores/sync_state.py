@@ -38,6 +38,7 @@ class SyncState:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self.inputs = f"{path}/inputs"
         self.ledger = Ledger(spark, path)
         self.quarantine = AppendOnceTable(spark, f"{path}/quarantine", ["page_id", "entry_no"])
         self.outbox = BatchTable(spark, f"{path}/outbox", _OUTBOX_SCHEMA, file_format="json")
