@@ -13,9 +13,12 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def sql_definition(query: Callable) -> str | None:
     """A query's definition as one self-contained statement, or `None` if it has none."""
-    if query.__name__ not in _FILES:
-        return None
-    *used, (_, body) = _with_dependencies(query.__name__).items()
+    return named_definition(query.__name__) if query.__name__ in _FILES else None
+
+
+def named_definition(name: str) -> str:
+    """The definition in `<name>.sql`, together with all that it builds on."""
+    *used, (_, body) = _with_dependencies(name).items()
     views = ",\n".join(f"{name} AS (\n{sql})" for name, sql in used)
     return f"WITH {views}\nSELECT * FROM (\n{body})" if used else body
 
