@@ -6,19 +6,21 @@ reach the threshold are tiled, and none that does reach it is lost.
 """
 
 import functools
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonbook.llm.batching import map_rows
 from seasonbook.llm.documents import KEY, document_key, texts_of, without_documents
 from seasonbook.llm.tiling import greedy_tiles, tokenize, window_hashes
-from seasonbook.operators.lookups import salted_join
+from seasonbook.operators.lookups import salted_join, with_group_values
 from seasonbook.workspace import materialize, scratch_tables
 
 _FILTER_BITS = 26
+_COMMON_ITEMS = 8
 _LEAKS = """
     doc_key BIGINT, text_key BIGINT, item_id BIGINT, coverage DOUBLE,
     tiles ARRAY<STRUCT<item_start: INT, document_start: INT, length: INT>>"""
@@ -39,16 +41,14 @@ def find_leaks(
     )
     with scratch_tables(documents.sparkSession, "decontamination") as store:
         items = store(distinct_items.withColumn("item", F.monotonically_increasing_id()), "items")
-        item_seeds = store(_item_seeds(items, min_match), "item-seeds")
-        hits = store(_document_seeds(documents, _seed_filter(item_seeds), min_match), "hits")
-
-        seeded = F.transform("starts", lambda start: F.sequence(start, start + min_match - 1))
-        seeded_share = F.size(F.array_distinct(F.flatten(seeded))) / F.col("item_tokens")
+        all_seeds = store(_item_seeds(items, min_match), "item-seeds")
+        seeds = store(_without_common_seeds(all_seeds, min_coverage), "telling-seeds")
+        hits = store(_document_seeds(documents, _seed_filter(seeds), min_match), "hits")
         candidates = store(
-            salted_join(hits, item_seeds, ["seed"], KEY)
-            .groupBy(*KEY, "item", "item_tokens")
-            .agg(F.flatten(F.collect_set("starts")).alias("starts"))
-            .where(seeded_share >= min_coverage)
+            salted_join(hits, seeds, ["seed"], KEY)
+            .groupBy(*KEY, "item", "item_tokens", "presumed")
+            .agg(F.flatten(F.collect_set("covers")).alias("covers"))
+            .where(_share_of_item(F.concat("covers", "presumed")) >= min_coverage)
             .select(*KEY, "item"),
             "candidates",
         )
@@ -94,17 +94,42 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) ->
 
 
 def _item_seeds(items: DataFrame, min_match: int) -> DataFrame:
+    """Each item's distinct seeds, with the positions of the tokens that each `covers`."""
+
     def seeds(rows: Iterator[tuple]) -> Iterator[tuple]:
         for item, text in rows:
-            tokens, starts = tokenize(text), {}
+            tokens, covers = tokenize(text), defaultdict(set)
             for start, seed in enumerate(window_hashes(tokens, min_match).view(np.int64).tolist()):
-                starts.setdefault(seed, []).append(start)
-            yield from ((seed, item, len(tokens), places) for seed, places in starts.items())
+                covers[seed].update(range(start, start + min_match))
+            yield from ((seed, item, len(tokens), sorted(it)) for seed, it in covers.items())
 
-    schema = "seed BIGINT, item BIGINT, item_tokens INT, starts ARRAY<INT>"
+    schema = "seed BIGINT, item BIGINT, item_tokens INT, covers ARRAY<INT>"
     return map_rows(items.select("item", "item_text"), seeds, schema)
 
 
+def _without_common_seeds(seeds: DataFrame, min_coverage: float) -> DataFrame:
+    """Keep wording that many items share, such as a prompt, from pairing a document with them all.
+
+    Its tokens are `presumed` to be in every document instead. That stops short of the threshold, so
+    a leak still has to show in one of the remaining seeds.
+    """
+    of_item = Window.partitionBy("item")
+    common = F.when(F.col("items") > _COMMON_ITEMS, F.col("covers"))
+    so_far = F.flatten(F.collect_list(common).over(of_item.orderBy(F.desc("items"), "seed")))
+    spared = F.when(_share_of_item(so_far) < min_coverage, common)
+    return (
+        with_group_values(seeds, ["seed"], [F.count("*").alias("items")], ["item"])
+        .withColumn("spared", spared)
+        .withColumn("presumed", F.array_distinct(F.flatten(F.collect_list("spared").over(of_item))))
+        .where(F.col("spared").isNull())
+        .drop("items", "spared")
+    )
+
+
+def _share_of_item(positions: Column) -> Column:
+    return F.size(F.array_distinct(positions)) / F.col("item_tokens")
+
+
 def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
     """A bit set of the seeds' leading bits: 8 MB for any benchmark, and looser for a huge one."""
     bytes_set = (

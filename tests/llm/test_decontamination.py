@@ -73,6 +73,19 @@ def test_reordered_and_restyled_items_are_caught_and_fragments_are_not(spark):
     assert reordered.tiles == [(0, 22, 10), (10, 11, 10), (20, 32, 10), (30, 0, 10)]
 
 
+def test_wording_that_many_items_share_still_counts_towards_their_coverage(spark):
+    short, long = prose("short prompt", 12), prose("long prompt", 24)
+    items = [(n, f"{short if n < 20 else long} {prose(n, 20)}") for n in range(40)]
+    texts = [short, f"{prose(3, 4)} xx {short}", long]
+    benchmark = table(spark, items, SCHEMAS["benchmark"])
+    flags = flag_contamination(documents(spark, enumerate(texts)), benchmark)
+    assert sorted(flags.select("doc_id", "n_items", "item_id").collect()) == [
+        (0, 0, None),
+        (1, 1, 3),
+        (2, 20, 20),
+    ]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     benchmark = table(spark, [], SCHEMAS["benchmark"])
     flags = flag_contamination(documents(spark, [(1, prose(1, 30))]), benchmark)
