@@ -1,9 +1,11 @@
 """Ridge-penalised logistic regression on a bounded sample of sparse rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _MAX_STEPS = 200
 
@@ -17,11 +19,10 @@ class SparseRows(NamedTuple):
     shape: tuple[int, int]
 
     @classmethod
-    def of_features(cls, features: Sequence[Sequence[int]], width: int) -> Self:
-        """Rows that are 1 in the listed columns."""
-        rows = np.repeat(np.arange(len(features)), [len(row) for row in features])
-        columns = np.concatenate([[], *features]).astype(np.intp)
-        return cls(rows, columns, 1.0, (len(features), width))
+    def of_features(cls, features: pa.Array | pa.ChunkedArray, width: int) -> Self:
+        """Rows that are 1 in the columns that each list names."""
+        rows, columns = pc.list_parent_indices(features), pc.list_flatten(features).cast(pa.int64())
+        return cls(rows.to_numpy(), columns.to_numpy(), 1.0, (len(features), width))
 
     @classmethod
     def of_columns(cls, *columns: np.ndarray) -> Self:
@@ -40,7 +41,9 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def fit_logistic(matrix: SparseRows, targets: np.ndarray, penalty: float) -> np.ndarray:
+def fit_logistic(
+    matrix: SparseRows, targets: np.ndarray, penalty: float, start: np.ndarray | None = None
+) -> np.ndarray:
     """The weights of least penalised log loss, by Newton steps. Without rows they are zero."""
 
     def loss(weights: np.ndarray) -> float:
@@ -56,11 +59,11 @@ def fit_logistic(matrix: SparseRows, targets: np.ndarray, penalty: float) -> np.
         )
         return step, -gradient @ step
 
-    weights = np.zeros(matrix.shape[1])
+    weights = np.zeros(matrix.shape[1]) if start is None else start
     for _ in range(_MAX_STEPS):
         current = loss(weights)
         step, expected_gain = newton_step(weights)
-        if expected_gain <= 1e-6 * (1 + current):
+        if expected_gain <= 1e-4 * (1 + current):
             return weights
         while loss(weights + step) > current:
             step /= 2

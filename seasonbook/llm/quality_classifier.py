@@ -8,14 +8,18 @@ teaches nothing. The final score combines the two calibrated views.
 
 import dataclasses
 import functools
+import itertools
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from seasonbook.llm import quality_views
 from seasonbook.llm.batching import BATCH_BYTES, batches_by_size, limit_arrow_batches, map_rows
@@ -29,7 +33,18 @@ from seasonbook.workspace import scratch_tables
 CRITERIA = {"quality": "quality = 1", "safety": "toxic = 0"}
 
 _FEATURES = "doc_key BIGINT, text_key BIGINT, content ARRAY<INT>, page ARRAY<INT>"
-_LESSON = "criterion STRING, pupil STRING, label BOOLEAN"
+_NUMBERS = pa.list_(pa.int32())
+_LESSONS = pa.schema(
+    {
+        "criterion": pa.string(),
+        "pupil": pa.string(),
+        "label": pa.bool_(),
+        "quota": pa.int32(),
+        "margin": pa.float64(),
+        "text_key": pa.int64(),
+        "features": _NUMBERS,
+    }
+)
 _LONGEST_WORD_BYTES = 64
 
 
@@ -54,15 +69,17 @@ class CoTraining:
 
 @dataclass(frozen=True)
 class TwoViewClassifier:
-    """Per view the weights that give calibrated log odds, and the weights that combine them."""
+    """Each view's weights and calibration, and the weights that combine their log odds."""
 
-    views: Mapping[str, np.ndarray]
+    weights: Mapping[str, np.ndarray]
+    calibrations: Mapping[str, np.ndarray]
     combination: np.ndarray
 
-    def log_odds(self, view: str, features: Sequence[Sequence[int]]) -> np.ndarray:
-        return SparseRows.of_features(features, len(self.views[view])).times(self.views[view])
+    def log_odds(self, view: str, features: pa.Array) -> np.ndarray:
+        weights, (offset, slope) = self.weights[view], self.calibrations[view]
+        return offset + slope * SparseRows.of_features(features, len(weights)).times(weights)
 
-    def probability(self, features: Mapping[str, Sequence[Sequence[int]]]) -> np.ndarray:
+    def probability(self, features: pa.RecordBatch) -> np.ndarray:
         opinions = (self.log_odds(view, features[view]) for view in VIEWS)
         return sigmoid(SparseRows.of_columns(*opinions).times(self.combination))
 
@@ -87,10 +104,9 @@ class QualityModel:
         @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in names) + ", kept BOOLEAN")
         def judge(texts: pa.Array, metadata: pa.Array) -> pa.Array:
             texts = texts.to_pylist()
-            features = {
-                CONTENT: [content_view(text, self.vocabulary) for text in texts],
-                PAGE: list(map(page_view, texts, metadata.to_pylist())),
-            }
+            content = [content_view(text, self.vocabulary) for text in texts]
+            page = list(map(page_view, texts, metadata.to_pylist()))
+            features = pa.record_batch({CONTENT: content, PAGE: page})
             scores = [each.probability(features) for each in self.classifiers.values()]
             kept = np.min(scores, axis=0) >= threshold
             return pa.StructArray.from_arrays([*scores, kept], [*names, "kept"])
@@ -131,20 +147,18 @@ def co_train(
         vocabulary = _telling_words(word_counts, training, list(criteria), settings)
         features = store(_describe(corpus, vocabulary), "features")
 
-        sample = features.join(labelled.drop("doc_key"), "text_key")
-        sample = first_rows(sample, ["calibrates"], ["text_key"], settings.max_labelled)
-        sample = sample.toArrow().sort_by("text_key")
+        chosen = first_rows(labelled, ["calibrates"], ["text_key"], settings.max_labelled)
+        sample = features.join(chosen, "text_key").toArrow().sort_by("text_key")
         unlabelled = features.join(labelled, "text_key", "left_anti")
 
         fit = functools.partial(_fit, sample, quality_views.view_widths(vocabulary), settings)
-        lessons = []
-        classifiers = {criterion: fit(criterion, lessons) for criterion in criteria}
+        lessons = _LESSONS.empty_table()
+        classifiers = {criterion: fit(criterion, lessons, {}) for criterion in criteria}
         for exchange in range(1, settings.exchanges + 1):
-            quota = exchange * settings.pseudo_labels
-            lessons = _surest(unlabelled, classifiers, settings.confidence, quota)
-            lessons = _in_class_proportions(lessons, sample, quota)
-            classifiers = {criterion: fit(criterion, lessons) for criterion in criteria}
-    taught = Counter((lesson.criterion, lesson.pupil) for lesson in lessons)
+            quotas = _class_quotas(sample, list(criteria), exchange * settings.pseudo_labels)
+            lessons = _surest(unlabelled, classifiers, settings.confidence, quotas)
+            classifiers = {name: fit(name, lessons, it.weights) for name, it in classifiers.items()}
+    taught = Counter(zip(lessons["criterion"].to_pylist(), lessons["pupil"].to_pylist()))
     return QualityModel(vocabulary, settings.metadata, classifiers, taught)
 
 
@@ -216,65 +230,63 @@ def _fit(
     widths: Mapping[str, int],
     settings: CoTraining,
     criterion: str,
-    lessons: Sequence[Row],
+    lessons: pa.Table,
+    earlier_weights: Mapping[str, np.ndarray],
 ) -> TwoViewClassifier:
     known = sample.filter(sample[criterion].is_valid())
-    calibrates = known["calibrates"].to_numpy()
+    calibrates = pc.field("calibrates")
     training, calibration = known.filter(~calibrates), known.filter(calibrates)
     # Platt's targets: as if each class had one more example of either kind.
     met = calibration[criterion].to_numpy()
     truth = np.where(met, (met.sum() + 1) / (met.sum() + 2), 1 / ((~met).sum() + 2))
 
-    views, opinions = {}, []
+    weights, calibrations, opinions = {}, {}, []
     for view in VIEWS:
-        taught = [it for it in lessons if (it.criterion, it.pupil) == (criterion, view)]
-        features = [*training[view].to_numpy(), *(it.features for it in taught)]
-        targets = np.array([*training[criterion].to_numpy(), *(it.label for it in taught)], float)
+        taught = lessons.filter((pc.field("criterion") == criterion) & (pc.field("pupil") == view))
+        features = pa.chunked_array(training[view].chunks + taught["features"].chunks, _NUMBERS)
+        targets = np.concatenate([training[criterion].to_numpy(), taught["label"].to_numpy()])
         matrix = SparseRows.of_features(features, widths[view])
-        weights = fit_logistic(matrix, targets, settings.penalty)
-
-        held_out = SparseRows.of_features(calibration[view].to_numpy(), widths[view])
-        raw = SparseRows.of_columns(held_out.times(weights))
-        offset, slope = fit_logistic(raw, truth, settings.penalty)
-        views[view] = slope * weights
-        views[view][0] += offset
-        opinions.append(held_out.times(views[view]))
+        weights[view] = fit_logistic(matrix, targets, settings.penalty, earlier_weights.get(view))
+
+        held_out = SparseRows.of_features(calibration[view], widths[view])
+        raw = SparseRows.of_columns(held_out.times(weights[view]))
+        calibrations[view] = fit_logistic(raw, truth, settings.penalty)
+        opinions.append(raw.times(calibrations[view]))
     combination = fit_logistic(SparseRows.of_columns(*opinions), truth, settings.penalty)
-    return TwoViewClassifier(views, combination)
+    return TwoViewClassifier(weights, calibrations, combination)
+
+
+def _class_quotas(sample: pa.Table, criteria: list[str], total: int) -> dict[tuple[str, bool], int]:
+    """Share pseudo-labels between the classes as the labels do, so the base rate cannot drift."""
+    return {
+        (criterion, label): math.ceil(total * count / pc.count(sample[criterion]).as_py())
+        for criterion in criteria
+        for label, count in Counter(sample[criterion].drop_null().to_pylist()).items()
+    }
 
 
 def _surest(
     unlabelled: DataFrame,
     classifiers: Mapping[str, TwoViewClassifier],
     confidence: float,
-    quota: int,
-) -> list[Row]:
+    quotas: Mapping[tuple[str, bool], int],
+) -> pa.Table:
     """Per criterion, view and class, the documents it is surest of, as its pupil sees them."""
 
-    def propose(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for batch in batches_by_size(rows, lambda row: 64 + len(row[1]), BATCH_BYTES // 2):
-            text_keys, *columns = zip(*sorted(batch))
-            features = dict(zip(VIEWS, columns))
-            for criterion, classifier in classifiers.items():
-                for teacher, pupil in (VIEWS, VIEWS[::-1]):
-                    log_odds = classifier.log_odds(teacher, features[teacher])
-                    for label, margins in ((True, log_odds), (False, -log_odds)):
-                        best = np.argsort(-margins, kind="stable")[:quota]
-                        for row in best[sigmoid(margins[best]) >= confidence]:
-                            lesson = (criterion, pupil, label, margins[row])
-                            yield *lesson, text_keys[row], features[pupil][row]
-
-    schema = f"{_LESSON}, margin DOUBLE, text_key BIGINT, features ARRAY<INT>"
-    proposals = map_rows(unlabelled.select("text_key", *VIEWS), propose, schema)
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for (criterion, label), quota in quotas.items():
+                for teacher, pupil in itertools.permutations(VIEWS):
+                    log_odds = classifiers[criterion].log_odds(teacher, batch[teacher])
+                    margins = log_odds if label else -log_odds
+                    best = np.lexsort([batch["text_key"].to_numpy(), -margins])[:quota]
+                    best = best[sigmoid(margins[best]) >= confidence]
+                    lesson = ([value] * len(best) for value in (criterion, pupil, label, quota))
+                    own = (batch[name].take(best) for name in ("text_key", pupil))
+                    yield pa.record_batch([*lesson, margins[best], *own], schema=_LESSONS)
+
+    proposals = unlabelled.mapInArrow(propose, from_arrow_schema(_LESSONS))
     groups, order = ["criterion", "pupil", "label"], [F.desc("margin"), "text_key"]
-    return sorted(first_rows(proposals, groups, order, quota).collect())
-
-
-def _in_class_proportions(lessons: list[Row], sample: pa.Table, quota: int) -> list[Row]:
-    """Share the quota between the classes as the labels do, so that the base rate cannot drift."""
-
-    @functools.cache
-    def share(criterion: str, label: bool) -> float:
-        return np.mean(sample[criterion].drop_null().to_numpy() == label)
-
-    return [it for it in lessons if it.place <= np.ceil(quota * share(it.criterion, it.label))]
+    surest = first_rows(proposals, groups, order, max(quotas.values(), default=0))
+    lessons = surest.where("place <= quota").drop("place").toArrow()
+    return lessons.sort_by("text_key")
