@@ -27,7 +27,7 @@ def read_activity_exports(
     """One typed row per activity of every valid export; broken downloads are quarantined."""
     delivered = Dataset(spark, data_dir).table("activity_exports")
     store = ActivityStore(spark, output_dir or new_folder(spark, "store"))
-    store.judge(delivered)
+    store.validate(delivered)
     return exports.read_activities(delivered)
 
 

@@ -87,7 +87,7 @@ class ActivityStore:
         )
         self._store_exports(exports, newer, _REPLACING)
 
-    def judge(self, exports: DataFrame) -> None:
+    def validate(self, exports: DataFrame) -> None:
         """Validate the exports that are new to the store, leaving the others' bodies alone."""
         if self._verdicts.batches():
             ids = exports.select("export_id").distinct()
@@ -157,7 +157,7 @@ class ActivityStore:
     def _valid_exports(self, exports: DataFrame) -> DataFrame:
         """The valid ones of the exports, without their bodies."""
         has_others = bool(self._verdicts.batches())
-        self.judge(exports)
+        self.validate(exports)
         verdicts = self._verdicts.read_for(exports)
         if has_others:
             verdicts = verdicts.join(exports, "export_id", "left_semi")
