@@ -102,7 +102,7 @@ class QualityModel:
         names = [f"{criterion}_score" for criterion in self.classifiers]
 
         @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in names) + ", kept BOOLEAN")
-        def judge(texts: pa.Array, metadata: pa.Array) -> pa.Array:
+        def assess(texts: pa.Array, metadata: pa.Array) -> pa.Array:
             texts = texts.to_pylist()
             content = [content_view(text, self.vocabulary) for text in texts]
             page = list(map(page_view, texts, metadata.to_pylist()))
@@ -112,7 +112,7 @@ class QualityModel:
             return pa.StructArray.from_arrays([*scores, kept], [*names, "kept"])
 
         limit_arrow_batches(documents.sparkSession)
-        verdict = judge("text", _as_strings(self.metadata))
+        verdict = assess("text", _as_strings(self.metadata))
         return documents.withColumns({name: verdict[name] for name in [*names, "kept"]})
 
 

@@ -45,7 +45,7 @@ def apply_quality_rules(
     """
     statistics = materialize(measure(documents, stratum), "text-statistics")
     cutoffs = certify_cutoffs(statistics, labels, max_false_rejection, failure_probability)
-    return judge(statistics, cutoffs)
+    return apply_cutoffs(statistics, cutoffs)
 
 
 def measure(documents: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -112,7 +112,7 @@ def certify_cutoffs(
     )
 
 
-def judge(statistics: DataFrame, cutoffs: DataFrame) -> DataFrame:
+def apply_cutoffs(statistics: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Hold measured documents to the cutoffs of their stratum. A value at the cutoff passes."""
     stratum_key = F.xxhash64("stratum").alias("stratum_key")
     limits = cutoffs.groupBy(stratum_key).agg(
