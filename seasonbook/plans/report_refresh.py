@@ -15,7 +15,7 @@ from seasonbook.keys import ATHLETE
 from seasonbook.operators.activities import SPORT_LABELS, SportLabels, slice_activities
 from seasonbook.operators.comparison import YearPair
 from seasonbook.operators.lookups import broadcast_if_few
-from seasonbook.operators.rows import first_per_key, last_per_key, stack
+from seasonbook.operators.rows import last_per_key, stack
 from seasonbook.operators.totals import total_hours
 from seasonbook.plans.reporting import render_comparisons, render_reviews
 from seasonbook.sources.tables import empty_table
@@ -46,7 +46,7 @@ def report_changes(store: ActivityStore, output_dir: str) -> DataFrame:
     """Each report as it was before any export and as it is now, with the `outcome` in a word."""
     histories = (part for folder in _folders(store, output_dir) for part in folder.amendments())
     notes = stack(empty_table(store.spark, _AMENDED_SCHEMA), *histories)
-    before = first_per_key(notes.where(F.size("exports") == 0), REPORT, ["run"])
+    before = last_per_key(notes.where(F.size("exports") == 0), REPORT, ["run"])
     after = last_per_key(notes, REPORT, ["run"])
     existed, exists = (F.col(f"{side}.activities").isNotNull() for side in ("before", "after"))
     outcome = (
@@ -84,11 +84,14 @@ def _update(
     stale = (
         slice_activities(store.years(), years)
         .groupBy(*ATHLETE, period.alias("period"))
-        .agg(F.sort_array(F.collect_list("export_id")).alias("exports"))
+        .agg(
+            F.count("*").alias("stored_years"),
+            F.sort_array(F.collect_list("export_id")).alias("exports"),
+        )
     )
     if notes := folder.amendments():
         current = last_per_key(stack(*notes), REPORT, ["run"])
-        stale = stale.join(current, [*REPORT, "exports"], "left_anti")
+        stale = stale.join(current, stale.columns, "left_anti")
     stale = materialize(stale, "stale-reports")
     if stale.isEmpty():
         return
