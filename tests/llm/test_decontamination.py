@@ -43,6 +43,7 @@ def test_a_window_hashes_alike_wherever_it_stands():
     assert len(hashes) == 8 and len(np.unique(hashes)) == 7 and hashes[0] == hashes[4]
 
 
+@pytest.mark.side_by_side
 def test_reordered_and_restyled_items_are_caught_and_fragments_are_not(spark):
     words = prose("item", 40).split()
     a, b, c, d = (" ".join(words[start : start + 10]) for start in range(0, 40, 10))
@@ -73,6 +74,7 @@ def test_reordered_and_restyled_items_are_caught_and_fragments_are_not(spark):
     assert reordered.tiles == [(0, 22, 10), (10, 11, 10), (20, 32, 10), (30, 0, 10)]
 
 
+@pytest.mark.side_by_side
 def test_wording_that_many_items_share_still_counts_towards_their_coverage(spark):
     short, long = prose("short prompt", 12), prose("long prompt", 24)
     items = [(n, f"{short if n < 20 else long} {prose(n, 20)}") for n in range(40)]
@@ -86,6 +88,7 @@ def test_wording_that_many_items_share_still_counts_towards_their_coverage(spark
     ]
 
 
+@pytest.mark.side_by_side
 def test_an_empty_benchmark_flags_nothing(spark):
     benchmark = table(spark, [], SCHEMAS["benchmark"])
     flags = flag_contamination(documents(spark, [(1, prose(1, 30))]), benchmark)
@@ -97,6 +100,7 @@ def test_a_threshold_that_everything_meets_is_refused(spark):
         flag_contamination(documents(spark, []), documents(spark, []), min_coverage=0)
 
 
+@pytest.mark.side_by_side
 def test_the_query_flags_just_the_samples_that_quote_an_item(spark, data_dir):
     def plain(row):
         return " ".join(["", *re.findall(r"\w+", row["text"].lower()), ""])

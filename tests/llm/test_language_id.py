@@ -30,6 +30,7 @@ def test_the_kernel_counts_shared_ngrams_of_every_length():
     assert landmarks.weighted(weights).multiply(sets) == pytest.approx(expected @ weights, abs=1e-5)
 
 
+@pytest.mark.side_by_side
 def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark):
     languages = list(ALPHABETS) * 30
     training = [(n, prose(n, 40, ALPHABETS[lang]), lang) for n, lang in enumerate(languages)]
@@ -47,12 +48,14 @@ def test_whole_texts_decide_and_those_without_letters_are_undetermined(spark):
     assert all((row.score == 0) == (row.lang_pred == "und") for row in predictions)
 
 
+@pytest.mark.side_by_side
 def test_a_model_without_examples_determines_nothing(spark):
     model = fit_language_model(documents(spark, []))
     assert model.predict(documents(spark, [(1, "words")])).first().lang_pred == "und"
     assert model.predict(documents(spark, [])).collect() == []
 
 
+@pytest.mark.side_by_side
 def test_held_out_samples_are_recognised(spark, data_dir):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows(data_dir, "documents")}
     result = queries.language_predictions(spark, data_dir).collect()

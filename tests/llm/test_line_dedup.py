@@ -32,6 +32,7 @@ def outcome(cleaned):
 
 
 @pytest.mark.parametrize(("min_chars", "min_lines"), [(9, 1), (2, 10)])
+@pytest.mark.side_by_side
 def test_tangled_repeats_match_brute_force(spark, min_chars, min_lines):
     chance = random.Random(min_chars)
 
@@ -46,6 +47,7 @@ def test_tangled_repeats_match_brute_force(spark, min_chars, min_lines):
     assert cleaned.first()["runs"] == "clash"
 
 
+@pytest.mark.side_by_side
 def test_a_passage_goes_whole_from_every_later_place_in_a_very_long_text(spark):
     passage = ["Title", "", "a line that is long enough to count as a repeat by itself", "end"]
     lines = [line for n in range(5_000) for line in (f"own line {n}", *passage)]
@@ -54,6 +56,7 @@ def test_a_passage_goes_whole_from_every_later_place_in_a_very_long_text(spark):
     assert row.removed_runs == [(5 * n + 1, 5 * n + 5) for n in range(1, 5_000)]
 
 
+@pytest.mark.side_by_side
 def test_the_suffix_array_is_sorted_and_knows_its_common_prefixes(spark):
     texts = ["bananabandana", "bandana", "aaaaaaaaaaa", "banana", "an", "band"]
     cells = [(doc, 0, *cell) for doc, text in enumerate(texts) for cell in enumerate(text)]
@@ -69,6 +72,7 @@ def test_the_suffix_array_is_sorted_and_knows_its_common_prefixes(spark):
     ]
 
 
+@pytest.mark.side_by_side
 def test_the_query_matches_brute_force_on_the_samples(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(data_dir, "documents")]

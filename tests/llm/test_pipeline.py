@@ -10,10 +10,8 @@ ITEM = prose("benchmark item", 30)
 SHARED_LINE = prose("shared line", 60)
 
 
-@pytest.fixture(scope="module")
-def corpus(spark, tmp_path_factory):
-    """Made-up documents with a case for each stage to act on, and the texts that should be left."""
-    folder = tmp_path_factory.mktemp("corpus")
+def write_corpus(spark, folder):
+    """Write made-up tables with a case for each stage, and return the texts that should be left."""
     clean = {n: prose(n, 80) for n in range(100)}
     junk = {n: prose(n, 80).replace(" ", "### ") for n in range(100, 141)}
     first = {200: f"{prose(200, 40)}\n{SHARED_LINE}", 201: None, 202: "", None: prose("no id", 80)}
@@ -30,12 +28,13 @@ def corpus(spark, tmp_path_factory):
     }
     for name in rows:
         table(spark, rows[name], SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder), clean | first | {300: prose(300, 40)}
+    return clean | first | {300: prose(300, 40)}
 
 
-def test_every_stage_takes_effect_and_clean_documents_come_through(spark, corpus):
-    folder, left = corpus
-    result = corpus_pipeline.run(spark, folder).collect()
+@pytest.mark.side_by_side
+def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_path):
+    left = write_corpus(spark, tmp_path)
+    result = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert len(result) == len(left)
     assert {row.doc_id: row.decoded_sha256 for row in result} == {
         doc_id: hashlib.sha256((text or "").encode()).hexdigest() for doc_id, text in left.items()
@@ -43,7 +42,8 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, corpus
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_each_stage_takes_an_empty_table_with_extra_columns(spark, corpus, name, stage):
-    result = stage(spark, documents(spark, []), corpus[0])
+@pytest.mark.side_by_side
+def test_each_stage_takes_an_empty_table_with_extra_columns(spark, data_dir, name, stage):
+    result = stage(spark, documents(spark, []), data_dir)
     assert result.collect() == []
     assert (result.columns == corpus_pipeline.DOCUMENT_COLUMNS) == (name != "byte_bpe")

@@ -17,6 +17,7 @@ def test_logistic_regression_recovers_known_weights():
     assert fit_logistic(matrix, targets, 0.1) == pytest.approx(weights, abs=0.08)
 
 
+@pytest.mark.side_by_side
 def test_the_content_view_teaches_the_page_view_about_sources_without_labels(spark):
     def page(number, source):
         is_junk = source.startswith("junk")
@@ -39,6 +40,7 @@ def test_the_content_view_teaches_the_page_view_about_sources_without_labels(spa
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 1, 0), (0, 1, None), (2, None, None), (None, 0, 1)]])
+@pytest.mark.side_by_side
 def test_without_bad_examples_every_odd_row_is_scored_and_kept(spark, labels):
     rows = with_odd_rows([prose(0, 30), prose("long", 100_000)])
     corpus = documents(spark, rows)
@@ -49,6 +51,7 @@ def test_without_bad_examples_every_odd_row_is_scored_and_kept(spark, labels):
     assert all(row.kept is True and 0.5 <= row.safety_score <= 1 for row in scored)
 
 
+@pytest.mark.side_by_side
 def test_held_out_samples_are_judged_well_and_the_scores_are_calibrated(spark, data_root):
     corpus, labels = (read_table(spark, data_root / "sf0.1", it) for it in ("documents", "labels"))
     model = co_train(corpus, labels.where("doc_id % 7 > 0"))

@@ -29,6 +29,7 @@ def brute_force(doc_id, text):
     )
 
 
+@pytest.mark.side_by_side
 def test_counts_match_brute_force_and_without_labels_only_the_base_rules_apply(spark):
     chance = random.Random(0)
     tangled = ["".join(chance.choices("ab  \n\n\v🏀|", k=size)) for size in range(0, 600, 5)]
@@ -39,6 +40,7 @@ def test_counts_match_brute_force_and_without_labels_only_the_base_rules_apply(s
     assert all(row.kept != row.base_failed for row in result)
 
 
+@pytest.mark.side_by_side
 def test_each_stratum_gets_the_cutoffs_that_its_labels_can_certify(spark):
     styles = {"plain": str, "symbols": lambda text: text.replace(" ", "## "), "loud": str.upper}
     # Symbols are normal in code. The rare stratum has too few labels to prove anything.
@@ -69,6 +71,7 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_can_certify(spark):
     }
 
 
+@pytest.mark.side_by_side
 def test_the_bound_holds_even_where_breaking_it_would_catch_more(spark):
     # Good documents spread evenly over all percentages, and ten times as many bad ones lie over 80.
     is_good = F.col("id") < 20_000
@@ -101,11 +104,13 @@ def test_measuring_needs_neither_python_nor_a_shuffle(spark, data_dir):
     assert plan.count("sort_array") == 1
 
 
+@pytest.mark.side_by_side
 def test_no_documents_give_no_verdicts(spark):
     labels = table(spark, [(1, 1, 0)], SCHEMAS["labels"])
     assert quality_rules.apply_quality_rules(documents(spark, []), labels).collect() == []
 
 
+@pytest.mark.side_by_side
 def test_the_query_matches_brute_force_on_the_samples(spark, data_dir):
     result = queries.rule_verdicts(spark, data_dir).collect()
     expected = [brute_force(it["doc_id"], it["text"]) for it in sample_rows(data_dir, "documents")]

@@ -40,6 +40,7 @@ def test_cutting_at_every_safe_boundary_changes_no_count(name):
 
 
 @pytest.mark.parametrize("name", FILES)
+@pytest.mark.side_by_side
 def test_odd_and_long_texts_are_counted_whole(spark, name):
     rows = with_odd_rows(["plain", prose("long", 30_000), "z" * 20_000])
     counted = count_tokens(documents(spark, rows), tokenizer_file(name))
@@ -49,6 +50,7 @@ def test_odd_and_long_texts_are_counted_whole(spark, name):
     )
 
 
+@pytest.mark.side_by_side
 def test_the_query_matches_the_library_on_the_samples(spark, data_dir):
     count = whole_text_counter(queries.COUNTING_TOKENIZER)
     assert sorted(map(tuple, queries.token_counts(spark, data_dir).collect())) == sorted(
