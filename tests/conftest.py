@@ -9,8 +9,22 @@ from seasonbook.session import build_session
 from tests.building import write_tables
 from tests.odd_tables import odd_tables
 from tests.plan_checks import checking_plans
+from tests.side_by_side import run_marked_tests
 from tests.stopping import stoppable
 
+_OUTCOMES = pytest.StashKey[dict]()
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """The first test marked `side_by_side` runs them all, and each then reports its own outcome."""
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    stash = pyfuncitem.session.stash
+    if _OUTCOMES not in stash:
+        stash[_OUTCOMES] = run_marked_tests(pyfuncitem._request)
+    stash[_OUTCOMES][pyfuncitem].result()
+    return True
+
 
 @pytest.fixture(scope="session", autouse=True)
 def stoppable_commits():
@@ -35,6 +49,8 @@ def spark():
         "spark.driver.memory": "6g",
         # The tests run thousands of tiny plans, on which the optimizing compiler is wasted.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Lets the sessions of different tests share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         # A zone with summer time that is neither UTC nor the default, so that any use of it shows.
         "spark.sql.session.timeZone": "America/Santiago",
     }

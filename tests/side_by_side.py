@@ -1,8 +1,11 @@
 """Running the independent cases of a test at once, since one tiny Spark job leaves cores idle."""
 
+import inspect
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
+import pytest
+
 
 def check_side_by_side(request, check: Callable[[Callable], None]) -> dict[Callable, Future]:
     """Check the `query` of each selected test that uses the calling fixture."""
@@ -10,3 +13,26 @@ def check_side_by_side(request, check: Callable[[Callable], None]) -> dict[Calla
     queries = [test.callspec.params["query"] for test in tests]
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {query: pool.submit(check, query) for query in queries}
+
+
+def run_marked_tests(request) -> dict[pytest.Function, Future]:
+    """Run all selected tests that are marked `side_by_side`, each in a Spark session of its own.
+
+    Besides `tmp_path`, they may use only the session-wide fixtures of the top `conftest.py`.
+    """
+
+    def argument(test: pytest.Function, name: str) -> object:
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        if name == "tmp_path":
+            return request.getfixturevalue("tmp_path_factory").mktemp("side-by-side")
+        value = request.getfixturevalue(name)
+        return value.newSession() if name == "spark" else value
+
+    arguments = {
+        test: [argument(test, name) for name in inspect.signature(test.function).parameters]
+        for test in request.session.items
+        if test.get_closest_marker("side_by_side")
+    }
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {test: pool.submit(test.function, *values) for test, values in arguments.items()}

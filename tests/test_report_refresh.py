@@ -1,5 +1,7 @@
 from pathlib import Path
 
+import pytest
+
 from seasonbook.plans.reporting import publish_reviews
 from seasonbook.queries.comparison import report_refresh_job
 from seasonbook.stores.activity_store import ActivityStore
@@ -8,6 +10,7 @@ from tests.building import activity, add_file, element, export, rows_of, write_t
 from tests.stopping import stopped_before_commit
 
 
+@pytest.mark.side_by_side
 def test_only_affected_reports_are_rewritten_or_withdrawn_even_across_a_stop(spark, tmp_path):
     log = [activity(f"{y}-05-01 10:00:00", athlete_id=n) for y in (2024, 2025) for n in (1, 2)]
     data_dir, out = write_tables(tmp_path / "in", {"activity_log": log}), str(tmp_path / "out")
