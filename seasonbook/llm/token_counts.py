@@ -5,6 +5,7 @@ equal byte size, long texts are cut where no token can cross, and only lengths l
 """
 
 import functools
+import os
 import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -35,6 +36,8 @@ class TokenCounter:
         self.batch_bytes = batch_bytes
         self.piece_chars = piece_chars
         if suffix == ".json":
+            # A task owns one core, and the library would start a thread for each on the machine.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = Tokenizer.from_buffer(model)
             tokenizer.no_truncation()
             tokenizer.no_padding()
