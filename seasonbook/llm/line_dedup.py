@@ -101,10 +101,8 @@ def _without_runs(documents: DataFrame, removed: DataFrame) -> DataFrame:
         "removed_lines": F.zeroifnull(edits["lines"]),
         "removed_runs": F.coalesce(runs, F.array()),
     }
-    columns = {name: documents[f"`{name}`"] for name in documents.columns} | outputs
-    return documents.join(edits, same_document(documents, edits), "left").select(
-        [column.alias(name) for name, column in columns.items()]
-    )
+    joined = documents.join(edits, same_document(documents, edits), "left")
+    return joined.withColumns(outputs).drop(*(edits[name] for name in edits.columns))
 
 
 def _text_between(text: Column, runs: Column) -> Column:
