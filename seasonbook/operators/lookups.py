@@ -54,9 +54,9 @@ def salted_join(
     spread_by: Sequence[str | Column],
     how: str = "inner",
 ) -> DataFrame:
-    """Join to a table with one row per key, however many of `rows` share a key.
+    """Join to a table with few rows per key, however many of `rows` share a key.
 
-    A key's rows are dealt out by `spread_by`, and its lookup row is copied only to the parts that
+    A key's rows are dealt out by `spread_by`, and its lookup rows are copied only to the parts that
     have any, so rare keys cost nothing extra. The narrow columns of `rows` are read twice.
     """
     salted = rows.withColumn("join_salt", salt(rows.sparkSession, *spread_by))
