@@ -1,10 +1,13 @@
 """Energy expenditure: its trend, its spread, and its relation to body weight."""
 
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonbook.functions.calories import RESTING_KCAL, total_calories
 from seasonbook.functions.measures import SECONDS_PER_HOUR, interpolate
+from seasonbook.functions.times import new_year
 from seasonbook.keys import ATHLETE, ATHLETE_YEAR
 from seasonbook.operators.daily import daily_series, one_row_per_day
 from seasonbook.operators.lookups import splittable
@@ -24,17 +27,37 @@ def calorie_trend(
 
     The mean starts afresh on 1 January, so the first days of a year average fewer values.
     """
-    day = F.col("day_index")
-    recent = sum(F.zeroifnull(F.get("series", day - back)) for back in range(days))
     return one_row_per_day(daily_series(activities, F.sum("calories")), "active_calories").select(
         *ATHLETE_YEAR,
         "calendar_date",
         "active_calories",
         total_calories(F.col("active_calories"), resting).alias("total_calories"),
-        total_calories(recent / F.least(day + 1, F.lit(days)), resting).alias(f"trend_{days}d"),
+        _trailing_mean(F.col("day_index"), days, resting).alias(f"trend_{days}d"),
     )
 
 
+def weekly_calories(activities: DataFrame) -> DataFrame:
+    """The `calorie_trend` summed over each seven days from 1 January, without a row per day."""
+
+    def week(first: Column) -> Column:
+        days = F.slice("series", first + 1, F.lit(7))
+        last = F.least(first + 7, F.size("series")) - 1
+        return F.struct(
+            F.date_add(new_year(F.col("log_year")), last).alias("last_date"),
+            F.aggregate(days, F.lit(0.0), operator.add).alias("active"),
+            F.aggregate(days, F.lit(0.0), lambda s, day: s + total_calories(day)).alias("total"),
+            _trailing_mean(last, TREND_DAYS, RESTING_KCAL).alias("trend"),
+        )
+
+    weeks = F.transform(F.sequence(F.lit(0), F.lit(364), F.lit(7)), week)
+    return daily_series(activities, F.sum("calories")).select(*ATHLETE_YEAR, F.inline_outer(weeks))
+
+
+def _trailing_mean(day_index: Column, days: int, resting: int) -> Column:
+    recent = sum(F.zeroifnull(F.get("series", day_index - back)) for back in range(days))
+    return total_calories(recent / F.least(day_index + 1, F.lit(days)), resting)
+
+
 def daily_calories(activities: DataFrame) -> DataFrame:
     """Calories per athlete-year and start date, including dates outside the year."""
     days = activities.groupBy(*ATHLETE_YEAR, "activity_date")

@@ -105,8 +105,9 @@ def render_reviews(
     run: ReportRun, raw: DataFrame, labels: SportLabels, markdown_files: bool = True
 ) -> None:
     """Write the tables and documents of all athlete-years in `raw`, without publishing them."""
-    tables = run.write_all(REVIEW_TABLES, _screen(run, raw, labels))
-    run.write_documents(review_documents(tables), markdown_files)
+    activities = _screen(run, raw, labels)
+    tables = run.write_all(REVIEW_TABLES, activities)
+    run.write_documents(review_documents(activities, tables), markdown_files)
 
 
 def render_comparisons(

@@ -94,7 +94,7 @@ DOCUMENT = f"""\
 *Athlete {{athlete_id}}*
 """
 
-_DAYS_PER_LINE = 14
+_SHOWN_DAYS = [*range(14, 365, 14), 365]
 _BAND_KM = 25
 _TOP_BAND = 8
 
@@ -157,11 +157,8 @@ def _sport_blocks(top_sports: DataFrame, names: Mapping[str, Column]) -> Section
 def _fortnights(cumulative: DataFrame) -> Section:
     """The running totals at the end of each fortnight and of the year."""
     day = F.col("day_of_year")
-    ends = cumulative.groupBy(*ATHLETE, F.ceil(day / _DAYS_PER_LINE).alias("fortnight")).agg(
-        F.max(day).cast("string").alias("last_day"),
-        *(F.max_by(name, day).alias(name) for name in ("cumulative_1", "cumulative_2")),
-    )
-    return Section(ends, F.col("fortnight"), table_row("last_day", *_hours("cumulative")))
+    ends = cumulative.where(day.isin(_SHOWN_DAYS))
+    return Section(ends, day, table_row(day, *_hours("cumulative")))
 
 
 def _shares(mix_shift: DataFrame, years: YearPair) -> Section:

@@ -15,7 +15,7 @@ from seasonbook.functions.formatting import (
 )
 from seasonbook.functions.measures import METRES_PER_KM
 from seasonbook.keys import ATHLETE_YEAR
-from seasonbook.operators.energy import calorie_trend
+from seasonbook.operators.energy import calorie_trend, weekly_calories
 from seasonbook.operators.heatmap import time_of_week_heatmap
 from seasonbook.operators.records import highlight_values
 from seasonbook.operators.sports import sport_distribution
@@ -116,12 +116,15 @@ def report_figures(summary: DataFrame) -> DataFrame:
     return summary.select(*ATHLETE_YEAR, *texts)
 
 
-def review_documents(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One `markdown` text with its `file_name` per athlete-year, from the `REVIEW_TABLES`."""
+def review_documents(activities: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One `markdown` text with its `file_name` per athlete-year, from the `REVIEW_TABLES`.
+
+    The weeks come straight from the activities, which are far fewer than the days of the trend.
+    """
     hour = F.col("hour_of_day")
     sections = {
         "overview": _overview(tables["summary"]),
-        "calorie_trend": _weekly_calories(tables["calorie_trend"]),
+        "calorie_trend": _weeks(weekly_calories(activities)),
         "time_of_week": Section(
             _hours_across(tables["time_of_week"], "hour_of_day", "weekday_no", range(7)),
             hour,
@@ -145,18 +148,10 @@ def _overview(summary: DataFrame) -> Section:
     return Section(worded, F.lit(0), fill(OVERVIEW, highlights=highlights))
 
 
-def _weekly_calories(trend: DataFrame) -> Section:
-    """The daily series, summed over each seven days from 1 January."""
-    week = ((F.dayofyear("calendar_date") - 1) / 7).cast("int").alias("week")
-    weeks = trend.groupBy(*ATHLETE_YEAR, week).agg(
-        F.max("calendar_date").alias("last_date"),
-        F.sum("active_calories").alias("active"),
-        F.sum("total_calories").alias("total"),
-        F.max_by("trend_14d", "calendar_date").alias("trend"),
-    )
+def _weeks(weeks: DataFrame) -> Section:
     calories = (format_metric(F.col(name), grouped=True) for name in ("active", "total", "trend"))
     line = table_row(format_time(F.col("last_date"), MONTH_DAY), *calories)
-    return Section(weeks, F.col("week"), line)
+    return Section(weeks, F.dayofyear("last_date"), line)
 
 
 def _hours_across(grid: DataFrame, down: str, across: str, positions: Sequence[int]) -> DataFrame:
