@@ -1,5 +1,6 @@
 """Keeping the memory of Python tasks bounded when rows differ greatly in size."""
 
+import functools
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
@@ -23,6 +24,18 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, str(BATCH_BYTES))
 
 
+def releasing_memory(function: Callable) -> Callable:
+    """Afterwards hand back what Arrow has freed, which its allocator would keep for good."""
+
+    @functools.wraps(function)
+    def call(*arguments, **options):
+        result = function(*arguments, **options)
+        pa.default_memory_pool().release_unused()
+        return result
+
+    return call
+
+
 def batches_by_size(
     items: Iterable[Item], size_of: Callable[[Item], int], limit: int
 ) -> Iterator[list[Item]]:
@@ -52,6 +65,7 @@ def map_rows(
         )
         for outputs in batches_by_size(function(inputs), _rough_bytes, BATCH_BYTES):
             yield pa.record_batch(list(map(list, zip(*outputs))), schema=arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

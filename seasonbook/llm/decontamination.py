@@ -6,6 +6,7 @@ reach the threshold are tiled, and none that does reach it is lost.
 """
 
 import functools
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -130,8 +131,8 @@ def _share_of_item(positions: Column) -> Column:
     return F.size(F.array_distinct(positions)) / F.col("item_tokens")
 
 
-def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
-    """A bit set of the seeds' leading bits: 8 MB for any benchmark, and looser for a huge one."""
+def _seed_filter(item_seeds: DataFrame) -> bytes:
+    """A compressed bit set of the seeds' leading bits: 8 MB at most, loose for a huge benchmark."""
     bytes_set = (
         item_seeds.select(F.shiftrightunsigned("seed", 64 - _FILTER_BITS).cast("int").alias("bit"))
         .groupBy(F.shiftright("bit", 3).alias("position"))
@@ -140,17 +141,18 @@ def _seed_filter(item_seeds: DataFrame) -> np.ndarray:
     )
     bits = np.zeros(1 << _FILTER_BITS - 3, np.uint8)
     bits[bytes_set["position"].to_numpy()] = bytes_set["value"].to_numpy()
-    return bits
+    return zlib.compress(bits)
 
 
-def _document_seeds(documents: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
+def _document_seeds(documents: DataFrame, seed_filter: bytes, min_match: int) -> DataFrame:
     """The distinct seeds of each document, less those that the benchmark certainly lacks."""
 
     def seeds(rows: Iterator[tuple]) -> Iterator[tuple]:
+        bits = np.frombuffer(zlib.decompress(seed_filter), np.uint8)
         for *key, text in rows:
             hashes = window_hashes(tokenize(text), min_match)
             bit = hashes >> 64 - _FILTER_BITS
-            possible = hashes[seed_filter[bit >> 3] >> (bit & 7) & 1 == 1]
+            possible = hashes[bits[bit >> 3] >> (bit & 7) & 1 == 1]
             yield from ((*key, seed) for seed in set(possible.view(np.int64).tolist()))
 
     texts = documents.select(*document_key(documents), "text")

@@ -21,8 +21,9 @@ class SparseRows(NamedTuple):
     @classmethod
     def of_features(cls, features: pa.Array | pa.ChunkedArray, width: int) -> Self:
         """Rows that are 1 in the columns that each list names."""
-        rows, columns = pc.list_parent_indices(features), pc.list_flatten(features).cast(pa.int64())
-        return cls(rows.to_numpy(), columns.to_numpy(), 1.0, (len(features), width))
+        rows = np.repeat(np.arange(len(features)), pc.list_value_length(features).to_numpy())
+        columns = pc.list_flatten(features).to_numpy().astype(np.intp)
+        return cls(rows, columns, 1.0, (len(features), width))
 
     @classmethod
     def of_columns(cls, *columns: np.ndarray) -> Self:

@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from seasonbook.llm import quality_views
-from seasonbook.llm.batching import BATCH_BYTES, batches_by_size, limit_arrow_batches, map_rows
+from seasonbook.llm.batching import (
+    BATCH_BYTES,
+    batches_by_size,
+    limit_arrow_batches,
+    map_rows,
+    releasing_memory,
+)
 from seasonbook.llm.documents import KEY, document_key, first_rows
 from seasonbook.llm.logistic import SparseRows, fit_logistic, sigmoid
 from seasonbook.llm.quality_views import CONTENT, PAGE, VIEWS, content_view, page_view
@@ -116,6 +122,7 @@ class QualityModel:
         return documents.withColumns({name: verdict[name] for name in [*names, "kept"]})
 
 
+@releasing_memory
 def co_train(
     documents: DataFrame,
     labels: DataFrame,
@@ -148,7 +155,7 @@ def co_train(
         features = store(_describe(corpus, vocabulary), "features")
 
         chosen = first_rows(labelled, ["calibrates"], ["text_key"], settings.max_labelled)
-        sample = features.join(chosen, "text_key").toArrow().sort_by("text_key")
+        sample = features.join(chosen, "text_key").orderBy("text_key").toArrow()
         unlabelled = features.join(labelled, "text_key", "left_anti")
 
         fit = functools.partial(_fit, sample, quality_views.view_widths(vocabulary), settings)
@@ -225,6 +232,7 @@ def _describe(corpus: DataFrame, vocabulary: Mapping[bytes, int]) -> DataFrame:
     )
 
 
+@releasing_memory
 def _fit(
     sample: pa.Table,
     widths: Mapping[str, int],
@@ -233,16 +241,17 @@ def _fit(
     lessons: pa.Table,
     earlier_weights: Mapping[str, np.ndarray],
 ) -> TwoViewClassifier:
-    known = sample.filter(sample[criterion].is_valid())
-    calibrates = pc.field("calibrates")
-    training, calibration = known.filter(~calibrates), known.filter(calibrates)
+    known, calibrates = sample[criterion].is_valid().to_numpy(), sample["calibrates"].to_numpy()
+    training, calibration = sample.filter(known & ~calibrates), sample.filter(known & calibrates)
     # Platt's targets: as if each class had one more example of either kind.
     met = calibration[criterion].to_numpy()
     truth = np.where(met, (met.sum() + 1) / (met.sum() + 2), 1 / ((~met).sum() + 2))
 
     weights, calibrations, opinions = {}, {}, []
     for view in VIEWS:
-        taught = lessons.filter((pc.field("criterion") == criterion) & (pc.field("pupil") == view))
+        taught = lessons.filter(
+            pc.and_(pc.equal(lessons["criterion"], criterion), pc.equal(lessons["pupil"], view))
+        )
         features = pa.chunked_array(training[view].chunks + taught["features"].chunks, _NUMBERS)
         targets = np.concatenate([training[criterion].to_numpy(), taught["label"].to_numpy()])
         matrix = SparseRows.of_features(features, widths[view])
