@@ -4,6 +4,8 @@ In the suffix array, all places where the same `n` lines start form an interval:
 whose common prefix is at least `n` lines long. Its earliest place is the original, and the others
 are copies. A long repeat is covered by overlapping runs that are just long enough to count, so only
 the intervals of those are visited, about one per line. Their copies then merge into maximal runs.
+Short boilerplate is covered in the same way, by runs that just reach a line that is not blank, and
+counts if the places in their interval belong to enough documents.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,70 +13,110 @@ from pyspark.sql import functions as F
 
 from seasonbook.llm.documents import KEY, document_key, same_document
 from seasonbook.llm.suffix_array import PLACE, build_suffix_array, repeated_suffixes
+from seasonbook.operators.lookups import salted_join, with_group_values
 from seasonbook.operators.running import running
-from seasonbook.workspace import materialize, scratch_tables
+from seasonbook.workspace import Store, materialize, scratch_tables
 
 _BROADCAST_RUNS = 500_000
+_INTERVAL = ["length", "opener"]
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_chars: int = 50, min_lines: int = 1
+    documents: DataFrame, min_chars: int = 50, min_lines: int = 1, min_documents: int = 20
 ) -> DataFrame:
     """Delete from `text` each line that lies in a run which also starts at an earlier place.
 
     Lines end at `\\n` and are compared exactly, by a 128-bit hash. A run counts if it has at least
-    `min_lines` lines and `min_chars` characters, so blank lines and short phrases go only as part
-    of something longer. Places are ordered by `doc_id` and then line, also within one document.
+    `min_lines` lines, and either has `min_chars` characters or is more than white space and occurs
+    in `min_documents` documents. So blank lines and rare short phrases go only as part of something
+    longer. Places are ordered by `doc_id` and then line, also within one document.
 
     Every row is returned with all its columns, `removed_lines` and `removed_runs`, the latter as
     line numbers from 0 with the end excluded. A null text stays null, and one that loses all its
     lines becomes empty. Repeated rows are one document and do not delete each other.
     """
-    if min_chars < 1 or min_lines < 1:
-        raise ValueError("min_chars and min_lines must be positive")
+    if min(min_chars, min_lines, min_documents) < 1:
+        raise ValueError("min_chars, min_lines and min_documents must be positive")
     # Keying and splitting in one generator hashes each text once instead of once per line.
     keyed = documents.select(F.inline(F.array(F.struct(*document_key(documents), "text"))))
     lines = keyed.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "content")).select(
-        *PLACE, F.unhex(F.md5("content")).alias("line_id"), F.length("content").alias("chars")
+        *PLACE,
+        F.unhex(F.md5("content")).alias("line_id"),
+        F.length("content").alias("chars"),
+        F.col("content").rlike(r"(?U)\S").cast("int").alias("filled"),
     )
     with scratch_tables(documents.sparkSession, "line-dedup") as store:
-        suffixes = store(_with_lengths(repeated_suffixes(lines), min_chars, min_lines), "suffixes")
-        originals = _originals(build_suffix_array(suffixes, store, carried=["lengths"]))
-        runs = suffixes.select(*PLACE, F.explode("lengths").alias("length"))
-        copies = runs.join(originals, [*PLACE, "length"], "left_anti")
+        suffixes = store(_with_runs(repeated_suffixes(lines), min_chars, min_lines), "suffixes")
+        entries = build_suffix_array(suffixes, store, carried=["long", "short"])
+        members = store(_interval_members(entries), "members")
+        runs = suffixes.select(*PLACE, F.explode("long").alias("length"))
+        runs = runs.unionByName(_common_short_runs(suffixes, members, min_documents, store))
+        copies = runs.join(_originals(members), [*PLACE, "length"], "left_anti")
         removed = materialize(_maximal_runs(copies), "removed-runs")
     return _without_runs(documents, removed)
 
 
-def _with_lengths(suffixes: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
-    """Add the `lengths` of runs from here that count, but not without their first or last line."""
+def _with_runs(suffixes: DataFrame, min_chars: int, min_lines: int) -> DataFrame:
+    """Add the lengths of the runs to visit from here: `long` with `min_chars`, `short` without."""
+    suffixes = _with_lengths(suffixes, "long", "chars", min_chars, min_lines)
+    suffixes = _with_lengths(suffixes, "short", "filled", 1, min_lines)
+    long_from = F.coalesce(F.array_min("long"), F.col("remaining") + 1)
+    return suffixes.withColumn("short", F.filter("short", lambda length: length < long_from))
+
+
+def _with_lengths(
+    suffixes: DataFrame, name: str, size: str, min_size: int, min_lines: int
+) -> DataFrame:
+    """Add the lengths of runs from here that suffice, but not without their first or last line."""
     by_line = Window.partitionBy(*KEY, "stretch").orderBy("line")
     to_the_end = by_line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    within_reach = by_line.orderBy("start").rangeBetween(Window.unboundedPreceding, min_chars - 1)
-    enough_left = F.sum("chars").over(to_the_end) - F.col("start") >= min_chars
+    within_reach = by_line.orderBy("start").rangeBetween(Window.unboundedPreceding, min_size - 1)
+    enough_left = F.sum(size).over(to_the_end) - F.col("start") >= min_size
     fewest = F.greatest(F.count("*").over(within_reach) - F.col("offset"), F.lit(min_lines))
     fewest_from_next = F.coalesce(F.lead("fewest").over(by_line), "remaining")
+    lengths = F.when(F.expr("fewest <= most"), F.sequence("fewest", "most")).otherwise(F.array())
     return (
-        suffixes.withColumn("start", F.sum("chars").over(by_line) - F.col("chars"))
+        suffixes.withColumn("start", F.sum(size).over(by_line) - F.col(size))
         .withColumn("fewest", F.when(enough_left, fewest).cast("int"))
         .withColumn("most", F.least(F.greatest("fewest", fewest_from_next), "remaining"))
-        .withColumn("lengths", F.when(F.expr("fewest <= most"), F.sequence("fewest", "most")))
-        .drop("chars", "start", "fewest", "most")
+        .withColumn(name, lengths)
+        .drop(size, "start", "fewest", "most")
     )
 
 
-def _originals(entries: DataFrame) -> DataFrame:
-    """The earliest place in each interval of entries that share a run of the given `length`."""
-    members = entries.select(*PLACE, "position", "lcp", F.explode("lengths").alias("length"))
+def _interval_members(entries: DataFrame) -> DataFrame:
+    """Each entry's runs, with the `opener` of the interval of entries that share the run."""
+    length = F.explode(F.concat("short", "long")).alias("length")
+    members = entries.select(*PLACE, "position", "lcp", "short", length)
+    members = members.withColumn("is_short", F.array_contains("short", F.col("length")))
     members = members.withColumn("opens", F.when(F.expr("lcp < length"), F.col("position")))
     return (
-        running(members, ["length"], ["position"], F.max, {"last_opened": "opens"})
-        .groupBy("length", F.coalesce("opens.suffix", "last_opened.suffix"))
-        .agg(F.min(F.struct(*PLACE)).alias("first"))
-        .select("first.*", "length")
+        running(members.drop("short"), ["length"], ["position"], F.max, {"last_opened": "opens"})
+        .withColumn("opener", F.coalesce("opens.suffix", "last_opened.suffix"))
+        .select(*PLACE, *_INTERVAL, "position.suffix", "is_short")
     )
 
 
+def _originals(members: DataFrame) -> DataFrame:
+    """The earliest place in each interval."""
+    earliest = members.groupBy(*_INTERVAL).agg(F.min(F.struct(*PLACE)).alias("first"))
+    return earliest.select("first.*", "length")
+
+
+def _common_short_runs(
+    suffixes: DataFrame, members: DataFrame, min_documents: int, store: Store
+) -> DataFrame:
+    """All places of the short runs whose interval spans at least `min_documents` documents."""
+    runs = suffixes.select(*PLACE, "suffix", F.explode("short").alias("length"))
+    intervals = members.where("is_short").select("suffix", *_INTERVAL)
+    runs = store(salted_join(runs, intervals, ["suffix", "length"], PLACE).drop("suffix"), "short")
+    # One document can lie under several entries of an interval, so their counts cannot be added.
+    spanned = F.count_distinct(*KEY).alias("documents")
+    is_common = F.col("documents") >= min_documents
+    common = with_group_values(runs, _INTERVAL, [spanned], PLACE, lambda it: it.where(is_common))
+    return common.select(*PLACE, "length")
+
+
 def _maximal_runs(copies: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*KEY).orderBy("line", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -13,13 +13,21 @@ from seasonbook.workspace import scratch_tables
 from tests.llm.corpora import documents, sample_rows, with_odd_rows
 
 
-def brute_force(rows, min_chars, min_lines):
+def runs_of(text):
+    lines = [] if text is None else text.split("\n")
+    return {tuple(lines[a:b]) for a, b in itertools.combinations(range(len(lines) + 1), 2)}
+
+
+def brute_force(rows, min_chars, min_lines, min_documents=20):
+    spread = Counter(run for row in set(rows) for run in runs_of(row[1]))
+    common = {run for run in spread if spread[run] >= min_documents and "".join(run).strip()}
     seen, results = set(), {}
     for row in sorted(set(rows), key=lambda row: math.inf if row[0] is None else row[0]):
         lines, removed = [] if row[1] is None else row[1].split("\n"), set()
         for start, end in itertools.combinations(range(len(lines) + 1), 2):
             run = tuple(lines[start:end])
-            if run in seen and len(run) >= min_lines and sum(map(len, run)) >= min_chars:
+            counts = sum(map(len, run)) >= min_chars or run in common
+            if run in seen and len(run) >= min_lines and counts:
                 removed.update(range(start, end))
             seen.add(run)
         left = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -31,10 +39,10 @@ def outcome(cleaned):
     return Counter(map(tuple, cleaned.select("doc_id", "text", "removed_lines").collect()))
 
 
-@pytest.mark.parametrize(("min_chars", "min_lines"), [(9, 1), (2, 10)])
+@pytest.mark.parametrize("limits", [(9, 1), (2, 10), (9, 1, 1_000), (30, 2, 5)], ids=str)
 @pytest.mark.side_by_side
-def test_tangled_repeats_match_brute_force(spark, min_chars, min_lines):
-    chance = random.Random(min_chars)
+def test_tangled_repeats_match_brute_force(spark, limits):
+    chance = random.Random(limits[0])
 
     def line():
         return chance.choice([*["", "a", "bb", "ccc"] * 3, "a long line", f"{chance.random()}"])
@@ -42,11 +50,26 @@ def test_tangled_repeats_match_brute_force(spark, min_chars, min_lines):
     texts = ["\n".join(line() for _ in range(chance.randrange(14))) for _ in range(150)]
     periodic = ["a\nbb\n" * 9, "\n" * 14 + "a long line", "\n" * 11 + "a long line"]
     rows = [*with_odd_rows([*texts, *texts[5:40], *periodic]), (None, texts[50])]
-    cleaned = remove_repeated_lines(documents(spark, rows), min_chars, min_lines)
-    assert outcome(cleaned) == brute_force(rows, min_chars, min_lines)
+    cleaned = remove_repeated_lines(documents(spark, rows), *limits)
+    assert outcome(cleaned) == brute_force(rows, *limits)
     assert cleaned.first()["runs"] == "clash"
 
 
+@pytest.mark.side_by_side
+def test_a_short_line_goes_if_many_documents_have_it(spark):
+    # These page lines are made up for the test.
+    footer = "Subscribe to our weekly digest"
+    shared = [footer] * 300 + ["Share"] * 20 + ["Thanks."] * 19 + ["", " \t\xa0"] * 30
+    texts = [f"top {n}\n{line}\nend {n}" for n, line in enumerate(shared)]
+    # Neither more copies in one document nor a repeated row make a twentieth document.
+    texts[320] += "".join(f"\nThanks.\nown line {n}" for n in range(30)) + "\nThanks.\n"
+    rows = [*enumerate(texts), (321, texts[321])]
+    later = {*range(1, 300), *range(301, 320)}
+    assert outcome(remove_repeated_lines(documents(spark, rows))) == Counter(
+        (n, f"top {n}\nend {n}", 1) if n in later else (n, text, 0) for n, text in rows
+    )
+
+
 @pytest.mark.side_by_side
 def test_a_passage_goes_whole_from_every_later_place_in_a_very_long_text(spark):
     passage = ["Title", "", "a line that is long enough to count as a repeat by itself", "end"]
