@@ -3,11 +3,11 @@
 One classifier sees a document's content and another its page metadata. In each exchange both
 score every unlabelled document, and what one is surest of becomes training data for the other.
 Both are calibrated on labels kept out of training, so a view that knows nothing is never sure and
-teaches nothing. The final score combines the two calibrated views.
+teaches nothing. The content view's words are chosen anew in each exchange, from its labelled and
+pseudo-labelled texts. The final score combines the two calibrated views.
 """
 
 import dataclasses
-import functools
 import itertools
 import math
 from collections import Counter, defaultdict
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -47,6 +47,7 @@ _LESSONS = pa.schema(
         "label": pa.bool_(),
         "quota": pa.int32(),
         "margin": pa.float64(),
+        "doc_key": pa.int64(),
         "text_key": pa.int64(),
         "features": _NUMBERS,
     }
@@ -147,24 +148,39 @@ def co_train(
         .agg(F.min("doc_key").alias("doc_key"), *(F.bool_and(c).alias(c) for c in criteria))
         .withColumn("calibrates", F.pmod("text_key", F.lit(100)) < settings.calibration_percent)
     )
-    with scratch_tables(documents.sparkSession, "co-training") as store:
+    spark, names = documents.sparkSession, list(criteria)
+    with scratch_tables(spark, "co-training") as store:
         labelled = store(labelled_texts, "labelled")
-        training = labelled.where(~F.col("calibrates"))
-        word_counts = store(_count_words(corpus, training, list(criteria)), "word-counts")
-        vocabulary = _telling_words(word_counts, training, list(criteria), settings)
+        training = labelled.where(~F.col("calibrates")).drop("calibrates")
+        word_counts = store(_count_words(corpus, training, names), "word-counts")
+        vocabulary = _telling_words(word_counts, training, names, settings)
         features = store(_describe(corpus, vocabulary), "features")
 
         chosen = first_rows(labelled, ["calibrates"], ["text_key"], settings.max_labelled)
-        sample = features.join(chosen, "text_key").orderBy("text_key").toArrow()
-        unlabelled = features.join(labelled, "text_key", "left_anti")
+        chosen = store(chosen.drop("doc_key"), "chosen")
+        sample = _sample(features, chosen)
 
-        fit = functools.partial(_fit, sample, quality_views.view_widths(vocabulary), settings)
         lessons = _LESSONS.empty_table()
-        classifiers = {criterion: fit(criterion, lessons, {}) for criterion in criteria}
+        classifiers = {it: _fit(sample, vocabulary, settings, it, lessons, {}) for it in names}
         for exchange in range(1, settings.exchanges + 1):
-            quotas = _class_quotas(sample, list(criteria), exchange * settings.pseudo_labels)
+            quotas = _class_quotas(sample, names, exchange * settings.pseudo_labels)
+            unlabelled = features.join(labelled, "text_key", "left_anti")
             lessons = _surest(unlabelled, classifiers, settings.confidence, quotas)
-            classifiers = {name: fit(name, lessons, it.weights) for name, it in classifiers.items()}
+
+            guessed = _pseudo_labelled(spark, lessons, names)
+            counts = word_counts.unionByName(store(_count_words(corpus, guessed, names), "guessed"))
+            earlier = vocabulary
+            vocabulary = _telling_words(counts, training.unionByName(guessed), names, settings)
+            if vocabulary != earlier:
+                # After the last exchange, only the texts of the fit are looked at again.
+                is_last = exchange == settings.exchanges
+                needed = _fitted_texts(corpus, chosen, lessons) if is_last else corpus
+                features = store(_describe(needed, vocabulary), "features")
+                del sample
+                sample, lessons = _sample(features, chosen), _with_features(lessons, features)
+            for name in names:
+                start = _renumbered(classifiers[name].weights, earlier, vocabulary)
+                classifiers[name] = _fit(sample, vocabulary, settings, name, lessons, start)
     taught = Counter(zip(lessons["criterion"].to_pylist(), lessons["pupil"].to_pylist()))
     return QualityModel(vocabulary, settings.metadata, classifiers, taught)
 
@@ -228,14 +244,49 @@ def _describe(corpus: DataFrame, vocabulary: Mapping[bytes, int]) -> DataFrame:
         map_rows(corpus, describe, _FEATURES)
         .groupBy("text_key")
         .agg(F.min(F.struct("doc_key", *VIEWS)).alias("first"))
-        .select("text_key", *(f"first.{view}" for view in VIEWS))
+        .select("text_key", "first.*")
     )
 
 
+@releasing_memory
+def _sample(features: DataFrame, chosen: DataFrame) -> pa.Table:
+    return features.join(chosen, "text_key").orderBy("text_key").toArrow()
+
+
+def _pseudo_labelled(spark: SparkSession, lessons: pa.Table, criteria: list[str]) -> DataFrame:
+    """The texts that the content view was given, with a verdict or null for each criterion."""
+    given = spark.createDataFrame(lessons.drop_columns("features")).where(F.col("pupil") == CONTENT)
+    verdicts = {name: F.when(F.col("criterion") == name, F.col("label")) for name in criteria}
+    return given.groupBy(*KEY).agg(*(F.bool_and(it).alias(name) for name, it in verdicts.items()))
+
+
+def _fitted_texts(corpus: DataFrame, chosen: DataFrame, lessons: pa.Table) -> DataFrame:
+    taught = corpus.sparkSession.createDataFrame(lessons.select(["text_key"]))
+    keys = broadcast_if_few(chosen.select("text_key").union(taught))
+    return corpus.join(keys, "text_key", "left_semi").select(corpus.columns)
+
+
+def _with_features(lessons: pa.Table, features: DataFrame) -> pa.Table:
+    """The same lessons, as their pupils see them in `features`."""
+    bare = features.sparkSession.createDataFrame(lessons.drop_columns("features"))
+    seen = F.when(F.col("pupil") == CONTENT, F.col(CONTENT)).otherwise(F.col(PAGE))
+    described = features.join(F.broadcast(bare), KEY).withColumn("features", seen)
+    return described.select(_LESSONS.names).toArrow().sort_by("text_key")
+
+
+def _renumbered(
+    weights: Mapping[str, np.ndarray], earlier: Mapping[bytes, int], vocabulary: Mapping[bytes, int]
+) -> dict[str, np.ndarray]:
+    """Carry weights over from an `earlier` vocabulary. New words start at zero."""
+    content = weights[CONTENT]
+    words = [content[earlier[word]] if word in earlier else 0.0 for word in vocabulary]
+    return {**weights, CONTENT: np.concatenate([content[: len(content) - len(earlier)], words])}
+
+
 @releasing_memory
 def _fit(
     sample: pa.Table,
-    widths: Mapping[str, int],
+    vocabulary: Mapping[bytes, int],
     settings: CoTraining,
     criterion: str,
     lessons: pa.Table,
@@ -247,6 +298,7 @@ def _fit(
     met = calibration[criterion].to_numpy()
     truth = np.where(met, (met.sum() + 1) / (met.sum() + 2), 1 / ((~met).sum() + 2))
 
+    widths = quality_views.view_widths(vocabulary)
     weights, calibrations, opinions = {}, {}, []
     for view in VIEWS:
         taught = lessons.filter(
@@ -291,7 +343,7 @@ def _surest(
                     best = np.lexsort([batch["text_key"].to_numpy(), -margins])[:quota]
                     best = best[sigmoid(margins[best]) >= confidence]
                     lesson = ([value] * len(best) for value in (criterion, pupil, label, quota))
-                    own = (batch[name].take(best) for name in ("text_key", pupil))
+                    own = (batch[name].take(best) for name in (*KEY, pupil))
                     yield pa.record_batch([*lesson, margins[best], *own], schema=_LESSONS)
 
     proposals = unlabelled.mapInArrow(propose, from_arrow_schema(_LESSONS))

@@ -39,6 +39,24 @@ def test_the_content_view_teaches_the_page_view_about_sources_without_labels(spa
     assert gap_between_sources(2) > 0.5
 
 
+@pytest.mark.parametrize("exchanges", [1, 2])
+@pytest.mark.side_by_side
+def test_the_page_view_teaches_the_content_view_words_that_no_labelled_text_has(spark, exchanges):
+    # The pages are made up for the test.
+    words = ["garden", "casino"] * 200 + ["orchard", "jackpot"] * 200
+    pages = [
+        (n, f"{prose(n, 40)} {word}", "en", "junk" if n % 2 else "fine")
+        for n, word in enumerate(words)
+    ]
+    labels = table(spark, [(n, 1 - n % 2) for n in range(400)], SCHEMAS["labels"])
+    model = co_train(documents(spark, pages), labels, QUALITY, CoTraining(exchanges=exchanges))
+    assert {b"orchard", b"jackpot"} <= model.vocabulary.keys()
+
+    unseen = [(0, f"{prose('bland', 40)} {word}", "en", "elsewhere") for word in words[-2:]]
+    fine, junk = (row.quality_score for row in model.score(documents(spark, unseen)).collect())
+    assert fine - junk > 0.5
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1, 0), (0, 1, None), (2, None, None), (None, 0, 1)]])
 @pytest.mark.side_by_side
 def test_without_bad_examples_every_odd_row_is_scored_and_kept(spark, labels):
