@@ -2,11 +2,13 @@
 
 Neither a page's download time nor a response's `sample_date` promises anything about the times
 inside it, so the raw tables cannot be pruned. Each of their files is therefore landed once, and
-later runs open only the files that are new.
+later runs open only the files that are new. A batch names its files in rows of their own, without a
+period, so that one commit marker covers both the data and the record of where it came from.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from seasonbook.sources.calendar import listed_events
 from seasonbook.sources.tables import SCHEMAS, read_table, table_path
 from seasonbook.stores.batches import BatchTable
 
+_FILES = pa.schema({"landed_file": pa.string(), "landed_version": pa.int64()})
+
 
 def landed_entries(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The `listed_events` of all pages, filed by `timing` and by the `period` in which they end."""
@@ -42,11 +46,25 @@ def _land(
     spark, path = table.spark, table_path(data_dir, name)
     source = read_table(spark, data_dir, name)
     version = filesystem.modified_at(spark, path) if filesystem.is_file(spark, path) else 0
-    landed = table.note() or {}
-    new = [file for file in source.inputFiles() if landed.get(file) != version]
-    if new or not table.batches():
-        if landed:
-            source = spark.read.schema(SCHEMAS[name]).parquet(*map(filesystem.from_uri, new))
+    has_batches = bool(table.batches())
+    # Older folders name their files in a note, which the next landing turns into rows.
+    noted = _file_rows(spark, table.note() or {})
+    new = _file_rows(spark, dict.fromkeys(source.inputFiles(), version))
+    new = new.join(noted, _FILES.names, "left_anti")
+    if has_batches and "landed_file" in (stored := table.read()).columns:
+        new = new.join(stored.where(F.col("period").isNull()), _FILES.names, "left_anti")
+    files = dict(new.collect())
+    if files or not has_batches:
+        if has_batches:
+            source = spark.read.schema(SCHEMAS[name]).parquet(*map(filesystem.from_uri, files))
+        record = _file_rows(spark, files).union(noted).coalesce(1)
         table.compact_if_needed()
-        table.append(prepare(source), note=landed | dict.fromkeys(new, version))
-    return table.read()
+        table.append(prepare(source).unionByName(record, allowMissingColumns=True), note={})
+    rows = table.read()
+    if "landed_file" in rows.columns:
+        rows = rows.where(F.col("landed_file").isNull()).drop(*_FILES.names)
+    return rows
+
+
+def _file_rows(spark: SparkSession, versions: Mapping[str, int]) -> DataFrame:
+    return spark.createDataFrame(pa.table([list(versions), list(versions.values())], schema=_FILES))

@@ -11,6 +11,8 @@ from seasonbook.queries import live
 from seasonbook.queries import sessions as queries
 from seasonbook.queries.dataset import Dataset
 from seasonbook.sources.calendar import listed_events
+from seasonbook.stores.batches import BatchTable
+from seasonbook.stores.sync_inputs import landed_entries
 from seasonbook.stores.sync_state import SyncState
 from tests.building import (
     add_file,
@@ -162,6 +164,31 @@ def test_files_are_landed_once_and_a_week_reads_only_its_periods(spark, state, t
     assert (ids(week), near.count()) == (["new"], 1)
 
 
+@pytest.mark.parametrize("starts_with_note", [False, True])
+def test_landed_files_are_recorded_in_rows_that_outlast_stops_and_compaction(
+    spark, tmp_path, starts_with_note
+):
+    data_dir = write_tables(tmp_path / "input", {"calendar_pages": [page(entry("first"))]})
+    table = BatchTable(spark, f"{tmp_path}/entries", partition_by=["timing", "period"])
+    if starts_with_note:
+        files = Dataset(spark, data_dir).table("calendar_pages").inputFiles()
+        rows = landed_entries(spark, data_dir, f"{tmp_path}/elsewhere")
+        table.append(rows, note=dict.fromkeys(files, 0))
+
+    def land():
+        return sorted(row.event_id for row in landed_entries(spark, data_dir, tmp_path).collect())
+
+    assert land() == ["first"]
+    add_file(tmp_path / "input", "calendar_pages", [page(entry("second"))])
+    with stopped_before_commit("entries"):
+        land()
+    assert land() == ["first", "second"]
+    assert not table.note()
+    table.compact()
+    assert land() == ["first", "second"]
+    assert len(table.batches()) == 1
+
+
 def test_a_failed_upload_is_offered_again_until_one_succeeds(spark, sync, state):
     replies = []
 
