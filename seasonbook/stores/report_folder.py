@@ -1,7 +1,7 @@
 """Published reports: chart tables and Markdown documents by period, such as `2024`.
 
     runs/<run>/<table>/period=<period>/     Parquet
-    runs/<run>/markdown/<period>/           one .md file per athlete
+    runs/<run>/markdown/<period>/<part>/    one .md file per athlete
     periods/<period>/<run>                  an empty file for each run that was published
 
 A run writes all its tables and then points its periods at itself, so readers never see half of
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from seasonbook import filesystem
 from seasonbook.operators.lookups import splittable
 from seasonbook.operators.rows import stack
-from seasonbook.stores.text_files import write_text_files
+from seasonbook.stores.text_files import committed_files, write_text_files
 from seasonbook.workspace import run_together
 
 REPORT = ["athlete_id", "period"]
@@ -49,9 +49,10 @@ class ReportFolder:
 
     def markdown_files(self, periods: Iterable[object] | None = None) -> DataFrame:
         """The `path` of each current report's file, in whichever run it was last rendered."""
-        parts = (F.lit(f"{self.path}/runs"), "run", F.lit("markdown"), "period", "file_name")
         documents = self._current_rows("documents", periods)
-        return documents.select(*REPORT, F.concat_ws("/", *parts).alias("path"))
+        runs = {run for runs in self.current_runs().values() for run in runs}
+        files = stack(*(self._files_of(run).withColumn("run", F.lit(run)) for run in runs))
+        return files.join(documents, [*REPORT, "run"], "left_semi").drop("run")
 
     def markdown_folder(self, period: object) -> str:
         """Where the latest run put its files, which are all current ones if it was a full run."""
@@ -72,6 +73,10 @@ class ReportFolder:
         name = f"{last + 1:06d}.{uuid.uuid4().hex[:8]}{_AMENDS if amends else ''}"
         return ReportRun(self, name, period)
 
+    def _files_of(self, run: str) -> DataFrame:
+        folder = f"{self.path}/runs/{run}/markdown"
+        return committed_files(self.spark, folder, "athlete_id BIGINT, period STRING")
+
     def _current_rows(self, table: str, periods: Iterable[object] | None) -> DataFrame:
         current = self.current_runs()
         wanted = list(current if periods is None else map(str, periods))
@@ -136,9 +141,8 @@ class ReportRun:
         """Write rows of `file_name` and `markdown` as a table and, optionally, as files too."""
         written = self.write("documents", documents)
         if as_files:
-            path = F.concat_ws("/", self._period, "file_name")
-            files = written.select(path.alias("path"), F.col("markdown").alias("text"))
-            write_text_files(files, filesystem.qualify(self.spark, f"{self._path}/markdown"))
+            files = written.withColumns({"period": self._period, "text": F.col("markdown")})
+            write_text_files(files.select(*REPORT, "file_name", "text"), f"{self._path}/markdown")
         return written
 
     def publish(self, periods: Iterable[object] | None = None) -> None:

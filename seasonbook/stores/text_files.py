@@ -1,33 +1,144 @@
-"""A sink that turns each row into a UTF-8 file with a name of its own, written by the executors."""
+"""A data source that turns each row into a UTF-8 file with a name of its own.
 
-import posixpath
-from collections.abc import Iterator
+    <folder>/<period>/<attempt>/<file_name>     the texts
+    <folder>/_index/<attempt>.parquet           whose they are
+    <folder>/_COMMITTED                         the attempts that count
+
+Spark may run a task several times, even at once. Each attempt therefore writes to folders of its
+own, and the commit names the one that Spark accepted. Nothing is renamed, so the commit costs the
+same on an object store and for any number of files, and a straggler cannot touch a published text.
+"""
+
+import contextlib
+import itertools
+import sys
+import uuid
+from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+
+from seasonbook import filesystem
+from seasonbook.sources.tables import empty_table
+from seasonbook.workspace import activated
+
+# Tasks carry the code they run, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_INDEX = "_index"
+_MANIFEST = "_COMMITTED"
+
+
+def write_text_files(files: DataFrame, folder: str) -> None:
+    """Write rows of `period`, `file_name` and `text` to a new folder. Other columns are indexed."""
+    spark = files.sparkSession
+    with activated(spark):
+        spark.dataSource.register(TextFiles)
+        files.write.save(filesystem.qualify(spark, folder), TextFiles.name(), "append")
+
+
+def committed_files(spark: SparkSession, folder: str, columns: str) -> DataFrame:
+    """The `path` of each file that counts, after some of the `columns` it was written with."""
+    schema, manifest = f"{columns}, path STRING", f"{folder}/{_MANIFEST}"
+    attempts = filesystem.exists(spark, manifest) and filesystem.read_file(spark, manifest).split()
+    if not attempts:
+        return empty_table(spark, schema)
+    index = spark.read.schema(schema).parquet(*(_index_of(folder, it) for it in attempts))
+    return index.withColumn("path", F.concat(F.lit(f"{folder}/"), "path"))
+
+
+class TextFiles(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "seasonbook_text_files"
+
+    def writer(self, schema, overwrite: bool) -> "TextFilesWriter":
+        if overwrite:
+            raise ValueError("published files are never overwritten; write to a new folder")
+        return TextFilesWriter(self.options["path"])
+
+
+@dataclass
+class Finished(WriterCommitMessage):
+    """The name of a task attempt that has written all its files, or `None` if it had no rows."""
+
+    attempt: str | None
+
+
+class TextFilesWriter(DataSourceArrowWriter):
+    def __init__(self, folder_uri: str) -> None:
+        self._uri = quote(folder_uri.replace("s3a://", "s3://", 1), safe=":/@")
+        self._job = uuid.uuid4().hex[:12]
+        system, root = FileSystem.from_uri(self._uri)
+        if system.get_file_info(f"{root}/{_MANIFEST}").type != FileType.NotFound:
+            raise FileExistsError(f"{folder_uri} already holds committed files")
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> Finished:
+        task = TaskContext.get()
+        attempt = f"{self._job}-{task.taskAttemptId() if task else uuid.uuid4().hex}"
+        system, root = FileSystem.from_uri(self._uri)
+        entries = (_write_batch(system, root, attempt, it) for it in iterator if it.num_rows)
+        if (first := next(entries, None)) is None:
+            return Finished(None)
+        system.create_dir(f"{root}/{_INDEX}")
+        with pq.ParquetWriter(_index_of(root, attempt), first.schema, system) as index:
+            for batch in itertools.chain([first], entries):
+                index.write_batch(batch)
+        return Finished(attempt)
+
+    def commit(self, messages: list[Finished]) -> None:
+        winners = {message.attempt for message in messages if message.attempt}
+        system, root = FileSystem.from_uri(self._uri)
+        system.create_dir(root)
+        self._discard_attempts(keep=winners)
+        draft = f"{root}/{_MANIFEST}.{self._job}"
+        with system.open_output_stream(draft) as manifest:
+            manifest.write("\n".join(sorted(winners)).encode())
+        system.move(draft, f"{root}/{_MANIFEST}")
+
+    def abort(self, messages: list[Finished | None]) -> None:
+        self._discard_attempts(keep=())
+
+    def _discard_attempts(self, keep: Collection[str]) -> None:
+        """Remove what this job's other attempts wrote. What a straggler still adds never counts."""
+        system, root = FileSystem.from_uri(self._uri)
+        for folder in system.get_file_info(FileSelector(root, allow_not_found=True)):
+            if folder.is_file:
+                continue
+            for entry in system.get_file_info(FileSelector(folder.path)):
+                attempt = entry.base_name.removesuffix(".parquet")
+                if attempt.startswith(f"{self._job}-") and attempt not in keep:
+                    with contextlib.suppress(OSError):
+                        (system.delete_file if entry.is_file else system.delete_dir)(entry.path)
+
 
+def _write_batch(
+    system: FileSystem, root: str, attempt: str, batch: pa.RecordBatch
+) -> pa.RecordBatch:
+    """Write the files of some rows, and return the rows with their `path` in place of the text."""
+    periods = list(map(_plain_name, batch["period"].to_pylist()))
+    names = map(_plain_name, batch["file_name"].to_pylist())
+    for period in set(periods):
+        system.create_dir(f"{root}/{period}/{attempt}")
+    paths = [f"{period}/{attempt}/{name}" for period, name in zip(periods, names)]
+    for path, text in zip(paths, batch["text"].fill_null("")):
+        with system.open_output_stream(f"{root}/{path}", compression=None) as stream:
+            stream.write(text.as_buffer())
+    return batch.drop_columns("text").append_column("path", pa.array(paths))
 
-def write_text_files(files: DataFrame, folder_uri: str) -> int:
-    """Write rows of a relative `path` and its `text` below a folder, and return their number.
 
-    A retried task writes its files again, so the folder is complete once this returns, and must not
-    be shown to readers before.
-    """
-    arrow_uri = quote(folder_uri.replace("s3a://", "s3://", 1), safe=":/@")
+def _plain_name(name: str | None) -> str:
+    if not name or "/" in name or name[0] in "._":
+        raise ValueError(f"{name!r} cannot name a published file or folder")
+    return name
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(arrow_uri)
-        for batch in batches:
-            paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
-            for parent in set(map(posixpath.dirname, paths)):
-                system.create_dir(parent)
-            for path, text in zip(paths, batch["text"]):
-                with system.open_output_stream(path) as stream:
-                    stream.write(text.as_buffer())
-            yield pa.record_batch({"files": [batch.num_rows]})
 
-    written = files.select("path", "text").mapInArrow(write, "files BIGINT")
-    return written.agg(F.sum("files")).first()[0] or 0
+def _index_of(folder: str, attempt: str) -> str:
+    return f"{folder}/{_INDEX}/{attempt}.parquet"

@@ -88,11 +88,23 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
+@contextmanager
+def activated(spark: SparkSession) -> Iterator[None]:
+    """Make a session this thread's active one, which is where Spark looks data sources up."""
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.SparkSession")
+    earlier = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        yield
+    finally:
+        sessions.setActiveSession(earlier.get() if earlier.isDefined() else None)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's last tasks leave no executor idle.
 
     Returns their results in order. A failure is raised after all steps have ended.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
