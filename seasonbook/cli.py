@@ -9,6 +9,7 @@ from seasonbook.operators.comparison import YearPair
 from seasonbook.operators.estimates import preview
 from seasonbook.operators.sessions import DEFAULT_RULES, SessionRules
 from seasonbook.plans.file_import import import_files
+from seasonbook.plans.ledger_import import import_ledger_files, ledger_status
 from seasonbook.plans.reporting import year_comparison, year_review
 from seasonbook.plans.session_sync import sync_sessions
 from seasonbook.plans.upload_replies import redeliver
@@ -48,6 +49,9 @@ def _parser() -> argparse.ArgumentParser:
 
     importer = command("import", _import, needs_output=False)
     importer.add_argument("downloads", help="folder with a subfolder of JSON files per table")
+    importer.add_argument("--files-per-batch", type=int, help="commit after this many files")
+    ledgers = command("import-ledger", _import_ledger)
+    ledgers.add_argument("files", help="folder with athlete_id=<id>/*.json")
     review = command("review", _review)
     review.add_argument("years", type=int, nargs="*", help="default: all")
     compare = command("compare", _compare)
@@ -69,8 +73,21 @@ def _parser() -> argparse.ArgumentParser:
 
 def _import(data: Dataset, options: argparse.Namespace) -> None:
     """Add downloaded JSON responses to the input tables."""
-    tables = import_files(data.spark, options.downloads, data.folder)
-    print(f"imported: {', '.join(tables) or 'nothing'}")
+    imported = import_files(data.spark, options.downloads, data.folder, options.files_per_batch)
+    files, refused = imported.store.journal.read_latest(), imported.store.quarantine()
+    print(f"imported {files.count()} new files into: {', '.join(imported.sources) or 'nothing'}")
+    print(f"{refused.count()} downloads are in the quarantine")
+
+
+def _import_ledger(data: Dataset, options: argparse.Namespace) -> None:
+    """Take over files of uploaded event ids, and put athletes with a broken one on hold."""
+    state = SyncState(data.spark, options.output)
+    files = import_ledger_files(state, options.files)
+    statuses = ledger_status(state, files, data.table("calendar_pages"))
+    for status, athletes in sorted(statuses.groupBy("status").count().collect()):
+        print(f"{status}: {athletes}")
+    if refused := files.where("reason IS NOT NULL").count():
+        raise SystemExit(f"{refused} ledger files were refused")
 
 
 def _review(data: Dataset, options: argparse.Namespace) -> None:
@@ -93,7 +110,7 @@ def _show_reports(run: ReportRun) -> None:
 def _sync(data: Dataset, options: argparse.Namespace) -> None:
     """Send new basketball sessions to the outbox."""
     state = SyncState(data.spark, options.output)
-    entries, estimator = data.landed_for_sync(state)
+    entries, estimator = data.sync_inputs(state, options.dry_run)
     estimator = replace(
         estimator,
         rules=SessionRules(time_zone=options.time_zone),
@@ -111,7 +128,7 @@ def _sync(data: Dataset, options: argparse.Namespace) -> None:
     if options.dry_run:
         listing = run.write_listing(state)
         preview(listing).show(truncate=False)
-        folder = state.listing.folder(state.listing.last_batch())
+        folder = state.listing.folder(state.listing.batches()[-1])
         print(f"{run.sessions.count()} sessions would be sent; all are explained in {folder}")
     else:
         print(f"{run.sessions.count()} sessions sent to {state.outbox.path}")

@@ -1,10 +1,9 @@
 """The few file operations the jobs need, on any file system that Spark can write to."""
 
 import re
-from collections.abc import Iterator
-from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str):
@@ -19,9 +18,22 @@ def qualify(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def from_uri(uri: str) -> str:
-    """The path of a file that Spark has named by its percent-encoded URI."""
-    return unquote(uri)
+def file_uri(uri: str | Column) -> Column:
+    """One spelling for a file that Spark names now `file:/a` and now `file:///a`."""
+    return F.regexp_replace(uri, r"\A(\w+):///", "$1:/")
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """Each `file` that Spark has listed for a scan, also the empty ones, which give it no row.
+
+    The names go from Spark's listing straight into a table, without passing through Python.
+    """
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    names = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    as_strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(names, as_strings).toDF(), spark)
+    return listing.select(file_uri("value").alias("file"))
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -34,12 +46,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def modified_at(spark: SparkSession, path: str) -> int:
     """When a file was last written, in epoch milliseconds."""
     system, location = locate(spark, path)
@@ -48,21 +54,15 @@ def modified_at(spark: SparkSession, path: str) -> int:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, ...]]:
     """The paths below `folder` that match a glob, sorted and split into their segments."""
-    depth = pattern.count("/") + 1
-    matches = _glob(spark, folder, pattern)
+    literal_folder = re.sub(r"([\[\]{}*?])", r"\\\1", folder)
+    system, location = locate(spark, f"{literal_folder}/{pattern}")
+    depth, matches = pattern.count("/") + 1, system.globStatus(location) or []
     return sorted(tuple(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
-def names_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """The matching names in a folder from the highest down, fetched only as they are read."""
-    return (match.getPath().getName() for match in reversed(_glob(spark, folder, pattern)))
-
-
-def _glob(spark: SparkSession, folder: str, pattern: str):
-    """Hadoop's statuses of the matches, which it sorts by path."""
-    literal_folder = re.sub(r"([\[\]{}*?])", r"\\\1", folder)
-    system, location = locate(spark, f"{literal_folder}/{pattern}")
-    return system.globStatus(location) or []
+def create_folder(spark: SparkSession, path: str) -> None:
+    system, location = locate(spark, path)
+    system.mkdirs(location)
 
 
 def create_file(spark: SparkSession, path: str, text: str = "") -> None:

@@ -19,6 +19,12 @@ from seasonbook.operators.session_weights import apply_athlete_settings, attach_
 from seasonbook.operators.sessions import DEFAULT_RULES, SessionRules
 from seasonbook.sources.weights import daily_weights
 
+EXPLANATION_SCHEMA = """
+    athlete_id BIGINT, event_id STRING, summary STRING, session_kind STRING,
+    start_local TIMESTAMP_NTZ, duration_s BIGINT, weight_kg DOUBLE, weight_basis STRING,
+    base_calories DOUBLE, samples BIGINT, mean_stress BIGINT, stress_basis STRING,
+    multiplier DOUBLE, calories BIGINT"""
+
 
 def _base_calories(kg: Column) -> Column:
     return base_calories(F.col("session_kind") == GAME, F.col("duration_s") / 60, kg)

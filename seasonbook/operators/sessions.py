@@ -14,14 +14,10 @@ from pyspark.sql import functions as F
 
 from seasonbook.functions.calories import FALLBACK_KG
 from seasonbook.functions.measures import SECONDS_PER_HOUR
-from seasonbook.functions.times import (
-    DEFAULT_TIME_ZONE,
-    filing_period,
-    session_duration,
-    to_local_time,
-)
+from seasonbook.functions.times import DEFAULT_TIME_ZONE, session_duration, to_local_time
 from seasonbook.functions.titles import GAME_MARKERS, SESSION_KEYWORDS, contains_any, session_kind
 from seasonbook.keys import ATHLETE, EVENT
+from seasonbook.operators.intervals import INTERVAL_INDEX, may_overlap
 from seasonbook.operators.rows import first_per_key
 from seasonbook.operators.running import numbered
 
@@ -78,11 +74,13 @@ class SyncRange:
 def events_in_range(entries: DataFrame, span: SyncRange) -> DataFrame:
     """The entries that overlap the range, including any that are still running at its end.
 
-    Of entries that are filed by the `period` of their end, earlier periods are not even read.
+    Of entries that are filed by the interval index, only the periods around the range are read. An
+    entry that ends before it starts overlaps nothing.
     """
-    if "period" in entries.columns:
-        entries = entries.where(F.col("period") >= filing_period(F.lit(span.start)))
-    return entries.where((F.col("end_ts") > span.start) & (F.col("start_ts") < span.end))
+    if set(INTERVAL_INDEX) <= set(entries.columns):
+        entries = entries.where(may_overlap(span.start, span.end))
+    start, end = F.col("start_ts"), F.col("end_ts")
+    return entries.where((end > span.start) & (start < span.end) & (start <= end))
 
 
 def matching_entries(entries: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
@@ -96,7 +94,7 @@ def qualifying_entries(entries: DataFrame, rules: SessionRules = DEFAULT_RULES)
 def rejected_entries(entries: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """Matching entries with broken times, and the `reason`. All-day entries are not broken."""
     broken = matching_entries(entries, rules).where(F.col("timing").isin("unreadable", "negative"))
-    return broken.drop("start_ts", "end_ts", "period").withColumnRenamed("timing", "reason")
+    return broken.drop("start_ts", "end_ts", *INTERVAL_INDEX).withColumnRenamed("timing", "reason")
 
 
 def find_sessions(

@@ -107,6 +107,11 @@ def ledger_report(ledger: DataFrame, earlier_ledger: DataFrame, results: DataFra
 
 def retry_backlog(results: DataFrame, ledger: DataFrame) -> DataFrame:
     """Unrecorded events whose uploads have only ever failed, with their latest error."""
+    return unsynced_events(failed_uploads(results), ledger)
+
+
+def failed_uploads(results: DataFrame) -> DataFrame:
+    """The events that have attempts but no success, with their number and the latest of them."""
     latest = F.max(F.struct("attempted_at", "attempt_id", "status_code", "error_text"))
     events = results.groupBy(*EVENT).agg(
         F.bool_or(_succeeded()).alias("succeeded"),
@@ -117,4 +122,4 @@ def retry_backlog(results: DataFrame, ledger: DataFrame) -> DataFrame:
         latest["status_code"].alias("last_status_code"),
         latest["error_text"].alias("last_error_text"),
     )
-    return unsynced_events(events.where(~F.col("succeeded")).drop("succeeded"), ledger)
+    return events.where(~F.col("succeeded")).drop("succeeded")

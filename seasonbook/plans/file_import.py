@@ -1,63 +1,108 @@
-"""Turning folders of downloaded JSON responses into the input tables."""
+"""Turning a growing folder of downloaded JSON into the input tables."""
+
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seasonbook import filesystem
-from seasonbook.keys import EVENT
+from seasonbook.functions.measures import total
+from seasonbook.functions.times import MICROS_PER_SECOND
+from seasonbook.keys import ATHLETE, EVENT
 from seasonbook.operators.activities import SPORT_LABELS
-from seasonbook.sources.calendar import read_page_files
-from seasonbook.sources.exports import read_export_files
-from seasonbook.sources.ledger import read_ledger_files
-from seasonbook.sources.response_files import ResponseFiles
-from seasonbook.sources.stress import read_stress_files
-from seasonbook.sources.tables import SCHEMAS, empty_table, read_table, table_path
-from seasonbook.sources.weights import read_weight_files
-from seasonbook.stores.batches import AppendOnceTable
-
-# Each table that can come from files: its reader, and the columns that identify a row.
-_READERS = {
-    "activity_exports": (read_export_files, ["export_id"]),
-    "calendar_pages": (read_page_files, ["page_id"]),
-    "weight_days": (read_weight_files, ["response_id"]),
-    "stress_days": (read_stress_files, ["response_id"]),
-    "sync_ledger": (read_ledger_files, EVENT),
-}
-
-
-def import_files(spark: SparkSession, downloads: str, data_dir: str) -> list[str]:
-    """Append the new files in each `<downloads>/<table>/` to that table, and name those tables.
-
-    A JSON file cannot be split and is slow to open, so it pays to read each only here. Tables
-    that do not exist yet start empty, or with the built-in labels for `sport_labels`. Broken
-    exports stay in their table, to be audited there; other broken files go to the quarantine.
-    """
-    for name in SCHEMAS:
-        _initial_rows(spark, name).write.mode("ignore").parquet(table_path(data_dir, name))
-    present = [name for name in _READERS if filesystem.exists(spark, f"{downloads}/{name}")]
-    for name in present:
-        read_files, keys = _READERS[name]
-        known = read_table(spark, data_dir, name)
-        rows = read_files(spark, f"{downloads}/{name}")
-        if isinstance(rows, ResponseFiles):
-            rows = usable_responses(rows, data_dir)
-        new = rows.join(known, keys, "left_anti")
-        new.select(known.columns).write.mode("append").parquet(table_path(data_dir, name))
-    return present
+from seasonbook.operators.rows import stack
+from seasonbook.sources.exports import read_activities
+from seasonbook.sources.ledger import read_ledger, read_ledger_files
+from seasonbook.sources.stress import stress_samples
+from seasonbook.sources.tables import SCHEMAS, empty_table, table_path
+from seasonbook.sources.weights import daily_weights
+from seasonbook.stores.download_store import SOURCES, DownloadStore
+from seasonbook.workspace import run_together
+
 
+@dataclass(frozen=True)
+class Import:
+    """A finished import into a `store`: its `number`, from 1, and the `sources` that it found."""
 
-def file_quarantine(spark: SparkSession, folder: str) -> AppendOnceTable:
-    """The downloads that were blank, malformed or of a wrong shape: their `file` and `reason`."""
-    schema = "file STRING, fetched_at TIMESTAMP, reason STRING"
-    return AppendOnceTable(spark, f"{folder}/broken_files", ["file", "fetched_at"], schema)
+    store: DownloadStore
+    number: int
+    sources: list[str]
 
+    def report(self) -> DataFrame:
+        """For each source and athlete, the `new_downloads` read and what the store holds now.
 
-def usable_responses(files: ResponseFiles, folder: str) -> DataFrame:
-    """Put the broken files in the folder's quarantine, and return the responses of the others."""
-    file_quarantine(files.broken.sparkSession, folder).add(files.broken)
-    return files.responses
+        Unusable downloads count as read. `stored_rows` counts activities, calendar entries, daily
+        weights or stress samples, and `value_sum` adds up their seconds, kilograms or scores.
+        """
+        read = self.store.downloads().where(F.col("import_no") == self.number)
+        read = read.select("source", *ATHLETE, "id").distinct()
+        stored = _stored_values(self.store).withColumn("is_stored", F.lit(True))
+        return (
+            stack(read, stored)
+            .groupBy("source", *ATHLETE, F.lit(self.number).alias("run_no"))
+            .agg(
+                F.count("id").alias("new_downloads"),
+                F.count("is_stored").alias("stored_rows"),
+                total(F.col("value")).alias("value_sum"),
+            )
+        )
+
+
+def import_downloads(
+    spark: SparkSession, downloads: str, data_dir: str, files_per_batch: int | None = None
+) -> Import:
+    """Append the new files in each `<downloads>/<table>/` to that table in `data_dir`.
+
+    Every file is opened once, however old it is and however often this runs, so it must be complete
+    when it gets its name. An import that stopped is continued by the next, under the same number.
+    """
+    store = DownloadStore(spark, data_dir)
+    number = store.journal.next_number()
+    present = [name for name in SOURCES if filesystem.exists(spark, f"{downloads}/{name}")]
+    take_in = partial(store.take_in, import_no=number, files_per_batch=files_per_batch)
+    run_together(spark, *(partial(take_in, name, f"{downloads}/{name}") for name in present))
+    store.finish_import(present, number)
+    return Import(store, number, present)
+
+
+def import_files(
+    spark: SparkSession, downloads: str, data_dir: str, files_per_batch: int | None = None
+) -> Import:
+    """Import downloads, and complete `data_dir` so that every job can run on it.
+
+    Tables that do not exist yet start empty, or with the built-in labels for `sport_labels`. Ledger
+    files in `<downloads>/sync_ledger/` are added to that table, or none of them if one is unsound.
+    """
+    imported = import_downloads(spark, downloads, data_dir, files_per_batch)
+    for name in SCHEMAS:
+        _initial_rows(spark, name).write.mode("ignore").parquet(table_path(data_dir, name))
+    if filesystem.exists(spark, ledger_files := f"{downloads}/sync_ledger"):
+        ids = read_ledger_files(spark, ledger_files)
+        new = ids.join(read_ledger(spark, data_dir), EVENT, "left_anti")
+        new.write.mode("append").parquet(table_path(data_dir, "sync_ledger"))
+    return imported
 
 
 def _initial_rows(spark: SparkSession, name: str) -> DataFrame:
     if name == "sport_labels":
         return spark.createDataFrame(SPORT_LABELS.items(), SCHEMAS[name])
     return empty_table(spark, SCHEMAS[name])
+
+
+def _stored_values(store: DownloadStore) -> DataFrame:
+    """The `source`, athlete and `value` of each row that the stored downloads amount to."""
+    length = (F.unix_micros("end_ts") - F.unix_micros("start_ts")) / MICROS_PER_SECOND
+    entries = store.entries.table.read().withColumn("length", length)
+    contents = {
+        "activity_log": (store.table("activity_log"), "duration"),
+        "activity_exports": (read_activities(store.table("activity_exports")), "duration"),
+        "calendar_pages": (entries.dropDuplicates(["page_id", "entry_no"]), "length"),
+        "weight_days": (daily_weights(store.table("weight_days")), "weight_kg"),
+        "stress_days": (stress_samples(store.table("stress_days")), "score"),
+    }
+    values = (
+        rows.select(F.lit(name).alias("source"), *ATHLETE, F.col(it).cast("double").alias("value"))
+        for name, (rows, it) in contents.items()
+    )
+    return stack(*values)

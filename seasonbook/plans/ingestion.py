@@ -12,8 +12,9 @@ from seasonbook.keys import ACTIVITY, ATHLETE_YEAR
 from seasonbook.operators.activities import clean_activities
 from seasonbook.operators.daily import with_day_no
 from seasonbook.operators.totals import total_hours
+from seasonbook.sources.tables import SCHEMAS
 from seasonbook.stores.activity_store import ActivityStore
-from seasonbook.stores.batches import UpsertTable
+from seasonbook.stores.bucketed import VersionedTable
 
 
 def refresh_years(store: ActivityStore, exports: DataFrame) -> DataFrame:
@@ -63,20 +64,19 @@ def add_sessions_to_review(store: ActivityStore, estimates: DataFrame) -> DataFr
     )
 
 
-def open_latest_activities(spark: SparkSession, path: str) -> UpsertTable:
+def open_latest_activities(spark: SparkSession, path: str) -> VersionedTable:
     """One row per activity: its delivery that was received last, and then the highest `seq`."""
-    return UpsertTable(spark, path, ACTIVITY, version=["received_at", "seq"])
+    return VersionedTable(spark, path, SCHEMAS["activity_log"], ACTIVITY, ["received_at", "seq"])
 
 
-def merge_deliveries(table: UpsertTable, batches: Iterable[DataFrame]) -> DataFrame:
+def merge_deliveries(table: VersionedTable, batches: Iterable[DataFrame]) -> DataFrame:
     """Merge batches of raw activities, in any order and any number of times, and read the table.
 
-    A delivery wins as a whole row: what it lacks is not filled from older ones. The table is
-    compacted once at the end; for small, frequent batches, `table.merge` alone is enough.
+    A delivery wins as a whole row: what it lacks is not filled from older ones. One that is no
+    newer than the stored row is not written at all.
     """
     for deliveries in batches:
         table.merge(deliveries.withColumns({name: present(name) for name in MEASURES}))
-    table.compact()
     return table.read()
 
 

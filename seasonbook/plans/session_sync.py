@@ -115,9 +115,9 @@ class SyncRun:
         return self.estimator.around(self.sessions).explain(self.sessions)
 
     def write_listing(self, state: SyncState) -> DataFrame:
-        """Make the whole listing the content of `state.listing`, and return it as stored."""
-        folder = state.listing.folder(state.listing.replace(self.listing()))
-        stored = state.listing.read()
+        """Make the whole listing the latest batch of `state.listing`, and return it as stored."""
+        folder = state.listing.folder(state.listing.append(self.listing()))
+        stored = state.listing.read_latest()
         _log.info("%d sessions listed in %s", stored.count(), folder)
         return stored
 
@@ -139,4 +139,4 @@ def send_sessions(
 
 
 def _still_to_send(sessions: DataFrame, state: SyncState) -> DataFrame:
-    return materialize(unsynced_events(sessions, state.synced(sessions)), "pending")
+    return materialize(state.still_to_send(sessions), "pending")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from seasonbook.keys import EVENT
 from seasonbook.operators.rows import last_per_key
-from seasonbook.operators.sessions import unsynced_events
-from seasonbook.operators.uploads import retry_backlog, successful_uploads
+from seasonbook.operators.uploads import failed_uploads, successful_uploads
 from seasonbook.stores.sync_state import SyncState
 from seasonbook.workspace import materialize
 
@@ -15,22 +14,22 @@ _OFFER = [*EVENT, "failures", "last_attempt_id"]
 
 def record_uploads(state: SyncState, results: DataFrame) -> None:
     """Confirm the events that have a successful reply. Failures neither add nor remove any."""
-    state.ledger.confirmed.add(successful_uploads(results).select(*EVENT), "replies")
+    state.ledger.confirmed.add(successful_uploads(results).select(*EVENT))
 
 
 def redeliver(state: SyncState, results: DataFrame) -> DataFrame:
     """Record the replies, and copy to `state.redeliveries` each payload that has a new failure.
 
-    No error and no number of failures ends this; only a confirmation does. An offer is its own
-    record, in one commit, so a stop can neither lose nor repeat it. Returns the latest offer of
-    each event that is still unconfirmed.
+    No error and no number of failures ends this; only a confirmation does. The ledger tells where
+    each payload lies, and no other part of the outbox is opened. An offer is its own record, in one
+    commit, so a stop can neither lose nor repeat it. Returns the latest offer of each event that is
+    still unconfirmed.
     """
     record_uploads(state, results)
-    confirmed, offers = state.ledger.confirmed.read(), state.redeliveries
-    failing = retry_backlog(results, confirmed).select(_OFFER)
-    newly_failed = failing.join(offers.read(), _OFFER, "left_anti")
-    due = materialize(state.outbox.read().join(newly_failed, EVENT), "due")
+    confirmed, offers = state.ledger.confirmed, state.redeliveries
+    failing = confirmed.unknown(failed_uploads(results).select(_OFFER))
+    due = materialize(state.locate(failing.join(offers.read(), _OFFER, "left_anti")), "due")
     if not due.isEmpty():
-        offers.append(due, "payloads")
+        offers.append(state.outbox.fetch(due), "payloads")
     latest = last_per_key(offers.read_batches(offers.batches()), EVENT, ["batch"])
-    return unsynced_events(latest.drop("batch"), confirmed)
+    return confirmed.unknown(latest.drop("batch"))

@@ -11,7 +11,8 @@ from seasonbook.sources.calendar import listed_events
 from seasonbook.sources.ledger import read_ledger
 from seasonbook.sources.tables import read_table, stream_table
 from seasonbook.sources.weights import daily_weights
-from seasonbook.stores.sync_inputs import landed_entries, landed_stress
+from seasonbook.stores.download_store import DownloadStore
+from seasonbook.stores.sync_inputs import Landing, entry_landing, stress_landing
 from seasonbook.stores.sync_state import SyncState
 from seasonbook.workspace import materialize, run_together
 
@@ -56,15 +57,31 @@ class Dataset:
     def estimator(self) -> Estimator:
         return Estimator(self.table("weight_days"), self.table("stress_days"))
 
+    def stress_landing(self, state: SyncState) -> Landing:
+        """The copy of the stress that is filed by time beside `state`."""
+        return stress_landing(self.spark, self.folder, state.inputs)
+
     def landed_estimator(self, state: SyncState) -> Estimator:
-        """An estimator on a copy of the stress that is filed by time beside `state`."""
-        stress = landed_stress(self.spark, self.folder, state.inputs)
-        return Estimator(self.table("weight_days"), stress)
-
-    def landed_for_sync(self, state: SyncState) -> list[DataFrame | Estimator]:
-        """The entries, filed in the same way, and the `landed_estimator`."""
-        return run_together(
-            self.spark,
-            lambda: landed_entries(self.spark, self.folder, state.inputs),
-            lambda: self.landed_estimator(state),
-        )
+        """An estimator on that copy as it is now, which lists no stress files."""
+        return Estimator(self.table("weight_days"), self.stress_landing(state).table.read())
+
+    def filed_entries(self, state: SyncState, dry_run: bool = False) -> DataFrame:
+        """The entries under an interval index: the import's, or else one kept beside `state`."""
+        if (imported := DownloadStore(self.spark, self.folder).entries.table).exists():
+            return imported.read()
+        own = entry_landing(self.spark, self.folder, state.inputs)
+        return self.entries() if dry_run and not own.table.exists() else own.catch_up()
+
+    def sync_inputs(self, state: SyncState, dry_run: bool = False) -> list[DataFrame | Estimator]:
+        """The entries and an estimator, on filed copies that are brought up to date first.
+
+        A dry run reads a table itself rather than start a copy of all its history.
+        """
+
+        def estimator() -> Estimator:
+            own = self.stress_landing(state)
+            if dry_run and not own.table.exists():
+                return self.estimator()
+            return Estimator(self.table("weight_days"), own.catch_up())
+
+        return run_together(self.spark, lambda: self.filed_entries(state, dry_run), estimator)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seasonbook.operators import community, consistency, energy, overlaps, records
 from seasonbook.queries.dataset import Dataset
-from seasonbook.stores.batches import BatchTable
+from seasonbook.stores.batches import write_result
 from seasonbook.workspace import new_folder
 
 
@@ -60,10 +60,9 @@ def approx_active_athletes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store monthly sketches of each sport's athletes, and estimate months and years from them."""
-    sketches = BatchTable(spark, output_dir or new_folder(spark, "athlete-sketches"))
-    activities = Dataset(spark, data_dir).labelled_activities()
-    sketches.replace(community.monthly_athlete_sketches(activities))
-    return community.approx_active_athletes(sketches.read())
+    sketches = community.monthly_athlete_sketches(Dataset(spark, data_dir).labelled_activities())
+    stored = write_result(sketches, output_dir or new_folder(spark, "athlete-sketches"))
+    return community.approx_active_athletes(stored)
 
 
 def ride_scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:

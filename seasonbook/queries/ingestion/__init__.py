@@ -4,17 +4,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonbook import filesystem
 from seasonbook.keys import ACTIVITY
 from seasonbook.operators import activities, quality
 from seasonbook.operators.response_warnings import response_warnings
 from seasonbook.plans import ingestion
-from seasonbook.plans.file_import import usable_responses
+from seasonbook.plans.file_import import import_downloads
 from seasonbook.queries.dataset import Dataset
-from seasonbook.sources import calendar, exports, stress, weights
-from seasonbook.sources.tables import SCHEMAS, empty_table, table_path
+from seasonbook.sources import calendar, exports, stress
+from seasonbook.sources.tables import is_imported, table_path
 from seasonbook.stores.activity_store import ActivityStore
-from seasonbook.stores.batches import BatchTable
+from seasonbook.stores.batches import write_result
 from seasonbook.stores.sync_state import SyncState
 from seasonbook.workspace import new_folder, run_together
 
@@ -77,13 +76,19 @@ def normalize_activities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the clean activity table, partitioned by year, and quarantine unreadable starts."""
-    folder = output_dir or new_folder(spark, "clean")
-    # Read as stored, since a declared schema would hide that a column is absent.
-    raw = spark.read.parquet(table_path(data_dir, "activity_log"))
-    rows = activities.normalize_activities(raw, Dataset(spark, data_dir).table("sport_labels"))
-    clean = BatchTable(spark, f"{folder}/activities", partition_by=["log_year"])
-    run_together(spark, lambda: clean.replace(rows), lambda: _quarantine_activities(raw, folder))
-    return clean.read()
+    data, folder = Dataset(spark, data_dir), output_dir or new_folder(spark, "clean")
+    if is_imported(spark, data_dir, "activity_log"):
+        raw = data.table("activity_log")
+    else:
+        # Read as stored, since a declared schema would hide that a column is absent.
+        raw = spark.read.parquet(table_path(data_dir, "activity_log"))
+    rows = activities.normalize_activities(raw, data.table("sport_labels"))
+    clean, _ = run_together(
+        spark,
+        lambda: write_result(rows, f"{folder}/activities", ["log_year"]),
+        lambda: _quarantine_activities(raw, folder),
+    )
+    return clean
 
 
 def activity_quality_findings(
@@ -96,8 +101,7 @@ def activity_quality_findings(
 
 
 def _quarantine_activities(raw: DataFrame, folder: str) -> None:
-    quarantine = BatchTable(raw.sparkSession, f"{folder}/rejected_activities")
-    quarantine.replace(activities.rejected_activities(raw))
+    write_result(activities.rejected_activities(raw), f"{folder}/rejected_activities")
 
 
 def unmapped_sport_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +139,8 @@ def read_stress_samples(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the valid stress samples as a table, without the repeats that refetching causes."""
-    table = BatchTable(spark, output_dir or new_folder(spark, "stress-samples"))
-    table.replace(stress.stress_samples(Dataset(spark, data_dir).table("stress_days")))
-    return table.read()
+    samples = stress.stress_samples(Dataset(spark, data_dir).table("stress_days"))
+    return write_result(samples, output_dir or new_folder(spark, "stress-samples"))
 
 
 def unusable_response_warnings(
@@ -145,21 +148,14 @@ def unusable_response_warnings(
 ) -> DataFrame:
     """Write a warning for each weight or stress response that the sync cannot wholly use.
 
-    With `downloads`, the JSON files in its `weight_days/` and `stress_days/` are checked instead of
-    the tables, and those that are no responses at all go to the output's `file_quarantine`.
+    With `downloads`, the JSON files in that folder are checked instead of the tables. They are
+    imported to `tables/` in the output, whose quarantine takes those that are no responses at all.
     """
-    folder = output_dir or new_folder(spark, "warnings")
-    readers = {"weight_days": weights.read_weight_files, "stress_days": stress.read_stress_files}
-
-    def responses(name: str) -> DataFrame:
-        if downloads is None:
-            return Dataset(spark, data_dir).table(name)
-        if not filesystem.exists(spark, f"{downloads}/{name}"):
-            return empty_table(spark, SCHEMAS[name])
-        return usable_responses(readers[name](spark, f"{downloads}/{name}"), folder)
-
-    table = BatchTable(spark, f"{folder}/warnings")
-    table.replace(response_warnings(*map(responses, readers)))
-    if count := (warnings := table.read()).count():
-        _log.warning("%d unusable responses are listed in %s", count, table.path)
+    folder, tables = output_dir or new_folder(spark, "warnings"), Dataset(spark, data_dir)
+    if downloads is not None:
+        tables = import_downloads(spark, downloads, f"{folder}/tables").store
+    found = response_warnings(tables.table("weight_days"), tables.table("stress_days"))
+    warnings = write_result(found, path := f"{folder}/warnings")
+    if count := warnings.count():
+        _log.warning("%d unusable responses are listed in %s", count, path)
     return warnings

@@ -9,12 +9,12 @@ ended, which releases these; on a schedule, pass `input_ended=False`.
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from seasonbook.keys import EVENT
 from seasonbook.queries.dataset import Dataset
 from seasonbook.stores.sync_state import SyncState
-from seasonbook.streaming import activities, calendar, recovery
+from seasonbook.streaming import activities, calendar, recovery, stress_windows
 from seasonbook.workspace import new_folder, run_together
 
 
@@ -30,7 +30,10 @@ def stream_session_sync(
     state = SyncState(spark, output_dir or new_folder(spark, "sync"))
     estimator = partial(data.landed_estimator, state)
     last_fetch, *_ = run_together(
-        spark, lambda: _last_fetch(data, input_ended), lambda: state.adopt(data.ledger()), estimator
+        spark,
+        lambda: calendar.newest_fetch(data.table("calendar_pages")) if input_ended else None,
+        lambda: state.adopt(data.ledger()),
+        data.stress_landing(state).catch_up,
     )
     pages = data.stream("calendar_pages", files_per_batch)
     live = calendar.incremental_sync(pages, estimator, state, last_fetch=last_fetch)
@@ -53,16 +56,9 @@ def stream_dedupe_events(
     input_ended: bool = True,
 ) -> DataFrame:
     """Turn overlapping seven-day listings into a table in which every event appears once."""
-    data = Dataset(spark, data_dir)
-    return calendar.dedupe_event_stream(
-        data.stream("calendar_pages", files_per_batch),
-        output_dir or new_folder(spark, "events"),
-        last_fetch=_last_fetch(data, input_ended),
-    ).drain(input_ended)
-
-
-def _last_fetch(data: Dataset, input_ended: bool) -> Row | None:
-    return calendar.newest_fetch(data.table("calendar_pages")) if input_ended else None
+    pages = Dataset(spark, data_dir).stream("calendar_pages", files_per_batch)
+    live = calendar.dedupe_event_stream(pages, output_dir or new_folder(spark, "events"))
+    return live.drain(input_ended)
 
 
 def stream_session_stress(
@@ -71,17 +67,17 @@ def stream_session_stress(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
     input_ended: bool = True,
-    grace: timedelta = recovery.GRACE,
+    grace: timedelta = stress_windows.GRACE,
 ) -> DataFrame:
     """Each streamed session's multiplier once its window has closed, with later stress applied."""
     data = Dataset(spark, data_dir)
-    live = recovery.live_session_stress(
+    live = stress_windows.live_session_stress(
         data.stream("calendar_pages", files_per_batch),
         data.stream("stress_days", files_per_batch),
         output_dir or new_folder(spark, "session-stress"),
         grace=grace,
     )
-    return live.drain(input_ended).drop("revision")
+    return stress_windows.latest_revisions(live.drain(input_ended))
 
 
 def stream_revised_estimates(

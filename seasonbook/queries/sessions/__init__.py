@@ -70,7 +70,7 @@ def session_sync_job(
     state = SyncState(spark, output_dir or new_folder(spark, "sync"))
     for _ in range(runs):
         run = sync_sessions(
-            *data.landed_for_sync(state),
+            *data.sync_inputs(state, dry_run),
             state,
             start=start,
             end=end,
@@ -88,9 +88,8 @@ def session_sync_dry_run(
     """What a sync of the week before `now` would upload; outbox and ledger stay as they are."""
     data = Dataset(spark, data_dir)
     state = SyncState(spark, output_dir or new_folder(spark, "sync"))
-    planned = sync_sessions(
-        *data.landed_for_sync(state), state, now=now, dry_run=True, earlier_ledger=data.ledger()
-    )
+    inputs = data.sync_inputs(state, dry_run=True)
+    planned = sync_sessions(*inputs, state, now=now, dry_run=True, earlier_ledger=data.ledger())
     return estimates.preview(planned.write_listing(state))
 
 
@@ -152,6 +151,23 @@ def pending_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.order_sessions(Dataset(spark, data_dir).unsynced_sessions().drop("end_date"))
 
 
+def calendar_entries_in_range(
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2025, 3, 1),
+    end: date = date(2025, 3, 31),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Everything that the calendars list for some past days, which a backfill would choose from.
+
+    New pages are filed under the sync's interval index, and only the range's periods are read.
+    """
+    state = SyncState(spark, output_dir or new_folder(spark, "sync"))
+    filed = Dataset(spark, data_dir).filed_entries(state)
+    found = sessions.events_in_range(filed, sessions.SyncRange.of(start, end))
+    return found.select("page_id", "entry_no", *EVENT, "summary", "start_ts", "end_ts").distinct()
+
+
 def rejected_calendar_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that look like sessions but have broken times, for their owners to repair."""
     broken = sessions.rejected_entries(Dataset(spark, data_dir).entries())

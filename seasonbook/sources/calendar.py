@@ -5,13 +5,32 @@ from pyspark.sql import functions as F
 
 from seasonbook.functions.times import parse_instant
 from seasonbook.operators.rows import with_columns_once
-from seasonbook.sources.response_files import ResponseFiles, read_objects
+from seasonbook.sources.response_files import ResponseFiles, ResponseFormat, judge_objects
 from seasonbook.sources.tables import CALENDAR_ENTRIES
 
 _EVENT_TIME = "STRUCT<dateTime: STRING, date: STRING>"
 PAGE_SCHEMA = f"""
     pageToken STRING, nextPageToken STRING,
     items ARRAY<STRUCT<id: STRING, summary: STRING, start: {_EVENT_TIME}, end: {_EVENT_TIME}>>"""
+RAW_ENTRY_SCHEMA = """
+    page_id BIGINT, entry_no INT, athlete_id BIGINT, fetched_at TIMESTAMP, event_id STRING,
+    summary STRING, start_text STRING, end_text STRING"""
+LISTED_EVENT_SCHEMA = f"{RAW_ENTRY_SCHEMA}, start_ts TIMESTAMP, end_ts TIMESTAMP, timing STRING"
+
+
+def _judge_pages(downloads: DataFrame) -> DataFrame:
+    return judge_objects(
+        downloads,
+        "calendar_pages",
+        PAGE_SCHEMA,
+        lambda keys: ~F.array_contains(keys, "error"),
+        page_token=F.col("parsed.pageToken"),
+        next_page_token=F.col("parsed.nextPageToken"),
+        entries=F.col("parsed.items").cast(CALENDAR_ENTRIES),
+    )
+
+
+PAGE_FILES = ResponseFormat("athlete_id BIGINT", _judge_pages)
 
 
 def read_page_files(spark: SparkSession, folder: str) -> ResponseFiles:
@@ -21,18 +40,7 @@ def read_page_files(spark: SparkSession, folder: str) -> ResponseFiles:
     pages, save that token in the file as `pageToken`. A broken file is no page, so its listing
     shows as broken off.
     """
-    request = "athlete_id BIGINT"
-    files = read_objects(
-        spark, folder, request, PAGE_SCHEMA, lambda keys: ~F.array_contains(keys, "error")
-    )
-    return files.select(
-        F.col("response_id").alias("page_id"),
-        "athlete_id",
-        "fetched_at",
-        F.col("parsed.pageToken").alias("page_token"),
-        F.col("parsed.nextPageToken").alias("next_page_token"),
-        F.col("parsed.items").cast(CALENDAR_ENTRIES).alias("entries"),
-    )
+    return ResponseFiles.of(PAGE_FILES.read(spark, folder))
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:

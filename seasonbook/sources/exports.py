@@ -11,7 +11,7 @@ from seasonbook.functions.times import parse_local_time
 from seasonbook.keys import ATHLETE_YEAR
 from seasonbook.operators.rows import last_per_key, with_columns_once
 from seasonbook.sources.json_bodies import STRICT_JSON, fault, is_array_of_objects
-from seasonbook.sources.response_files import read_responses
+from seasonbook.sources.response_files import ResponseFormat, judge
 
 # The JSON field of each measure.
 MEASURE_FIELDS = {
@@ -23,21 +23,33 @@ MEASURE_FIELDS = {
 }
 
 # Texts are declared VARIANT because a STRING field would also take in numbers and objects.
-BODY_SCHEMA = """ARRAY<STRUCT<
+ACTIVITY_FIELDS = """
     activityId: BIGINT, activityName: VARIANT, activityType: STRUCT<typeKey: VARIANT>,
     startTimeLocal: VARIANT, duration: DOUBLE, distance: DOUBLE, calories: DOUBLE,
-    elevationGain: DOUBLE, averageSpeed: DOUBLE>>"""
+    elevationGain: DOUBLE, averageSpeed: DOUBLE"""
+BODY_SCHEMA = f"ARRAY<STRUCT<{ACTIVITY_FIELDS}>>"
 
 # A text field that holds an object or array. Building it as a VARIANT could fail and take the
 # whole file with it, so it is renamed to something that the parser skips.
 _NESTED_TEXT_FIELD = r'"(?:activityName|typeKey|startTimeLocal)"(?=\s*:\s*[\[{])'
 
 
+def _judge_exports(downloads: DataFrame) -> DataFrame:
+    body = F.col("body")
+    return judge(downloads, "activity_exports", is_array_of_objects(body), body=body)
+
+
+EXPORT_FILES = ResponseFormat("athlete_id BIGINT, log_year INT", _judge_exports)
+
+
 def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files under `athlete_id=<id>/log_year=<year>/`, in the shape of `activity_exports`."""
-    files = read_responses(spark, folder, "athlete_id BIGINT, log_year INT")
-    export_id = F.col("response_id").alias("export_id")
-    return files.select(export_id, *ATHLETE_YEAR, "fetched_at", "body")
+    """Files under `athlete_id=<id>/log_year=<year>/`, in the shape of `activity_exports`.
+
+    Broken ones are included, since every user of that table validates and quarantines its rows.
+    """
+    files = EXPORT_FILES.read(spark, folder).dropna(subset=ATHLETE_YEAR)
+    body = F.coalesce("body", "refused_text").alias("body")
+    return files.select("export_id", *ATHLETE_YEAR, "fetched_at", body)
 
 
 def valid_exports(exports: DataFrame) -> DataFrame:
@@ -69,16 +81,23 @@ def explode_activities(valid: DataFrame) -> DataFrame:
     """
     carried = [name for name in valid.columns if name != "body"]
     elements = F.posexplode(_parse(F.col("body"))).alias("element_no", "element")
-    element = F.col("element")
-    return valid.select(*carried, elements).select(
-        *carried,
-        "element_no",
-        element["activityId"].alias("activity_id"),
-        _text(element["activityName"]).alias("activity_name"),
-        _text(element["activityType"]["typeKey"]).alias("type_key"),
-        _text(element["startTimeLocal"]).alias("start_time_local"),
-        *(element[field].alias(measure) for measure, field in MEASURE_FIELDS.items()),
-    )
+    columns = (it.alias(name) for name, it in activity_columns(F.col("element")).items())
+    return valid.select(*carried, elements).select(*carried, "element_no", *columns)
+
+
+def parse_activities(text: Column, schema: str) -> Column:
+    """Parse complete JSON by a schema that has the `ACTIVITY_FIELDS` somewhere."""
+    return F.from_json(F.regexp_replace(text, _NESTED_TEXT_FIELD, '""'), schema, STRICT_JSON)
+
+
+def activity_columns(element: Column) -> dict[str, Column]:
+    """The typed columns of one parsed activity."""
+    return {
+        "activity_id": element["activityId"],
+        "activity_name": _text(element["activityName"]),
+        "type_key": _text(element["activityType"]["typeKey"]),
+        "start_time_local": _text(element["startTimeLocal"]),
+    } | {measure: element[field] for measure, field in MEASURE_FIELDS.items()}
 
 
 def read_activities(exports: DataFrame) -> DataFrame:
@@ -115,7 +134,7 @@ def audit_exports(exports: DataFrame) -> DataFrame:
 
 def _parse(body: Column) -> Column:
     """The activities of a valid body. Failing to read one is an error, never an empty year."""
-    parsed = F.from_json(F.regexp_replace(body, _NESTED_TEXT_FIELD, '""'), BODY_SCHEMA, STRICT_JSON)
+    parsed = parse_activities(body, BODY_SCHEMA)
     return F.coalesce(parsed, F.raise_error("a valid export could not be read"))
 
 

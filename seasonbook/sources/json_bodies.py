@@ -18,6 +18,12 @@ def is_array_of_objects(body: Column) -> Column:
     return F.exists(F.array(parsed), is_intact).eqNullSafe(True)
 
 
+def is_array_of_strings(body: Column) -> Column:
+    elements = F.from_json(body, "ARRAY<VARIANT>", STRICT_JSON)
+    only_strings = F.forall(elements, lambda element: F.schema_of_variant(element) == "STRING")
+    return (body.rlike(r"\A\s*\[") & _is_one_value(body) & only_strings).eqNullSafe(True)
+
+
 def is_object(body: Column) -> Column:
     return (body.rlike(r"\A\s*\{") & _is_one_value(body)).eqNullSafe(True)
 

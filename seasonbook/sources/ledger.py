@@ -1,12 +1,21 @@
-"""The events that were uploaded before this library took over. A missing ledger is an empty one."""
+"""The events that were uploaded before this library took over. A missing ledger is an empty one.
+
+A ledger file is a JSON list of event ids under `athlete_id=<id>/`. It is sound only if it is
+exactly one complete array of strings. A blank file is not an empty list: it is what a crash while
+rewriting the list leaves behind, and taking it for one would upload every event a second time.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonbook import filesystem
-from seasonbook.sources.response_files import read_responses
+from seasonbook.operators.rows import with_columns_once
+from seasonbook.sources.json_bodies import STRICT_JSON, fault, is_array_of_strings
+from seasonbook.sources.response_files import read_files
 from seasonbook.sources.tables import SCHEMAS, empty_table, read_table, table_path
 
+LEDGER_REQUEST = "athlete_id BIGINT"
+
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The table `sync_ledger` of a folder of input tables."""
@@ -16,12 +25,23 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
-    """JSON lists of event ids under `athlete_id=<id>/`, in the shape of `sync_ledger`.
-
-    A broken file is an error, because overlooking it would upload its events a second time.
-    """
+    """The ids of all ledger files, in the shape of `sync_ledger`. An unsound file is an error."""
     if not filesystem.exists(spark, folder):
         return empty_table(spark, SCHEMAS["sync_ledger"])
-    event_ids = F.from_json("body", "ARRAY<STRING>", {"mode": "FAILFAST"})
-    files = read_responses(spark, folder, "athlete_id BIGINT")
-    return files.select("athlete_id", F.explode(event_ids).alias("event_id"))
+    files = judge_ledger_files(read_files(spark, folder, LEDGER_REQUEST))
+    refusal = F.raise_error(F.format_string("the ledger file %s is refused: %s", "file", "reason"))
+    return files.select("athlete_id", F.explode(F.coalesce("event_ids", refusal)).alias("event_id"))
+
+
+def judge_ledger_files(files: DataFrame) -> DataFrame:
+    """Each `addressed` file with its `event_ids`, or else the `reason` for refusing it whole."""
+    body = F.col("body")
+    reason = F.coalesce("flaw", F.when(~is_array_of_strings(body), fault(body)))
+    event_ids = F.when(F.col("reason").isNull(), F.from_json(body, "ARRAY<STRING>", STRICT_JSON))
+    return with_columns_once(files, reason=reason).select(
+        "athlete_id",
+        "file",
+        F.col("fetched_at").alias("modified_at"),
+        "reason",
+        event_ids.alias("event_ids"),
+    )

@@ -1,83 +1,175 @@
-"""Service responses saved as JSON files, one per file.
+"""Service responses saved as JSON, anywhere below a folder and in either of two forms.
 
-What was requested is in the folder names, as in `athlete_id=7/log_year=2024/march.json`. A file's
-modification time stands for the time of the download, and its id is a hash of path and time.
+A `.json` file is one response. What was requested is in the folder names, as in
+`athlete_id=7/log_year=2024/march.json`. The file's modification time stands for the time of the
+download, and its id is a hash of path and time.
+
+A file of JSON lines is a bundle, which several tasks can read at once. Each line is one download:
+
+    {"id": 1, "athlete_id": 7, "log_year": 2024, "fetched_at": "2025-03-01T08:00:00Z", "body": []}
+
+Its `body` is the response, or a string with the response's text. Lines with the same `id` are one
+download. Without an `id` or a `fetched_at`, a line gets them as a file does.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from seasonbook import filesystem
-from seasonbook.operators.rows import with_columns_once
+from seasonbook.functions.times import parse_instant
+from seasonbook.operators.rows import stack, with_columns_once
 from seasonbook.sources.json_bodies import STRICT_JSON, fault, is_object
+from seasonbook.sources.tables import SCHEMAS, USABLE, file_stream
+
+Reader = DataFrameReader | DataStreamReader
+
+# What a judged download has besides the columns of its table.
+PROVENANCE_SCHEMA = "file STRING, refused_text STRING"
+# The verdict on a download that does not say whom or what it is for.
+NO_REQUEST = "no_request"
+
+# JSON lines by their usual name, or as Spark's text writer leaves them.
+_LINE_FILES = "{*.jsonl,part-*.txt}"
 
 
 class ResponseFiles(NamedTuple):
-    """The usable `responses`, and for each `broken` file its name and the `reason`."""
+    """The usable `responses`, and for each `broken` one its `file` and the `reason`."""
 
     responses: DataFrame
     broken: DataFrame
 
-    def select(self, *columns: str | Column) -> "ResponseFiles":
-        return ResponseFiles(self.responses.select(*columns), self.broken)
+    @classmethod
+    def of(cls, judged: DataFrame) -> "ResponseFiles":
+        is_usable = F.col("verdict") == USABLE
+        broken = judged.where(~is_usable).withColumnRenamed("verdict", "reason")
+        return cls(
+            judged.where(is_usable).drop("file", "refused_text", "verdict"),
+            broken.select("file", "reason", "refused_text"),
+        )
+
+
+@dataclass(frozen=True)
+class ResponseFormat:
+    """One kind of download: the columns of its `request`, and how to `judge` and parse its body."""
+
+    request: str
+    judge: Callable[[DataFrame], DataFrame]
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """All downloads, judged. A file of no bytes is a blank one, of unknown time."""
+        files = read_files(spark, folder, self.request)
+        return self.judge(stack(files, _bundled(spark.read, folder, self.request)))
+
+    def stream(
+        self, spark: SparkSession, folder: str, files_per_batch: int | None = None
+    ) -> DataFrame:
+        """The judged downloads of each new file. A file of no bytes gives no row."""
+        reader = file_stream(spark, files_per_batch)
+        files = addressed(whole_files(reader, folder), self.request)
+        return self.judge(stack(files, _bundled(reader, folder, self.request)))
+
+
+def whole_files(reader: Reader, folder: str) -> DataFrame:
+    """The name, time and `text` of each `.json` file."""
+    return _texts(reader, folder, "*.json", whole=True)
+
 
+def json_lines(reader: Reader, folder: str) -> DataFrame:
+    """The `text` of each line that is not blank, with the name and time of its file."""
+    return _texts(reader, folder, _LINE_FILES, whole=False).where(F.col("text").rlike(r"\S"))
 
-def read_responses(spark: SparkSession, folder: str, request_schema: str) -> DataFrame:
-    """One row per `file`: the request's columns, `response_id`, `fetched_at` and its `body`."""
-    texts = spark.read.schema(f"value STRING, {request_schema}").text(
-        folder, wholetext=True, pathGlobFilter="*.json"
+
+def read_files(spark: SparkSession, folder: str, request: str) -> DataFrame:
+    """Each `.json` file as an `addressed` download, the empty ones included."""
+    texts = whole_files(spark.read, folder)
+    # Asked for nothing but names, this scan opens no file.
+    names = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
+    filled = names.select(filesystem.file_uri("_metadata.file_path").alias("file"))
+    empty = filesystem.scanned_files(texts).join(filled, "file", "left_anti")
+    return addressed(stack(texts, empty.withColumn("text", F.lit(""))), request)
+
+
+def addressed(files: DataFrame, request: str) -> DataFrame:
+    """Whole files as downloads: `file`, `id`, the request's columns, `fetched_at` and `body`."""
+    requested = (
+        F.regexp_extract("file", f".*/{it.name}=([^/]*)/", 1).try_cast(it.dataType).alias(it.name)
+        for it in StructType.fromDDL(request)
     )
-    files = texts.select(
-        "*",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+    downloads = files.select(
+        "file",
+        F.xxhash64("file", "modified_at").alias("id"),
+        *requested,
+        F.col("modified_at").alias("fetched_at"),
+        F.col("text").alias("body"),
     )
-    if empty := _empty_files(spark, folder):
-        rows = [(uri, filesystem.modified_at(spark, filesystem.from_uri(uri))) for uri in empty]
-        request = (
-            F.regexp_extract("file", f".*/{field.name}=([^/]*)/", 1).cast(field.dataType)
-            for field in StructType.fromDDL(request_schema)
-        )
-        listed = spark.createDataFrame(rows, "file STRING, millis BIGINT")
-        blanks = listed.select(F.lit(""), *request, "file", F.timestamp_millis("millis"))
-        files = files.union(blanks)
-    return files.withColumnRenamed("value", "body").withColumn(
-        "response_id", F.xxhash64("file", "fetched_at")
+    return downloads.withColumn("flaw", missing_request(*StructType.fromDDL(request).names))
+
+
+def missing_request(*columns: str | Column) -> Column:
+    return F.when(F.array_contains(F.array(*map(F.isnull, columns)), True), NO_REQUEST)
+
+
+def judge(downloads: DataFrame, table: str, is_usable: Column, **content: Column) -> DataFrame:
+    """Downloads as rows of a table, whose first column is their id, each with a `verdict`.
+
+    Only a usable one has `content`. Of any other, the body is kept as `refused_text`.
+    """
+    body, usable = F.col("body"), F.col("verdict") == USABLE
+    verdict = F.coalesce("flaw", F.when(is_usable, USABLE).otherwise(fault(body)))
+    id_column, *others = StructType.fromDDL(SCHEMAS[table]).names
+    return with_columns_once(downloads, verdict=verdict).select(
+        F.col("id").alias(id_column),
+        *(F.when(usable, content[it]).alias(it) if it in content else it for it in others),
+        "file",
+        F.when(~usable, body).alias("refused_text"),
+        "verdict",
     )
 
 
-def read_objects(
-    spark: SparkSession,
-    folder: str,
-    request_schema: str,
+def judge_objects(
+    downloads: DataFrame,
+    table: str,
     body_schema: str,
     is_answer: Callable[[Column], Column],
-) -> ResponseFiles:
-    """Responses that are one JSON object, which is `parsed` by its declared schema.
+    **content: Column,
+) -> DataFrame:
+    """Judge responses that are one JSON object. `content` finds it in `parsed`, by its schema.
 
     `is_answer` tells from an object's keys whether it is a response at all, and not an error.
     """
-    body = F.col("body")
-    options = STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"}
-    files = with_columns_once(
-        read_responses(spark, folder, request_schema),
-        parsed=F.from_json(body, f"{body_schema}, misfit STRING", options),
-        is_intact=is_object(body) & is_answer(F.json_object_keys(body)),
+    body, options = F.col("body"), STRICT_JSON | {"columnNameOfCorruptRecord": "misfit"}
+    parsed = F.from_json(body, f"{body_schema}, misfit STRING", options)
+    fits = is_object(body) & is_answer(F.json_object_keys(body)) & F.col("parsed.misfit").isNull()
+    return judge(with_columns_once(downloads, parsed=parsed), table, fits, **content)
+
+
+def _texts(reader: Reader, folder: str, pattern: str, whole: bool) -> DataFrame:
+    texts = reader.text(folder, wholetext=whole, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return texts.select(
+        filesystem.file_uri("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("text"),
+    )
+
+
+def _bundled(reader: Reader, folder: str, request: str) -> DataFrame:
+    """The lines of bundles as downloads. A line that is broken itself stands in for its body."""
+    text, line, is_whole = F.col("text"), F.col("line"), F.col("is_whole")
+    schema = f"id BIGINT, {request}, fetched_at STRING, body STRING"
+    lines = with_columns_once(json_lines(reader, folder), is_whole=is_object(text))
+    lines = with_columns_once(lines, line=F.when(is_whole, F.from_json(text, schema, STRICT_JSON)))
+    requested = [line[name].alias(name) for name in StructType.fromDDL(request).names]
+    return lines.select(
+        "file",
+        F.coalesce(line["id"], F.xxhash64("file", text)).alias("id"),
+        *requested,
+        F.coalesce(parse_instant(line["fetched_at"]), "modified_at").alias("fetched_at"),
+        F.when(is_whole, line["body"]).otherwise(text).alias("body"),
+        F.when(is_whole, missing_request(*requested)).otherwise(fault(text)).alias("flaw"),
     )
-    is_usable = (F.col("is_intact") & F.col("parsed.misfit").isNull()).eqNullSafe(True)
-    broken = files.where(~is_usable).select("file", "fetched_at", fault(body).alias("reason"))
-    return ResponseFiles(files.where(is_usable), broken)
-
-
-def _empty_files(spark: SparkSession, folder: str) -> list[str]:
-    """The files of no bytes, which Spark lists but gives no row."""
-    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json")
-    listed = spark.createDataFrame([(uri,) for uri in listing.inputFiles()], "uri STRING")
-    plain = F.regexp_replace("uri", r"\A\w+:/+", "").alias("plain")
-    scanned = listing.select(F.col("_metadata.file_path").alias("uri")).select(plain)
-    missing = listed.select("uri", plain).join(scanned, "plain", "left_anti")
-    return [row.uri for row in missing.collect()]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonbook.sources.response_files import ResponseFiles, read_objects
+from seasonbook.sources.response_files import ResponseFiles, ResponseFormat, judge_objects
 
 # Points are first taken as JSON texts and then parsed one by one, so a bad one harms no other.
 SERIES_FIELD = "stressValuesArray"
@@ -11,19 +11,26 @@ RESPONSE_SCHEMA = f"{SERIES_FIELD} ARRAY<STRING>"
 SAMPLE = ["athlete_id", "epoch_ms", "score"]
 
 
-def read_stress_files(spark: SparkSession, folder: str) -> ResponseFiles:
-    """Files under `athlete_id=<id>/sample_date=<date>/`, in the shape of `stress_days`."""
-
+def _judge_stress(downloads: DataFrame) -> DataFrame:
     def time_and_score(point: Column) -> Column:
         elements = F.slice(F.from_json(point, "ARRAY<STRING>"), 1, 2)
         return F.transform(elements, lambda element: element.try_cast("long"))
 
-    request = "athlete_id BIGINT, sample_date DATE"
-    files = read_objects(
-        spark, folder, request, RESPONSE_SCHEMA, lambda keys: F.array_contains(keys, SERIES_FIELD)
+    return judge_objects(
+        downloads,
+        "stress_days",
+        RESPONSE_SCHEMA,
+        lambda keys: F.array_contains(keys, SERIES_FIELD),
+        stress_values=F.transform(F.col("parsed")[SERIES_FIELD], time_and_score),
     )
-    series = F.transform(F.col("parsed")[SERIES_FIELD], time_and_score).alias("stress_values")
-    return files.select("response_id", "athlete_id", "sample_date", "fetched_at", series)
+
+
+STRESS_FILES = ResponseFormat("athlete_id BIGINT, sample_date DATE", _judge_stress)
+
+
+def read_stress_files(spark: SparkSession, folder: str) -> ResponseFiles:
+    """Files under `athlete_id=<id>/sample_date=<date>/`, in the shape of `stress_days`."""
+    return ResponseFiles.of(STRESS_FILES.read(spark, folder))
 
 
 def valid_stress(responses: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """The input tables: `<folder>/<name>.parquet`, each a Parquet file or a folder of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from seasonbook import filesystem
 
@@ -34,27 +36,53 @@ SCHEMAS = {
         status_code INT, error_text STRING""",
 }
 
+# A table that is imported from downloads holds its checkpoint in this folder. It is partitioned by
+# the `verdict` on each download, and only the usable ones are its rows.
+IMPORT_CHECKPOINT = "_import"
+USABLE = "ok"
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def is_imported(spark: SparkSession, folder: str, name: str) -> bool:
+    return filesystem.exists(spark, f"{table_path(folder, name)}/{IMPORT_CHECKPOINT}")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return _load(spark.read, table_path(folder, name), name, is_imported(spark, folder, name))
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = table_path(folder, name)
     if filesystem.is_file(spark, path):
         # A file stream takes a folder or a glob, so a single file is given as a glob of one.
         path = f"{folder}/{{{name}.parquet}}"
-    return reader.parquet(path)
+    return _load(file_stream(spark, files_per_batch), path, name, is_imported(spark, folder, name))
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of every new file. By default, Spark skips those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "1000000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _load(
+    reader: DataFrameReader | DataStreamReader, path: str, name: str, imported: bool
+) -> DataFrame:
+    if not imported:
+        return reader.schema(SCHEMAS[name]).parquet(path)
+    judged = reader.schema(f"{SCHEMAS[name]}, import_no INT, verdict STRING").parquet(path)
+    return judged.where(F.col("verdict") == USABLE).drop("import_no", "verdict")
+
+
+def ddl(rows: DataFrame) -> str:
+    """The columns of `rows` as a schema in which everything may be null."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -5,21 +5,29 @@ from pyspark.sql import functions as F
 
 from seasonbook.functions.calories import is_grams, normalize_weight, parse_weight
 from seasonbook.operators.rows import last_per_key
-from seasonbook.sources.response_files import ResponseFiles, read_objects
+from seasonbook.sources.response_files import ResponseFiles, ResponseFormat, judge_objects
 
 RESPONSE_SCHEMA = "totalAverage STRUCT<weight: STRING>"
 WEIGH_DAY = ["athlete_id", "weigh_date"]
 RESPONSE_ORDER = ["fetched_at", "response_id"]
 
 
+def _judge_weights(downloads: DataFrame) -> DataFrame:
+    return judge_objects(
+        downloads,
+        "weight_days",
+        RESPONSE_SCHEMA,
+        lambda keys: F.array_contains(keys, "totalAverage"),
+        total_average=F.col("parsed.totalAverage"),
+    )
+
+
+WEIGHT_FILES = ResponseFormat("athlete_id BIGINT, weigh_date DATE", _judge_weights)
+
+
 def read_weight_files(spark: SparkSession, folder: str) -> ResponseFiles:
     """Files under `athlete_id=<id>/weigh_date=<date>/`, in the shape of `weight_days`."""
-    request = "athlete_id BIGINT, weigh_date DATE"
-    files = read_objects(
-        spark, folder, request, RESPONSE_SCHEMA, lambda keys: F.array_contains(keys, "totalAverage")
-    )
-    average = F.col("parsed.totalAverage").alias("total_average")
-    return files.select("response_id", *WEIGH_DAY, "fetched_at", average)
+    return ResponseFiles.of(WEIGHT_FILES.read(spark, folder))
 
 
 def daily_weights(responses: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """What the jobs write: the activity store, ledger and outbox, live tables and reports.
 
-Everything is plain Parquet or JSON. Nothing is ever overwritten or removed, so a job that stops
-at any point leaves the earlier state readable. A folder takes one writer at a time.
+Everything is plain Parquet or JSON, in one of three forms: a bucketed table where rows are looked
+up by key (`bucketed`), Spark's file sink where a stream only appends (`file_sink`), and folders
+with a commit marker where many rows must count together (`batches`). No stored row is ever
+overwritten or removed, so a job that stops at any point leaves the earlier state readable. A folder
+takes one writer at a time.
 """

@@ -21,7 +21,8 @@ from seasonbook.operators.rows import first_per_key, last_per_key, stack
 from seasonbook.operators.uploads import sessions_as_activities
 from seasonbook.sources.exports import explode_activities, export_verdicts
 from seasonbook.sources.tables import SCHEMAS, empty_table
-from seasonbook.stores.batches import AppendOnceTable, Batch, BatchTable
+from seasonbook.stores.batches import Batch, BatchTable
+from seasonbook.stores.bucketed import AppendOnceTable
 
 _SCHEMA = """
     record STRING, athlete_id BIGINT, log_year INT, export_id BIGINT, event_id STRING, seq BIGINT,
@@ -50,8 +51,8 @@ class ActivityStore:
         self._verdicts = AppendOnceTable(
             spark,
             f"{path}/export_verdicts",
-            ["export_id"],
             f"{SCHEMAS['activity_exports']}, verdict STRING",
+            ["export_id"],
         )
 
     def import_log(self, log: DataFrame) -> None:
@@ -89,9 +90,8 @@ class ActivityStore:
 
     def validate(self, exports: DataFrame) -> None:
         """Validate the exports that are new to the store, leaving the others' bodies alone."""
-        if self._verdicts.batches():
-            ids = exports.select("export_id").distinct()
-            unknown = ids.join(self._verdicts.read_for(ids), "export_id", "left_anti")
+        if self._verdicts.exists():
+            unknown = self._verdicts.unknown(exports.select("export_id")).distinct()
             if (unknown := broadcast_if_small(unknown)).isEmpty():
                 return
             exports = exports.join(unknown, "export_id", "left_semi")
@@ -144,23 +144,24 @@ class ActivityStore:
             )
         )
 
-    def compact(self) -> None:
-        """Rewrite the store as one batch, so that reading no longer has to skip replaced years."""
+    def copy_to(self, path: str) -> "ActivityStore":
+        """Write what is current to a new store, whose readers have no replaced years to skip."""
+        copy = ActivityStore(self.spark, path)
+        if copy._table.batches():
+            raise ValueError(f"{path} already holds a store")
+        copy._verdicts.add(self._verdicts.read())
         sessions = self._stored("session").drop("batch")
-        self._table.replace(_records(year=self.years(), activity=self.read(), session=sessions))
-
-    def compact_if_needed(self) -> None:
-        """Compact once the changes are many, and large enough to be worth the copy."""
-        if self._table.needs_rewriting():
-            self.compact()
+        copy._table.append(_records(year=self.years(), activity=self.read(), session=sessions))
+        return copy
 
     def _valid_exports(self, exports: DataFrame) -> DataFrame:
         """The valid ones of the exports, without their bodies."""
-        has_others = bool(self._verdicts.batches())
+        has_others = self._verdicts.exists()
         self.validate(exports)
-        verdicts = self._verdicts.read_for(exports)
+        verdicts = self._verdicts.read()
         if has_others:
-            verdicts = verdicts.join(exports, "export_id", "left_semi")
+            delivered = self._verdicts.aligned(exports.select("export_id"))
+            verdicts = verdicts.join(delivered, "export_id", "left_semi")
         valid = verdicts.where(F.col("verdict").isNull())
         return valid.select(*ATHLETE_YEAR, "export_id", F.col("fetched_at").alias("received_at"))
 

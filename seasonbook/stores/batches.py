@@ -4,27 +4,16 @@ A batch is a new folder, `batch=<number>.<label>.<random>`, and counts only once
 exists. A half-written batch is therefore never read, on object stores too.
 """
 
-import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from seasonbook import filesystem
-from seasonbook.operators.rows import distinct_values, last_per_key
-from seasonbook.sources.tables import empty_table
-
-# Batches are merged once a table consists of more than this many.
-MAX_BATCHES = 50
-SHARDS = 32
+from seasonbook.sources.tables import ddl, empty_table
 
 _MARKER = "_COMMITTED"
-# A snapshot replaces all batches before it, and a rollup all those since the last snapshot.
-_SNAPSHOT = "snapshot"
-_ROLLUP = "rollup"
 # JSON would otherwise cut times to milliseconds.
 _OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -44,202 +33,53 @@ class Batch:
         return self.name.split(".")[1]
 
 
+@dataclass(frozen=True)
 class BatchTable:
-    """A folder of batches. `schema` is only needed to read it before anything was written."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | StructType | None = None,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self._schema = schema.toDDL() if isinstance(schema, StructType) else schema
-        self._partition_by = list(partition_by)
-        self._format = file_format
+    """A folder of batches, which is an empty table until the first is committed."""
 
-    def batches(self) -> list[Batch]:
-        """The batches that make up the table, oldest first.
+    spark: SparkSession
+    path: str
+    schema: str
+    partition_by: Sequence[str] = ()
+    file_format: str = "parquet"
 
-        Folders that were replaced are not opened, and may be expired once readers have finished.
-        """
-        return list(self._newest_first())[::-1]
-
-    def last_batch(self) -> Batch | None:
-        return next(self._newest_first(), None)
+    def batches(self) -> list[Batch]:
+        """The committed batches, oldest first."""
+        markers = filesystem.find(self.spark, self.path, f"batch=*/{_MARKER}")
+        return [Batch(folder.removeprefix("batch=")) for folder, _ in markers]
 
-    def has_batch(self, label: str) -> bool:
-        return any(batch.label == label for batch in self.batches())
+    def next_number(self) -> int:
+        return max((batch.number for batch in self.batches()), default=0) + 1
 
-    def append(self, rows: DataFrame, label: str = "rows", note: object = None) -> Batch:
-        """Commit a batch. A `note`, any small JSON value, takes effect together with it."""
-        last = self.last_batch()
-        if note is None and last:
-            note = self._description(last).get("note")
-        batch = Batch(f"{last.number + 1 if last else 1:010d}.{label}.{uuid.uuid4().hex[:8]}")
+    def append(self, rows: DataFrame, label: str = "rows") -> Batch:
+        batch = Batch(f"{self.next_number():010d}.{label}.{uuid.uuid4().hex[:8]}")
         folder = self.folder(batch)
-        partitions = [name for name in self._partition_by if name in rows.columns]
-        rows.write.save(folder, self._format, partitionBy=partitions, **_OPTIONS)
-        description = rows.schema.jsonValue() | {"note": note}
-        filesystem.create_file(self.spark, f"{folder}/_SCHEMA", json.dumps(description))
+        rows.write.save(folder, self.file_format, partitionBy=list(self.partition_by), **_OPTIONS)
         filesystem.create_file(self.spark, f"{folder}/{_MARKER}")
         return batch
 
-    def replace(self, rows: DataFrame, note: object = None) -> Batch:
-        """Make `rows` the whole table. They may be derived from the table itself."""
-        return self.append(rows, _SNAPSHOT, note)
-
-    def note(self) -> object:
-        """The latest note that was committed, or `None`."""
-        last = self.last_batch()
-        return last and self._description(last).get("note")
-
     def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the result."""
-        return self._current_rows(self.batches())
+        """The rows of all batches so far; later writes do not change the result."""
+        return self.read_batches(self.batches()).drop("batch")
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the last batch, for tables in which each batch is a whole result."""
+        return self.read_batches(self.batches()[-1:]).drop("batch")
 
     def read_batches(self, batches: Sequence[Batch]) -> DataFrame:
-        """The rows of some batches, with their batch's name in `batch`."""
+        """The rows of some batches, with their batch's name in the partition column `batch`."""
+        schema = f"{self.schema}, batch STRING"
         if not batches:
-            if self._schema is None:
-                raise FileNotFoundError(f"nothing has been written to {self.path}")
-            return empty_table(self.spark, f"{self._schema}, batch STRING")
-        schema = StructType.fromJson(self._description(batches[-1])).add("batch", "string")
+            return empty_table(self.spark, schema)
         folders = [self.folder(batch) for batch in batches]
-        rows = self.spark.read.load(folders, self._format, schema, basePath=self.path, **_OPTIONS)
-        return rows.select(schema.names)
-
-    def compact(self) -> None:
-        """Rewrite the table as a single batch that holds just its current rows."""
-        self.replace(self.read())
-
-    def needs_rewriting(self) -> bool:
-        """Whether there are many batches, and those after the first have grown to a quarter of it.
-
-        Rewriting only then costs a bounded multiple of what was added, however large the table.
-        """
-        batches = self.batches()
-        if len(batches) <= MAX_BATCHES:
-            return False
-        first, *later = (filesystem.size(self.spark, self.folder(batch)) for batch in batches)
-        return batches[0].label != _SNAPSHOT or 4 * sum(later) >= first
-
-    def compact_if_needed(self) -> None:
-        batches = self.batches()
-        if len(batches) > MAX_BATCHES:
-            if self.needs_rewriting():
-                self.compact()
-            else:
-                self.append(self._current_rows(batches[1:]), _ROLLUP)
+        reader = self.spark.read.options(basePath=self.path, **_OPTIONS)
+        return reader.load(folders, self.file_format, schema)
 
     def folder(self, batch: Batch) -> str:
         return f"{self.path}/batch={batch.name}"
 
-    def _newest_first(self) -> Iterator[Batch]:
-        is_rolled_up = False
-        for folder in filesystem.names_backwards(self.spark, self.path, "batch=*"):
-            batch = Batch(folder.removeprefix("batch="))
-            is_needed = batch.label == _SNAPSHOT or not is_rolled_up
-            if is_needed and filesystem.exists(self.spark, f"{self.folder(batch)}/{_MARKER}"):
-                yield batch
-                if batch.label == _SNAPSHOT:
-                    return
-                is_rolled_up = batch.label == _ROLLUP
-
-    def _current_rows(self, batches: Sequence[Batch]) -> DataFrame:
-        return self.read_batches(batches).drop("batch")
-
-    def _description(self, batch: Batch) -> dict:
-        return json.loads(filesystem.read_file(self.spark, f"{self.folder(batch)}/_SCHEMA"))
-
-
-class KeyedTable(BatchTable):
-    """Rows with keys. A snapshot is filed by `shard`, so looking a few keys up reads only a part.
-
-    The shard is a function of the keys with few values, by default their hash.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        schema: str | StructType | None = None,
-        shard: Column | None = None,
-    ) -> None:
-        super().__init__(spark, path, schema, partition_by=["shard"])
-        self.keys = list(keys)
-        self._shard = F.pmod(F.xxhash64(*keys), F.lit(SHARDS)) if shard is None else shard
-
-    def replace(self, rows: DataFrame, note: object = None) -> Batch:
-        filed = rows.withColumn("shard", self._shard).hint("rebalance", "shard")
-        return super().replace(filed, note)
-
-    def read_for(self, rows: DataFrame) -> DataFrame:
-        """A part of the table that has the current row for each key of `rows`, if there is one."""
-        if not self.has_batch(_SNAPSHOT):
-            return self.read()
-        return self.read_shards(distinct_values(rows, self._shard))
-
-    def read_shards(self, shards: list[int]) -> DataFrame:
-        return self._current_rows(self.batches(), shards).where(self._shard.isin(shards))
-
-    def _current_rows(self, batches: Sequence[Batch], shards: list[int] | None = None) -> DataFrame:
-        if batches and batches[0].label == _SNAPSHOT:
-            rows = self.read_batches(batches[:1])
-            if shards is not None:
-                rows = rows.where(F.col("shard").isin(shards))
-            rows = rows.drop("shard")
-            if batches[1:]:
-                rows = rows.unionByName(self.read_batches(batches[1:]))
-        else:
-            rows = self.read_batches(batches)
-        return self._winners(rows, batches).drop("batch")
-
-    def _winners(self, rows: DataFrame, batches: Sequence[Batch]) -> DataFrame:
-        return rows
-
-
-class AppendOnceTable(KeyedTable):
-    """One row per key, which never changes: adding the same rows again adds nothing."""
-
-    def add(self, rows: DataFrame, label: str = "rows") -> Batch:
-        self.compact_if_needed()
-        new = rows.dropDuplicates(self.keys)
-        if self.batches():
-            new = new.join(self.read_for(rows).select(self.keys), self.keys, "left_anti")
-        return self.append(new.select(rows.columns), label)
-
-
-class UpsertTable(KeyedTable):
-    """One current row per key: the highest `version`, and then the one merged last.
-
-    A merge only writes its own rows, whatever the size of the table. Reading and compacting
-    pick the winners.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        version: Sequence[str] = (),
-        schema: str | StructType | None = None,
-        shard: Column | None = None,
-    ) -> None:
-        super().__init__(spark, path, keys, schema, shard)
-        self._version = list(version)
-
-    def merge(self, rows: DataFrame) -> Batch:
-        """Upsert rows. Without version columns, they must have one row per key."""
-        self.compact_if_needed()
-        return self.append(rows)
-
-    def _winners(self, rows: DataFrame, batches: Sequence[Batch]) -> DataFrame:
-        has_versions = self._version and any(batch.label != _SNAPSHOT for batch in batches)
-        if len(batches) > 1 or has_versions:
-            return last_per_key(rows, self.keys, [*self._version, "batch"])
-        return rows
+
+def write_result(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Commit `rows` as the latest batch below `path`, and return them as read back."""
+    table = BatchTable(rows.sparkSession, path, ddl(rows), partition_by)
+    return table.read_batches([table.append(rows)]).select(rows.columns)

@@ -1,70 +1,70 @@
 """The sync's large inputs, parsed once and filed by time, so that a run costs what its range costs.
 
 Neither a page's download time nor a response's `sample_date` promises anything about the times
-inside it, so the raw tables cannot be pruned. Each of their files is therefore landed once, and
-later runs open only the files that are new. A batch names its files in rows of their own, without a
-period, so that one commit marker covers both the data and the record of where it came from.
+inside it, so the raw tables cannot be pruned. A checkpointed file stream therefore copies each of
+their files once into a table that can be.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from seasonbook import filesystem
-from seasonbook.functions.times import FILING_BITS, filing_period
+from seasonbook.functions.times import FILING_BITS
+from seasonbook.operators.intervals import INTERVAL_INDEX, INTERVAL_INDEX_SCHEMA, interval_index
 from seasonbook.operators.recovery import response_periods
-from seasonbook.sources.calendar import listed_events
-from seasonbook.sources.tables import SCHEMAS, read_table, table_path
-from seasonbook.stores.batches import BatchTable
+from seasonbook.sources.calendar import LISTED_EVENT_SCHEMA, listed_events
+from seasonbook.sources.tables import SCHEMAS, stream_table, table_path
+from seasonbook.stores.file_sink import SinkTable
 
-_FILES = pa.schema({"landed_file": pa.string(), "landed_version": pa.int64()})
 
+@dataclass(frozen=True)
+class Landing:
+    """A filed copy of the input table `name`, made of what `prepare` turns its rows into."""
 
-def landed_entries(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The `listed_events` of all pages, filed by `timing` and by the `period` in which they end."""
+    data_dir: str
+    name: str
+    prepare: Callable[[DataFrame], DataFrame]
+    table: SinkTable
+
+    def catch_up(self) -> DataFrame:
+        """Land the files that are new, and read the whole copy."""
+        self.table.catch_up(self._stream())
+        return self.table.read()
+
+    def follow(self, every: str) -> StreamingQuery:
+        """Keep landing new files at this interval, beside a sync that keeps running."""
+        return self.table.start(self._stream(), every)
+
+    def _stream(self) -> DataFrame:
+        return self.prepare(stream_table(self.table.spark, self.data_dir, self.name))
+
+
+def entry_landing(spark: SparkSession, data_dir: str, folder: str) -> Landing:
+    """The `listed_events` of all pages, filed by `timing` and by the interval index."""
 
     def prepare(pages: DataFrame) -> DataFrame:
-        period = F.when(F.col("timing") == "timed", filing_period(F.col("end_ts")))
-        return listed_events(pages).withColumn("period", period)
+        return listed_events(pages).withColumns(interval_index(F.col("start_ts"), F.col("end_ts")))
 
-    table = BatchTable(spark, f"{folder}/entries", partition_by=["timing", "period"])
-    return _land(table, data_dir, "calendar_pages", prepare)
+    schema, filing = f"{LISTED_EVENT_SCHEMA}, {INTERVAL_INDEX_SCHEMA}", ["timing", *INTERVAL_INDEX]
+    table = _copy_of(spark, data_dir, "calendar_pages", f"{folder}/entries", schema, filing)
+    return Landing(data_dir, "calendar_pages", prepare, table)
 
 
-def landed_stress(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+def stress_landing(spark: SparkSession, data_dir: str, folder: str) -> Landing:
     """The stress responses with a series, filed under each `period` that they have points in."""
-    table = BatchTable(spark, f"{folder}/stress", partition_by=["period"])
-    return _land(table, data_dir, "stress_days", lambda rows: response_periods(rows, FILING_BITS))
-
-
-def _land(
-    table: BatchTable, data_dir: str, name: str, prepare: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """A folder's files are taken as final, as in a stream; a table of one file may be rewritten."""
-    spark, path = table.spark, table_path(data_dir, name)
-    source = read_table(spark, data_dir, name)
-    version = filesystem.modified_at(spark, path) if filesystem.is_file(spark, path) else 0
-    has_batches = bool(table.batches())
-    # Older folders name their files in a note, which the next landing turns into rows.
-    noted = _file_rows(spark, table.note() or {})
-    new = _file_rows(spark, dict.fromkeys(source.inputFiles(), version))
-    new = new.join(noted, _FILES.names, "left_anti")
-    if has_batches and "landed_file" in (stored := table.read()).columns:
-        new = new.join(stored.where(F.col("period").isNull()), _FILES.names, "left_anti")
-    files = dict(new.collect())
-    if files or not has_batches:
-        if has_batches:
-            source = spark.read.schema(SCHEMAS[name]).parquet(*map(filesystem.from_uri, files))
-        record = _file_rows(spark, files).union(noted).coalesce(1)
-        table.compact_if_needed()
-        table.append(prepare(source).unionByName(record, allowMissingColumns=True), note={})
-    rows = table.read()
-    if "landed_file" in rows.columns:
-        rows = rows.where(F.col("landed_file").isNull()).drop(*_FILES.names)
-    return rows
-
-
-def _file_rows(spark: SparkSession, versions: Mapping[str, int]) -> DataFrame:
-    return spark.createDataFrame(pa.table([list(versions), list(versions.values())], schema=_FILES))
+    schema = f"{SCHEMAS['stress_days']}, period BIGINT"
+    table = _copy_of(spark, data_dir, "stress_days", f"{folder}/stress", schema, ["period"])
+    return Landing(data_dir, "stress_days", lambda rows: response_periods(rows, FILING_BITS), table)
+
+
+def _copy_of(
+    spark: SparkSession, data_dir: str, name: str, path: str, schema: str, filing: Sequence[str]
+) -> SinkTable:
+    """A folder's files are final. A table of one file can only be rewritten, and is copied anew."""
+    if filesystem.is_file(spark, source := table_path(data_dir, name)):
+        path = f"{path}-{filesystem.modified_at(spark, source)}"
+    return SinkTable(spark, path, f"{path}/_checkpoint", schema, filing)

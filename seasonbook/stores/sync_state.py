@@ -1,77 +1,93 @@
 """What the calendar sync remembers between runs: its outbox, ledger and quarantine.
 
-Payloads are written first and their ids second, with no transaction around the two. The ledger
-labels each batch after the outbox batch it records. If a run stops in between, the next one sees
-the gap and records those ids before it looks for new sessions, so none is lost or sent twice.
+Payloads are written first and their ids second, with no transaction around the two. An outbox batch
+gets a receipt once all its ids are in the ledger. If a run stops before that, the next one records
+them before it looks for new sessions, so none is lost or sent twice.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonbook.keys import EVENT
-from seasonbook.operators.rows import stack
-from seasonbook.operators.uploads import PAYLOAD_SCHEMA
+from seasonbook.keys import ATHLETE, EVENT
+from seasonbook.operators.estimates import EXPLANATION_SCHEMA
+from seasonbook.operators.lookups import broadcast_if_small
+from seasonbook.sources.calendar import RAW_ENTRY_SCHEMA
 from seasonbook.sources.tables import SCHEMAS
-from seasonbook.stores.batches import AppendOnceTable, Batch, BatchTable
+from seasonbook.stores.batches import BatchTable
+from seasonbook.stores.bucketed import AppendOnceTable
+from seasonbook.stores.outbox import LOCATION_SCHEMA, RECORD_SCHEMA, Outbox
 
-_OUTBOX_SCHEMA = f"{SCHEMAS['sync_ledger']}, start_local TIMESTAMP_NTZ, payload {PAYLOAD_SCHEMA}"
-_REDELIVERY_SCHEMA = f"{_OUTBOX_SCHEMA}, failures BIGINT, last_attempt_id BIGINT"
+_IDS = SCHEMAS["sync_ledger"]
+_REDELIVERIES = f"{RECORD_SCHEMA}, failures BIGINT, last_attempt_id BIGINT"
+_REJECTED = f"{RAW_ENTRY_SCHEMA}, reason STRING"
+_ENTRY = ["page_id", "entry_no"]
+_HOLDS = "athlete_id BIGINT, file STRING, reason STRING"
 
 
 class Ledger:
-    """The events that the sync is done with.
+    """The events that the sync is done with, in tables that are bucketed by event.
 
     Those `sent` have gone to the outbox. Only those `confirmed` are known to have reached the
-    service; the others are delivered again if their upload fails.
+    service; the others are delivered again if their upload fails. The latest batch of `holds` names
+    the athletes whose earlier uploads are unknown, because their ledger file was refused.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.sent = AppendOnceTable(spark, f"{path}/ledger", EVENT, SCHEMAS["sync_ledger"])
-        self.confirmed = AppendOnceTable(spark, f"{path}/confirmed", EVENT, SCHEMAS["sync_ledger"])
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+        sent = f"{_IDS}, {LOCATION_SCHEMA}"
+        self.sent = AppendOnceTable(spark, f"{path}/ledger", sent, EVENT, buckets=buckets)
+        self.confirmed = AppendOnceTable(spark, f"{path}/confirmed", _IDS, EVENT, buckets=buckets)
+        self.holds = BatchTable(spark, f"{path}/holds", _HOLDS)
 
     def read(self) -> DataFrame:
-        return self.sent.read().union(self.confirmed.read()).distinct()
+        """Each event that is sent or confirmed, once."""
+        return self.sent.read().select(EVENT).join(self.confirmed.read(), EVENT, "full")
+
+    def open_events(self, events: DataFrame) -> DataFrame:
+        """The events that are neither sent nor confirmed, nor of an athlete who is on hold."""
+        if self.holds.batches():
+            held = broadcast_if_small(self.holds.read_latest().select(ATHLETE))
+            events = events.join(held, ATHLETE, "left_anti")
+        return self.sent.unknown(self.confirmed.unknown(events))
 
 
 class SyncState:
-    """The tables below one folder. Each is empty until something is written to it."""
+    """The tables below one folder. Each is empty until something is written to it.
+
+    `buckets` sizes a new ledger; about one for every five million events expected is plenty.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
         self.spark = spark
         self.path = path
         self.inputs = f"{path}/inputs"
-        self.ledger = Ledger(spark, path)
-        self.quarantine = AppendOnceTable(spark, f"{path}/quarantine", ["page_id", "entry_no"])
-        self.outbox = BatchTable(spark, f"{path}/outbox", _OUTBOX_SCHEMA, file_format="json")
-        self.redeliveries = BatchTable(
-            spark, f"{path}/redeliveries", _REDELIVERY_SCHEMA, file_format="json"
-        )
-        self.listing = BatchTable(spark, f"{path}/listing", file_format="json")
+        self.ledger = Ledger(spark, path, buckets)
+        self.quarantine = AppendOnceTable(spark, f"{path}/quarantine", _REJECTED, _ENTRY)
+        self.outbox = Outbox(spark, f"{path}/outbox")
+        self.redeliveries = BatchTable(spark, f"{path}/redeliveries", _REDELIVERIES, (), "json")
+        self.listing = BatchTable(spark, f"{path}/listing", EXPLANATION_SCHEMA, (), "json")
 
     def adopt(self, earlier_ledger: DataFrame) -> None:
         """Take note of events that were uploaded by other means; known ones change nothing."""
-        self.ledger.confirmed.add(earlier_ledger.select(*EVENT), "adopted")
+        self.ledger.confirmed.add(earlier_ledger.select(EVENT))
 
-    def synced(self, events: DataFrame) -> DataFrame:
-        """At least those of the events that must not be sent again, recorded yet or not."""
-        recorded = (table.read_for(events) for table in (self.ledger.sent, self.ledger.confirmed))
-        unrecorded = (self.outbox.read_batches([batch]) for batch in self._unrecorded())
-        return stack(*recorded, *unrecorded).select(*EVENT)
+    def still_to_send(self, sessions: DataFrame) -> DataFrame:
+        """The sessions that may be sent, also if the last run stopped before recording its own."""
+        if unrecorded := self.outbox.unrecorded():
+            sessions = sessions.join(self.outbox.locations(unrecorded), EVENT, "left_anti")
+        return self.ledger.open_events(sessions)
 
     def send(self, payloads: DataFrame) -> None:
         """Write payloads to the outbox, and then record their ids."""
         self.record_sent()
-        self.outbox.append(payloads, "payloads")
+        self.outbox.append(payloads)
         self.record_sent()
 
     def record_sent(self) -> None:
         """Bring the ledger up to date with the ids that are actually in the outbox."""
-        for batch in self._unrecorded():
-            self.ledger.sent.add(self.outbox.read_batches([batch]).select(*EVENT), _receipt(batch))
+        for batch in self.outbox.unrecorded():
+            self.ledger.sent.add(self.outbox.locations([batch]))
+            self.outbox.mark_recorded(batch)
 
-    def _unrecorded(self) -> list[Batch]:
-        last = self.outbox.last_batch()
-        return [last] if last and not self.ledger.sent.has_batch(_receipt(last)) else []
-
-
-def _receipt(batch: Batch) -> str:
-    return f"outbox-{batch.name.replace('.', '-')}"
+    def locate(self, events: DataFrame) -> DataFrame:
+        """Those of the events that were sent, each with its payload's place in the outbox."""
+        self.record_sent()
+        return self.ledger.sent.aligned(events).join(self.ledger.sent.read(), EVENT)

@@ -3,6 +3,14 @@
 Each stream owns a folder with its checkpoint and its tables. By default it works off what has
 arrived and ends, which suits a schedule; given an interval `every`, it keeps running.
 
-Rows can arrive months late and must still count, so no stream has a watermark. Every write can
-be repeated without harm, which makes a batch that is replayed after a stop count exactly once.
+Rows can arrive months late and must still count, so no watermark ever drops a row or expires state.
+A batch that is replayed after a stop counts exactly once: either Spark's file sink sees to that, or
+the write can be repeated without harm.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code they run, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -4,6 +4,8 @@ The figures are streaming aggregations, so they combine before the shuffle and k
 of state per key, however busy the athlete.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +19,14 @@ from seasonbook.operators.daily import with_day_no
 from seasonbook.operators.energy import TREND_DAYS
 from seasonbook.operators.records import best_activity
 from seasonbook.operators.totals import volume
+from seasonbook.sources.tables import ddl
 from seasonbook.stores.activity_store import ActivityStore
-from seasonbook.stores.batches import UpsertTable
-from seasonbook.streaming.runner import LiveTable, start_stream
-from seasonbook.workspace import materialize
+from seasonbook.streaming.runner import LiveTable, figures_table, publish, start_stream
 
 
 def _upsert_changes(rows: DataFrame, keys: list[str], folder: str, every: str | None) -> LiveTable:
-    table = UpsertTable(rows.sparkSession, f"{folder}/table", keys, schema=rows.schema)
-    return start_stream(rows, folder, table, lambda changed, _: table.merge(changed), every)
+    table = figures_table(rows.sparkSession, folder, ddl(rows), keys)
+    return start_stream(rows, folder, table, partial(publish, table), every)
 
 
 def live_annual_totals(log: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -93,13 +94,13 @@ def live_consistency(log: DataFrame, folder: str, every: str | None = None) -> L
             day_marks.latest_streak(marks).alias("current_streak"),
         )
     )
-    table = UpsertTable(log.sparkSession, f"{folder}/table", ATHLETE_YEAR, schema=figures.schema)
+    table = figures_table(log.sparkSession, folder, ddl(figures), ATHLETE_YEAR)
 
-    def publish_changes(touched: DataFrame, _: int) -> None:
+    def publish_changes(touched: DataFrame, micro_batch: int) -> None:
         # Any new active day lowers `rest_days`, so an unchanged count means that nothing changed.
-        touched = materialize(touched, "touched")
-        published = table.read_for(touched)
-        table.merge(touched.join(published, [*ATHLETE_YEAR, "rest_days"], "left_anti"))
+        published = table.read().select(*ATHLETE_YEAR, F.col("rest_days").alias("published"))
+        compared = table.aligned(touched).join(published, ATHLETE_YEAR, "left")
+        publish(table, compared.where("rest_days IS DISTINCT FROM published"), micro_batch)
 
     return start_stream(figures, folder, table, publish_changes, every)
 
@@ -107,9 +108,4 @@ def live_consistency(log: DataFrame, folder: str, every: str | None = None) -> L
 def live_activity_store(exports: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """An `ActivityStore` in which each athlete-year follows its newest valid export."""
     store = ActivityStore(exports.sparkSession, f"{folder}/store")
-
-    def refresh(arrived: DataFrame, _: int) -> None:
-        store.compact_if_needed()
-        store.refresh(arrived)
-
-    return start_stream(exports, folder, store, refresh, every)
+    return start_stream(exports, folder, store, lambda arrived, _: store.refresh(arrived), every)

@@ -135,6 +135,15 @@ def add_file(folder: Path, table: str, rows: Iterable[dict]) -> None:
     hidden.rename(table_folder / f"part-{number:04d}.parquet")
 
 
+def save(folder: Path, path: str, content: object) -> Path:
+    """Write a text as it is, and anything else as JSON."""
+    if not isinstance(content, str):
+        content = json.dumps(content, indent=1, ensure_ascii=False)
+    (folder / path).parent.mkdir(parents=True, exist_ok=True)
+    (folder / path).write_text(content, encoding="utf-8")
+    return folder / path
+
+
 def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> str:
     """Write a complete set of tables, of which those not given are empty."""
     for table in SCHEMAS:

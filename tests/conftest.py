@@ -6,11 +6,13 @@ from pyspark.sql import DataFrameWriter
 
 from seasonbook import filesystem
 from seasonbook.session import build_session
+from seasonbook.stores.bucketed import BucketedTable
+from seasonbook.stores.file_sink import SinkTable
 from tests.building import write_tables
 from tests.odd_tables import odd_tables
 from tests.plan_checks import checking_plans
 from tests.side_by_side import run_marked_tests
-from tests.stopping import stoppable
+from tests.stopping import stoppable_insert, stoppable_marker, stoppable_sink
 
 _OUTCOMES = pytest.StashKey[dict]()
 
@@ -29,14 +31,16 @@ def pytest_pyfunc_call(pyfuncitem):
 @pytest.fixture(scope="session", autouse=True)
 def stoppable_commits():
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(filesystem, "create_file", stoppable(filesystem.create_file))
+        patch.setattr(filesystem, "create_file", stoppable_marker(filesystem.create_file))
+        patch.setattr(BucketedTable, "_insert", stoppable_insert(BucketedTable._insert))
+        patch.setattr(SinkTable, "start", stoppable_sink(SinkTable.start))
         yield
 
 
 @pytest.fixture(scope="session", autouse=True)
 def checked_writes():
     with pytest.MonkeyPatch.context() as patch:
-        for method in ("save", "parquet"):
+        for method in ("save", "parquet", "insertInto"):
             patch.setattr(DataFrameWriter, method, checking_plans(getattr(DataFrameWriter, method)))
         yield
 

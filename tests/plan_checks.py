@@ -1,7 +1,7 @@
 """What no plan may contain if it is to hold up on a large cluster."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,26 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_above(rows: DataFrame, scan: str) -> list[int]:
+    """For each line of the plan that has this text, how many exchanges its rows go through."""
+    ancestors, counts = [], []
+    for line in plan_of(rows).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        ancestors = [(outer, node) for outer, node in ancestors if outer < depth]
+        if scan in line:
+            counts.append(sum("Exchange" in node for _, node in ancestors))
+        ancestors.append((depth, line))
+    return counts
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A new session with these settings, which also broadcasts nothing by itself."""
+    session = spark.newSession()
+    for name, value in (NO_AUTOMATIC_BROADCAST | settings).items():
+        session.conf.set(name, value)
+    return session
+
+
 def checking_plans(write: Callable) -> Callable:
     """Wrap a writer's method, so that a session `for_large_tables` has its plans checked."""
 
@@ -31,10 +51,7 @@ def checking_plans(write: Callable) -> Callable:
 
 def for_large_tables(spark: SparkSession, query: Callable) -> SparkSession:
     """A session that broadcasts nothing by itself, and checks every plan that the query writes."""
-    session = spark.newSession()
-    for name, value in (NO_AUTOMATIC_BROADCAST | {_CHECKED_QUERY: query.__name__}).items():
-        session.conf.set(name, value)
-    return session
+    return with_settings(spark, {_CHECKED_QUERY: query.__name__})
 
 
 def assert_plan_scales(result: DataFrame, query: Callable) -> None:

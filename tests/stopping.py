@@ -4,27 +4,63 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
+_MESSAGE = "stopped for the test"
 
 _stops: list[tuple[str, str]] = []
 
 
-def stoppable(create_file: Callable) -> Callable:
+def _is_stopped(path: str) -> bool:
+    return any(path.startswith(root) and f"/{name}/" in f"{path}/" for root, name in tuple(_stops))
+
+
+def stoppable_marker(create_file: Callable) -> Callable:
     """Wrap the function that writes commit markers, so that it fails where a test asks it to."""
 
     def create_or_stop(spark, path, text=""):
-        if any(path.startswith(root) and f"/{name}/" in path for root, name in tuple(_stops)):
-            raise RuntimeError("stopped for the test")
+        if _is_stopped(path):
+            raise RuntimeError(_MESSAGE)
         create_file(spark, path, text)
 
     return create_or_stop
 
 
+def stoppable_insert(insert: Callable) -> Callable:
+    """Wrap a bucketed table's insert, so that it fails after about half of the rows are in."""
+
+    def insert_or_stop(table, rows):
+        if _is_stopped(table.path):
+            insert(table, rows.where(F.spark_partition_id() % 2 == 0))
+            raise RuntimeError(_MESSAGE)
+        insert(table, rows)
+
+    return insert_or_stop
+
+
+def stoppable_sink(start: Callable) -> Callable:
+    """Wrap the start of a file sink, so that one task fails after it has passed on all its rows."""
+
+    def fail_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().partitionId() == 0:
+            raise RuntimeError(_MESSAGE)
+
+    def start_or_stop(table, stream, every=None):
+        if _is_stopped(table.path):
+            stream = stream.mapInArrow(fail_at_the_end, stream.schema)
+        return start(table, stream, every)
+
+    return start_or_stop
+
+
 @contextmanager
 def stopped_before_commit(folder_name: str, root: str = "") -> Iterator[None]:
     """The enclosed job must fail as it is about to commit something below the named folder."""
     _stops.append((root, folder_name))
     try:
-        with pytest.raises(Exception, match="stopped for the test"):
+        with pytest.raises(Exception, match=_MESSAGE):
             yield
     finally:
         _stops.remove((root, folder_name))

@@ -6,7 +6,7 @@ import pytest
 from seasonbook.cli import main
 from seasonbook.queries.catalog import all_queries
 from seasonbook.sources.tables import read_table
-from tests.building import add_file, element, entry, page, reply, write_tables
+from tests.building import add_file, element, entry, page, reply, save, write_tables
 from tests.two_seasons import TWO_SEASONS
 
 MARCH = ["--start", "2025-03-01", "--end", "2025-03-31"]
@@ -42,7 +42,7 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 def test_reports_tell_where_their_files_are(run, arguments, period):
     printed_period, folder = run(*arguments).strip().split(": ")
     assert printed_period == period
-    assert len(list(Path(folder).glob("*.md"))) == 1
+    assert len(list(Path(folder).glob("*/*.md"))) == 1
 
 
 def test_sync(run):
@@ -62,6 +62,13 @@ def test_a_dry_run_lists_every_session_with_its_whole_title(run, tmp_path):
     assert sum(json.loads(line)["summary"] == title for line in lines) == 30
 
 
+def test_a_refused_ledger_file_fails_the_command_and_holds_its_athlete(run, tmp_path):
+    save(tmp_path, "ledgers/athlete_id=1/ids.json", "")
+    with pytest.raises(SystemExit, match="1 ledger files were refused"):
+        run("import-ledger", str(tmp_path / "ledgers"))
+    assert run("sync", *MARCH).splitlines()[-1].startswith("0 sessions")
+
+
 def test_a_query_can_be_saved(spark, run, tmp_path):
     run("query", "annual_totals")
     assert spark.read.parquet(str(tmp_path / "out")).count() == 2

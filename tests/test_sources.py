@@ -1,17 +1,27 @@
 """Readers. The broken JSON in these tests is made up on purpose."""
 
-import json
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from seasonbook.plans.file_import import file_quarantine
 from seasonbook.queries import ingestion
 from seasonbook.sources import calendar, exports, ledger, stress, weights
 from seasonbook.stores.activity_store import ActivityStore
+from seasonbook.stores.download_store import DownloadStore
 from seasonbook.stores.sync_state import SyncState
-from tests.building import by_key, element, entry, export, frame, page, rows_of, utc, write_tables
+from tests.building import (
+    by_key,
+    element,
+    entry,
+    export,
+    frame,
+    page,
+    rows_of,
+    save,
+    utc,
+    write_tables,
+)
 
 VERDICTS = {
     None: "blank",
@@ -36,14 +46,6 @@ VERDICTS = {
 }
 
 
-def save(folder: Path, path: str, content: object) -> None:
-    (folder / path).parent.mkdir(parents=True, exist_ok=True)
-    text = content if isinstance(content, str) else json.dumps(
-        content, indent=1, ensure_ascii=False
-    )
-    (folder / path).write_text(text, encoding="utf-8")
-
-
 def test_only_one_complete_array_of_objects_is_valid(spark):
     rows = [export(body, export_id=number) for number, body in enumerate(VERDICTS)]
     delivered = frame(spark, "activity_exports", rows * 2)
@@ -173,16 +175,21 @@ def test_downloads_are_warned_about_or_quarantined(spark, tmp_path, caplog):
     out, downloads = str(tmp_path / "out"), str(tmp_path / "in")
     warnings = ingestion.unusable_response_warnings(spark, "unused", out, downloads)
     assert rows_of(warnings, "reason", "day_covered") == [("unreadable_weight", False)]
-    assert rows_of(file_quarantine(spark, out).read(), "reason") == [("malformed",)]
+    assert rows_of(DownloadStore(spark, f"{out}/tables").quarantine(), "reason") == [("malformed",)]
     assert "1 unusable responses" in caplog.text
 
 
-def test_ledger_files(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("text", "reason"),
+    [('["a", "b', "malformed"), ('["a"]["b"]', "malformed"), ("", "blank"), (" \n", "blank")],
+)
+@pytest.mark.side_by_side
+def test_ledger_files(spark, tmp_path, text, reason):
     save(tmp_path, "athlete_id=7/ids.json", ["a", "b"])
     save(tmp_path, "athlete_id=8/ids.json", [])
     assert rows_of(ledger.read_ledger_files(spark, str(tmp_path))) == [(7, "a"), (7, "b")]
-    save(tmp_path, "athlete_id=9/ids.json", '["a", "b')
-    with pytest.raises(Exception, match="MALFORMED"):
+    save(tmp_path, "athlete_id=9/ids.json", text)
+    with pytest.raises(Exception, match=f"athlete_id=9/ids.json is refused: {reason}"):
         ledger.read_ledger_files(spark, str(tmp_path)).collect()
 
 

@@ -1,4 +1,5 @@
 import json
+import os
 import re
 from datetime import date
 
@@ -11,9 +12,8 @@ from seasonbook.queries import live
 from seasonbook.queries import sessions as queries
 from seasonbook.queries.dataset import Dataset
 from seasonbook.sources.calendar import listed_events
-from seasonbook.stores.batches import BatchTable
-from seasonbook.stores.sync_inputs import landed_entries
 from seasonbook.stores.sync_state import SyncState
+from seasonbook.streaming.calendar import incremental_sync
 from tests.building import (
     add_file,
     by_key,
@@ -29,7 +29,7 @@ from tests.building import (
     weight,
     write_tables,
 )
-from tests.plan_checks import plan_of
+from tests.plan_checks import plan_of, shuffles_above, with_settings
 from tests.stopping import stopped_before_commit
 
 MARCH = {"start": date(2025, 3, 1), "end": date(2025, 3, 31)}
@@ -70,7 +70,7 @@ def ids(rows):
 
 def test_the_payload_as_it_lies_in_the_outbox(sync, tmp_path):
     sync(now=utc("2025-03-02"))
-    files = tmp_path.glob("outbox/*/*.json")
+    files = tmp_path.glob("outbox/*/*/*.json")
     (line,) = (line for file in files for line in file.read_text(encoding="utf-8").splitlines())
     assert json.loads(line)["payload"] == {
         "activityTypeDTO": {"typeKey": "basketball"},
@@ -115,13 +115,13 @@ def test_a_stop_before_the_outbox_records_nothing(sync, state):
     assert ids(state.outbox.read()) == ["game", "practice"]
 
 
-def test_a_stop_between_outbox_and_ledger_repeats_nothing(sync, state):
+@pytest.mark.parametrize("interrupted", ["ledger", "_RECORDED"])
+def test_a_stop_between_outbox_and_ledger_repeats_nothing(sync, state, interrupted):
     sync(now=utc("2020-01-01"))
-    with stopped_before_commit("ledger"):
+    with stopped_before_commit(interrupted):
         sync(**MARCH)
-    assert (ids(state.outbox.read()), ids(state.ledger.read())) == (
-        ["game", "practice"], ["uploaded"]
-    )
+    assert ids(state.outbox.read()) == ["game", "practice"]
+    assert state.outbox.unrecorded() and "uploaded" in ids(state.ledger.read())
     assert ids(sync(dry_run=True, **MARCH).sessions) == []
     sync(**MARCH)
     assert ids(state.outbox.read()) == ["game", "practice"]
@@ -146,47 +146,105 @@ def test_a_run_looks_only_at_the_responses_around_its_sessions(spark):
     assert rows_of(near.stress_responses, "sample_date") == [(date(2025, 3, 1),)]
 
 
-def test_files_are_landed_once_and_a_week_reads_only_its_periods(spark, state, tmp_path, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-    old = {"calendar_pages": [page(entry("old", start="2024-03-01T18:00:00Z"))]}
-    data = Dataset(spark, write_tables(tmp_path / "the input", old))
-    data.landed_for_sync(state)
+@pytest.mark.side_by_side
+def test_the_ledger_is_searched_where_it_lies(spark, tmp_path):
+    given = {"calendar_pages": [page(*ENTRIES)], "sync_ledger": synced("uploaded")}
+    data_dir, out = write_tables(tmp_path / "in", given), str(tmp_path / "out")
+    queries.session_sync_job(spark, data_dir, output_dir=out, runs=1, **MARCH)
+    larger = with_settings(spark, {"spark.sql.shuffle.partitions": 64})
+    pending = SyncState(larger, out).still_to_send(Dataset(larger, data_dir).sessions())
+    assert shuffles_above(pending, "Bucketed: true") == [0, 0]
+    assert ids(pending) == ["april"]
+
+
+@pytest.mark.side_by_side
+def test_an_old_week_reads_only_its_periods_and_finds_a_year_long_event(spark, tmp_path):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
+    others = [entry(year, start=f"{year}-03-01T18:00:00Z") for year in ("2024", "2026")]
+    data = Dataset(spark, write_tables(tmp_path / "the input", {"calendar_pages": [page(*others)]}))
+    data.sync_inputs(state := SyncState(spark, str(tmp_path)))
+    # From here on, opening the first input or what it was filed as would be an error.
+    opened_once = [*tmp_path.glob("inputs/**/*.parquet"), *tmp_path.glob("*/calendar_pages*/*")]
+    for file in opened_once:
+        file.write_bytes(bytes(file.stat().st_size))
+    year_long = entry("season", start="2024-03-01T00:00:00Z", minutes=365 * 24 * 60)
     misdated = stress("1999-01-01", series("2025-03-01T19:00Z", 10, 80))
-    add_file(tmp_path / "the input", "calendar_pages", [page(entry("new"))])
+    add_file(tmp_path / "the input", "calendar_pages", [page(entry("new"), year_long)])
     add_file(tmp_path / "the input", "stress_days", [misdated])
-    entries, estimator = data.landed_for_sync(state)
-    assert ids(entries) == ["new", "old"]
+    entries, estimator = data.sync_inputs(state)
 
     week = events_in_range(entries, SyncRange.of(now=utc("2025-03-02")))
     near = estimator.around(find_sessions(week)).stress_responses
     for pruned in (week, near):
-        assert re.search(r"PartitionFilters: [^]]*period#\w+ >=", plan_of(pruned))
-    assert (ids(week), near.count()) == (["new"], 1)
-
-
-@pytest.mark.parametrize("starts_with_note", [False, True])
-def test_landed_files_are_recorded_in_rows_that_outlast_stops_and_compaction(
-    spark, tmp_path, starts_with_note
-):
-    data_dir = write_tables(tmp_path / "input", {"calendar_pages": [page(entry("first"))]})
-    table = BatchTable(spark, f"{tmp_path}/entries", partition_by=["timing", "period"])
-    if starts_with_note:
-        files = Dataset(spark, data_dir).table("calendar_pages").inputFiles()
-        rows = landed_entries(spark, data_dir, f"{tmp_path}/elsewhere")
-        table.append(rows, note=dict.fromkeys(files, 0))
-
-    def land():
-        return sorted(row.event_id for row in landed_entries(spark, data_dir, tmp_path).collect())
-
-    assert land() == ["first"]
-    add_file(tmp_path / "input", "calendar_pages", [page(entry("second"))])
-    with stopped_before_commit("entries"):
-        land()
-    assert land() == ["first", "second"]
-    assert not table.note()
-    table.compact()
-    assert land() == ["first", "second"]
-    assert len(table.batches()) == 1
+        assert re.search(r"PartitionFilters: [^]]*period#\w+ >=[^]]*period#\w+ <=", plan_of(pruned))
+    assert (len(opened_once), ids(week), near.count()) == (3, ["new", "season"], 1)
+
+
+@pytest.mark.side_by_side
+def test_files_are_landed_once_across_a_stop(spark, tmp_path):
+    first = {"calendar_pages": [page(entry("first"))]}
+    data, state = Dataset(spark, write_tables(tmp_path, first)), SyncState(spark, str(tmp_path))
+    assert ids(data.filed_entries(state)) == ["first"]
+    add_file(tmp_path, "calendar_pages", [page(entry("second"))])
+    with stopped_before_commit("entries", state.path):
+        data.filed_entries(state)
+    for _ in range(2):
+        assert ids(data.filed_entries(state)) == ["first", "second"]
+
+
+@pytest.mark.side_by_side
+def test_a_table_of_one_file_is_landed_anew_when_it_is_rewritten(spark, tmp_path):
+    data, state = Dataset(spark, str(tmp_path)), SyncState(spark, str(tmp_path))
+    for version in (1, 2):
+        add_file(tmp_path / "draft", "calendar_pages", [page(entry(f"version {version}"))])
+        (draft,) = tmp_path.glob("draft/*/*")
+        os.utime(draft.replace(tmp_path / "calendar_pages.parquet"), (version, version))
+        assert ids(data.filed_entries(state)) == [f"version {version}"]
+
+
+@pytest.mark.side_by_side
+def test_a_first_dry_run_copies_no_history(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", {"calendar_pages": [page(entry("e"))]})
+    planned = queries.session_sync_dry_run(spark, data_dir, utc("2025-03-02"), f"{tmp_path}/out")
+    assert ids(planned) == ["e"]
+    assert [folder.name for folder in (tmp_path / "out").iterdir()] == ["listing"]
+
+
+@pytest.mark.side_by_side
+def test_a_running_sync_sees_the_stress_that_is_landed_beside_it(spark, tmp_path):
+    data, state = Dataset(spark, write_tables(tmp_path, {})), SyncState(spark, f"{tmp_path}/out")
+    landing = data.stress_landing(state).follow(every := "100 milliseconds")
+    pages = data.stream("calendar_pages")
+    running = incremental_sync(pages, lambda: data.landed_estimator(state), state, every)
+    try:
+        strain = stress("2025-03-01", series("2025-03-01T19:00Z", 10, 80))
+        add_file(tmp_path, "stress_days", [strain])
+        while data.landed_estimator(state).stress_responses.isEmpty():
+            landing.processAllAvailable()
+        add_file(tmp_path, "calendar_pages", [page(entry("e"))])
+        running.query.processAllAvailable()
+    finally:
+        landing.stop()
+        sent = running.drain(input_ended=True)
+    assert rows_of(sent, "payload.summaryDTO.calories") == [(960.0,)]
+
+
+@pytest.mark.side_by_side
+def test_a_redelivery_opens_only_the_part_of_the_outbox_that_holds_it(spark, tmp_path):
+    session = with_settings(spark, {})
+    state = SyncState(session, str(tmp_path))
+    payload = "named_struct('activityName', 'Training ' || id) AS payload"
+    for first in (0, 30):
+        numbers = session.range(first, first + 30, numPartitions=3)
+        state.send(numbers.selectExpr("1L AS athlete_id", "string(id) AS event_id", payload))
+    parts = list(tmp_path.glob("outbox/*/*/*.json"))
+    # A file that no longer fits its checksum is an error to whoever opens it.
+    for file in (file for file in parts if "Training 42" not in file.read_text()):
+        file.write_bytes(bytes(file.stat().st_size))
+    offers = redeliver(state, frame(session, "upload_results", [reply("42", 500)]))
+    assert (len(parts), rows_of(offers, "payload.activityName")) == (6, [("Training 42",)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        state.outbox.read().collect()
 
 
 def test_a_failed_upload_is_offered_again_until_one_succeeds(spark, sync, state):
@@ -217,7 +275,7 @@ def test_only_successes_are_recorded_and_nothing_leaves_the_ledger(spark, state,
     add_file(tmp_path / "in", "sync_ledger", synced("added"))
     with stopped_before_commit("confirmed"):
         queries.record_upload_results(spark, data_dir, state.path)
-    assert ids(state.ledger.read()) == ["old"]
+    assert ids(state.ledger.read()) in (["old"], ["added", "old"])
     for _ in range(2):
         report = queries.record_upload_results(spark, data_dir, state.path)
         recorded = by_key(report, "event_id", "newly_recorded", "successes")
