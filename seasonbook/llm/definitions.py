@@ -20,6 +20,74 @@ SELECT
 FROM owned
 """
 
+BEST_DOCUMENTS_SQL = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM (
+        SELECT false, doc_id, text FROM documents
+        UNION ALL
+        SELECT true, item_id, text FROM benchmark
+    ) texts(is_item, id, text)
+),
+postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf,
+        sum(count(*)) OVER (PARTITION BY id) AS length, count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE NOT is_item GROUP BY id, term
+),
+corpus AS (SELECT count(DISTINCT doc_id) AS texts, sum(tf) AS total FROM postings),
+scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * texts + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * length * texts // total)))
+    )::BIGINT AS score
+    FROM corpus, postings
+    JOIN (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item) USING (term)
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+JACCARD_CLASSES_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([
+        concat_ws(' ', words[i], words[i + 1], words[i + 2])
+        FOR i IN range(1, greatest(len(words) - 1, 2))
+    ]) AS shingle
+    FROM worded
+    WHERE len(words) > 0
+),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
+),
+reachable(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT other, origin FROM reachable JOIN links ON one = doc_id
+)
+SELECT
+    doc_id,
+    (SELECT count(*) FROM shingles WHERE shingles.doc_id = reachable.doc_id) AS n_shingles,
+    min(origin) AS component_id
+FROM reachable
+GROUP BY doc_id
+"""
+
 NEAR_DUPLICATE_GROUPS_SQL = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from seasonbook.llm import byte_bpe, chat, warc
+from seasonbook.llm import byte_bpe, chat, merkle, warc
 from seasonbook.llm.decontamination import flag_contamination
 from seasonbook.llm.documents import KEY
+from seasonbook.llm.impact_index import build_index
+from seasonbook.llm.jaccard_join import jaccard_join
 from seasonbook.llm.language_id import fit_language_model
+from seasonbook.llm.lexical_search import search
 from seasonbook.llm.line_dedup import remove_repeated_lines
 from seasonbook.llm.minhash import Similarity
 from seasonbook.llm.near_duplicates import find_near_duplicates
@@ -59,6 +62,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(documents, Similarity(shingle_words=2)).drop(*KEY)
 
 
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class under an exact join on sharing 90% of the word triples."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), shingle_words=3).classes
+
+
+def best_documents_for_items(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """For every benchmark item, the documents that are most like it by BM25."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    return search(index, read_table(spark, data_dir, "benchmark"), k)
+
+
+def manifest_audit(documents: DataFrame, presented: DataFrame) -> DataFrame:
+    """Commit to the documents, and verify each against the rows that are presented as them."""
+    return merkle.build_manifest(documents).audit(presented).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.proof_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the runs of lines that came earlier in the corpus."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
