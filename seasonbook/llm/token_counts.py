@@ -1,12 +1,14 @@
 """Token counts of whole texts, as a `tokenizers` or SentencePiece vocabulary gives them.
 
 A tokenizer needs about a hundred bytes of memory per byte of input. So it is given batches of
-equal byte size, long texts are cut where no token can cross, and only lengths leave the task.
+equal byte size, texts are cut where no token can cross, and only lengths leave the task. Most
+pieces are words that have come before, so a task remembers their lengths and encodes the new ones.
 """
 
 import functools
 import os
 import re
+import sys
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -22,11 +24,16 @@ from seasonbook.llm.batching import batches_by_size, limit_arrow_batches
 # Places to cut, most frequent first. The matched text is dropped, which suits tokenizers that
 # put a space back in front of each input.
 _CUTS = (
-    r"(?<=[^\W\d_])(?=[ \n,.;，。、])",
+    r"(?=[ \n,.;，。、])(?:(?<=[^\W_])|(?<=\S)(?=[ \n]))",
+    r"(?<=\S)(?=[ \n])|(?<=[\u4e00-\u9fa5])(?=[，。、])",
     r"(?<=[^\W\d_])(?= [^\W\d_])",
+    r" (?<=[^\s▁] )(?=[^\s▁])",
     r"(?<=[^\W\d_]) (?=[^\W\d_])",
 )
-_PROBE = "It's one, two  three.\n\nFour\n five; été à 12 345 e.g. end... 你好，世界。再见 x y\n"
+_PROBE = """It's one, two  three.\n\nFour\n five; été à 12 345 e.g. end... 你好，世界。再见 x y
+1,250.75;3\n42\n{"a": [1, 2]}\n(- ! -)\nİ, İ. \u0958,"""
+# A task forgets the lengths that it knows once their pieces take about this many bytes.
+_REMEMBERED_BYTES = 48 << 20
 
 
 class TokenCounter:
@@ -35,6 +42,8 @@ class TokenCounter:
     def __init__(self, model: bytes, suffix: str, batch_bytes: int, piece_chars: int):
         self.batch_bytes = batch_bytes
         self.piece_chars = piece_chars
+        self._lengths: dict[str, int] = {}
+        self._remembered_bytes = 0
         if suffix == ".json":
             # A task owns one core, and the library would start a thread for each on the machine.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -67,10 +76,19 @@ class TokenCounter:
         counts = np.zeros(len(texts), np.int64)
         pieces = ((row, part) for row, text in enumerate(texts) for part in self.pieces(text or ""))
         for batch in batches_by_size(pieces, lambda item: len(item[1].encode()), self.batch_bytes):
-            rows, parts = map(list, zip(*batch))
-            np.add.at(counts, rows, list(map(len, self.encode(parts))))
+            words = [self.cut.split(part) if self.cut else [part] for _, part in batch]
+            self._learn(set().union(*words))
+            for (row, _), own in zip(batch, words):
+                counts[row] += sum(map(self._lengths.__getitem__, own))
         return counts
 
+    def _learn(self, words: set[str]) -> None:
+        if self._remembered_bytes > _REMEMBERED_BYTES:
+            self._lengths, self._remembered_bytes = {}, 0
+        if new := list(words.difference(self._lengths)):
+            self._lengths.update(zip(new, map(len, self.encode(new))))
+            self._remembered_bytes += sum(map(sys.getsizeof, new)) + 40 * len(new)
+
 
 def counter_factory(
     tokenizer_path: str, batch_bytes: int = 1 << 17, piece_chars: int = 1 << 13

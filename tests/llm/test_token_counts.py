@@ -6,14 +6,14 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from seasonbook.llm import queries
+from seasonbook.llm import queries, token_counts
 from seasonbook.llm.batching import batches_by_size
 from seasonbook.llm.tables import tokenizer_file
 from seasonbook.llm.token_counts import count_tokens, counter_factory
 from tests.llm.corpora import documents, prose, sample_rows, with_odd_rows
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
-FRAGMENTS = [*"aZé1²'s ,.\n\t ́好。", "  ", " the", "'ll", "<|endoftext|>", "<s>"]
+FRAGMENTS = [*"_}▁\x1c\x85aZé1²'s ,.\n\t ́好。", "  ", " the", "'ll", "<|endoftext|>", "<s>"]
 
 
 def whole_text_counter(name):
@@ -39,6 +39,23 @@ def test_cutting_at_every_safe_boundary_changes_no_count(name):
     check()
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_no_character_makes_a_boundary_beside_it_unsafe(name, monkeypatch):
+    monkeypatch.setattr(token_counts, "_REMEMBERED_BYTES", 100_000)
+    characters = map(chr, [*range(0x3400), *range(0xFE00, 0x10000), *range(0x10000, 0x33000, 97)])
+    lines = [f"{it} {it}, a{it}.\n{it}\n" for it in characters]
+    texts = ["".join(lines[start : start + 100]) for start in range(0, len(lines), 100)]
+    counts = counter_factory(tokenizer_file(name))().count(texts)
+    assert counts.tolist() == list(map(whole_text_counter(name), texts))
+
+
+@pytest.mark.parametrize("line", ["12.5,7,1024\n", "3 1415 92 ", '{"a": [1, 2]}\n'])
+def test_long_texts_without_words_are_cut_too(line):
+    counter = counter_factory(tokenizer_file(FILES[0]))()
+    assert max(map(len, counter.pieces(line * 600_000))) < 2 * counter.piece_chars
+    assert counter.count([line * 3_000]).tolist() == [whole_text_counter(FILES[0])(line * 3_000)]
+
+
 @pytest.mark.parametrize("name", FILES)
 @pytest.mark.side_by_side
 def test_odd_and_long_texts_are_counted_whole(spark, name):
