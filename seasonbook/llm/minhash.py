@@ -79,7 +79,8 @@ class Sketcher:
             (values[start : start + _SHINGLES_AT_ONCE] * self.multipliers).min(axis=0)
             for start in range(0, len(values), _SHINGLES_AT_ONCE)
         ]
-        signature = (np.minimum.reduce(minima) >> 1).astype(np.uint8)
+        # The low bits of a product depend on few bits of the shingle, so the byte is a high one.
+        signature = (np.minimum.reduce(minima) * _MIXER >> 56).astype(np.uint8)
         return len(hashes), xxh3_128_digest(hashes.tobytes()), signature.tobytes()
 
 

@@ -33,7 +33,8 @@ def find_near_duplicates(
 
     A component is all that is reachable through links; it is named after its smallest id, and that
     document is kept. A text without words, so also a null one, is linked with nothing. Repeated
-    rows get equal results. `block_chars` bounds the text that a task holds, and changes no result.
+    rows get equal results. `block_chars` bounds the text that a task holds, and changes no result;
+    a longer text is sketched and compared whole all the same.
     """
     with scratch_tables(documents.sparkSession, "near-duplicates") as store:
         sketches = store(_sketches(documents, similarity), "sketches")
