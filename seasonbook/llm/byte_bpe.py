@@ -13,18 +13,18 @@ import heapq
 import itertools
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonbook.llm.batching import batches_by_size, limit_arrow_batches, map_rows
 from seasonbook.llm.packing import pack, unpack
+from seasonbook.llm.split_patterns import word_finder
 from seasonbook.workspace import materialize, scratch_tables
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
@@ -80,11 +80,11 @@ def encode_documents(
     """`doc_id` and the token `ids` of every row's whole text, without special tokens.
 
     A null or empty text has no ids. Repeated rows and null ids come out as often as they went
-    in. A text longer than `block_chars` is a block of its own. The ids are joined back in
+    in. A block ends with the text that fills `block_chars`. The ids are joined back in
     `join_passes` steps, which divides the disk that the shuffles need at any one time.
     """
     spark = documents.sparkSession
-    split = functools.partial(_split_blocks, pattern=pattern, block_chars=block_chars)
+    split = functools.partial(_split_blocks, word_finder(pattern), block_chars)
     blocks = map_rows(documents.select("doc_id", "text"), split, _BLOCK)
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "bpe-blocks")
     slots = blocks.select("block", F.posexplode("words").alias("slot", "word"))
@@ -137,26 +137,36 @@ def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-def _split_blocks(documents: Iterator[tuple], pattern: str, block_chars: int) -> Iterator[tuple]:
-    find_words = functools.partial(regex.compile(pattern).findall, concurrent=False)
-    for block in batches_by_size(documents, lambda row: len(row[1] or "") + 64, block_chars):
-        numbers = defaultdict(itertools.count().__next__)
-        sequence, word_counts = array("i"), []
-        for _, text in block:
-            words = find_words(text or "")
-            sequence.extend(map(numbers.__getitem__, words))
-            word_counts.append(len(words))
-        # Frequent words get low slots and similar words adjacent ones; both pack well.
-        sequence = np.frombuffer(sequence, np.int32)
-        words = pa.table({"word": pa.array(list(numbers), pa.string()), "n": np.bincount(sequence)})
-        order = pc.sort_indices(words, [("n", "descending"), ("word", "ascending")])
-        slot_of = np.argsort(order.to_numpy()).astype(np.int32)
-        yield (
-            [doc_id for doc_id, _ in block],
-            pack(np.array(word_counts)),
-            pack(slot_of[sequence]),
-            words["word"].take(order).to_pylist(),
-        )
+def _split_blocks(
+    find_words: Callable[[str], list[str]], block_chars: int, documents: Iterator[tuple]
+) -> Iterator[tuple]:
+    while block := _next_block(find_words, block_chars, documents):
+        yield block
+
+
+def _next_block(
+    find_words: Callable[[str], list[str]], block_chars: int, documents: Iterator[tuple]
+) -> tuple | None:
+    """Take documents until a block is full. Each text is let go as soon as it is numbered."""
+    numbers = defaultdict(itertools.count().__next__)
+    doc_ids, sequence, word_counts, chars = [], array("i"), [], 0
+    for doc_id, text in documents:
+        words = find_words(text or "")
+        doc_ids.append(doc_id)
+        sequence.extend(map(numbers.__getitem__, words))
+        word_counts.append(len(words))
+        if (chars := chars + len(text or "") + 64) >= block_chars:
+            break
+    if not doc_ids:
+        return None
+    words, sequence = pa.array(list(numbers), pa.string()), np.frombuffer(sequence, np.int32)
+    del numbers
+    # Frequent words get low slots and similar words adjacent ones; both pack well.
+    counted = pa.table({"word": words, "n": np.bincount(sequence)})
+    order = pc.sort_indices(counted, [("n", "descending"), ("word", "ascending")])
+    slot_of = np.argsort(order.to_numpy()).astype(np.int32)
+    positions = pack(slot_of[sequence])
+    return doc_ids, pack(np.array(word_counts)), positions, words.take(order).to_pylist()
 
 
 def _ids_by_slot(slots: pa.Table) -> pa.Table:
