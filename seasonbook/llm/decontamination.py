@@ -6,6 +6,7 @@ reach the threshold are tiled, and none that does reach it is lost.
 """
 
 import functools
+import logging
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,6 +21,8 @@ from seasonbook.llm.tiling import greedy_tiles, tokenize, window_hashes
 from seasonbook.operators.lookups import salted_join, with_group_values
 from seasonbook.workspace import materialize, scratch_tables
 
+_log = logging.getLogger(__name__)
+
 _FILTER_BITS = 26
 _COMMON_ITEMS = 8
 _LEAKS = """
@@ -32,11 +35,14 @@ def find_leaks(
 ) -> DataFrame:
     """A stored row per document `KEY` and `item_id` whose `tiles` cover enough of the item.
 
-    Items with fewer than `min_match` tokens, so also null and empty ones, match nothing. Items
-    with the same text count as one, under their lowest id.
+    Items with fewer than `min_match` tokens, so also null and empty ones, match nothing; their
+    number is logged as a warning, and `short_items` lists them. Items with the same text count as
+    one, under their lowest id. Texts of any length are seeded and tiled whole.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive and min_coverage within (0, 1]")
+    if skipped := short_items(benchmark, min_match).count():
+        _log.warning("%d benchmark items have under %d tokens and are skipped", skipped, min_match)
     distinct_items = benchmark.groupBy(F.col("text").alias("item_text")).agg(
         F.min("item_id").alias("item_id")
     )
@@ -63,6 +69,21 @@ def find_leaks(
         return materialize(map_rows(suspects, tile, _LEAKS), "leaks")
 
 
+def short_items(benchmark: DataFrame, min_match: int = 4) -> DataFrame:
+    """The `item_id`, `text` and `n_tokens` of the items that are shorter than any tile.
+
+    So few words turn up in clean documents by chance. To search for them all the same, pass these
+    rows as a benchmark of their own, with a lower `min_match`.
+    """
+
+    def measure(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((item_id, text, len(tokenize(text))) for item_id, text in rows)
+
+    schema = "item_id BIGINT, text STRING, n_tokens BIGINT"
+    measured = map_rows(benchmark.select("item_id", "text"), measure, schema)
+    return measured.where(F.col("n_tokens") < min_match)
+
+
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """Each row's `doc_id`, whether it is `contaminated`, and by how many items.
 
