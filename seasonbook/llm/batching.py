@@ -1,6 +1,8 @@
 """Keeping the memory of Python tasks bounded when rows differ greatly in size."""
 
+import ctypes
 import functools
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
@@ -24,13 +26,20 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Hand back what has been freed. Spark reuses a process, whose allocators would keep it all."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def releasing_memory(function: Callable) -> Callable:
-    """Afterwards hand back what Arrow has freed, which its allocator would keep for good."""
+    """Call `release_memory` after a function."""
 
     @functools.wraps(function)
     def call(*arguments, **options):
         result = function(*arguments, **options)
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return result
 
     return call
@@ -65,7 +74,8 @@ def map_rows(
         )
         for outputs in batches_by_size(function(inputs), _rough_bytes, BATCH_BYTES):
             yield pa.record_batch(list(map(list, zip(*outputs))), schema=arrow_schema)
-            pa.default_memory_pool().release_unused()
+            outputs.clear()
+            release_memory()
 
     return rows.mapInArrow(run, schema)
 

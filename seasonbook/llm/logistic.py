@@ -11,9 +11,9 @@ _MAX_STEPS = 200
 
 
 class SparseRows(NamedTuple):
-    """A matrix as its non-zero cells."""
+    """A matrix as the `columns` and `values` of its cells, of which each row has `counts` > 0."""
 
-    rows: np.ndarray
+    counts: np.ndarray
     columns: np.ndarray
     values: np.ndarray | float
     shape: tuple[int, int]
@@ -21,21 +21,26 @@ class SparseRows(NamedTuple):
     @classmethod
     def of_features(cls, features: pa.Array | pa.ChunkedArray, width: int) -> Self:
         """Rows that are 1 in the columns that each list names."""
-        rows = np.repeat(np.arange(len(features)), pc.list_value_length(features).to_numpy())
+        counts = pc.list_value_length(features).to_numpy()
         columns = pc.list_flatten(features).to_numpy().astype(np.intp)
-        return cls(rows, columns, 1.0, (len(features), width))
+        return cls(counts, columns, 1.0, (len(features), width))
 
     @classmethod
     def of_columns(cls, *columns: np.ndarray) -> Self:
         """The given columns after a constant one."""
         dense = np.column_stack([np.ones(len(columns[0])), *columns])
-        return cls(*np.indices(dense.shape).reshape(2, -1), dense.ravel(), dense.shape)
+        rows, width = dense.shape
+        return cls(np.full(rows, width), np.tile(range(width), rows), dense.ravel(), dense.shape)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
+        cells = weights[self.columns]
+        cells *= self.values
+        return np.add.reduceat(cells, np.cumsum(self.counts) - self.counts)
 
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * per_row[self.rows], self.shape[1])
+        cells = np.repeat(per_row, self.counts)
+        cells *= self.values
+        return np.bincount(self.columns, cells, self.shape[1])
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -4,43 +4,48 @@ One classifier sees a document's content and another its page metadata. In each
 score every unlabelled document, and what one is surest of becomes training data for the other.
 Both are calibrated on labels kept out of training, so a view that knows nothing is never sure and
 teaches nothing. The content view's words are chosen anew in each exchange, from its labelled and
-pseudo-labelled texts. The final score combines the two calibrated views.
+pseudo-labelled texts. The corpus is described once, and every exchange reads those descriptions.
+The final score combines the two calibrated views.
 """
 
 import dataclasses
 import itertools
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from seasonbook.llm import quality_views
-from seasonbook.llm.batching import (
-    BATCH_BYTES,
-    batches_by_size,
-    limit_arrow_batches,
-    map_rows,
-    releasing_memory,
-)
+from seasonbook.llm.batching import limit_arrow_batches, map_rows, release_memory, releasing_memory
 from seasonbook.llm.documents import KEY, document_key, first_rows
 from seasonbook.llm.logistic import SparseRows, fit_logistic, sigmoid
-from seasonbook.llm.quality_views import CONTENT, PAGE, VIEWS, content_view, page_view
-from seasonbook.operators.lookups import broadcast_if_few
+from seasonbook.llm.quality_views import (
+    CONTENT,
+    PAGE,
+    PAGE_WIDTH,
+    VIEWS,
+    content_view,
+    in_vocabulary,
+    page_view,
+)
+from seasonbook.llm.telling_words import count_words, telling_words
+from seasonbook.operators.lookups import broadcast_if_few, broadcast_if_small
+from seasonbook.operators.rows import first_per_key, last_per_key
+from seasonbook.operators.running import numbered
 from seasonbook.workspace import scratch_tables
 
 # What makes a document acceptable, as conditions on its labels. Each gets a score of its own.
 CRITERIA = {"quality": "quality = 1", "safety": "toxic = 0"}
 
-_FEATURES = "doc_key BIGINT, text_key BIGINT, content ARRAY<INT>, page ARRAY<INT>"
-_NUMBERS = pa.list_(pa.int32())
-_LESSONS = pa.schema(
+_DESCRIPTIONS = "doc_key BIGINT, text_key BIGINT, content BINARY, page ARRAY<INT>"
+_LESSON = ["criterion", "pupil", "label"]
+_PROPOSALS = pa.schema(
     {
         "criterion": pa.string(),
         "pupil": pa.string(),
@@ -49,10 +54,10 @@ _LESSONS = pa.schema(
         "margin": pa.float64(),
         "doc_key": pa.int64(),
         "text_key": pa.int64(),
-        "features": _NUMBERS,
     }
 )
-_LONGEST_WORD_BYTES = 64
+# With fewer texts of a class on either side of the split, it says little about the class's share.
+_FEWEST_TO_SPLIT = 5
 
 
 @dataclass(frozen=True)
@@ -70,7 +75,6 @@ class CoTraining:
     confidence: float = 0.95
     max_labelled: int = 30_000
     calibration_percent: int = 25
-    words_per_criterion: int = 1_000
     penalty: float = 0.3
 
 
@@ -95,7 +99,7 @@ class TwoViewClassifier:
 class QualityModel:
     """A classifier per criterion. `taught` counts the last pseudo-labels by criterion and pupil."""
 
-    vocabulary: Mapping[bytes, int]
+    vocabulary: np.ndarray
     metadata: Sequence[str]
     classifiers: Mapping[str, TwoViewClassifier]
     taught: Mapping[tuple[str, str], int] = dataclasses.field(default_factory=dict)
@@ -104,14 +108,14 @@ class QualityModel:
         """Add `<criterion>_score`, the chance of meeting it, and `kept`: no score is too low.
 
         Each row is scored on its own from its whole text. A null text is an empty one, and null
-        metadata is a value of its own. A criterion that had no labels scores 0.5 everywhere.
+        metadata is a value of its own. A criterion whose labels lack a class scores 0.5 everywhere.
         """
         names = [f"{criterion}_score" for criterion in self.classifiers]
 
         @F.arrow_udf(", ".join(f"{name} DOUBLE" for name in names) + ", kept BOOLEAN")
         def assess(texts: pa.Array, metadata: pa.Array) -> pa.Array:
             texts = texts.to_pylist()
-            content = [content_view(text, self.vocabulary) for text in texts]
+            content = in_vocabulary(pa.array(map(content_view, texts)), self.vocabulary)
             page = list(map(page_view, texts, metadata.to_pylist()))
             features = pa.record_batch({CONTENT: content, PAGE: page})
             scores = [each.probability(features) for each in self.classifiers.values()]
@@ -133,55 +137,41 @@ def co_train(
     """Learn from `labels`, which name some of the documents by `doc_id`, and from all the others.
 
     A null label says nothing about its criterion. Copies of a text count once, and it meets a
-    criterion only if none of their labels says otherwise.
+    criterion only if none of their labels says otherwise. Where the labels of a class are too few
+    to split, all labels serve both to fit and to calibrate. Where a class has none, nothing is
+    learned and nothing rejected.
     """
-    verdicts = labels.groupBy(F.col("doc_id").alias("doc_key")).agg(
-        *(F.bool_and(F.expr(condition)).alias(name) for name, condition in criteria.items())
-    )
     corpus = documents.select(
         *document_key(documents), "text", _as_strings(settings.metadata).alias("metadata")
     )
-    labelled_texts = (
-        corpus.select(KEY)
-        .join(verdicts, "doc_key")
-        .groupBy("text_key")
-        .agg(F.min("doc_key").alias("doc_key"), *(F.bool_and(c).alias(c) for c in criteria))
-        .withColumn("calibrates", F.pmod("text_key", F.lit(100)) < settings.calibration_percent)
-    )
-    spark, names = documents.sparkSession, list(criteria)
-    with scratch_tables(spark, "co-training") as store:
-        labelled = store(labelled_texts, "labelled")
-        training = labelled.where(~F.col("calibrates")).drop("calibrates")
-        word_counts = store(_count_words(corpus, training, names), "word-counts")
-        vocabulary = _telling_words(word_counts, training, names, settings)
-        features = store(_describe(corpus, vocabulary), "features")
-
-        chosen = first_rows(labelled, ["calibrates"], ["text_key"], settings.max_labelled)
-        chosen = store(chosen.drop("doc_key"), "chosen")
-        sample = _sample(features, chosen)
-
-        lessons = _LESSONS.empty_table()
-        classifiers = {it: _fit(sample, vocabulary, settings, it, lessons, {}) for it in names}
+    names = list(criteria)
+    with scratch_tables(documents.sparkSession, "co-training") as store:
+        labelled = store(_labelled_texts(corpus, labels, criteria, settings), "labelled")
+        ranked = numbered(labelled, ["calibrates"], ["text_key"], "place")
+        ranked = ranked.withColumn("is_fitted", F.col("place") <= settings.max_labelled)
+        described = store(_describe(corpus, store(ranked.drop("place"), "ranked")), "described")
+        unlabelled = described.where(F.col("calibrates").isNull()).select(*KEY, *VIEWS)
+        fitted = described.where("is_fitted").select("text_key", "calibrates", *names, *VIEWS)
+        training = described.where(~F.col("calibrates")).dropDuplicates(["text_key"])
+        word_counts = store(count_words(training, names), "word-counts")
+
+        vocabulary = telling_words(word_counts, names)
+        sample, taught = _collect(fitted, ["text_key"], vocabulary), Counter()
+        classifiers = {it: _fit(sample, None, it, vocabulary, settings, {}) for it in names}
         for exchange in range(1, settings.exchanges + 1):
             quotas = _class_quotas(sample, names, exchange * settings.pseudo_labels)
-            unlabelled = features.join(labelled, "text_key", "left_anti")
-            lessons = _surest(unlabelled, classifiers, settings.confidence, quotas)
-
-            guessed = _pseudo_labelled(spark, lessons, names)
-            counts = word_counts.unionByName(store(_count_words(corpus, guessed, names), "guessed"))
-            earlier = vocabulary
-            vocabulary = _telling_words(counts, training.unionByName(guessed), names, settings)
-            if vocabulary != earlier:
-                # After the last exchange, only the texts of the fit are looked at again.
-                is_last = exchange == settings.exchanges
-                needed = _fitted_texts(corpus, chosen, lessons) if is_last else corpus
-                features = store(_describe(needed, vocabulary), "features")
+            surest = _surest(unlabelled, classifiers, vocabulary, settings.confidence, quotas)
+            surest = store(unlabelled.join(broadcast_if_small(surest), KEY), "lessons")
+            guessed = store(count_words(_pseudo_labelled(surest, names), names), "guessed")
+            earlier, vocabulary = vocabulary, telling_words(word_counts.union(guessed), names)
+            if not np.array_equal(vocabulary, earlier):
                 del sample
-                sample, lessons = _sample(features, chosen), _with_features(lessons, features)
+                sample = _collect(fitted, ["text_key"], vocabulary)
+            lessons = _collect(surest, ["text_key", *_LESSON], vocabulary)
+            taught = Counter(zip(lessons["criterion"].to_pylist(), lessons["pupil"].to_pylist()))
             for name in names:
                 start = _renumbered(classifiers[name].weights, earlier, vocabulary)
-                classifiers[name] = _fit(sample, vocabulary, settings, name, lessons, start)
-    taught = Counter(zip(lessons["criterion"].to_pylist(), lessons["pupil"].to_pylist()))
+                classifiers[name] = _fit(sample, lessons, name, vocabulary, settings, start)
     return QualityModel(vocabulary, settings.metadata, classifiers, taught)
 
 
@@ -189,127 +179,105 @@ def _as_strings(columns: Sequence[str]) -> Column:
     return F.array(*(F.col(name).cast("string") for name in columns)).cast("ARRAY<STRING>")
 
 
-def _count_words(corpus: DataFrame, training: DataFrame, criteria: list[str]) -> DataFrame:
-    """How many training texts have each word, for every combination of verdicts."""
-
-    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for batch in batches_by_size(rows, lambda row: len(row[0] or "") + 64, 2 * BATCH_BYTES):
-            counts = defaultdict(Counter)
-            for text, *verdicts in set(batch):
-                counts[tuple(verdicts)].update(set(quality_views.words_of(text)))
-            for verdicts, words in counts.items():
-                yield from ((word, texts, *verdicts) for word, texts in words.items())
-
-    texts = corpus.join(broadcast_if_few(training), KEY).select("text", *criteria)
-    schema = ", ".join(["word BINARY, texts BIGINT", *(f"{name} BOOLEAN" for name in criteria)])
+def _labelled_texts(
+    corpus: DataFrame, labels: DataFrame, criteria: Mapping[str, str], settings: CoTraining
+) -> DataFrame:
+    """Each labelled text's `first_key` and verdicts, and whether it `calibrates`."""
+    verdicts = labels.groupBy(F.col("doc_id").alias("doc_key")).agg(
+        *(F.bool_and(F.expr(condition)).alias(name) for name, condition in criteria.items())
+    )
     return (
-        map_rows(texts, count, schema)
-        .where(F.length("word") <= _LONGEST_WORD_BYTES)
-        .groupBy("word", *criteria)
-        .agg(F.sum("texts").alias("texts"))
+        corpus.select(KEY)
+        .join(verdicts, "doc_key")
+        .groupBy("text_key")
+        .agg(F.min("doc_key").alias("first_key"), *(F.bool_and(it).alias(it) for it in criteria))
+        .withColumn("calibrates", F.pmod("text_key", F.lit(100)) < settings.calibration_percent)
     )
 
 
-def _telling_words(
-    word_counts: DataFrame, training: DataFrame, criteria: list[str], settings: CoTraining
-) -> dict[bytes, int]:
-    """The words whose texts meet a criterion most surprisingly often or seldom, by chi-squared."""
-    base_rates = training.select(*(F.avg(F.col(name).cast("int")) for name in criteria)).first()
-    words = set()
-    for criterion, rate in zip(criteria, base_rates):
-        if rate in (None, 0, 1):
-            continue
-        texts, meeting = F.sum("texts"), F.sum(F.col("texts") * F.col(criterion).cast("int"))
-        surprise = (meeting - rate * texts) ** 2 / (rate * (1 - rate) * texts)
-        best = (
-            word_counts.where(F.col(criterion).isNotNull())
-            .groupBy("word")
-            .agg(texts.alias("texts"), surprise.alias("surprise"))
-            .where("texts >= 3 AND surprise >= 20")
-            .orderBy(F.desc("surprise"), "word")
-            .limit(settings.words_per_criterion)
-        )
-        words.update(bytes(row.word) for row in best.collect())
-    return quality_views.number_words(sorted(words))
-
-
-def _describe(corpus: DataFrame, vocabulary: Mapping[bytes, int]) -> DataFrame:
-    """Both views of every distinct text, taken from its first document."""
+def _describe(corpus: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Both views of every unlabelled document, and of the first one with each labelled text."""
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc_key, text_key, text, metadata in rows:
-            yield doc_key, text_key, content_view(text, vocabulary), page_view(text, metadata)
+            yield doc_key, text_key, content_view(text), page_view(text, metadata)
 
     return (
-        map_rows(corpus, describe, _FEATURES)
-        .groupBy("text_key")
-        .agg(F.min(F.struct("doc_key", *VIEWS)).alias("first"))
-        .select("text_key", "first.*")
+        map_rows(corpus, describe, _DESCRIPTIONS)
+        .join(broadcast_if_few(labelled), "text_key", "left")
+        .where(F.col("doc_key") == F.coalesce("first_key", "doc_key"))
+        .drop("first_key")
     )
 
 
 @releasing_memory
-def _sample(features: DataFrame, chosen: DataFrame) -> pa.Table:
-    return features.join(chosen, "text_key").orderBy("text_key").toArrow()
-
-
-def _pseudo_labelled(spark: SparkSession, lessons: pa.Table, criteria: list[str]) -> DataFrame:
-    """The texts that the content view was given, with a verdict or null for each criterion."""
-    given = spark.createDataFrame(lessons.drop_columns("features")).where(F.col("pupil") == CONTENT)
-    verdicts = {name: F.when(F.col("criterion") == name, F.col("label")) for name in criteria}
-    return given.groupBy(*KEY).agg(*(F.bool_and(it).alias(name) for name, it in verdicts.items()))
+def _collect(bounded: DataFrame, keys: list[str], vocabulary: np.ndarray) -> pa.Table:
+    """Rows for the fit, one per key and in a fixed order, with only the features that matter."""
 
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content = in_vocabulary(batch[CONTENT], vocabulary)
+            yield batch.set_column(batch.schema.get_field_index(CONTENT), CONTENT, content)
+        release_memory()
 
-def _fitted_texts(corpus: DataFrame, chosen: DataFrame, lessons: pa.Table) -> DataFrame:
-    taught = corpus.sparkSession.createDataFrame(lessons.select(["text_key"]))
-    keys = broadcast_if_few(chosen.select("text_key").union(taught))
-    return corpus.join(keys, "text_key", "left_semi").select(corpus.columns)
+    narrowed = bounded.mapInArrow(narrow, bounded.withColumn(CONTENT, F.col(PAGE)).schema)
+    return first_per_key(narrowed, keys, [PAGE]).toArrow().sort_by("text_key")
 
 
-def _with_features(lessons: pa.Table, features: DataFrame) -> pa.Table:
-    """The same lessons, as their pupils see them in `features`."""
-    bare = features.sparkSession.createDataFrame(lessons.drop_columns("features"))
-    seen = F.when(F.col("pupil") == CONTENT, F.col(CONTENT)).otherwise(F.col(PAGE))
-    described = features.join(F.broadcast(bare), KEY).withColumn("features", seen)
-    return described.select(_LESSONS.names).toArrow().sort_by("text_key")
+def _pseudo_labelled(lessons: DataFrame, criteria: list[str]) -> DataFrame:
+    """The texts that the content view was given, each time with the verdict for one criterion."""
+    verdicts = {name: F.when(F.col("criterion") == name, F.col("label")) for name in criteria}
+    given = lessons.where(F.col("pupil") == CONTENT)
+    return given.withColumns(verdicts | {"is_fitted": F.lit(True)})
 
 
 def _renumbered(
-    weights: Mapping[str, np.ndarray], earlier: Mapping[bytes, int], vocabulary: Mapping[bytes, int]
+    weights: Mapping[str, np.ndarray], earlier: np.ndarray, vocabulary: np.ndarray
 ) -> dict[str, np.ndarray]:
     """Carry weights over from an `earlier` vocabulary. New words start at zero."""
-    content = weights[CONTENT]
-    words = [content[earlier[word]] if word in earlier else 0.0 for word in vocabulary]
-    return {**weights, CONTENT: np.concatenate([content[: len(content) - len(earlier)], words])}
+    content = np.zeros(len(vocabulary))
+    content[np.isin(vocabulary, earlier)] = weights[CONTENT][np.isin(earlier, vocabulary)]
+    return {**weights, CONTENT: content}
+
+
+def _split(sample: pa.Table, criterion: str) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows train a criterion's views, and which calibrate them."""
+    known, calibrates = sample[criterion].is_valid().to_numpy(), sample["calibrates"].to_numpy()
+    met = sample[criterion].fill_null(False).to_numpy()
+    counts = np.bincount((2 * met + calibrates)[known], minlength=4).reshape(2, 2)
+    if counts.min() >= _FEWEST_TO_SPLIT:
+        return known & ~calibrates, known & calibrates
+    usable = known & counts.any(axis=1).all()
+    return usable, usable
 
 
 @releasing_memory
 def _fit(
     sample: pa.Table,
-    vocabulary: Mapping[bytes, int],
-    settings: CoTraining,
+    lessons: pa.Table | None,
     criterion: str,
-    lessons: pa.Table,
+    vocabulary: np.ndarray,
+    settings: CoTraining,
     earlier_weights: Mapping[str, np.ndarray],
 ) -> TwoViewClassifier:
-    known, calibrates = sample[criterion].is_valid().to_numpy(), sample["calibrates"].to_numpy()
-    training, calibration = sample.filter(known & ~calibrates), sample.filter(known & calibrates)
+    trains, calibrates = _split(sample, criterion)
     # Platt's targets: as if each class had one more example of either kind.
-    met = calibration[criterion].to_numpy()
+    met = sample[criterion].filter(calibrates).to_numpy()
     truth = np.where(met, (met.sum() + 1) / (met.sum() + 2), 1 / ((~met).sum() + 2))
 
-    widths = quality_views.view_widths(vocabulary)
+    def train(view: str, width: int) -> np.ndarray:
+        examples = sample.select([view, criterion]).filter(trains)
+        if lessons is not None:
+            is_own = (pc.field("criterion") == criterion) & (pc.field("pupil") == view)
+            taught = lessons.filter(is_own).select([view, "label"])
+            examples = pa.concat_tables([examples, taught.rename_columns(examples.column_names)])
+        matrix, targets = SparseRows.of_features(examples[view], width), examples[1].to_numpy()
+        return fit_logistic(matrix, targets, settings.penalty, earlier_weights.get(view))
+
     weights, calibrations, opinions = {}, {}, []
-    for view in VIEWS:
-        taught = lessons.filter(
-            pc.and_(pc.equal(lessons["criterion"], criterion), pc.equal(lessons["pupil"], view))
-        )
-        features = pa.chunked_array(training[view].chunks + taught["features"].chunks, _NUMBERS)
-        targets = np.concatenate([training[criterion].to_numpy(), taught["label"].to_numpy()])
-        matrix = SparseRows.of_features(features, widths[view])
-        weights[view] = fit_logistic(matrix, targets, settings.penalty, earlier_weights.get(view))
-
-        held_out = SparseRows.of_features(calibration[view], widths[view])
+    for view, width in {CONTENT: len(vocabulary), PAGE: PAGE_WIDTH}.items():
+        weights[view] = train(view, width)
+        held_out = SparseRows.of_features(sample[view].filter(calibrates), width)
         raw = SparseRows.of_columns(held_out.times(weights[view]))
         calibrations[view] = fit_logistic(raw, truth, settings.penalty)
         opinions.append(raw.times(calibrations[view]))
@@ -329,25 +297,30 @@ def _class_quotas(sample: pa.Table, criteria: list[str], total: int) -> dict[tup
 def _surest(
     unlabelled: DataFrame,
     classifiers: Mapping[str, TwoViewClassifier],
+    vocabulary: np.ndarray,
     confidence: float,
     quotas: Mapping[tuple[str, bool], int],
-) -> pa.Table:
-    """Per criterion, view and class, the documents it is surest of, as its pupil sees them."""
+) -> DataFrame:
+    """Per criterion, view and class, the distinct texts it is surest of, to teach the other."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            doc_keys, text_keys = (batch[name].to_numpy() for name in KEY)
+            views = {CONTENT: in_vocabulary(batch[CONTENT], vocabulary), PAGE: batch[PAGE]}
             for (criterion, label), quota in quotas.items():
                 for teacher, pupil in itertools.permutations(VIEWS):
-                    log_odds = classifiers[criterion].log_odds(teacher, batch[teacher])
+                    log_odds = classifiers[criterion].log_odds(teacher, views[teacher])
                     margins = log_odds if label else -log_odds
-                    best = np.lexsort([batch["text_key"].to_numpy(), -margins])[:quota]
+                    order = np.lexsort([~doc_keys, text_keys, -margins])
+                    best = order[np.sort(np.unique(text_keys[order], return_index=True)[1])[:quota]]
                     best = best[sigmoid(margins[best]) >= confidence]
                     lesson = ([value] * len(best) for value in (criterion, pupil, label, quota))
-                    own = (batch[name].take(best) for name in (*KEY, pupil))
-                    yield pa.record_batch([*lesson, margins[best], *own], schema=_LESSONS)
-
-    proposals = unlabelled.mapInArrow(propose, from_arrow_schema(_LESSONS))
-    groups, order = ["criterion", "pupil", "label"], [F.desc("margin"), "text_key"]
-    surest = first_rows(proposals, groups, order, max(quotas.values(), default=0))
-    lessons = surest.where("place <= quota").drop("place").toArrow()
-    return lessons.sort_by("text_key")
+                    own = (values[best] for values in (margins, doc_keys, text_keys))
+                    yield pa.record_batch([*lesson, *own], schema=_PROPOSALS)
+        release_memory()
+
+    proposals = unlabelled.mapInArrow(propose, from_arrow_schema(_PROPOSALS))
+    texts = last_per_key(proposals, [*_LESSON, "text_key"], ["margin", "doc_key"])
+    largest_quota = max(quotas.values(), default=0)
+    surest = first_rows(texts, _LESSON, [F.desc("margin"), "text_key"], largest_quota)
+    return surest.where("place <= quota").select(*_LESSON, *KEY)

@@ -1,15 +1,19 @@
 """The two views of a document that teach each other: what it says, and what kind of page it is.
 
-A view is a list of feature numbers. Feature 0 is always present and carries the intercept.
+A view is a set of feature numbers. Feature 0 is always present and carries the intercept. A word's
+number is its 32-bit hash, so a text is described once, before it is known which words will matter.
 """
 
 import math
 import operator
 import string
 import zlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from xxhash import xxh32_intdigest
 
 CONTENT, PAGE = VIEWS = ("content", "page")
 PAGE_WIDTH = 4096
@@ -17,7 +21,9 @@ PAGE_WIDTH = 4096
 # A share turns on one feature for each of these steps that it exceeds.
 _SHARE_STEPS = np.array([0.03, 0.06, 0.1, 0.15, 0.25, 0.4, 0.6, 0.8])
 _SHARES = 6
-_FIRST_WORD_FEATURE = 1 + _SHARES * len(_SHARE_STEPS)
+FIRST_WORD_FEATURE = 1 + _SHARES * len(_SHARE_STEPS)
+# A longer run is likely a script without spaces, and also gives its pairs of characters as words.
+_LONG_RUN_BYTES = 64
 
 _PUNCTUATION = string.punctuation.encode()
 _PUNCTUATION_TO_SPACE = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
@@ -30,16 +36,8 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_PUNCTUATION_TO_SPACE).split()
 
 
-def number_words(words: Sequence[bytes]) -> dict[bytes, int]:
-    return {word: number for number, word in enumerate(words, _FIRST_WORD_FEATURE)}
-
-
-def view_widths(vocabulary: Mapping[bytes, int]) -> dict[str, int]:
-    return {CONTENT: _FIRST_WORD_FEATURE + len(vocabulary), PAGE: PAGE_WIDTH}
-
-
-def content_view(text: str | None, vocabulary: Mapping[bytes, int]) -> list[int]:
-    """Which telling words the text has, and how much of it is symbols, shouting or repetition."""
+def content_view(text: str | None) -> bytes:
+    """Which words the text has, and how much of it is symbols, shouting or repetition, packed."""
     text = text or ""
     words = words_of(text)
     distinct_words = set(words)
@@ -55,7 +53,27 @@ def content_view(text: str | None, vocabulary: Mapping[bytes, int]) -> list[int]
         ]
     )
     exceeded = 1 + np.flatnonzero(shares[:, None] > _SHARE_STEPS)
-    return [0, *exceeded.tolist(), *sorted(map(vocabulary.get, distinct_words & vocabulary.keys()))]
+    if max(map(len, distinct_words), default=0) > _LONG_RUN_BYTES:
+        runs = [word.decode() for word in distinct_words if len(word) > _LONG_RUN_BYTES]
+        distinct_words.update((a + b).encode() for run in runs for a, b in zip(run, run[1:]))
+    hashes = np.fromiter(map(xxh32_intdigest, distinct_words), np.uint32, len(distinct_words))
+    features = [[0], exceeded, np.sort(np.maximum(hashes, FIRST_WORD_FEATURE))]
+    return np.concatenate(features).astype(np.uint32).tobytes()
+
+
+def unpack_contents(contents: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The features of several content views in a row, and how many each has."""
+    features = np.frombuffer(b"".join(contents.to_pylist()), np.uint32)
+    return features, pc.binary_length(contents).to_numpy() // features.itemsize
+
+
+def in_vocabulary(contents: pa.Array, vocabulary: np.ndarray) -> pa.ListArray:
+    """For each content view, the positions of its features in the array of those that matter."""
+    features, counts = unpack_contents(contents)
+    positions = pc.index_in(features, pa.array(vocabulary))
+    found = np.flatnonzero(positions.is_valid().to_numpy(zero_copy_only=False))
+    offsets = np.searchsorted(found, np.concatenate([[0], np.cumsum(counts)])).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, positions.drop_null())
 
 
 def page_view(text: str | None, metadata: Sequence[str | None]) -> list[int]:

@@ -1,14 +1,105 @@
+import math
+
 import numpy as np
 import pytest
 
 from seasonbook.llm.logistic import SparseRows, fit_logistic, sigmoid
 from seasonbook.llm.quality_classifier import CoTraining, co_train
+from seasonbook.llm.quality_views import FIRST_WORD_FEATURE, content_view, page_view
 from seasonbook.llm.tables import SCHEMAS, read_table
 from tests.llm.corpora import documents, prose, table, with_odd_rows
 
 QUALITY = {"quality": "quality = 1"}
 
 
+def features_of(text):
+    return np.frombuffer(content_view(text), np.uint32)
+
+
+def plain_co_training(rows, keys, labels, settings):
+    """The scores of distinct texts, by dense matrices and full Newton steps."""
+
+    def fit(matrix, targets):
+        weights, ridge = np.zeros(matrix.shape[1]), settings.penalty * np.eye(matrix.shape[1])
+        for _ in range(30):
+            chances = sigmoid(matrix @ weights)
+            curvature = matrix.T * (chances * (1 - chances)) @ matrix + ridge
+            weights -= np.linalg.solve(curvature, matrix.T @ (chances - targets) + ridge @ weights)
+        return weights
+
+    def dense(views):
+        features = np.unique(np.concatenate(views))
+        return features, np.array([np.isin(features, view) for view in views], float)
+
+    def calibrated(*columns):
+        matrix = np.column_stack([np.ones(len(rows)), *columns])
+        return matrix @ fit(matrix[held_out], truth)
+
+    def opinion(features, matrix, lessons, chooses_words):
+        examples = {n: met for n, met in labels.items() if n not in held_out} | lessons
+        seen, targets = matrix[list(examples)], np.array(list(examples.values()), float)
+        texts, rate = seen.sum(axis=0).clip(min=1), targets.mean()
+        surprise = (targets @ seen - rate * texts) ** 2 / (rate * (1 - rate) * texts)
+        used = (features < FIRST_WORD_FEATURE) | (texts >= 3) & (surprise >= 20)
+        used |= not chooses_words
+        return calibrated(matrix[:, used] @ fit(seen[:, used], targets))
+
+    def surest(log_odds, total):
+        lessons = {}
+        for label, margins in ((True, log_odds), (False, -log_odds)):
+            sure = set(np.flatnonzero(sigmoid(margins) >= settings.confidence)) - labels.keys()
+            ranked = sorted(sure, key=lambda n: (-round(margins[n], 9), keys[n]))
+            quota = math.ceil(total * list(labels.values()).count(label) / len(labels))
+            lessons |= dict.fromkeys(ranked[:quota], label)
+        return lessons
+
+    held_out = [n for n in labels if keys[n] % 100 < settings.calibration_percent]
+    met = np.array([labels[n] for n in held_out])
+    truth = np.where(met, (met.sum() + 1) / (met.sum() + 2), 1 / ((~met).sum() + 2))
+    content = dense([features_of(text) for _, text, *_ in rows])
+    page = dense([page_view(text, [source, lang]) for _, text, lang, source in rows])
+    for_content = for_page = {}
+    for exchange in range(1, settings.exchanges + 2):
+        opinions = opinion(*content, for_content, True), opinion(*page, for_page, False)
+        for_page, for_content = (surest(it, exchange * settings.pseudo_labels) for it in opinions)
+    return sigmoid(calibrated(*opinions))
+
+
+@pytest.mark.side_by_side
+def test_the_scores_are_those_of_a_plain_co_training(spark):
+    # The pages are made up for the test.
+    words = ["garden", "casino"] * 150 + ["orchard", "jackpot"] * 50
+    rows = [(n, f"{prose(n, 6)} {it}", "en", f"site {n % 2}") for n, it in enumerate(words)]
+    rows += [(n, f"{prose(n, 6)} {it}", "en", None) for n, it in enumerate(words[298:304], 400)]
+    labels, settings = {n: n % 2 == 0 for n in range(300)}, CoTraining(exchanges=2, confidence=0.9)
+    corpus = documents(spark, rows)
+    keys = [key for (key,) in corpus.selectExpr("xxhash64(text)").collect()]
+
+    verdicts = table(spark, [(n, int(met)) for n, met in labels.items()], SCHEMAS["labels"])
+    model = co_train(corpus, verdicts, QUALITY, settings)
+    scores = [row.quality_score for row in model.score(corpus).collect()]
+    assert len(model.taught) == 2
+    assert scores == pytest.approx(plain_co_training(rows, keys, labels, settings), abs=0.01)
+
+
+@pytest.mark.parametrize("good_labels", [6, 0])
+@pytest.mark.side_by_side
+def test_a_calibration_with_only_a_bad_label_does_not_reject_the_corpus(spark, good_labels):
+    texts = [prose(n, 40) if n >= 40 else prose(n, 40).replace(" ", "### ") for n in range(200)]
+    corpus = documents(spark, enumerate(texts))
+    calibrates = dict(corpus.selectExpr("doc_id", "pmod(xxhash64(text), 100) < 25").collect())
+    bad = [next(n for n in range(40) if calibrates[n] == side) for side in (True, False)]
+    good = [n for n in range(40, 200) if not calibrates[n]][:good_labels]
+    labels = table(spark, [(n, int(n in good)) for n in good + bad], SCHEMAS["labels"])
+    scored = co_train(corpus, labels, QUALITY, CoTraining(exchanges=1)).score(corpus)
+    assert [row.kept for row in scored.collect()] == [not good_labels] * 40 + [True] * 160
+
+
+def test_a_sentence_without_spaces_has_words_in_common_with_another():
+    shared = np.intersect1d(features_of("今天的天气很好" * 5), features_of("我们明天去看天气预报" * 5))
+    assert np.count_nonzero(shared >= FIRST_WORD_FEATURE) == 1
+
+
 def test_logistic_regression_recovers_known_weights():
     chance = np.random.default_rng(0)
     matrix = SparseRows.of_columns(*chance.normal(size=(2, 20_000)))
@@ -50,7 +141,7 @@ def test_the_page_view_teaches_the_content_view_words_that_no_labelled_text_has(
     ]
     labels = table(spark, [(n, 1 - n % 2) for n in range(400)], SCHEMAS["labels"])
     model = co_train(documents(spark, pages), labels, QUALITY, CoTraining(exchanges=exchanges))
-    assert {b"orchard", b"jackpot"} <= model.vocabulary.keys()
+    assert set(features_of("orchard jackpot")) <= set(model.vocabulary)
 
     unseen = [(0, f"{prose('bland', 40)} {word}", "en", "elsewhere") for word in words[-2:]]
     fine, junk = (row.quality_score for row in model.score(documents(spark, unseen)).collect())
