@@ -3,7 +3,7 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the `labels` and
 `benchmark` tables, and works on all that the stage before it kept. All but the last return the
 columns of `documents` and drop any others. Null, empty and repeated rows are treated as each
-operator describes, and no documents in give no rows out.
+operator describes, a text of any length is processed whole, and no documents in give no rows out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from seasonbook.llm.decontamination import drop_contaminated
 from seasonbook.llm.line_dedup import remove_repeated_lines
 from seasonbook.llm.near_duplicates import drop_near_duplicates
 from seasonbook.llm.quality_classifier import co_train
-from seasonbook.llm.queries import encode_with_digests
+from seasonbook.llm.queries import token_ids, with_digests
 from seasonbook.llm.tables import read_table
 from seasonbook.workspace import materialize
 
@@ -48,7 +48,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with digests of them and of what they decode to."""
-    return encode_with_digests(docs)
+    # Stored in between, so that a task never needs two Python processes at once.
+    return with_digests(materialize(token_ids(docs), "token-ids"))
 
 
 STAGES = [

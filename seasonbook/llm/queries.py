@@ -59,7 +59,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, linking those that share 80% of their word pairs."""
     documents = read_table(spark, data_dir, "documents")
-    return find_near_duplicates(documents, Similarity(shingle_words=2)).drop(*KEY)
+    groups = find_near_duplicates(documents, Similarity(shingle_words=2)).drop(*KEY)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +126,8 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
-    return encode_with_digests(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    encoded = token_ids(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return with_digests(encoded, tokenizer_dir).drop("ids")
 
 
 def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -135,10 +137,15 @@ def chat_round_trip(turns: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return chat.digest_conversations(formatted)
 
 
-def encode_with_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The token ids of each document, with digests by which a reader can check the round trip."""
+def token_ids(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of each document."""
+    ranks = byte_bpe.read_ranks(tokenizer_file(ENCODING_RANKS, tokenizer_dir))
+    return byte_bpe.encode_documents(documents, ranks)
+
+
+def with_digests(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids, with digests by which a reader can check the round trip."""
     ranks = byte_bpe.read_ranks(tokenizer_file(ENCODING_RANKS, tokenizer_dir))
-    encoded = byte_bpe.encode_documents(documents, ranks)
     return byte_bpe.decode_documents(encoded, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

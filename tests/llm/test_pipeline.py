@@ -15,6 +15,7 @@ def write_corpus(spark, folder):
     clean = {n: prose(n, 80) for n in range(100)}
     junk = {n: prose(n, 80).replace(" ", "### ") for n in range(100, 141)}
     first = {200: f"{prose(200, 40)}\n{SHARED_LINE}", 201: None, 202: "", None: prose("no id", 80)}
+    first[203] = "\n".join(prose(f"long {line}", 80) for line in range(1_000))
     later = {
         300: f"{SHARED_LINE}\n{prose(300, 40)}",
         301: clean[1],
@@ -22,7 +23,7 @@ def write_corpus(spark, folder):
         303: f"{prose(303, 40)} {ITEM}",
     }
     rows = {
-        "documents": [*(clean | junk | first | later).items(), (3, clean[3])],
+        "documents": [*(clean | junk | first | later).items(), (3, clean[3]), (4, junk[100])],
         "labels": [(n, int(n in clean), 0) for n in range(140)],
         "benchmark": [(1, ITEM)],
     }
