@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from seasonbook.llm import queries
-from seasonbook.llm.decontamination import flag_contamination
+from seasonbook.llm.decontamination import flag_contamination, short_items
 from seasonbook.llm.tables import SCHEMAS
 from seasonbook.llm.tiling import greedy_tiles, tokenize, window_hashes
 from tests.llm.corpora import documents, prose, sample_rows, table, with_odd_rows
@@ -110,3 +110,10 @@ def test_the_query_flags_just_the_samples_that_quote_an_item(spark, data_dir):
     quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     flagged = queries.benchmark_leaks(spark, data_dir).where("contaminated")
     assert {row.doc_id for row in flagged.collect()} == quoting != set()
+
+
+@pytest.mark.side_by_side
+def test_items_that_are_too_short_to_match_are_listed(spark):
+    items = [(1, "one two three"), (2, "one two three four"), (3, None)]
+    listed = short_items(table(spark, items, SCHEMAS["benchmark"])).collect()
+    assert [(row.item_id, row.n_tokens) for row in listed] == [(1, 3), (3, 0)]
