@@ -59,7 +59,7 @@ def ledger_status(
     """
     facts = {
         "page": pages,
-        "file": files,
+        "file": files.dropna(subset=ATHLETE),
         "hold": state.ledger.holds.read_latest(),
         "id": state.ledger.read(),
         "session": state.still_to_send(find_sessions(listed_events(pages), rules)),

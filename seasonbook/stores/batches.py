@@ -48,8 +48,15 @@ class BatchTable:
         markers = filesystem.find(self.spark, self.path, f"batch=*/{_MARKER}")
         return [Batch(folder.removeprefix("batch=")) for folder, _ in markers]
 
+    def last_batch(self) -> Batch | None:
+        """The newest committed batch, found without looking into the older ones."""
+        for folder in filesystem.names_backwards(self.spark, self.path, "batch=*"):
+            if filesystem.exists(self.spark, f"{self.path}/{folder}/{_MARKER}"):
+                return Batch(folder.removeprefix("batch="))
+        return None
+
     def next_number(self) -> int:
-        return max((batch.number for batch in self.batches()), default=0) + 1
+        return last.number + 1 if (last := self.last_batch()) else 1
 
     def append(self, rows: DataFrame, label: str = "rows") -> Batch:
         batch = Batch(f"{self.next_number():010d}.{label}.{uuid.uuid4().hex[:8]}")
@@ -64,7 +71,7 @@ class BatchTable:
 
     def read_latest(self) -> DataFrame:
         """The rows of the last batch, for tables in which each batch is a whole result."""
-        return self.read_batches(self.batches()[-1:]).drop("batch")
+        return self.read_batches([last] if (last := self.last_batch()) else []).drop("batch")
 
     def read_batches(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows of some batches, with their batch's name in the partition column `batch`."""

@@ -55,8 +55,8 @@ class Outbox:
 
     def unrecorded(self) -> list[Batch]:
         """The batches whose ids may not all be in the ledger. Only the last can be such a one."""
-        last = self.batches()[-1:]
-        return [batch for batch in last if not filesystem.exists(self.spark, self._receipt(batch))]
+        last = self._table.last_batch()
+        return [last] if last and not filesystem.exists(self.spark, self._receipt(last)) else []
 
     def mark_recorded(self, batch: Batch) -> None:
         filesystem.create_file(self.spark, self._receipt(batch))

@@ -43,7 +43,7 @@ class Ledger:
 
     def open_events(self, events: DataFrame) -> DataFrame:
         """The events that are neither sent nor confirmed, nor of an athlete who is on hold."""
-        if self.holds.batches():
+        if self.holds.last_batch():
             held = broadcast_if_small(self.holds.read_latest().select(ATHLETE))
             events = events.join(held, ATHLETE, "left_anti")
         return self.sent.unknown(self.confirmed.unknown(events))
