@@ -57,20 +57,20 @@ class KeyState(ABC):
         """The values of `STORED`."""
 
 
-def with_clock(rows: DataFrame, time: str) -> DataFrame:
+def with_clock(rows: DataFrame, time: str | Column) -> DataFrame:
     """Let a column drive the timers. The added `clock` is null, and must stay with the rows."""
     doubled = rows.withColumn("clock", F.explode(F.array(time, F.lit(None))))
     return doubled.withWatermark("clock", "0 seconds").where(F.col("clock").isNull())
 
 
-def message(**fields: str | Column) -> Column:
+def message(*columns: str, **fields: Column) -> Column:
     """Pack fields for `KeyState.absorb`.
 
     As columns, each would be converted once per key, and pandas would round the ids in any that has
     a null.
     """
-    named = ((F.col(it) if isinstance(it, str) else it).alias(name) for name, it in fields.items())
-    return F.to_json(F.struct(*named)).alias("message")
+    named = (value.alias(name) for name, value in fields.items())
+    return F.to_json(F.struct(*columns, *named)).alias("message")
 
 
 def start_keyed_stream(

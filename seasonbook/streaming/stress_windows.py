@@ -129,7 +129,7 @@ def _stress_rows(emitted: DataFrame) -> DataFrame:
 def _windows_by_stretch(entries: DataFrame, grace: timedelta) -> DataFrame:
     opens_ms = F.unix_millis("end_ts")
     closes_ms = opens_ms + (_WINDOW_MS + grace // timedelta(milliseconds=1))
-    window = message(event_id="event_id", end_us=F.unix_micros("end_ts"), closes_ms=closes_ms)
+    window = message("event_id", end_us=F.unix_micros("end_ts"), closes_ms=closes_ms)
     return entries.select(*ATHLETE, F.shiftright(opens_ms, _STRETCH_BITS).alias("stretch"), window)
 
 
