@@ -12,6 +12,7 @@ same on an object store and for any number of files, and a straggler cannot touc
 import contextlib
 import itertools
 import sys
+import threading
 import uuid
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
@@ -34,13 +35,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _INDEX = "_index"
 _MANIFEST = "_COMMITTED"
+# A source may be registered again, but Spark refuses two first registrations that overlap.
+_registering = threading.Lock()
 
 
 def write_text_files(files: DataFrame, folder: str) -> None:
     """Write rows of `period`, `file_name` and `text` to a new folder. Other columns are indexed."""
     spark = files.sparkSession
     with activated(spark):
-        spark.dataSource.register(TextFiles)
+        with _registering:
+            spark.dataSource.register(TextFiles)
         files.write.save(filesystem.qualify(spark, folder), TextFiles.name(), "append")
 
 
