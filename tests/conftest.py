@@ -60,6 +60,8 @@ def spark():
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
+    # MLlib's first use changes the JVM's picklers, which is not safe while another test collects.
+    getattr(session._jvm, "org.apache.spark.ml.python.MLSerDe").initialize()
     yield session
     session.stop()
 
