@@ -5,7 +5,7 @@ whose common prefix is at least `n` lines long. Its earliest place is the origin
 are copies. A long repeat is covered by overlapping runs that are just long enough to count, so only
 the intervals of those are visited, about one per line. Their copies then merge into maximal runs.
 Short boilerplate is covered in the same way, by runs that just reach a line that is not blank, and
-counts if the places in their interval belong to enough documents.
+counts if their interval has enough places, or places in enough documents.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,21 +22,27 @@ _INTERVAL = ["length", "opener"]
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_chars: int = 50, min_lines: int = 1, min_documents: int = 20
+    documents: DataFrame,
+    min_chars: int = 50,
+    min_lines: int = 1,
+    min_documents: int = 20,
+    min_places: int = 100,
 ) -> DataFrame:
     """Delete from `text` each line that lies in a run which also starts at an earlier place.
 
     Lines end at `\\n` and are compared exactly, by a 128-bit hash. A run counts if it has at least
     `min_lines` lines, and either has `min_chars` characters or is more than white space and occurs
-    in `min_documents` documents. So blank lines and rare short phrases go only as part of something
-    longer. Places are ordered by `doc_id` and then line, also within one document.
+    in `min_documents` documents or at `min_places` places, which may all be in one. So blank lines
+    and rare short phrases go only as part of something longer. Places are ordered by `doc_id`, a
+    null one last, and then line. Of two texts with one id, that with the lower `xxhash64` is first.
 
     Every row is returned with all its columns, `removed_lines` and `removed_runs`, the latter as
     line numbers from 0 with the end excluded. A null text stays null, and one that loses all its
-    lines becomes empty. Repeated rows are one document and do not delete each other.
+    lines becomes empty. Repeated rows are one document and do not delete each other. A text of
+    any length is processed whole, and no rows in give none out.
     """
-    if min(min_chars, min_lines, min_documents) < 1:
-        raise ValueError("min_chars, min_lines and min_documents must be positive")
+    if min(min_chars, min_lines, min_documents, min_places) < 1:
+        raise ValueError("min_chars, min_lines, min_documents and min_places must be positive")
     # Keying and splitting in one generator hashes each text once instead of once per line.
     keyed = documents.select(F.inline(F.array(F.struct(*document_key(documents), "text"))))
     lines = keyed.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line", "content")).select(
@@ -50,8 +56,8 @@ def remove_repeated_lines(
         entries = build_suffix_array(suffixes, store, carried=["long", "short"])
         members = store(_interval_members(entries), "members")
         runs = suffixes.select(*PLACE, F.explode("long").alias("length"))
-        runs = runs.unionByName(_common_short_runs(suffixes, members, min_documents, store))
-        copies = runs.join(_originals(members), [*PLACE, "length"], "left_anti")
+        short = _common_short_runs(suffixes, members, min_documents, min_places, store)
+        copies = runs.unionByName(short).join(_originals(members), [*PLACE, "length"], "left_anti")
         removed = materialize(_maximal_runs(copies), "removed-runs")
     return _without_runs(documents, removed)
 
@@ -104,16 +110,16 @@ def _originals(members: DataFrame) -> DataFrame:
 
 
 def _common_short_runs(
-    suffixes: DataFrame, members: DataFrame, min_documents: int, store: Store
+    suffixes: DataFrame, members: DataFrame, min_documents: int, min_places: int, store: Store
 ) -> DataFrame:
-    """All places of the short runs whose interval spans at least `min_documents` documents."""
+    """All places of the short runs whose interval spans enough documents or enough places."""
     runs = suffixes.select(*PLACE, "suffix", F.explode("short").alias("length"))
     intervals = members.where("is_short").select("suffix", *_INTERVAL)
     runs = store(salted_join(runs, intervals, ["suffix", "length"], PLACE).drop("suffix"), "short")
     # One document can lie under several entries of an interval, so their counts cannot be added.
-    spanned = F.count_distinct(*KEY).alias("documents")
-    is_common = F.col("documents") >= min_documents
-    common = with_group_values(runs, _INTERVAL, [spanned], PLACE, lambda it: it.where(is_common))
+    spanned = [F.count_distinct(*KEY).alias("documents"), F.count("*").alias("places")]
+    is_common = (F.col("documents") >= min_documents) | (F.col("places") >= min_places)
+    common = with_group_values(runs, _INTERVAL, spanned, PLACE, lambda it: it.where(is_common))
     return common.select(*PLACE, "length")
 
 

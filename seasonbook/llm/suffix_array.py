@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonbook.llm.documents import KEY
-from seasonbook.operators.lookups import with_group_values
+from seasonbook.operators.lookups import salt, with_group_values
 from seasonbook.operators.rows import stack
 from seasonbook.operators.running import running
 from seasonbook.workspace import Store
@@ -82,10 +82,27 @@ def build_suffix_array(
         "neighbours",
     )
     goes_deeper = F.col("lcp") == head_lines
-    deep = store(_exact_lcp(neighbours.where(goes_deeper), entries, levels), "deep-neighbours")
+    deep = store(_exact_lcp(neighbours.where(goes_deeper), entries, levels, store), "deep")
     return neighbours.where(~goes_deeper).drop("previous").unionByName(deep)
 
 
+def follow(
+    rows: DataFrame, pointers: Sequence[str], entries: DataFrame, spread_by: str
+) -> DataFrame:
+    """Add, as `<pointer>_<column>`, the columns of the entries that stored rows point at, if any.
+
+    The first column of `entries` is their suffix. All suffixes that run into one footer point at
+    the same entry, and all that end with their stretch at none, so rows are dealt out by
+    `spread_by` and an entry is copied to just the parts that ask for it.
+    """
+    followed = salted = rows.withColumn("part", salt(rows.sparkSession, spread_by))
+    for pointer in pointers:
+        found = entries.toDF(pointer, *(f"{pointer}_{name}" for name in entries.columns[1:]))
+        copies = salted.select(pointer, "part").distinct().join(found, pointer)
+        followed = followed.join(copies, [pointer, "part"], "left")
+    return followed.drop("part")
+
+
 def _double_prefixes(
     entries: DataFrame, width: int, store: Store
 ) -> tuple[DataFrame, dict[int, DataFrame]]:
@@ -97,7 +114,7 @@ def _double_prefixes(
         levels[width] = level
         covered.append(level.where(F.col("longest_stretch") <= width))
         longer = level.where(F.col("longest_stretch") > width)
-        pairs = _look_up(longer, "further", longer.select("suffix", "name", "further"))
+        pairs = follow(longer, ["further"], longer.select("suffix", "name", "further"), "suffix")
         pairs = pairs.withColumn("further", F.col("further_further")).drop("further_further")
         pairs = pairs.fillna(_ENDED, "further_name")
         level = store(_name_in_order(pairs, ["name", "further_name"]).drop("further_name"), "level")
@@ -118,7 +135,9 @@ def _name_in_order(entries: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _exact_lcp(pairs: DataFrame, entries: DataFrame, levels: dict[int, DataFrame]) -> DataFrame:
+def _exact_lcp(
+    pairs: DataFrame, entries: DataFrame, levels: dict[int, DataFrame], store: Store
+) -> DataFrame:
     """Walk two suffixes on in halving steps while their names agree, then compare their heads."""
     walk = pairs.withColumns({"own": F.col("position.suffix"), "lcp": F.lit(0)})
     sides = ("own", "previous")
@@ -127,24 +146,15 @@ def _exact_lcp(pairs: DataFrame, entries: DataFrame, levels: dict[int, DataFrame
         agree = F.col("own_name") == F.col("previous_name")
         moves = {side: F.col(f"{side}_further") for side in sides} | {"lcp": F.col("lcp") + width}
         stepped = {name: F.when(agree, to).otherwise(F.col(name)) for name, to in moves.items()}
-        named = _look_up(_look_up(walk, "own", tied), "previous", tied)
-        walk = named.withColumns(stepped).select(walk.columns)
-    heads = entries.select("suffix", "head")
+        named = follow(walk, sides, tied, "position.suffix")
+        walk = store(named.withColumns(stepped).select(walk.columns), "walk")
     return (
-        _look_up(_look_up(walk, "own", heads), "previous", heads)
+        follow(walk, sides, entries.select("suffix", "head"), "position.suffix")
         .withColumn("lcp", F.col("lcp") + _common_lines(F.col("own_head"), F.col("previous_head")))
         .drop(*sides, "own_head", "previous_head")
     )
 
 
-def _look_up(rows: DataFrame, pointer: str, entries: DataFrame) -> DataFrame:
-    """Add, as `<pointer>_<column>`, the columns of the entry that a row points at, if any."""
-    found = entries.toDF("target", *(f"{pointer}_{name}" for name in entries.columns[1:]))
-    # Rows that point past their stretch get keys that match nothing, instead of one hot null.
-    target = F.coalesce(pointer, _as_bytes(F.xxhash64(*rows.columns)))
-    return rows.withColumn("target", target).join(found, "target", "left").drop("target")
-
-
 def _common_lines(head: Column, other: Column) -> Column:
     agreements = F.array_append(F.zip_with(head, other, F.equal_null), False)
     return F.zeroifnull(F.array_position(agreements, False) - 1).cast("int")

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,11 @@ def prose(seed: object, words: int, letters: str = "abcdefghiklmnoprstu") -> str
     return " ".join("".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(words))
 
 
+def text_key(text: str) -> int:
+    """What Spark's `xxhash64` gives for a text."""
+    return int.from_bytes(xxhash.xxh64_digest(text.encode(), seed=42), signed=True)
+
+
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """The rows, and a useless column under every clashing name."""
     rows, empty = list(rows), spark.createDataFrame([], schema).limit(0)

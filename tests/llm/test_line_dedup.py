@@ -5,22 +5,25 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from seasonbook.llm import queries
 from seasonbook.llm.line_dedup import remove_repeated_lines
-from seasonbook.llm.suffix_array import build_suffix_array, repeated_suffixes
+from seasonbook.llm.suffix_array import build_suffix_array, follow, repeated_suffixes
 from seasonbook.workspace import scratch_tables
-from tests.llm.corpora import documents, sample_rows, with_odd_rows
+from tests.llm.corpora import documents, prose, sample_rows, text_key, with_odd_rows
+from tests.llm.tasks import rows_per_task, with_fixed_tasks
 
 
 def runs_of(text):
     lines = [] if text is None else text.split("\n")
-    return {tuple(lines[a:b]) for a, b in itertools.combinations(range(len(lines) + 1), 2)}
+    return [tuple(lines[a:b]) for a, b in itertools.combinations(range(len(lines) + 1), 2)]
 
 
-def brute_force(rows, min_chars, min_lines, min_documents=20):
-    spread = Counter(run for row in set(rows) for run in runs_of(row[1]))
-    common = {run for run in spread if spread[run] >= min_documents and "".join(run).strip()}
+def brute_force(rows, min_chars, min_lines, min_documents=20, min_places=100):
+    spread = Counter(run for row in set(rows) for run in set(runs_of(row[1])))
+    places = Counter(run for row in set(rows) for run in runs_of(row[1]) if "".join(run).strip())
+    common = {run for run in places if spread[run] >= min_documents or places[run] >= min_places}
     seen, results = set(), {}
     for row in sorted(set(rows), key=lambda row: math.inf if row[0] is None else row[0]):
         lines, removed = [] if row[1] is None else row[1].split("\n"), set()
@@ -39,7 +42,9 @@ def outcome(cleaned):
     return Counter(map(tuple, cleaned.select("doc_id", "text", "removed_lines").collect()))
 
 
-@pytest.mark.parametrize("limits", [(9, 1), (2, 10), (9, 1, 1_000), (30, 2, 5)], ids=str)
+@pytest.mark.parametrize(
+    "limits", [(9, 1), (2, 10), (9, 1, 1_000, 10_000), (30, 2, 5), (30, 2, 1_000, 45)], ids=str
+)
 @pytest.mark.side_by_side
 def test_tangled_repeats_match_brute_force(spark, limits):
     chance = random.Random(limits[0])
@@ -101,3 +106,43 @@ def test_the_query_matches_brute_force_on_the_samples(spark, data_root):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(data_dir, "documents")]
     cleaned = queries.texts_without_repeated_lines(spark, data_dir)
     assert outcome(cleaned) == brute_force(rows, 50, 1)
+
+
+@pytest.mark.side_by_side
+def test_a_short_line_goes_if_one_document_has_it_often_enough(spark):
+    repeats = ["Click here to read the next story"] * 100 + ["Back to the top"] * 99
+    lines = [line for n, repeat in enumerate(repeats) for line in (f"own line {n}", repeat)]
+    (row,) = remove_repeated_lines(documents(spark, [(1, "\n".join(lines))])).collect()
+    assert row.text.split("\n") == lines[:2] + lines[2:200:2] + lines[200:]
+
+
+@pytest.mark.side_by_side
+def test_of_two_texts_with_one_id_that_with_the_lower_hash_keeps_a_line(spark):
+    first, later = sorted((f"{own}\n{prose('line', 20)}" for own in "ab"), key=text_key)
+    cleaned = remove_repeated_lines(documents(spark, [(1, later), (1, first)]))
+    assert outcome(cleaned) == Counter([(1, first, 0), (1, later[0], 1)])
+
+
+@pytest.mark.side_by_side
+def test_bodies_that_run_into_one_footer_match_brute_force(spark):
+    footer = [f"footer {line}" for line in range(11)]
+    bodies = [[f"body {n} {line}" for line in range(9)] for n in range(30)]
+    texts = ["\n".join([*body, *footer, end]) for body in bodies for end in ("left", "right")]
+    rows = list(enumerate(texts))
+    cleaned = remove_repeated_lines(documents(spark, rows), min_lines=19)
+    assert outcome(cleaned) == brute_force(rows, 50, 19)
+
+
+@pytest.mark.side_by_side
+def test_suffixes_that_point_at_one_footer_are_spread_over_tasks(spark):
+    session = with_fixed_tasks(spark, 16)
+    rows = session.range(8_000).withColumn("further", F.when(F.col("id") % 4 > 0, "footer"))
+    entries = session.createDataFrame([("footer", 7), ("unused", 8)], "suffix STRING, name INT")
+    followed = follow(rows, ["further"], entries, "id")
+    assert dict(followed.groupBy("further_name").count().collect()) == {7: 6_000, None: 2_000}
+    assert max(rows_per_task(followed)) < 2_500
+
+
+@pytest.mark.side_by_side
+def test_no_documents_give_no_rows(spark):
+    assert remove_repeated_lines(documents(spark, [])).collect() == []
