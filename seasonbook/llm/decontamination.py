@@ -31,16 +31,21 @@ _LEAKS = """
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_match: int = 4
+    documents: DataFrame,
+    benchmark: DataFrame,
+    min_coverage: float = 0.5,
+    min_match: int = 4,
+    items_per_lot: int = 128,
 ) -> DataFrame:
     """A stored row per document `KEY` and `item_id` whose `tiles` cover enough of the item.
 
     Items with fewer than `min_match` tokens, so also null and empty ones, match nothing; their
     number is logged as a warning, and `short_items` lists them. Items with the same text count as
-    one, under their lowest id. Texts of any length are seeded and tiled whole.
+    one, under their lowest id. Texts of any length are seeded and tiled whole, and an empty table
+    on either side gives no rows. `items_per_lot` bounds a unit of work and changes no result.
     """
-    if min_match < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("min_match must be positive and min_coverage within (0, 1]")
+    if min(min_match, items_per_lot) < 1 or not 0 < min_coverage <= 1:
+        raise ValueError("min_match and items_per_lot must be positive, min_coverage within (0, 1]")
     if skipped := short_items(benchmark, min_match).count():
         _log.warning("%d benchmark items have under %d tokens and are skipped", skipped, min_match)
     distinct_items = benchmark.groupBy(F.col("text").alias("item_text")).agg(
@@ -59,12 +64,7 @@ def find_leaks(
             .select(*KEY, "item"),
             "candidates",
         )
-        suspects = (
-            salted_join(candidates, items, ["item"], KEY)
-            .groupBy(*KEY)
-            .agg(F.collect_list(F.struct("item_id", "item_text")).alias("items"))
-            .join(texts_of(documents, candidates), KEY)
-        )
+        suspects = tiling_lots(candidates, items, texts_of(documents, candidates), items_per_lot)
         tile = functools.partial(_tile, min_coverage=min_coverage, min_match=min_match)
         return materialize(map_rows(suspects, tile, _LEAKS), "leaks")
 
@@ -115,6 +115,27 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **settings) ->
     return without_documents(documents, find_leaks(documents, benchmark, **settings))
 
 
+def tiling_lots(
+    candidates: DataFrame, items: DataFrame, texts: DataFrame, items_per_lot: int
+) -> DataFrame:
+    """Stored pairs of `KEY` and `item` as rows of `KEY`, a bounded list of `items` and the `text`.
+
+    A prompt that is half of many items pairs a document with them all. Its lots then go to
+    different tasks, each with a copy of the text.
+    """
+    lot = [*KEY, "lot"]
+    place = F.row_number().over(Window.partitionBy(*KEY).orderBy("item"))
+    numbered = candidates.withColumn("lot", F.ceil(place / items_per_lot))
+    copies = numbered.select(lot).distinct().join(texts, KEY)
+    return (
+        salted_join(numbered, items, ["item"], KEY)
+        .groupBy(lot)
+        .agg(F.collect_list(F.struct("item_id", "item_text")).alias("items"))
+        .join(copies, lot)
+        .select(*KEY, "items", "text")
+    )
+
+
 def _item_seeds(items: DataFrame, min_match: int) -> DataFrame:
     """Each item's distinct seeds, with the positions of the tokens that each `covers`."""
 

@@ -1,4 +1,5 @@
 import itertools
+import random
 import re
 from collections import Counter
 
@@ -8,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from seasonbook.llm import queries
-from seasonbook.llm.decontamination import flag_contamination, short_items
+from seasonbook.llm.decontamination import find_leaks, flag_contamination, short_items, tiling_lots
 from seasonbook.llm.tables import SCHEMAS
 from seasonbook.llm.tiling import greedy_tiles, tokenize, window_hashes
 from tests.llm.corpora import documents, prose, sample_rows, table, with_odd_rows
+from tests.llm.tasks import rows_per_task, with_fixed_tasks
 
 FRAGMENTS = ["a", "b", "c", "a b a b", "a b c " * 8]
 TOKENS = st.lists(st.sampled_from(FRAGMENTS), max_size=12).map(" ".join)
@@ -117,3 +119,42 @@ def test_items_that_are_too_short_to_match_are_listed(spark):
     items = [(1, "one two three"), (2, "one two three four"), (3, None)]
     listed = short_items(table(spark, items, SCHEMAS["benchmark"])).collect()
     assert [(row.item_id, row.n_tokens) for row in listed] == [(1, 3), (3, 0)]
+
+
+@pytest.mark.parametrize(("min_coverage", "min_match"), [(0.5, 4), (0.7, 2)])
+@pytest.mark.side_by_side
+def test_the_seed_join_loses_no_pair_that_tiling_all_pairs_finds(spark, min_coverage, min_match):
+    chance = random.Random(min_match)
+    phrases = [prose(n, 2 + n % 5) for n in range(9)]
+    items = dict(enumerate(sorted({" ".join(chance.choices(phrases, k=3)) for _ in range(30)})))
+    texts = dict(enumerate(" ".join(chance.choices(phrases, k=n % 6)) for n in range(40)))
+    expected = {}
+    for (doc_id, text), (item_id, item) in itertools.product(texts.items(), items.items()):
+        tiles = naive_tiles(item.split(), text.split(), min_match)
+        if sum(length for *_, length in tiles) / len(item.split()) >= min_coverage:
+            expected[doc_id, item_id] = sorted(tiles)
+
+    benchmark = table(spark, items.items(), SCHEMAS["benchmark"])
+    leaks = find_leaks(documents(spark, texts.items()), benchmark, min_coverage, min_match, 3)
+    found = sorted(((row.doc_key, row.item_id), row.tiles) for row in leaks.collect())
+    assert found == sorted(expected.items())
+    assert 50 < len(expected) < len(texts) * len(items) / 2
+
+
+@pytest.mark.side_by_side
+def test_a_document_that_pairs_with_every_item_is_tiled_by_many_tasks(spark):
+    session = with_fixed_tasks(spark, 8)
+    items = session.range(1_000).selectExpr("id AS item", "id AS item_id", "'prompt' AS item_text")
+    candidates = session.range(1_000).selectExpr("id % 1 doc_key", "id % 1 text_key", "id AS item")
+    texts = session.range(1).selectExpr("id AS doc_key", "id AS text_key", "'prompt' AS text")
+    lots = tiling_lots(candidates, items, texts, items_per_lot=16)
+    listed = [[item.item_id for item in lot["items"]] for lot in lots.collect()]
+    assert sorted(itertools.chain(*listed)) == list(range(1_000))
+    assert max(map(len, listed)) == 16
+    assert max(rows_per_task(lots)) < len(listed) / 3
+
+
+@pytest.mark.side_by_side
+def test_no_documents_give_no_flags(spark):
+    benchmark = table(spark, [(1, prose(1, 30))], SCHEMAS["benchmark"])
+    assert flag_contamination(documents(spark, []), benchmark).collect() == []
