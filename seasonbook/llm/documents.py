@@ -1,6 +1,7 @@
 """Telling documents apart although ids may be missing or repeated, and picking among them."""
 
-from collections.abc import Sequence
+import itertools
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,6 +53,29 @@ def first_rows(
     return rows
 
 
+def lowest_text_keys(
+    stored: DataFrame, group: str, sizes: Mapping[object, int], count: int
+) -> DataFrame:
+    """Each group's `count` rows with the lowest `text_key`, with their `place`.
+
+    Hashes are spread evenly, so the `sizes` of the groups, none of them null, tell under which
+    ceiling about twice as many rows lie. Only those are ranked, however large the group is. The
+    ceilings are raised for as long as any group falls short.
+    """
+    for doubling in itertools.count(1):
+        ceilings = (
+            (name, min((count << doubling << 64) // size - 2**63, _LAST_ID))
+            for name, size in sizes.items()
+        )
+        ceiling = F.create_map(*map(F.lit, itertools.chain.from_iterable(ceilings)))[F.col(group)]
+        low = stored.where(F.col("text_key") <= ceiling)
+        found = dict(low.groupBy(group).count().collect())
+        if all(found.get(name, 0) >= min(size, count) for name, size in sizes.items()):
+            break
+    place = F.row_number().over(Window.partitionBy(group).orderBy("text_key"))
+    return low.withColumn("place", place).where(F.col("place") <= count)
+
+
 def _key_parts(documents: DataFrame) -> dict[str, Column]:
     return {
         "doc_key": F.coalesce(documents["doc_id"], F.lit(_LAST_ID)),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonbook.llm.batching import BATCH_BYTES, batches_by_size, limit_arrow_batches, map_rows
-from seasonbook.llm.documents import KEY, document_key, first_rows, texts_of
+from seasonbook.llm.documents import KEY, document_key, lowest_text_keys, texts_of
 from seasonbook.llm.string_kernel import Landmarks, NgramMatrix, ngram_set
 from seasonbook.workspace import scratch_tables
 
@@ -84,11 +84,11 @@ def fit_language_model(
     )
     with scratch_tables(labelled.sparkSession, "language-id") as store:
         candidates = store(distinct_texts, "candidates")
-        by_frequency = candidates.groupBy("lang").count().collect()
-        languages = [lang for lang, _ in sorted(by_frequency, key=lambda it: (-it[1], it[0]))]
+        sizes = dict(candidates.groupBy("lang").count().collect())
+        languages = sorted(sizes, key=lambda lang: (-sizes[lang], lang))
         if not languages:
             return LanguageModel([], None, longest_ngram)
-        chosen = store(first_rows(candidates, ["lang"], ["text_key"], texts_per_language), "chosen")
+        chosen = store(lowest_text_keys(candidates, "lang", sizes, texts_per_language), "chosen")
         sample = store(chosen.join(texts_of(usable, chosen), KEY), "sample")
 
         landmark_texts = sample.where(F.col("place") <= max(landmarks // len(languages), 1))

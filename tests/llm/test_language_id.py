@@ -4,11 +4,13 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from seasonbook.llm import queries
-from seasonbook.llm.language_id import fit_language_model
+from seasonbook.llm.documents import lowest_text_keys
+from seasonbook.llm.language_id import LanguageModel, fit_language_model
 from seasonbook.llm.string_kernel import Landmarks, ngram_set
-from tests.llm.corpora import documents, prose, sample_rows
+from tests.llm.corpora import documents, prose, sample_rows, text_key
 
 ALPHABETS = {"one": "aeinrst", "two": "aeioulm", "three": "абвгдео"}
 
@@ -63,3 +65,54 @@ def test_held_out_samples_are_recognised(spark, data_dir):
         doc_id: zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in truth
     }
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in result if row.held_out]) > 0.98
+
+
+@pytest.mark.side_by_side
+def test_the_fit_equals_a_plain_ridge_regression_on_the_lowest_hashes(spark):
+    sizes = {"two": 90, "one": 40, "three": 7}
+    texts = {lang: [prose(n, 12, ALPHABETS[lang]) for n in range(sizes[lang])] for lang in sizes}
+    sample = {lang: sorted(own, key=text_key)[:10] for lang, own in texts.items()}
+    landmarks = [text for own in sample.values() for text in own[:3]]
+
+    def kernel(rows):
+        sets = {text: set(ngram_set(text, 4).tolist()) for text in [*rows, *landmarks]}
+        shared = np.array([[len(sets[a] & sets[b]) for b in landmarks] for a in rows])
+        own, theirs = ([len(sets[text]) for text in side] for side in (rows, landmarks))
+        return shared / np.sqrt(np.outer(own, theirs))
+
+    values = kernel([text for own in sample.values() for text in own])
+    targets = np.repeat(np.eye(3), list(map(len, sample.values())), axis=0)
+    weights = np.linalg.solve(values.T @ values + 0.1 * kernel(landmarks), values.T @ targets)
+    alphabets = [*ALPHABETS.values(), "aeinrstoulm", "aeiабв"] * 4
+    unseen = [prose(f"unseen {n}", 6, letters) for n, letters in enumerate(alphabets)]
+    support = (kernel(unseen) @ weights).clip(min=0)
+
+    training = [(n, text, lang) for lang in texts for n, text in enumerate(texts[lang] * 2)]
+    model = fit_language_model(documents(spark, training), texts_per_language=10, landmarks=9)
+    result = sorted(model.predict(documents(spark, enumerate(unseen))).collect())
+    assert model.languages == list(sizes)
+    assert [row.lang_pred for row in result] == [model.languages[it] for it in support.argmax(1)]
+    assert [row.score for row in result] == pytest.approx(support.max(1) / support.sum(1), abs=1e-4)
+
+
+@pytest.mark.side_by_side
+def test_a_tie_goes_to_the_more_frequent_language(spark):
+    equal = Landmarks([ngram_set("word", 4)]).weighted(np.ones((1, 2)))
+    model = LanguageModel(["usual", "rare"], equal, 4)
+    verdict = model.predict(documents(spark, [(1, "word")])).first()
+    assert (verdict.lang_pred, verdict.score) == ("usual", 0.5)
+
+
+@pytest.mark.side_by_side
+def test_the_sample_is_whole_even_if_a_group_has_only_high_hashes(spark):
+    number = F.col("id")
+    rows = spark.range(200).select(
+        F.when(number < 100, "high").when(number < 198, "even").otherwise("few").alias("lang"),
+        F.when(number < 100, 2**63 - 1 - number).otherwise(F.xxhash64(number)).alias("text_key"),
+    )
+    sizes, ordered = {"even": 98, "few": 2, "high": 100}, sorted(rows.collect())
+    assert sorted(lowest_text_keys(rows, "lang", sizes, 5).collect()) == [
+        (*row, place)
+        for lang in sizes
+        for place, row in zip(range(1, 6), (row for row in ordered if row.lang == lang))
+    ]
