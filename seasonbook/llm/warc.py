@@ -2,13 +2,15 @@
 
 Writing notes the file, offset, length, URL and digest of every record in a Parquet index. Reading
 starts from any selection of that index and fetches only those bytes, with neighbouring records
-merged into one request.
+merged into one request. Responses are written and indexed first, so that each revisit can name the
+very record that holds its payload.
 """
 
 import functools
 import itertools
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from operator import itemgetter
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from seasonbook import filesystem
 from seasonbook.llm import warc_records
 from seasonbook.llm.batching import map_rows
-from seasonbook.llm.warc_records import RESPONSE, REVISIT, Record
+from seasonbook.llm.warc_records import RESPONSE, REVISIT, Place, Record
 from seasonbook.operators.lookups import broadcast_if_few, salt, salted_join, shuffle_partitions
 from seasonbook.workspace import materialize, scratch_tables
 
@@ -94,8 +96,9 @@ def write_archive(
     Of pages with equal payloads of at least `min_revisit_bytes`, the one with the largest id is a
     response and the others revisit it. A null id is the smallest, and rows that tie for the
     largest are all responses. Null html is an empty payload, and a null or empty URL becomes
-    `about:blank`. Each task attempt writes files of its own, and the index is committed last, so
-    the leftovers of a lost executor are never read.
+    `about:blank`. Every row gets a record id of its own, and a payload of any length is one record.
+    Each task attempt writes files of its own, and the index is committed last, so the leftovers of
+    a lost executor are never read.
     """
     archive = Archive(pages.sparkSession, folder)
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -115,8 +118,8 @@ def write_archive(
         .withColumn("copies", F.sum("copies").over(equal_payloads))
         .where("copies > 1")
     )
-    write = functools.partial(
-        _write,
+    new_writer = functools.partial(
+        _Writer,
         uri=archive.files_uri(),
         date=f"{(crawled_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
         max_file_bytes=max_file_bytes,
@@ -126,7 +129,12 @@ def write_archive(
     with scratch_tables(archive.spark, "warc") as store:
         planned = rows.join(broadcast_if_few(store(shared, "shared")), ["content", "salt"], "left")
         planned = planned.select("page_id", "url", "payload", F.when(is_revisit, F.col("owner")))
-        map_rows(planned, write, INDEX).write.parquet(f"{folder}/index")
+        entries = map_rows(planned, functools.partial(_write_responses, new_writer), INDEX)
+        entries = store(entries, "entries")
+        responses = entries.where(F.col("record_type") == RESPONSE)
+        revisits = _with_originals(entries.where(F.col("record_type") == REVISIT), responses)
+        revisits = map_rows(revisits, functools.partial(_write_revisits, new_writer), INDEX)
+        responses.unionByName(revisits).write.parquet(f"{folder}/index")
     return archive
 
 
@@ -156,28 +164,57 @@ def _inherit(revisits: DataFrame, originals: DataFrame, columns: Sequence[str])
     return salted_join(revisits.drop(*columns), values, ["payload_digest"], ["page_id"], "left")
 
 
-def _write(
-    pages: Iterator[tuple], uri: str, date: str, max_file_bytes: int, compression_level: int
-) -> Iterator[tuple]:
-    system, root = FileSystem.from_uri(uri)
-    for first in pages:
-        system.create_dir(root)
-        name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
-        with system.open_output_stream(f"{root}/{name}", compression=None) as file:
-            for page_id, url, payload, refers_to in itertools.chain([first], pages):
-                record = Record(
-                    page_id=page_id,
-                    url=warc_records.target_uri(url),
-                    record_type=RESPONSE if refers_to is None else REVISIT,
-                    refers_to=refers_to,
-                    payload_digest=warc_records.payload_digest(payload),
-                    payload=payload if refers_to is None else None,
-                )
-                length = file.write(warc_records.serialize(record, date, compression_level))
-                yield *record[:-1], name, offset, length
-                offset += length
-                if offset >= max_file_bytes:
-                    break
+def _with_originals(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each revisit's description, followed by the first place of the response that it refers to."""
+    places = responses.groupBy("payload_digest", F.col("page_id").alias("refers_to")).agg(
+        F.min(F.struct("file", "offset")).alias("original")
+    )
+    found = salted_join(revisits, places, ["payload_digest", "refers_to"], ["page_id", "url"])
+    return found.select(*Record._fields[:-1], "original.*")
+
+
+class _Writer:
+    """Appends records to new files, going on to the next one whenever a file is full."""
+
+    def __init__(self, uri: str, date: str, max_file_bytes: int, compression_level: int):
+        self._system, self._root = FileSystem.from_uri(uri)
+        self._date, self._max_file_bytes, self._level = date, max_file_bytes, compression_level
+        self._name, self._file = None, None
+
+    def append(self, record: Record, original: Place | None = None) -> tuple[str, int, int]:
+        """Write a record, and give its file, offset and length."""
+        if self._file is None or self._file.tell() >= self._max_file_bytes:
+            self.close()
+            self._system.create_dir(self._root)
+            self._name = f"{uuid.uuid4().hex}.warc.gz"
+            path = f"{self._root}/{self._name}"
+            self._file = self._system.open_output_stream(path, compression=None)
+        place = Place(self._name, self._file.tell())
+        member = warc_records.serialize(record, self._date, self._level, place, original)
+        return *place, self._file.write(member)
+
+    def close(self) -> None:
+        if self._file is not None:
+            self._file.close()
+
+
+def _write_responses(new_writer: Callable[[], _Writer], pages: Iterator[tuple]) -> Iterator[tuple]:
+    """An index entry for every page. Those of revisits have no place yet."""
+    with closing(new_writer()) as writer:
+        for page_id, url, payload, refers_to in pages:
+            kind = RESPONSE if refers_to is None else REVISIT
+            digest = warc_records.payload_digest(payload)
+            description = page_id, warc_records.target_uri(url), kind, refers_to, digest
+            if kind == RESPONSE:
+                yield *description, *writer.append(Record(*description, payload))
+            else:
+                yield *description, None, None, None
+
+
+def _write_revisits(new_writer: Callable[[], _Writer], rows: Iterator[tuple]) -> Iterator[tuple]:
+    with closing(new_writer()) as writer:
+        for *description, file, offset in rows:
+            yield *description, *writer.append(Record(*description, None), Place(file, offset))
 
 
 def _read(entries: Iterator[tuple], uri: str, max_gap: int, max_read: int) -> Iterator[Record]:

@@ -25,6 +25,17 @@ class Record(NamedTuple):
     payload: bytes | None
 
 
+class Place(NamedTuple):
+    """Where a record starts. No file name is used twice, so this also makes the record's id."""
+
+    file: str
+    offset: int
+
+    @property
+    def record_id(self) -> str:
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{self.file}#{self.offset}').urn}>"
+
+
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -34,11 +45,14 @@ def target_uri(url: str | None) -> str:
     return quote(url or "about:blank", safe=string.punctuation)
 
 
-def serialize(record: Record, date: str, compression_level: int) -> bytes:
+def serialize(
+    record: Record, date: str, compression_level: int, place: Place, original: Place | None = None
+) -> bytes:
+    """The bytes to write at `place`. A revisit needs the `original` place of its response."""
     http = {"Content-Type": "text/html; charset=utf-8"}
     fields = {
         "WARC-Type": record.record_type,
-        "WARC-Record-ID": _record_id(record.page_id, record.payload_digest),
+        "WARC-Record-ID": place.record_id,
         "WARC-Date": date,
         "WARC-Target-URI": record.url,
         "WARC-Payload-Digest": f"sha1:{record.payload_digest}",
@@ -46,7 +60,7 @@ def serialize(record: Record, date: str, compression_level: int) -> bytes:
     }
     if record.record_type == REVISIT:
         fields["WARC-Profile"] = _REVISIT_PROFILE
-        fields["WARC-Refers-To"] = _record_id(record.refers_to, record.payload_digest)
+        fields["WARC-Refers-To"] = original.record_id
         fields["WARC-Refers-To-Page-ID"] = record.refers_to
     else:
         http["Content-Length"] = len(record.payload)
@@ -82,7 +96,3 @@ def parse(member: bytes) -> Record:
 def _header(first_line: str, fields: dict) -> bytes:
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     return "\r\n".join([first_line, *lines]).encode() + _BLANK_LINE
-
-
-def _record_id(page_id: int | None, digest: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'page:{page_id}:{digest}').urn}>"
