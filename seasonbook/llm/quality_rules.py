@@ -41,7 +41,7 @@ def apply_quality_rules(
 
     A text under 50 words, so also a null or empty one, or with over half of its words in repeats
     fails outright. The rest are held to the cutoffs of `certify_cutoffs`. A null stratum is one
-    like any other, and repeated rows are judged alike.
+    like any other, and repeated rows are judged alike. A text of any length is measured whole.
     """
     statistics = materialize(measure(documents, stratum), "text-statistics")
     cutoffs = certify_cutoffs(statistics, labels, max_false_rejection, failure_probability)

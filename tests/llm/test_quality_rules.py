@@ -115,3 +115,58 @@ def test_the_query_matches_brute_force_on_the_samples(spark, data_dir):
     result = queries.rule_verdicts(spark, data_dir).collect()
     expected = [brute_force(it["doc_id"], it["text"]) for it in sample_rows(data_dir, "documents")]
     assert sorted(tuple(row[:7]) for row in result) == sorted(expected)
+
+
+def plain_percentages(text):
+    _, words, chars, symbols, repeated_lines, repeated_words, _ = brute_force(None, text)
+    shares = {
+        "symbols": (symbols, chars),
+        "capitals": (sum(map(str.isupper, text)), chars),
+        "repeated_words": (repeated_words, words),
+        "repeated_lines": (repeated_lines, len(text.split("\n"))),
+        "word_length": (chars, 25 * words),
+    }
+    return {rule: math.ceil(100 * part / whole) for rule, (part, whole) in shares.items()}
+
+
+def plain_cutoff(good, bad, risk, level):
+    """Test the cutoffs from the mildest on until one fails, and take the middle of the best."""
+    gains, n = {}, len(good)
+    for cutoff in reversed(range(100)):
+        lost, caught = (sum(value > cutoff for value in values) for values in (good, bad))
+        if sum(math.comb(n, k) * risk**k * (1 - risk) ** (n - k) for k in range(lost + 1)) > level:
+            break
+        gains[cutoff] = caught - lost
+    best = sorted(cutoff for cutoff, gain in gains.items() if gain == max(gains.values()) > 0)
+    return best[len(best) // 2] if best else 100
+
+
+@pytest.mark.side_by_side
+def test_verdicts_match_a_plain_search_for_cutoffs(spark):
+    chance = random.Random(1)
+
+    def noisy(seed, noise):
+        symbols, loud = (chance.random() ** 2 * noise for _ in range(2))
+        words = (word + "##" * (chance.random() < symbols) for word in prose(seed, 60).split())
+        return " ".join(word.upper() if chance.random() < loud else word for word in words)
+
+    cases = [(chance.choices("abc", [8, 5, 1])[0], chance.random() < 0.7) for _ in range(1_200)]
+    rows = [(n, noisy(n, 0.5 if good else 1), lang) for n, (lang, good) in enumerate(cases)]
+    labels = {n: int(good) for n, (_, good) in enumerate(cases) if n % 6}
+    shares = [plain_percentages(text) for _, text, _ in rows]
+
+    def cutoff(lang, rule):
+        sides = ([shares[n][rule] for n in labels if cases[n] == (lang, good)] for good in (1, 0))
+        return plain_cutoff(*sides, risk=0.3 / 5, level=0.05 / (3 * 5))
+
+    cutoffs = {(lang, rule): cutoff(lang, rule) for lang in "abc" for rule in shares[0]}
+    expected = {
+        n: [rule for rule, percent in shares[n].items() if percent > cutoffs[lang, rule]]
+        for n, _, lang in rows
+    }
+    verdicts = quality_rules.apply_quality_rules(
+        documents(spark, rows), table(spark, labels.items(), SCHEMAS["labels"]), "lang", 0.3
+    ).collect()
+    assert {row.doc_id: row.failed_rules for row in verdicts} == expected
+    assert all(row.kept == (not expected[row.doc_id]) for row in verdicts)
+    assert {cases[n][0] for n, failed in expected.items() if failed} == {"a", "b"}
