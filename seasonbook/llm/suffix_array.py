@@ -24,6 +24,7 @@ from seasonbook.workspace import Store
 
 PLACE = [*KEY, "line"]
 HEAD_LINES = 8
+MAX_POINTERS = 500_000
 
 _COUNT = "count(*) AS count"
 _ENDED = -1
@@ -56,19 +57,28 @@ def repeated_suffixes(lines: DataFrame, head_lines: int = HEAD_LINES) -> DataFra
 
 
 def build_suffix_array(
-    suffixes: DataFrame, store: Store, carried: Sequence[str] = (), head_lines: int = HEAD_LINES
+    suffixes: DataFrame,
+    store: Store,
+    carried: Sequence[str] = (),
+    head_lines: int = HEAD_LINES,
+    max_pointers: int = MAX_POINTERS,
 ) -> DataFrame:
     """Sort stored `repeated_suffixes`, in about log2 of the longest common prefix many steps.
 
     Gives an entry per distinct suffix: its sortable `position`, the first `PLACE` where it starts
     with the columns `carried` from there, and `lcp`, the number of lines that it has in common
     with the entry before it.
+
+    All suffixes that run into one footer point at the same entry. If any entry can have more than
+    `max_pointers` of them, the joins that follow pointers are salted, which changes no result.
     """
     first = F.min(F.struct(F.struct(*PLACE, *carried).alias("first"), "head", "further"))
     longest_stretch = F.max(F.col("offset") + F.col("remaining")).alias("longest_stretch")
-    entries = suffixes.groupBy("suffix").agg(first.alias("entry"), longest_stretch)
-    entries = store(entries.select("suffix", "entry.*", "longest_stretch"), "entries")
-    named, levels = _double_prefixes(entries, head_lines, store)
+    lines_before = F.sum("offset").alias("lines_before")
+    entries = suffixes.groupBy("suffix").agg(first.alias("entry"), longest_stretch, lines_before)
+    entries = store(entries.select("*", "entry.*").drop("entry"), "entries")
+    salted = not entries.where(F.col("lines_before") > max_pointers).isEmpty()
+    named, levels = _double_prefixes(entries.drop("lines_before"), head_lines, store, salted)
 
     positioned = named.select("first", F.struct("head", "names", "suffix").alias("position"))
     neighbours = running(positioned, [], ["position"], F.max, {"previous": "position"})
@@ -82,29 +92,34 @@ def build_suffix_array(
         "neighbours",
     )
     goes_deeper = F.col("lcp") == head_lines
-    deep = store(_exact_lcp(neighbours.where(goes_deeper), entries, levels, store), "deep")
+    deep = store(_exact_lcp(neighbours.where(goes_deeper), entries, levels, store, salted), "deep")
     return neighbours.where(~goes_deeper).drop("previous").unionByName(deep)
 
 
 def follow(
-    rows: DataFrame, pointers: Sequence[str], entries: DataFrame, spread_by: str
+    rows: DataFrame, pointers: Sequence[str], entries: DataFrame, spread_by: str | None = None
 ) -> DataFrame:
-    """Add, as `<pointer>_<column>`, the columns of the entries that stored rows point at, if any.
+    """Add, as `<pointer>_<column>`, the columns of the entries that rows point at, if any.
 
-    The first column of `entries` is their suffix. All suffixes that run into one footer point at
-    the same entry, and all that end with their stretch at none, so rows are dealt out by
-    `spread_by` and an entry is copied to just the parts that ask for it.
+    The first column of `entries` is their suffix. With `spread_by`, the rows that share a pointer
+    are dealt out by that column, and an entry is copied to just the parts that ask for it. The rows
+    are then read once more per pointer, and should be stored.
     """
-    followed = salted = rows.withColumn("part", salt(rows.sparkSession, spread_by))
+    part = {"part": salt(rows.sparkSession, spread_by)} if spread_by else {}
+    followed = dealt = rows.withColumns(part)
     for pointer in pointers:
-        found = entries.toDF(pointer, *(f"{pointer}_{name}" for name in entries.columns[1:]))
-        copies = salted.select(pointer, "part").distinct().join(found, pointer)
-        followed = followed.join(copies, [pointer, "part"], "left")
-    return followed.drop("part")
+        found = entries.toDF("target", *(f"{pointer}_{name}" for name in entries.columns[1:]))
+        if spread_by:
+            asked = dealt.select(F.col(pointer).alias("target"), "part").distinct()
+            found = asked.join(found, "target")
+        # Rows that point past their stretch get keys that match nothing, instead of one hot null.
+        target = F.coalesce(pointer, _as_bytes(F.xxhash64(*rows.columns)))
+        followed = followed.withColumn("target", target).join(found, ["target", *part], "left")
+    return followed.drop("target", *part)
 
 
 def _double_prefixes(
-    entries: DataFrame, width: int, store: Store
+    entries: DataFrame, width: int, store: Store, salted: bool
 ) -> tuple[DataFrame, dict[int, DataFrame]]:
     """The entries with the `names` that order equal heads, and by width the levels with ties."""
     covered = [entries.where(F.col("longest_stretch") <= width)]
@@ -114,7 +129,8 @@ def _double_prefixes(
         levels[width] = level
         covered.append(level.where(F.col("longest_stretch") <= width))
         longer = level.where(F.col("longest_stretch") > width)
-        pairs = follow(longer, ["further"], longer.select("suffix", "name", "further"), "suffix")
+        targets = longer.select("suffix", "name", "further")
+        pairs = follow(longer, ["further"], targets, "suffix" if salted else None)
         pairs = pairs.withColumn("further", F.col("further_further")).drop("further_further")
         pairs = pairs.fillna(_ENDED, "further_name")
         level = store(_name_in_order(pairs, ["name", "further_name"]).drop("further_name"), "level")
@@ -136,20 +152,21 @@ def _name_in_order(entries: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _exact_lcp(
-    pairs: DataFrame, entries: DataFrame, levels: dict[int, DataFrame], store: Store
+    pairs: DataFrame, entries: DataFrame, levels: dict[int, DataFrame], store: Store, salted: bool
 ) -> DataFrame:
     """Walk two suffixes on in halving steps while their names agree, then compare their heads."""
     walk = pairs.withColumns({"own": F.col("position.suffix"), "lcp": F.lit(0)})
-    sides = ("own", "previous")
+    sides, spread_by = ("own", "previous"), "position.suffix" if salted else None
     for width, level in reversed(levels.items()):
         tied = level.where("count > 1").select("suffix", "name", "further")
         agree = F.col("own_name") == F.col("previous_name")
         moves = {side: F.col(f"{side}_further") for side in sides} | {"lcp": F.col("lcp") + width}
         stepped = {name: F.when(agree, to).otherwise(F.col(name)) for name, to in moves.items()}
-        named = follow(walk, sides, tied, "position.suffix")
-        walk = store(named.withColumns(stepped).select(walk.columns), "walk")
+        walk = follow(walk, sides, tied, spread_by).withColumns(stepped).select(walk.columns)
+        if salted:
+            walk = store(walk, "walk")
     return (
-        follow(walk, sides, entries.select("suffix", "head"), "position.suffix")
+        follow(walk, sides, entries.select("suffix", "head"), spread_by)
         .withColumn("lcp", F.col("lcp") + _common_lines(F.col("own_head"), F.col("previous_head")))
         .drop(*sides, "own_head", "previous_head")
     )

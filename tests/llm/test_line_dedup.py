@@ -84,14 +84,16 @@ def test_a_passage_goes_whole_from_every_later_place_in_a_very_long_text(spark):
     assert row.removed_runs == [(5 * n + 1, 5 * n + 5) for n in range(1, 5_000)]
 
 
+@pytest.mark.parametrize("max_pointers", [1_000, 0], ids=["plain", "salted"])
 @pytest.mark.side_by_side
-def test_the_suffix_array_is_sorted_and_knows_its_common_prefixes(spark):
+def test_the_suffix_array_is_sorted_and_knows_its_common_prefixes(spark, max_pointers):
     texts = ["bananabandana", "bandana", "aaaaaaaaaaa", "banana", "an", "band"]
     cells = [(doc, 0, *cell) for doc, text in enumerate(texts) for cell in enumerate(text)]
     lines = spark.createDataFrame(cells, "doc_key LONG, text_key LONG, line INT, line_id STRING")
     with scratch_tables(spark, "test") as store:
         suffixes = store(repeated_suffixes(lines.coalesce(1), head_lines=2), "suffixes")
-        entries = build_suffix_array(suffixes, store, head_lines=2).orderBy("position").collect()
+        entries = build_suffix_array(suffixes, store, head_lines=2, max_pointers=max_pointers)
+        entries = entries.orderBy("position").collect()
 
     distinct = {text[start:] for text in texts for start in range(len(text))}
     assert [(texts[entry.doc_key][entry.line :], entry.lcp) for entry in entries] == [
