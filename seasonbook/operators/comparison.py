@@ -27,7 +27,13 @@ from seasonbook.operators.energy import daily_calorie_distribution
 from seasonbook.operators.lookups import with_group_values
 from seasonbook.operators.rows import complete_grid, numbers, one_row_each
 from seasonbook.operators.sports import MIN_SHARE
-from seasonbook.operators.totals import CORE_METRICS, annual_totals, volume
+from seasonbook.operators.totals import (
+    ADDITIVE_MEASURES,
+    CORE_METRICS,
+    annual_totals,
+    starts_per_row,
+    volume,
+)
 
 TOP_SPORTS = 5
 SPORT_METRICS = ("hours", "activities", "mean_hours", "distance_km", "elevation_m", "calories")
@@ -63,11 +69,10 @@ def _side_by_side(activities: DataFrame, years: YearPair, *by: str | Column) ->
     for side, year in years.sides.items():
         in_year = F.col("log_year") == year
         seconds, metres, elevation, calories = (
-            total(F.when(in_year, F.col(measure)))
-            for measure in ("duration", "distance", "elevation_gain", "calories")
+            total(F.when(in_year, F.col(measure))) for measure in ADDITIVE_MEASURES
         )
         columns += [
-            F.count_if(in_year).alias(f"activities_{side}"),
+            total(F.when(in_year, starts_per_row(activities))).alias(f"activities_{side}"),
             seconds.alias(f"seconds_{side}"),
             (seconds / SECONDS_PER_HOUR).alias(f"hours_{side}"),
             (metres / METRES_PER_KM).alias(f"distance_km_{side}"),
@@ -122,7 +127,7 @@ def year_deltas(
     paired = (
         with_day_no(slice_activities(activities, years.both))
         .groupBy(*ATHLETE_YEAR)
-        .agg(*volume(), year_marks())
+        .agg(*volume(starts_per_row(activities)), year_marks())
         .select("*", *consistency_columns())
         .groupBy(*ATHLETE)
         .agg(F.count("*").alias("years"), *sides)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seasonbook.functions.measures import SECONDS_PER_HOUR, share, total
 from seasonbook.keys import ATHLETE_YEAR
 from seasonbook.operators.activities import OTHER
-from seasonbook.operators.totals import volume
+from seasonbook.operators.totals import starts_per_row, volume
 
 MIN_SHARE = 0.05
 
@@ -14,7 +14,7 @@ MIN_SHARE = 0.05
 def sport_hours(activities: DataFrame) -> DataFrame:
     """The core metrics per athlete-year and sport, with the time also as exact `seconds`."""
     by_sport = activities.groupBy(*ATHLETE_YEAR, "sport")
-    return by_sport.agg(total("duration").alias("seconds"), *volume())
+    return by_sport.agg(total("duration").alias("seconds"), *volume(starts_per_row(activities)))
 
 
 def sport_share(sports: DataFrame) -> DataFrame:

@@ -9,6 +9,23 @@ from seasonbook.keys import ATHLETE_YEAR
 from seasonbook.operators.rows import complete_grid, numbers
 
 CORE_METRICS = ("hours", "activities", "distance_km", "elevation_m", "calories")
+ADDITIVE_MEASURES = ("duration", "distance", "elevation_gain", "calories")
+
+
+def day_totals(activities: DataFrame) -> DataFrame:
+    """The `ADDITIVE_MEASURES` and the number of `starts` per athlete-year, start date and sport.
+
+    The columns keep their names, so these rows can stand in for the activities wherever those are
+    only summed or counted. However busy an account is, the calendar bounds how many it has.
+    """
+    sums = (F.sum(measure).alias(measure) for measure in ADDITIVE_MEASURES)
+    days = activities.groupBy(*ATHLETE_YEAR, "activity_date", "sport")
+    return days.agg(total(starts_per_row(activities)).alias("starts"), *sums)
+
+
+def starts_per_row(activities: DataFrame) -> Column:
+    """How many activities a row stands for: one, unless it is of `day_totals`."""
+    return F.col("starts") if "starts" in activities.columns else F.lit(1)
 
 
 def total_hours() -> Column:
@@ -16,10 +33,10 @@ def total_hours() -> Column:
     return total("duration") / SECONDS_PER_HOUR
 
 
-def volume() -> list[Column]:
-    """Aggregates: the five core metrics."""
+def volume(starts: Column | None = None) -> list[Column]:
+    """Aggregates: the five core metrics, of rows that stand for one activity or for `starts`."""
     return [
-        F.count("*").alias("activities"),
+        (F.count("*") if starts is None else total(starts)).alias("activities"),
         total_hours().alias("hours"),
         (F.sum("distance") / METRES_PER_KM).alias("distance_km"),
         F.sum("elevation_gain").alias("elevation_m"),
@@ -29,7 +46,7 @@ def volume() -> list[Column]:
 
 def annual_totals(activities: DataFrame) -> DataFrame:
     """The core metrics per athlete-year; `log_year` decides, whatever the date of the start."""
-    return activities.groupBy(*ATHLETE_YEAR).agg(*volume())
+    return activities.groupBy(*ATHLETE_YEAR).agg(*volume(starts_per_row(activities)))
 
 
 def monthly_sport_hours(activities: DataFrame) -> DataFrame:

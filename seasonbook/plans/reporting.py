@@ -2,15 +2,19 @@
 
 Both work in an output folder that holds `store/`, the years landed from exports, and a
 `ReportFolder` each in `reviews/` and `comparisons/`.
+
+Most tables of a report only add activities up. They share one table of `day_totals` in buckets of
+athletes, from which each is computed without a further shuffle.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonbook.functions.measures import MEASURES
-from seasonbook.keys import ATHLETE_YEAR
+from seasonbook.keys import ATHLETE, ATHLETE_YEAR
 from seasonbook.operators.activities import (
     SPORT_LABELS,
     SportLabels,
@@ -22,9 +26,15 @@ from seasonbook.operators.activities import (
 )
 from seasonbook.operators.comparison import YearPair
 from seasonbook.operators.rows import stack
-from seasonbook.reports.comparison import COMPARISON_TABLES, comparison_documents
-from seasonbook.reports.review import REVIEW_TABLES, review_documents
+from seasonbook.operators.totals import day_totals
+from seasonbook.reports.comparison import (
+    ADDITIVE_COMPARISON_TABLES,
+    COMPARISON_TABLES,
+    comparison_documents,
+)
+from seasonbook.reports.review import ADDITIVE_REVIEW_TABLES, REVIEW_TABLES, review_documents
 from seasonbook.stores.activity_store import ActivityStore
+from seasonbook.stores.bucketed import BucketedTable
 from seasonbook.stores.report_folder import ReportFolder, ReportRun
 from seasonbook.workspace import materialize, run_together
 
@@ -106,8 +116,8 @@ def render_reviews(
 ) -> None:
     """Write the tables and documents of all athlete-years in `raw`, without publishing them."""
     activities = _screen(run, raw, labels)
-    tables = run.write_all(REVIEW_TABLES, activities)
-    run.write_documents(review_documents(activities, tables), markdown_files)
+    with _written_tables(run, REVIEW_TABLES, ADDITIVE_REVIEW_TABLES, activities) as (tables, days):
+        run.write_documents(review_documents(days, tables), markdown_files)
 
 
 def render_comparisons(
@@ -118,8 +128,33 @@ def render_comparisons(
     markdown_files: bool = True,
 ) -> None:
     """Write the tables and documents of all comparable athletes, without publishing them."""
-    tables = run.write_all(COMPARISON_TABLES, _screen(run, raw, labels), years)
-    run.write_documents(comparison_documents(tables, years), markdown_files)
+    activities, additive = _screen(run, raw, labels), ADDITIVE_COMPARISON_TABLES
+    with _written_tables(run, COMPARISON_TABLES, additive, activities, years) as (tables, _):
+        run.write_documents(comparison_documents(tables, years), markdown_files)
+
+
+@contextmanager
+def _written_tables(
+    run: ReportRun,
+    tables: Mapping[str, Callable[..., DataFrame]],
+    additive: Collection[str],
+    activities: DataFrame,
+    *settings: object,
+) -> Iterator[tuple[dict[str, DataFrame], DataFrame]]:
+    """Write a report's tables. Gives them and the day totals, which last until the block ends."""
+    of_days = {name: build for name, build in tables.items() if name in additive}
+    of_activities = {name: build for name, build in tables.items() if name not in additive}
+    with ExitStack() as scratch:
+
+        def write_additive() -> tuple[dict[str, DataFrame], DataFrame]:
+            stored = BucketedTable.scratch(day_totals(activities), ATHLETE, "day-totals")
+            days = scratch.enter_context(stored)
+            return run.write_all(of_days, days, *settings), days
+
+        (summed, days), others = run_together(
+            run.spark, write_additive, lambda: run.write_all(of_activities, activities, *settings)
+        )
+        yield summed | others, days
 
 
 def _gather(

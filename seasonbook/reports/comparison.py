@@ -33,6 +33,8 @@ COMPARISON_TABLES = {
     "calorie_distribution": comparison.calorie_distributions,
     "ride_progression": comparison.ride_progression,
 }
+# Those of them for which `day_totals` can stand in for the activities.
+ADDITIVE_COMPARISON_TABLES = COMPARISON_TABLES.keys() - {"ride_progression"}
 
 # The wording of the comparison.
 METRIC_STYLES = {

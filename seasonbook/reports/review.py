@@ -31,6 +31,8 @@ REVIEW_TABLES = {
     "monthly_hours": monthly_sport_hours,
     "sport_distribution": sport_distribution,
 }
+# Those of them for which `day_totals` can stand in for the activities.
+ADDITIVE_REVIEW_TABLES = {"calorie_trend", "monthly_hours", "sport_distribution"}
 
 # The wording of the review.
 FILE_NAME = "year_review_{log_year}_athlete_{athlete_id}.md"
@@ -119,7 +121,8 @@ def report_figures(summary: DataFrame) -> DataFrame:
 def review_documents(activities: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One `markdown` text with its `file_name` per athlete-year, from the `REVIEW_TABLES`.
 
-    The weeks come straight from the activities, which are far fewer than the days of the trend.
+    The weeks come straight from the activities or their `day_totals`, which are far fewer than the
+    days of the trend.
     """
     hour = F.col("hour_of_day")
     sections = {

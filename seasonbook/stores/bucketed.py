@@ -11,7 +11,8 @@ here, where every row is true by itself and offering it again changes nothing.
 
 import hashlib
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from seasonbook import filesystem
 from seasonbook.operators.lookups import shuffle_partitions
 from seasonbook.operators.rows import last_per_key
-from seasonbook.sources.tables import empty_table
+from seasonbook.sources.tables import ddl, empty_table
+from seasonbook.workspace import new_folder
 
 _declaring = threading.Lock()
 
@@ -40,6 +42,25 @@ class BucketedTable:
     keys: Sequence[str]
     buckets: int | None = field(default=None, kw_only=True)
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, rows: DataFrame, keys: Sequence[str], purpose: str) -> Iterator[DataFrame]:
+        """Shuffle `rows` once into a table in the shared folder, which goes when the block ends.
+
+        Any number of steps can then group, join or window it by keys that include these, and none
+        of them shuffles. Unlike a cache, the table survives lost executors.
+        """
+        spark = rows.sparkSession
+        table = cls(spark, new_folder(spark, purpose), ddl(rows), keys)
+        system, location = filesystem.locate(spark, table.path)
+        name = table._declare()
+        try:
+            table._insert(table.aligned(rows))
+            yield table.read()
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+            system.delete(location, True)
+
     def exists(self) -> bool:
         return self._stored_buckets() is not None
 
