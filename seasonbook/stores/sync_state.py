@@ -90,4 +90,4 @@ class SyncState:
     def locate(self, events: DataFrame) -> DataFrame:
         """Those of the events that were sent, each with its payload's place in the outbox."""
         self.record_sent()
-        return self.ledger.sent.aligned(events).join(self.ledger.sent.read(), EVENT)
+        return self.ledger.sent.look_up(events)

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -55,6 +57,15 @@ def stoppable_sink(start: Callable) -> Callable:
     return start_or_stop
 
 
+def spoil_files_without(folder: Path, column: str, value: object) -> int:
+    """Have each Parquet file that lacks this value stop the job that opens it, and count them."""
+    files = folder.glob("*/*.parquet")
+    others = [file for file in files if value not in pq.read_table(file)[column].to_pylist()]
+    for file in others:
+        file.write_bytes(bytes(file.stat().st_size))
+    return len(others)
+
+
 @contextmanager
 def stopped_before_commit(folder_name: str, root: str = "") -> Iterator[None]:
     """The enclosed job must fail as it is about to commit something below the named folder."""

@@ -12,6 +12,7 @@ from seasonbook.queries import live
 from seasonbook.queries import sessions as queries
 from seasonbook.queries.dataset import Dataset
 from seasonbook.sources.calendar import listed_events
+from seasonbook.stores.bucketed import PRUNE_FROM_BYTES
 from seasonbook.stores.sync_state import SyncState
 from seasonbook.streaming.calendar import incremental_sync
 from tests.building import (
@@ -30,7 +31,7 @@ from tests.building import (
     write_tables,
 )
 from tests.plan_checks import plan_of, shuffles_above, with_settings
-from tests.stopping import stopped_before_commit
+from tests.stopping import spoil_files_without, stopped_before_commit
 
 MARCH = {"start": date(2025, 3, 1), "end": date(2025, 3, 31)}
 ENTRIES = [
@@ -247,6 +248,17 @@ def test_a_redelivery_opens_only_the_part_of_the_outbox_that_holds_it(spark, tmp
         state.outbox.read().collect()
 
 
+@pytest.mark.side_by_side
+def test_one_event_opens_one_bucket_of_a_large_ledger(spark, tmp_path):
+    session = with_settings(spark, {PRUNE_FROM_BYTES: 0})
+    state = SyncState(session, str(tmp_path), buckets=8)
+    events = session.range(100).selectExpr("1L AS athlete_id", "string(id) AS event_id")
+    state.send(events.selectExpr("*", "named_struct('activityName', 'Training') AS payload"))
+    assert spoil_files_without(tmp_path / "ledger", "event_id", "42") == 7
+    assert ids(state.still_to_send(frame(session, "sync_ledger", synced("42")))) == []
+    assert ids(redeliver(state, frame(session, "upload_results", [reply("42", 500)]))) == ["42"]
+
+
 def test_a_failed_upload_is_offered_again_until_one_succeeds(spark, sync, state):
     replies = []
 
