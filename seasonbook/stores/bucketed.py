@@ -5,8 +5,8 @@ shuffles the table: only the few rows of the other side move to their bucket. A
 as an external one in the session's current database when it is first used. The declaration can be
 lost without harm, since the folder's name, `buckets=<n>`, holds all that is needed to repeat it.
 
-Spark skips buckets only for literal values of a single key. A lookup in a large table therefore
-first finds the buckets that its keys fall in, and has the scan leave out the files of all others.
+A merge join opens a bucket only when a row of the other side arrives there. So a lookup of a few
+keys reads a few buckets, however many the table has.
 
 An append makes its files visible one by one, each of them whole. That suits the two kinds of table
 here, where every row is true by itself and offering it again changes nothing.
@@ -28,13 +28,6 @@ from seasonbook.operators.rows import last_per_key
 from seasonbook.sources.tables import ddl, empty_table
 from seasonbook.workspace import new_folder
 
-# The session setting for the size from which a lookup skips buckets. A smaller table is scanned
-# faster than its buckets are chosen.
-PRUNE_FROM_BYTES = "spark.seasonbook.lookup.pruneFromBytes"
-_DEFAULT_PRUNE_FROM_BYTES = 256 << 20
-# Where Spark puts the bucket in a file's name, as in `part-00001-<job>_00007.c000.snappy.parquet`.
-_BUCKET_IN_NAME = r"_(\d+)\.[^_]*\z"
-
 _declaring = threading.Lock()
 
 
@@ -84,24 +77,6 @@ class BucketedTable:
         self.spark.catalog.refreshTable(name := self._declare())
         return self.spark.table(name)
 
-    def stored_near(self, rows: DataFrame) -> DataFrame:
-        """Enough of the stored rows to hold every one that has a key of `rows`.
-
-        For a large table `rows` are read once more, so they must have the same keys every time.
-        At most one number per bucket comes back from that.
-        """
-        stored = self.stored_rows()
-        threshold = int(self.spark.conf.get(PRUNE_FROM_BYTES, str(_DEFAULT_PRUNE_FROM_BYTES)))
-        if not self.exists() or _file_bytes(stored) < threshold:
-            return stored
-        buckets = self._bucket_count()
-        # Equal numbers of different widths have different hashes.
-        keys = (F.col(key).try_cast(stored.schema[key].dataType) for key in self.keys)
-        touched = rows.select(F.pmod(F.hash(*keys), F.lit(buckets))).distinct().collect()
-        skipped = set(range(buckets)) - {bucket for (bucket,) in touched}
-        bucket_of_file = F.regexp_extract("_metadata.file_name", _BUCKET_IN_NAME, 1)
-        return stored.where(~bucket_of_file.isin([f"{bucket:05d}" for bucket in sorted(skipped)]))
-
     def aligned(self, rows: DataFrame) -> DataFrame:
         """Deal rows out like the buckets. Otherwise Spark may move the table to match the rows."""
         return rows.repartition(self._bucket_count(), *self.keys)
@@ -155,7 +130,8 @@ class AppendOnceTable(BucketedTable):
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table, with the columns that are stored for it."""
-        return self.aligned(rows).join(self.stored_near(rows), list(self.keys))
+        # Left to itself, Spark would broadcast a few rows and scan every bucket for them.
+        return self.aligned(rows).join(self.stored_rows().hint("merge"), list(self.keys))
 
     def add(self, rows: DataFrame) -> None:
         """Store one row for each key that is new. After a stop, add the same rows again."""
@@ -163,7 +139,7 @@ class AppendOnceTable(BucketedTable):
 
     def _aligned_unknown(self, rows: DataFrame) -> DataFrame:
         # Spelled as `left_anti`, the join would be pushed below the alignment and lose it.
-        known = self.stored_near(rows).select(*self.keys, F.lit(True).alias("is_known"))
+        known = self.stored_rows().select(*self.keys, F.lit(True).alias("is_known"))
         marked = self.aligned(rows).join(known, list(self.keys), "left")
         return marked.where(F.col("is_known").isNull()).select(rows.columns)
 
@@ -190,10 +166,4 @@ class VersionedTable(BucketedTable):
             F.struct(*(f"{side}.{name}" for name in self.version)) for side in ("offered", "stored")
         )
         is_superseded = [*same_key, offered_version <= stored_version]
-        stored = self.stored_near(rows).alias("stored")
-        self._insert(offered.join(stored, is_superseded, "left_anti"))
-
-
-def _file_bytes(scan: DataFrame) -> int:
-    """The size of the files that Spark has listed for a table."""
-    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        self._insert(offered.join(self.stored_rows().alias("stored"), is_superseded, "left_anti"))

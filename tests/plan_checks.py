@@ -10,6 +10,8 @@ from seasonbook.queries.catalog import all_queries
 
 # Plans as they are when no table is small.
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Plans as they are when a few rows meet a large table.
+BROADCAST_FEW_ROWS = {"spark.sql.autoBroadcastJoinThreshold": "300"}
 
 _CHECKED_QUERY = "seasonbook.tests.checkedQuery"
 

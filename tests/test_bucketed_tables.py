@@ -3,9 +3,9 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from seasonbook.stores.bucketed import PRUNE_FROM_BYTES, AppendOnceTable, VersionedTable
+from seasonbook.stores.bucketed import AppendOnceTable, VersionedTable
 from tests.building import rows_of
-from tests.plan_checks import plan_of, shuffles_above, with_settings
+from tests.plan_checks import BROADCAST_FEW_ROWS, plan_of, shuffles_above, with_settings
 from tests.stopping import spoil_files_without, stopped_before_commit
 
 pytestmark = pytest.mark.side_by_side
@@ -26,11 +26,10 @@ def test_a_table_is_empty_and_leaves_no_trace_until_it_is_written(spark, tmp_pat
     assert list(tmp_path.iterdir()) == []
 
 
-@pytest.mark.parametrize("pruning", [{}, {PRUNE_FROM_BYTES: 0}])
 @pytest.mark.parametrize("shuffle_partitions", [2, 3, 50])
-def test_a_lookup_never_shuffles_the_table(spark, tmp_path, shuffle_partitions, pruning):
+def test_a_lookup_never_shuffles_the_table(spark, tmp_path, shuffle_partitions):
     ids(spark, tmp_path, buckets=3).add(spark.range(1000))
-    session = with_settings(spark, {"spark.sql.shuffle.partitions": shuffle_partitions} | pruning)
+    session = with_settings(spark, {"spark.sql.shuffle.partitions": shuffle_partitions})
     # An aggregate is partitioned by the key already, which tempts Spark to move the table instead.
     counted = session.range(998, 1002).selectExpr("id % 5000 AS id").groupBy("id").count()
     unknown = ids(session, tmp_path).unknown(counted)
@@ -39,38 +38,29 @@ def test_a_lookup_never_shuffles_the_table(spark, tmp_path, shuffle_partitions,
 
 
 def test_a_large_table_is_opened_only_in_the_buckets_of_the_keys(spark, tmp_path):
-    session = with_settings(spark, {PRUNE_FROM_BYTES: 0})
+    session = with_settings(spark, BROADCAST_FEW_ROWS)
     schema, keys = "id BIGINT, name STRING, value BIGINT", ["id", "name"]
     table = AppendOnceTable(session, str(tmp_path), schema, keys, buckets=8)
     table.add(session.range(200).selectExpr("id", "'ä' || id AS name", "-id AS value"))
     assert spoil_files_without(tmp_path, "id", 42) == 7
 
-    asked = session.createDataFrame([(42, "ä42")] * 2, "id INT, name STRING")
+    asked = session.range(2).selectExpr("42 + id DIV 2 AS id", "'ä' || (42 + id DIV 2) AS name")
     assert rows_of(table.look_up(asked)) == [(42, "ä42", -42)] * 2
-    assert rows_of(table.unknown(asked)) == rows_of(table.look_up(asked.limit(0))) == []
+    assert rows_of(table.unknown(asked)) == []
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         AppendOnceTable(spark, str(tmp_path), schema, keys).read().collect()
 
 
-def test_skipping_buckets_changes_no_result(spark, tmp_path):
-    session = with_settings(spark, {PRUNE_FROM_BYTES: 0})
-    table = ids(session, tmp_path, buckets=16)
-    for first, end in [(0, 0), (0, 3), (1, 5), (0, 100), (98, 101)]:
-        table.add(session.range(first, end))
-    assert rows_of(table.read()) == [(number,) for number in range(101)]
-    asked = session.createDataFrame([(7,), (None,), (500,)], "id BIGINT")
-    assert {number for (number,) in table.unknown(asked).collect()} == {None, 500}
-
-
 def test_a_merge_into_a_large_table_opens_only_the_buckets_of_its_keys(spark, tmp_path):
-    session = with_settings(spark, {PRUNE_FROM_BYTES: 0})
+    session = with_settings(spark, BROADCAST_FEW_ROWS)
     table = versions(session, tmp_path)
     table.append(session.range(50).selectExpr("id", "2 AS version", "'stored' AS value"))
     assert spoil_files_without(tmp_path, "id", 7) == 1
+    earlier = set(tmp_path.glob("*/*.parquet"))
     for version in (1, 3):
-        table.merge(offered := session.createDataFrame([(7, version, "offered")], table.schema))
-    stored = table.stored_near(offered).where("id = 7")
-    assert rows_of(stored) == [(7, 2, "stored"), (7, 3, "offered")]
+        table.merge(session.createDataFrame([(7, version, "offered")], table.schema))
+    (added,) = set(tmp_path.glob("*/*.parquet")) - earlier
+    assert pq.ParquetFile(added).read().to_pylist() == [{"id": 7, "version": 3, "value": "offered"}]
 
 
 def test_a_copy_beside_its_original_is_refused(spark, tmp_path):

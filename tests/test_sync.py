@@ -12,7 +12,6 @@ from seasonbook.queries import live
 from seasonbook.queries import sessions as queries
 from seasonbook.queries.dataset import Dataset
 from seasonbook.sources.calendar import listed_events
-from seasonbook.stores.bucketed import PRUNE_FROM_BYTES
 from seasonbook.stores.sync_state import SyncState
 from seasonbook.streaming.calendar import incremental_sync
 from tests.building import (
@@ -30,7 +29,7 @@ from tests.building import (
     weight,
     write_tables,
 )
-from tests.plan_checks import plan_of, shuffles_above, with_settings
+from tests.plan_checks import BROADCAST_FEW_ROWS, plan_of, shuffles_above, with_settings
 from tests.stopping import spoil_files_without, stopped_before_commit
 
 MARCH = {"start": date(2025, 3, 1), "end": date(2025, 3, 31)}
@@ -250,7 +249,7 @@ def test_a_redelivery_opens_only_the_part_of_the_outbox_that_holds_it(spark, tmp
 
 @pytest.mark.side_by_side
 def test_one_event_opens_one_bucket_of_a_large_ledger(spark, tmp_path):
-    session = with_settings(spark, {PRUNE_FROM_BYTES: 0})
+    session = with_settings(spark, BROADCAST_FEW_ROWS)
     state = SyncState(session, str(tmp_path), buckets=8)
     events = session.range(100).selectExpr("1L AS athlete_id", "string(id) AS event_id")
     state.send(events.selectExpr("*", "named_struct('activityName', 'Training') AS payload"))
