@@ -2,6 +2,9 @@
 
 The rows that they emit go to Spark's file sink, and nothing ever reads them back.
 
+Handing a key to Python costs milliseconds, however little it holds. So keys are made from a `shard`
+that many athletes or events share, and their number does not grow with the input.
+
 Timers need a watermark, but Spark drops the rows that fall behind one. So time and data are parted:
 each row is copied into a *tick*, which moves the watermark and is then discarded, and the row
 itself goes on without a time, so that it can never be late. The watermark is then just a clock that
@@ -18,6 +21,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import repeat
 from typing import ClassVar
 
 import pandas as pd
@@ -42,7 +46,7 @@ class KeyState(ABC):
 
     @abstractmethod
     def absorb(self, message: dict) -> None:
-        """Take in one input row. A field that is null is absent."""
+        """Take in one input row. A field that is null is absent, and `block` holds its bytes."""
 
     @abstractmethod
     def emit(self, now_ms: float) -> list[dict]:
@@ -59,8 +63,17 @@ class KeyState(ABC):
 
 def with_clock(rows: DataFrame, time: str | Column) -> DataFrame:
     """Let a column drive the timers. The added `clock` is null, and must stay with the rows."""
-    doubled = rows.withColumn("clock", F.explode(F.array(time, F.lit(None))))
-    return doubled.withWatermark("clock", "0 seconds").where(F.col("clock").isNull())
+    return without_ticks(rows.withColumn("clock", F.explode(F.array(time, F.lit(None)))))
+
+
+def without_ticks(rows: DataFrame) -> DataFrame:
+    """Let the rows that have a `clock` drive the timers, and keep only the others."""
+    return rows.withWatermark("clock", "0 seconds").where(F.col("clock").isNull())
+
+
+def shard(columns: Sequence[str], count: int) -> Column:
+    """Deal rows out by these columns. The `count` must stay the same for a checkpoint."""
+    return F.pmod(F.xxhash64(*columns), F.lit(count)).alias("shard")
 
 
 def message(*columns: str, **fields: Column) -> Column:
@@ -83,13 +96,15 @@ def start_keyed_stream(
 ) -> LiveTable:
     """Feed rows of the `keys`, `clock` and `message` to a state of this `kind` for each key.
 
-    `present` makes the table's rows from the keys and the emitted fields.
+    A row may have a binary `block` in place of the message. `present` makes the table's rows from
+    the emitted fields.
     """
     spark = messages.sparkSession
     checkpoint, releases = f"{folder}/checkpoint", f"{folder}/releases"
     requests = file_stream(spark).schema(ddl(messages.select(*keys))).parquet(f"{releases}/*")
+    contents = (name for name in ("message", "block") if name in messages.columns)
     advanced = (
-        stack(messages.select(*keys, "clock", "message"), requests)
+        stack(messages.select(*keys, "clock", *contents), requests)
         .groupBy(*keys)
         .applyInPandasWithState(
             partial(_advance, kind, keys),
@@ -99,7 +114,8 @@ def start_keyed_stream(
             GroupStateTimeout.EventTimeTimeout,
         )
     )
-    fields = F.from_json("emitted", f"{ddl(requests)}, {kind.EMITTED}", {"mode": "FAILFAST"})
+    own = "" if "shard" in keys else f"{ddl(requests)}, "
+    fields = F.from_json("emitted", own + kind.EMITTED, {"mode": "FAILFAST"})
     rows = present(with_columns_once(advanced, fields=fields).select("fields.*"))
     table = SinkTable(spark, f"{folder}/table", checkpoint, ddl(rows))
 
@@ -125,11 +141,14 @@ def _advance(
 ) -> Iterator[pd.DataFrame]:
     state = kind(*slot.get) if slot.exists else kind()
     before, now_ms = state.stored(), slot.getCurrentWatermarkMs()
-    for text in (text for chunk in arrived for text in chunk["message"]):
-        if isinstance(text, str):
-            state.absorb(json.loads(text))
-        else:
-            now_ms = math.inf
+    for chunk in arrived:
+        for text, block in zip(chunk["message"].tolist(), chunk.get("block", repeat(None))):
+            if isinstance(text, str):
+                state.absorb(json.loads(text))
+            elif block is not None:
+                state.absorb({"block": block})
+            else:
+                now_ms = math.inf
     rows = state.emit(now_ms)
     if (after := state.stored()) != before:
         slot.update(after)

@@ -1,34 +1,44 @@
 """Each session's stress as a stream: emitted when its window closes, and corrected ever after.
 
 A watermarked stream-stream join would drop whichever side is late, and would pair every session of
-a shared account with every sample. Instead an athlete's timeline is cut into *stretches* of under
-five hours, which also spreads a shared account over thousands of keys. A stretch keeps the windows
-that open in it and the distinct samples that such a window can reach, whichever arrives first. A
-micro-batch touches only the stretches that get input or whose timer fires.
+a shared account with every sample. Instead the athletes are dealt into shards, and a shard's
+timeline is cut into *stretches* of under a day, which also spreads a shared account over hundreds
+of keys a year. A stretch keeps the windows that open in it and the distinct samples that such a
+window can reach, whichever arrives first. A micro-batch touches only the stretches that get input
+or whose timer fires.
 """
 
-from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonbook.functions.calories import intensity_multiplier
 from seasonbook.functions.times import MILLIS_PER_HOUR, RECOVERY_HOURS
 from seasonbook.keys import ATHLETE, EVENT
-from seasonbook.operators.rows import last_per_key, stack, with_columns_once
+from seasonbook.operators.rows import last_per_key, stack
 from seasonbook.operators.sessions import DEFAULT_RULES, SessionRules, qualifying_entries
 from seasonbook.sources.calendar import listed_events
-from seasonbook.streaming.keyed_state import KeyState, message, start_keyed_stream, with_clock
+from seasonbook.streaming.keyed_state import (
+    KeyState,
+    message,
+    shard,
+    start_keyed_stream,
+    without_ticks,
+)
 from seasonbook.streaming.runner import LiveTable
 
 GRACE = timedelta(days=1)
 
 _WINDOW_MS = RECOVERY_HOURS * MILLIS_PER_HOUR
-# A stretch lasts 2^24 milliseconds. It must be longer than a window, and fixed for a checkpoint.
-_STRETCH_BITS = 24
+# A stretch lasts 2^26 milliseconds. It must be longer than a window, and fixed for a checkpoint.
+_STRETCH_BITS = 26
+_SHARDS = 16
+_BLOCKS = "shard BIGINT, stretch BIGINT, block BINARY, clock_us BIGINT"
 
 
 def live_session_stress(
@@ -45,9 +55,9 @@ def live_session_stress(
     ended. Its first row has `revision` 0, and whenever later stress changes it, a row with the next
     revision follows; see `latest_revisions`. A moved session has a window for each end.
     """
-    samples = _samples_by_stretch(with_clock(stress_responses, "fetched_at"))
+    samples = _samples_by_stretch(stress_responses)
     windows = _windows_by_stretch(qualifying_entries(listed_events(pages), rules), grace)
-    both, keys = stack(samples, windows), [*ATHLETE, "stretch"]
+    both, keys = stack(samples, windows), ["shard", "stretch"]
     return start_keyed_stream(both, keys, Stretch, _stress_rows, folder, every)
 
 
@@ -57,64 +67,102 @@ def latest_revisions(emitted: DataFrame) -> DataFrame:
 
 
 class Stretch(KeyState):
-    """The samples of a stretch, its open windows, and what was emitted for the closed ones."""
+    """The samples of a stretch, its open windows, and what was emitted for the closed ones.
 
-    STORED = """
-        times ARRAY<BIGINT>, scores ARRAY<BIGINT>,
-        open ARRAY<STRUCT<event_id: STRING, end_us: BIGINT, closes_ms: BIGINT>>,
-        closed ARRAY<STRUCT<event_id: STRING, end_us: BIGINT, revision: INT, samples: BIGINT>>"""
-    EMITTED = "event_id STRING, end_us BIGINT, samples BIGINT, mean_stress DOUBLE, revision INT"
+    Samples are an array whose three rows are athlete, time and score.
+    """
+
+    _WINDOW = "athlete_id BIGINT, event_id STRING, end_us BIGINT"
+    STORED = f"""
+        samples BINARY, open ARRAY<STRUCT<{_WINDOW}, closes_ms BIGINT>>,
+        closed ARRAY<STRUCT<{_WINDOW}, revision INT, samples BIGINT>>"""
+    EMITTED = f"{_WINDOW}, samples BIGINT, mean_stress DOUBLE, revision INT"
 
     def __init__(
-        self,
-        times: Sequence[int] = (),
-        scores: Sequence[int] = (),
-        still_open: Sequence[tuple] = (),
-        closed: Sequence[tuple] = (),
+        self, samples: bytes = b"", still_open: Sequence[tuple] = (), closed: Sequence[tuple] = ()
     ) -> None:
-        self.samples = set(zip(times, scores))
-        self.open = {(event_id, end_us): closes_ms for event_id, end_us, closes_ms in still_open}
-        self.closed = {tuple(window[:2]): tuple(window[2:]) for window in closed}
+        self.packed, self.arrived = bytes(samples), []
+        self.open = {window[:3]: window[3] for window in map(tuple, still_open)}
+        self.closed = {window[:3]: window[3:] for window in map(tuple, closed)}
 
     def absorb(self, message: dict) -> None:
-        if "points" in message:
-            self.samples.update(map(tuple, message["points"]))
-        elif (window := (message["event_id"], message["end_us"])) not in self.closed:
+        if "block" in message:
+            self.arrived.append(message["block"])
+            return
+        window = (message["athlete_id"], message["event_id"], message["end_us"])
+        if window not in self.closed:
             self.open.setdefault(window, message["closes_ms"])
 
     def emit(self, now_ms: float) -> list[dict]:
         for window in [it for it, closes_ms in self.open.items() if closes_ms <= now_ms]:
             del self.open[window]
             self.closed[window] = (-1, None)
+        timeline = _unpack(self.packed)
+        if self.arrived:
+            timeline = _distinct(np.hstack([timeline, *map(_unpack, self.arrived)]))
+            self.packed, self.arrived = _pack(timeline), []
         if not self.closed:
             return []
-        timeline = sorted(self.samples)
-        scores_before = [0, *accumulate(score for _, score in timeline)]
+        opened = np.array([(athlete, end_us // 1000) for athlete, _, end_us in self.closed])
         rows = []
-        for (event_id, end_us), (revision, emitted_samples) in self.closed.items():
-            first = bisect_left(timeline, (end_us // 1000,))
-            end = bisect_left(timeline, (end_us // 1000 + _WINDOW_MS + 1,))
+        for window, samples, total in zip(self.closed, *_window_totals(timeline, *opened.T)):
+            revision, emitted_samples = self.closed[window]
             # Samples are only ever added, so an unchanged count means an unchanged row.
-            if (samples := end - first) != emitted_samples:
-                self.closed[event_id, end_us] = (revision + 1, samples)
-                mean = (scores_before[end] - scores_before[first]) / samples if samples else None
-                window = {"event_id": event_id, "end_us": end_us, "revision": revision + 1}
-                rows.append(window | {"samples": samples, "mean_stress": mean})
+            if samples != emitted_samples:
+                self.closed[window] = (revision + 1, samples)
+                row = dict(zip((*EVENT, "end_us"), window), revision=revision + 1, samples=samples)
+                rows.append(row | {"mean_stress": total / samples if samples else None})
         return rows
 
     def due_ms(self) -> int | None:
         return min(self.open.values(), default=None)
 
     def stored(self) -> tuple:
-        timeline = sorted(self.samples)
         return (
-            [time for time, _ in timeline],
-            [score for _, score in timeline],
+            self.packed,
             [(*window, closes_ms) for window, closes_ms in self.open.items()],
             [(*window, *emitted) for window, emitted in self.closed.items()],
         )
 
 
+def _pack(samples: np.ndarray) -> bytes:
+    """Their size and their compressed differences, which repeat as a watch samples evenly."""
+    steps = np.diff(samples, prepend=0).astype("<i8").tobytes()
+    return len(steps).to_bytes(8) + pa.compress(steps, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    steps = packed and pa.decompress(packed[8:], int.from_bytes(packed[:8]), "zstd")
+    return np.frombuffer(steps, "<i8").reshape(3, -1).cumsum(axis=1)
+
+
+def _distinct(samples: np.ndarray) -> np.ndarray:
+    """Each sample once, in the order of athlete, time and score."""
+    ordered = samples[:, np.lexsort(samples[::-1])]
+    return ordered[:, _run_starts(ordered)]
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where a column differs from the one before."""
+    is_start = np.ones(ordered.shape[1], bool)
+    is_start[1:] = (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)
+    return np.flatnonzero(is_start)
+
+
+def _window_totals(
+    timeline: np.ndarray, athletes: np.ndarray, opens_ms: np.ndarray
+) -> tuple[list[int], list[int]]:
+    """The number of samples in each window, and the sum of their scores."""
+    places = np.rec.fromarrays(timeline[:2])
+    first = places.searchsorted(np.rec.fromarrays([athletes, opens_ms]))
+    end = places.searchsorted(np.rec.fromarrays([athletes, opens_ms + _WINDOW_MS]), "right")
+    # The two halves of the scores are summed apart, so that no sum overflows.
+    before = np.zeros((2, len(places) + 1), np.int64)
+    np.cumsum([timeline[2] >> 32, timeline[2] & 0xFFFFFFFF], axis=1, out=before[:, 1:])
+    halves = (before[:, end] - before[:, first]).tolist()
+    return (end - first).tolist(), [(high << 32) + low for high, low in zip(*halves)]
+
+
 def _stress_rows(emitted: DataFrame) -> DataFrame:
     return emitted.select(
         *EVENT,
@@ -129,22 +177,47 @@ def _stress_rows(emitted: DataFrame) -> DataFrame:
 def _windows_by_stretch(entries: DataFrame, grace: timedelta) -> DataFrame:
     opens_ms = F.unix_millis("end_ts")
     closes_ms = opens_ms + (_WINDOW_MS + grace // timedelta(milliseconds=1))
-    window = message("event_id", end_us=F.unix_micros("end_ts"), closes_ms=closes_ms)
-    return entries.select(*ATHLETE, F.shiftright(opens_ms, _STRETCH_BITS).alias("stretch"), window)
+    window = message(*EVENT, end_us=F.unix_micros("end_ts"), closes_ms=closes_ms)
+    stretch = F.shiftright(opens_ms, _STRETCH_BITS).alias("stretch")
+    return entries.select(shard(ATHLETE, _SHARDS), stretch, window)
 
 
 def _samples_by_stretch(responses: DataFrame) -> DataFrame:
-    """A response's valid points, still packed, for each stretch whose windows may reach some."""
-
-    def stretches_of(point: Column) -> Column:
-        openings = (F.try_subtract(point[0], F.lit(_WINDOW_MS)), point[0])
-        return F.array(*(F.shiftright(opening, _STRETCH_BITS) for opening in openings))
-
-    valid = F.filter("stress_values", lambda it: F.get(it, 0).isNotNull() & (F.get(it, 1) > 0))
-    stretches = F.array_compact(F.array_distinct(F.flatten(F.transform("points", stretches_of))))
-    reached = F.filter("points", lambda it: F.array_contains(stretches_of(it), F.col("stretch")))
-    return (
-        with_columns_once(responses, points=F.transform(valid, lambda it: F.slice(it, 1, 2)))
-        .withColumn("stretch", F.explode(stretches))
-        .select(*ATHLETE, "stretch", "clock", message(points=reached))
+    """The valid points, packed in a `block` for each stretch whose windows may reach some."""
+    fetched_us = F.unix_micros("fetched_at").alias("fetched_us")
+    dealt = responses.select(shard(ATHLETE, _SHARDS), *ATHLETE, fetched_us, "stress_values")
+    blocks = dealt.mapInArrow(_sample_blocks, _BLOCKS)
+    return without_ticks(blocks.withColumn("clock", F.timestamp_micros("clock_us")))
+
+
+def _sample_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Combine before the shuffle: each batch gives one tick, and one block for each key."""
+    schema = pa.schema(
+        {"shard": pa.int64(), "stretch": pa.int64(), "block": pa.binary(), "clock_us": pa.int64()}
     )
+    for batch in batches:
+        shards, samples = _valid_samples(batch.filter(batch["athlete_id"].is_valid()))
+        own, earlier = ((samples[1] - reach) >> _STRETCH_BITS for reach in (0, _WINDOW_MS))
+        in_both = np.flatnonzero(own != earlier)
+        chosen = np.concatenate([np.arange(len(own)), in_both])
+        keys = np.array([shards[chosen], np.concatenate([own, earlier[in_both]])])
+        order = np.lexsort(keys)
+        starts = _run_starts(keys := keys[:, order])
+        blocks = map(_pack, np.split(samples[:, chosen[order]], starts[1:], axis=1))
+        rows = [dict(zip(schema.names, it)) for it in zip(*keys[:, starts].tolist(), blocks)]
+        if (newest_us := pc.max(batch["fetched_us"]).as_py()) is not None:
+            rows.append({"clock_us": newest_us})
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _valid_samples(responses: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The shard and the sample of each point that has a time and a score above 0."""
+    lists = responses["stress_values"]
+    owners = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    is_pair = pc.greater_equal(pc.list_value_length(points := lists.flatten()), 2)
+    points, owners = points.filter(is_pair), pa.array(owners).filter(is_pair)
+    times, scores = (pc.list_element(points, position) for position in (0, 1))
+    is_valid = pc.and_(times.is_valid(), pc.greater(scores, 0))
+    owners, times, scores = (it.filter(is_valid).to_numpy() for it in (owners, times, scores))
+    shards, athletes = (responses[name].to_numpy()[owners] for name in ("shard", *ATHLETE))
+    return shards, np.array([athletes, times, scores])
