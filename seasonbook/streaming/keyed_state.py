@@ -97,7 +97,7 @@ def start_keyed_stream(
     """Feed rows of the `keys`, `clock` and `message` to a state of this `kind` for each key.
 
     A row may have a binary `block` in place of the message. `present` makes the table's rows from
-    the emitted fields.
+    the emitted fields, and may keep state of its own.
     """
     spark = messages.sparkSession
     checkpoint, releases = f"{folder}/checkpoint", f"{folder}/releases"
@@ -107,15 +107,14 @@ def start_keyed_stream(
         stack(messages.select(*keys, "clock", *contents), requests)
         .groupBy(*keys)
         .applyInPandasWithState(
-            partial(_advance, kind, keys),
+            partial(_advance, kind),
             "emitted STRING",
             kind.STORED,
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )
     )
-    own = "" if "shard" in keys else f"{ddl(requests)}, "
-    fields = F.from_json("emitted", own + kind.EMITTED, {"mode": "FAILFAST"})
+    fields = F.from_json("emitted", kind.EMITTED, {"mode": "FAILFAST"})
     rows = present(with_columns_once(advanced, fields=fields).select("fields.*"))
     table = SinkTable(spark, f"{folder}/table", checkpoint, ddl(rows))
 
@@ -123,7 +122,9 @@ def start_keyed_stream(
         if not filesystem.find(spark, f"{checkpoint}/commits", "[0-9]*"):
             return
         with configured(spark, STATE_ON_DISK):
-            states = spark.read.load(checkpoint, "statestore")
+            operators = spark.read.load(checkpoint, "state-metadata")
+            keyed = operators.where(F.col("operatorName") == "applyInPandasWithState").first()
+            states = spark.read.load(checkpoint, "statestore", operatorId=keyed.operatorId)
             waiting = states.where(F.col("value.timeoutTimestamp") > 0).select("key.*")
             waiting.write.parquet(request := f"{releases}/{uuid.uuid4().hex}")
         if not spark.read.schema(requests.schema).parquet(request).isEmpty():
@@ -133,11 +134,7 @@ def start_keyed_stream(
 
 
 def _advance(
-    kind: type[KeyState],
-    key_names: Sequence[str],
-    key: tuple,
-    arrived: Iterator[pd.DataFrame],
-    slot: GroupState,
+    kind: type[KeyState], _: tuple, arrived: Iterator[pd.DataFrame], slot: GroupState
 ) -> Iterator[pd.DataFrame]:
     state = kind(*slot.get) if slot.exists else kind()
     before, now_ms = state.stored(), slot.getCurrentWatermarkMs()
@@ -156,5 +153,4 @@ def _advance(
         # A timer fires once the clock has passed it.
         slot.setTimeoutTimestamp(max(due_ms - 1, 1))
     if rows:
-        own = dict(zip(key_names, key))
-        yield pd.DataFrame({"emitted": [json.dumps(own | row, default=int) for row in rows]})
+        yield pd.DataFrame({"emitted": list(map(json.dumps, rows))})
