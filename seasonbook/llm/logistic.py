@@ -1,6 +1,7 @@
 """Ridge-penalised logistic regression on a bounded sample of sparse rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -8,39 +9,63 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _MAX_STEPS = 200
+_BLOCK_CELLS = 1 << 16
 
 
-class SparseRows(NamedTuple):
-    """A matrix as the `columns` and `values` of its cells, of which each row has `counts` > 0."""
+class _Block(NamedTuple):
+    """Some `rows` as the `columns` and `values` of their cells, of which each has `counts` > 0."""
 
+    rows: slice
     counts: np.ndarray
     columns: np.ndarray
     values: np.ndarray | float
+
+
+class SparseRows(NamedTuple):
+    """A matrix in blocks of rows. A product needs memory for the cells of one block at a time."""
+
+    blocks: list[_Block]
     shape: tuple[int, int]
 
     @classmethod
     def of_features(cls, features: pa.Array | pa.ChunkedArray, width: int) -> Self:
-        """Rows that are 1 in the columns that each list names."""
-        counts = pc.list_value_length(features).to_numpy()
-        columns = pc.list_flatten(features).to_numpy().astype(np.intp)
-        return cls(counts, columns, 1.0, (len(features), width))
+        """Rows that are 1 in the columns that each list names. The lists are not copied."""
+
+        def blocks() -> Iterator[_Block]:
+            done = 0
+            for chunk in features.chunks if isinstance(features, pa.ChunkedArray) else [features]:
+                counts = pc.list_value_length(chunk).to_numpy()
+                starts = np.unique(np.cumsum(counts) // _BLOCK_CELLS, return_index=True)[1]
+                for first, end in pairwise([*starts, len(chunk)]):
+                    columns = chunk[first:end].flatten().to_numpy()
+                    yield _Block(slice(done + first, done + end), counts[first:end], columns, 1.0)
+                done += len(chunk)
+
+        return cls(list(blocks()), (len(features), width))
 
     @classmethod
     def of_columns(cls, *columns: np.ndarray) -> Self:
         """The given columns after a constant one."""
         dense = np.column_stack([np.ones(len(columns[0])), *columns])
         rows, width = dense.shape
-        return cls(np.full(rows, width), np.tile(range(width), rows), dense.ravel(), dense.shape)
+        cells = np.full(rows, width), np.tile(range(width), rows), dense.ravel()
+        return cls([_Block(slice(rows), *cells)], dense.shape)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        cells = weights[self.columns]
-        cells *= self.values
-        return np.add.reduceat(cells, np.cumsum(self.counts) - self.counts)
+        product = np.empty(self.shape[0])
+        for rows, counts, columns, values in self.blocks:
+            cells = weights.take(columns)
+            cells *= values
+            product[rows] = np.add.reduceat(cells, np.cumsum(counts) - counts)
+        return product
 
     def transposed_times(self, per_row: np.ndarray) -> np.ndarray:
-        cells = np.repeat(per_row, self.counts)
-        cells *= self.values
-        return np.bincount(self.columns, cells, self.shape[1])
+        product = np.zeros(self.shape[1])
+        for rows, counts, columns, values in self.blocks:
+            cells = np.repeat(per_row[rows], counts)
+            cells *= values
+            np.add.at(product, columns, cells)
+        return product
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -45,6 +45,8 @@ CRITERIA = {"quality": "quality = 1", "safety": "toxic = 0"}
 
 _DESCRIPTIONS = "doc_key BIGINT, text_key BIGINT, content BINARY, page ARRAY<INT>"
 _LESSON = ["criterion", "pupil", "label"]
+# In this order, the rows that train and those that calibrate each lie together.
+_SAMPLE_ORDER = ["calibrates", "text_key"]
 _PROPOSALS = pa.schema(
     {
         "criterion": pa.string(),
@@ -156,7 +158,7 @@ def co_train(
         word_counts = store(count_words(training, names), "word-counts")
 
         vocabulary = telling_words(word_counts, names)
-        sample, taught = _collect(fitted, ["text_key"], vocabulary), Counter()
+        sample, taught = _collect(fitted, _SAMPLE_ORDER, vocabulary), Counter()
         classifiers = {it: _fit(sample, None, it, vocabulary, settings, {}) for it in names}
         for exchange in range(1, settings.exchanges + 1):
             quotas = _class_quotas(sample, names, exchange * settings.pseudo_labels)
@@ -166,7 +168,7 @@ def co_train(
             earlier, vocabulary = vocabulary, telling_words(word_counts.union(guessed), names)
             if not np.array_equal(vocabulary, earlier):
                 del sample
-                sample = _collect(fitted, ["text_key"], vocabulary)
+                sample = _collect(fitted, _SAMPLE_ORDER, vocabulary)
             lessons = _collect(surest, ["text_key", *_LESSON], vocabulary)
             taught = Counter(zip(lessons["criterion"].to_pylist(), lessons["pupil"].to_pylist()))
             for name in names:
@@ -221,7 +223,10 @@ def _collect(bounded: DataFrame, keys: list[str], vocabulary: np.ndarray) -> pa.
         release_memory()
 
     narrowed = bounded.mapInArrow(narrow, bounded.withColumn(CONTENT, F.col(PAGE)).schema)
-    return first_per_key(narrowed, keys, [PAGE]).toArrow().sort_by("text_key")
+    if len(vocabulary) <= np.iinfo(np.int16).max:
+        narrowed = narrowed.withColumn(CONTENT, F.col(CONTENT).cast("ARRAY<SMALLINT>"))
+    # Sorting the collected table instead would hold it several times.
+    return first_per_key(narrowed, keys, [PAGE]).sort(*keys).toArrow()
 
 
 def _pseudo_labelled(lessons: DataFrame, criteria: list[str]) -> DataFrame:
@@ -251,6 +256,14 @@ def _split(sample: pa.Table, criterion: str) -> tuple[np.ndarray, np.ndarray]:
     return usable, usable
 
 
+def _where(table: pa.Table, is_chosen: np.ndarray) -> pa.Table:
+    """The chosen rows. Unlike `filter`, this does not copy a batch that is chosen whole."""
+    batches = table.to_batches()
+    masks = np.split(is_chosen, np.cumsum([len(batch) for batch in batches], dtype=int))
+    chosen = (batch if mask.all() else batch.filter(mask) for batch, mask in zip(batches, masks))
+    return pa.Table.from_batches(chosen, table.schema)
+
+
 @releasing_memory
 def _fit(
     sample: pa.Table,
@@ -266,7 +279,7 @@ def _fit(
     truth = np.where(met, (met.sum() + 1) / (met.sum() + 2), 1 / ((~met).sum() + 2))
 
     def train(view: str, width: int) -> np.ndarray:
-        examples = sample.select([view, criterion]).filter(trains)
+        examples = _where(sample.select([view, criterion]), trains)
         if lessons is not None:
             is_own = (pc.field("criterion") == criterion) & (pc.field("pupil") == view)
             taught = lessons.filter(is_own).select([view, "label"])
@@ -277,7 +290,7 @@ def _fit(
     weights, calibrations, opinions = {}, {}, []
     for view, width in {CONTENT: len(vocabulary), PAGE: PAGE_WIDTH}.items():
         weights[view] = train(view, width)
-        held_out = SparseRows.of_features(sample[view].filter(calibrates), width)
+        held_out = SparseRows.of_features(_where(sample.select([view]), calibrates)[view], width)
         raw = SparseRows.of_columns(held_out.times(weights[view]))
         calibrations[view] = fit_logistic(raw, truth, settings.penalty)
         opinions.append(raw.times(calibrations[view]))

@@ -1,6 +1,8 @@
 import math
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from seasonbook.llm.logistic import SparseRows, fit_logistic, sigmoid
@@ -108,6 +110,27 @@ def test_logistic_regression_recovers_known_weights():
     assert fit_logistic(matrix, targets, 0.1) == pytest.approx(weights, abs=0.08)
 
 
+def test_a_fit_needs_far_less_memory_than_its_features_take():
+    chance = np.random.default_rng(0)
+    columns = chance.integers(50, size=(20_000, 200), dtype=np.int32)
+    lists = pa.ListArray.from_arrays(np.arange(0, columns.size + 1, 200), columns.ravel())
+    features = pa.chunked_array([lists[:7], lists[7:7], lists[7:]])
+    weights = chance.normal(size=50) / 10
+    weights -= weights.mean()
+    logits = weights[columns].sum(axis=1)
+
+    tracemalloc.start()
+    try:
+        matrix = SparseRows.of_features(features, 50)
+        fitted = fit_logistic(matrix, sigmoid(logits), 0.1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert matrix.times(weights) == pytest.approx(logits)
+    assert fitted == pytest.approx(weights, abs=0.01)
+    assert peak < columns.nbytes / 4
+
+
 @pytest.mark.side_by_side
 def test_the_content_view_teaches_the_page_view_about_sources_without_labels(spark):
     def page(number, source):
