@@ -18,10 +18,11 @@ from seasonbook.operators.lookups import broadcast_if_few
 from seasonbook.operators.rows import last_per_key, stack
 from seasonbook.operators.totals import total_hours
 from seasonbook.plans.reporting import render_comparisons, render_reviews
+from seasonbook.session import UNSORTED_WRITES
 from seasonbook.sources.tables import empty_table
 from seasonbook.stores.activity_store import ActivityStore
 from seasonbook.stores.report_folder import AMENDED, REPORT, ReportFolder, ReportRun
-from seasonbook.workspace import materialize, run_together
+from seasonbook.workspace import configured, materialize, run_together
 
 _AMENDED_SCHEMA = """
     athlete_id BIGINT, period STRING, exports ARRAY<BIGINT>, activities BIGINT, hours DOUBLE,
@@ -35,11 +36,12 @@ def update_reports(
     reviews, comparisons = _folders(store, output_dir)
     review = partial(render_reviews, labels=labels)
     compare = partial(render_comparisons, years=years, labels=labels)
-    run_together(
-        store.spark,
-        lambda: _update(store, reviews, F.col("log_year"), None, review),
-        lambda: _update(store, comparisons, F.lit(years.name), years.both, compare),
-    )
+    with configured(store.spark, UNSORTED_WRITES):
+        run_together(
+            store.spark,
+            lambda: _update(store, reviews, F.col("log_year"), None, review),
+            lambda: _update(store, comparisons, F.lit(years.name), years.both, compare),
+        )
 
 
 def report_changes(store: ActivityStore, output_dir: str) -> DataFrame:

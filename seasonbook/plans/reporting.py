@@ -33,10 +33,11 @@ from seasonbook.reports.comparison import (
     comparison_documents,
 )
 from seasonbook.reports.review import ADDITIVE_REVIEW_TABLES, REVIEW_TABLES, review_documents
+from seasonbook.session import UNSORTED_WRITES
 from seasonbook.stores.activity_store import ActivityStore
 from seasonbook.stores.bucketed import BucketedTable
 from seasonbook.stores.report_folder import ReportFolder, ReportRun
-from seasonbook.workspace import materialize, run_together
+from seasonbook.workspace import configured, materialize, run_together
 
 _REPORT_COLUMNS = ["seq", *ATHLETE_YEAR, "sport", "start_time", "activity_date", *MEASURES]
 
@@ -92,7 +93,8 @@ def publish_reviews(
 ) -> ReportRun:
     """The second half of `year_review`, for raw activities that are already at hand."""
     run = ReportFolder(raw.sparkSession, f"{output_dir}/reviews").new_run(F.col("log_year"))
-    render_reviews(run, slice_activities(raw, years), labels, markdown_files)
+    with configured(run.spark, UNSORTED_WRITES):
+        render_reviews(run, slice_activities(raw, years), labels, markdown_files)
     run.publish(years)
     return run
 
@@ -106,7 +108,8 @@ def publish_comparisons(
 ) -> ReportRun:
     """The second half of `year_comparison`, for raw activities that are already at hand."""
     run = ReportFolder(raw.sparkSession, f"{output_dir}/comparisons").new_run(F.lit(years.name))
-    render_comparisons(run, slice_activities(raw, years.both), years, labels, markdown_files)
+    with configured(run.spark, UNSORTED_WRITES):
+        render_comparisons(run, slice_activities(raw, years.both), years, labels, markdown_files)
     run.publish([years.name])
     return run
 

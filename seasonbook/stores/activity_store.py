@@ -19,10 +19,12 @@ from seasonbook.operators.activities import flatten_type, slice_activities
 from seasonbook.operators.lookups import broadcast_if_small, splittable
 from seasonbook.operators.rows import first_per_key, last_per_key, stack
 from seasonbook.operators.uploads import sessions_as_activities
+from seasonbook.session import UNSORTED_WRITES
 from seasonbook.sources.exports import explode_activities, export_verdicts
 from seasonbook.sources.tables import SCHEMAS, empty_table
 from seasonbook.stores.batches import Batch, BatchTable
 from seasonbook.stores.bucketed import AppendOnceTable
+from seasonbook.workspace import configured
 
 _SCHEMA = """
     record STRING, athlete_id BIGINT, log_year INT, export_id BIGINT, event_id STRING, seq BIGINT,
@@ -60,7 +62,8 @@ class ActivityStore:
         if self._table.batches():
             log = log.join(splittable(self.years()), ATHLETE_YEAR, "left_anti")
         years = log.select(*ATHLETE_YEAR).distinct()
-        self._table.append(_records(year=years, activity=flatten_type(log)), _NEW_YEARS)
+        with configured(self.spark, UNSORTED_WRITES):
+            self._table.append(_records(year=years, activity=flatten_type(log)), _NEW_YEARS)
 
     def land(self, exports: DataFrame, skip: DataFrame | None = None) -> None:
         """Store the earliest valid export of each athlete-year that is not stored yet.

@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from seasonbook.plans.reporting import publish_reviews
 from seasonbook.queries.comparison import report_refresh_job
@@ -47,3 +48,21 @@ def test_only_affected_reports_are_rewritten_or_withdrawn_even_across_a_stop(spa
     runs = set(Path(out).glob("*/runs/*"))
     assert rows_of(refresh()) == changes
     assert set(Path(out).glob("*/runs/*")) == runs
+
+
+def test_the_log_and_the_report_tables_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    write, open_files = DataFrameWriter.parquet, {}
+
+    def note_and_write(writer, path, *arguments, **options):
+        open_files[path] = int(spark.conf.get(setting))
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    log = [activity(f"{year}-05-01 10:00:00") for year in (2021, 2022, 2023)]
+    data_dir, out = write_tables(tmp_path / "in", {"activity_log": log}), str(tmp_path / "out")
+    changes = report_refresh_job(spark, data_dir, output_dir=out)
+    assert rows_of(changes, "period", "outcome") == [(f"{y}", "kept") for y in (2021, 2022, 2023)]
+    assert any(path.endswith("/calorie_trend") for path in open_files)
+    assert all(files > len(log) for path, files in open_files.items() if path.startswith(out))
+    assert spark.conf.get(setting) == "0"
